@@ -21,7 +21,7 @@ def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
 
     A missing folder is empty, and a file that vanishes or cannot be opened is passed over.
     """
-    files = empty_table(spark, StructType.fromDDL(TABLE_SCHEMAS["history_files"]))
+    files = empty_table(spark, TABLE_SCHEMAS["history_files"])
     for name in _FOLDER_SCHEMAS:
         if not filesystem.exists(spark, f"{root}/{name}"):
             continue

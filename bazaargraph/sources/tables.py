@@ -2,24 +2,24 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from bazaargraph.schema import EDGE_SCHEMA, EVENT_SCHEMA, VERTEX_SCHEMA, Graph
 
 # The most source files that a stream takes into one micro-batch, unless told otherwise.
 MAX_FILES = 20
 
-
-def _columns(schema: StructType) -> str:
-    return ", ".join(f"{field.name} {field.dataType.simpleString()}" for field in schema)
-
+_FILE_ID = StructField("file_id", LongType())
+_LANDED_AT = StructField("landed_at", TimestampNTZType())
+_BATCH_ID = StructField("batch_id", LongType())
+_CONTENT = StructField("content", StringType())
 
 TABLE_SCHEMAS = {
-    "market_events": f"file_id bigint, landed_at timestamp_ntz, {_columns(EVENT_SCHEMA)}",
-    "event_files": "file_name string, landed_at timestamp_ntz, content string",
-    "vertex_history": f"batch_id bigint, {_columns(VERTEX_SCHEMA)}",
-    "edge_history": f"batch_id bigint, {_columns(EDGE_SCHEMA)}",
-    "history_files": "file_path string, content string",
+    "market_events": StructType([_FILE_ID, _LANDED_AT, *EVENT_SCHEMA]),
+    "event_files": StructType([StructField("file_name", StringType()), _LANDED_AT, _CONTENT]),
+    "vertex_history": StructType([_BATCH_ID, *VERTEX_SCHEMA]),
+    "edge_history": StructType([_BATCH_ID, *EDGE_SCHEMA]),
+    "history_files": StructType([StructField("file_path", StringType()), _CONTENT]),
 }
 
 
