@@ -9,7 +9,8 @@ MINUTE = 60 * SECOND
 HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
-_ISO_TIME = r"^(?!0000)\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?(?:Z|[+-]\d\d:\d\d)?\z"
+_LOCAL_TIME = r"(?!0000)\d\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6}+)?+"
+_OFFSET = r"(?:Z|[+-]\d\d:\d\d)"
 
 
 def iso_time(text: Column) -> Column:
@@ -18,9 +19,11 @@ def iso_time(text: Column) -> Column:
     Other text and impossible dates, times or offsets give null. The pattern is needed because
     a plain cast also accepts bare dates, padding and zone names.
     """
-    has_zone = F.substring(text, -6, 1).isin("+", "-") | text.endswith("Z")
-    zoned = F.when(has_zone, text).otherwise(F.concat(text, F.lit("Z")))
-    return F.when(text.rlike(_ISO_TIME), zoned.try_cast("timestamp"))
+    in_own_zone = text.try_cast("timestamp")
+    in_utc = F.concat(text, F.lit("Z")).try_cast("timestamp")
+    return F.when(text.rlike(rf"^{_LOCAL_TIME}{_OFFSET}\z"), in_own_zone).when(
+        text.rlike(rf"^{_LOCAL_TIME}\z"), in_utc
+    )
 
 
 def period_index(time: Column | str, length: int) -> Column:

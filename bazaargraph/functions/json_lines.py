@@ -21,17 +21,18 @@ def parse_line(line: Column, schema: StructType) -> Column:
     """Parse a line by ``schema``. Keep the result in a column and pass it to ``parsed_records``.
 
     Spark's parser stops after the first value and overlooks whatever follows. The line is
-    therefore set inside an envelope whose last field is only reached if nothing is left over.
+    therefore set inside a list, where anything left over is either an error or a second entry.
     """
     is_array = line.rlike(r"^\s*\[")
-    opening = F.when(is_array, '{"several":').otherwise('{"single":')
+    opening = F.when(is_array, '{"arrays":[').otherwise('{"objects":[')
     envelope = (
         StructType()
-        .add("single", schema)
-        .add("several", ArrayType(schema))
+        .add("objects", ArrayType(schema))
+        .add("arrays", ArrayType(ArrayType(schema)))
         .add("closed", BooleanType())
     )
-    return F.from_json(F.concat(opening, line, F.lit(',"closed":true}')), envelope, _STANDARD_JSON)
+    enclosed = F.concat(opening, line, F.lit('],"closed":true}'))
+    return F.from_json(enclosed, envelope, _STANDARD_JSON)
 
 
 def parsed_records(parsed: Column) -> Column:
@@ -39,7 +40,9 @@ def parsed_records(parsed: Column) -> Column:
 
     A value of the wrong type does not break a line: its field is null and the others stay.
     """
-    objects_only = ~F.exists(parsed["several"], F.isnull)
-    return F.when(parsed["closed"] & objects_only, parsed["several"]).otherwise(
-        F.array(F.when(parsed["closed"], parsed["single"]))
-    )
+
+    def sole(entries: Column) -> Column:
+        return F.when(parsed["closed"] & (F.size(entries) == 1), entries[0])
+
+    array = sole(parsed["arrays"])
+    return F.when(~F.exists(array, F.isnull), array).otherwise(F.array(sole(parsed["objects"])))

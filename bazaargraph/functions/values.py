@@ -1,7 +1,7 @@
 """Rules for prices and blank text, and repeatable hashing of rows."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -52,6 +52,11 @@ def hash_uniform(names: Sequence[str], seed: int) -> Column:
     return (bits + 0.5) / float(2**_MANTISSA_BITS)
 
 
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
 def fan_out(*rows: dict[str, Column | str]) -> Column:
     """Turn each input row into the given rows, where a union would scan the input once for each.
 

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaargraph.functions.values import fan_out, present
+from bazaargraph.functions.values import fan_out, named, present
 from bazaargraph.functions.vertex_types import leading_type
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ranking import PREVIEW_ROWS, top_per_group
-from bazaargraph.schema import ID_FIELDS, OFFER, VERTEX_TYPES, Graph
+from bazaargraph.schema import ID_FIELDS, OFFER, PRODUCT, VERTEX_TYPES, Graph
 
 
 def _interaction() -> dict[str, Column]:
@@ -30,12 +30,12 @@ def _offer() -> dict[str, Column]:
 
 def interaction_edges(events: DataFrame) -> DataFrame:
     """One edge per event from the user to the product, labelled with the action."""
-    return events.select(*[column.alias(name) for name, column in _interaction().items()])
+    return events.select(*named(_interaction()))
 
 
 def offer_edges(events: DataFrame) -> DataFrame:
     """One edge per event from the seller to the product."""
-    return events.select(*[column.alias(name) for name, column in _offer().items()])
+    return events.select(*named(_offer()))
 
 
 def event_edges(events: DataFrame) -> DataFrame:
@@ -130,6 +130,14 @@ def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def event_degrees(events: DataFrame) -> DataFrame:
+    """The ``degrees`` of the events' graph, straight from the three ids of each event."""
+    is_product = F.col("type") == PRODUCT
+    inward, outward = 2 * F.count_if(is_product), F.count_if(~is_product)
+    totals = {"in_degree": inward, "out_degree": outward, "degree": inward + outward}
+    return mentions(events).groupBy("id").agg(*named(totals))
+
+
 def most_connected(edges: DataFrame, k: int = PREVIEW_ROWS) -> DataFrame:
     """The ``k`` non-null ids that lead in each of the three kinds of degree."""
     measures = (

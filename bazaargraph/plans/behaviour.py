@@ -5,13 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaargraph.plans.common_sql import STORED
 from bazaargraph.sources.replay import replay_events
 from bazaargraph.sources.scratch import cached, new_folder
-from bazaargraph.sources.tables import MAX_FILES, stored_edges, stored_events, stream_table
+from bazaargraph.sources.tables import stored_edges, stored_events, stream_table
 from bazaargraph.streaming.ingest import NewLinks, known_links
 from bazaargraph.streaming.timelines import IntentOutcomes, RateAlerts, UserSessions
 
 
 def stream_user_sessions(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Group each user's events into visits that end after 30 idle minutes."""
     job = UserSessions(spark, output or new_folder(spark, "sessions"))
@@ -34,7 +34,7 @@ FROM numbered GROUP BY user_id, visit"""
 
 
 def stream_intent_outcomes(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Match each intent to buy with a purchase within the hour, or mark it as abandoned."""
     job = IntentOutcomes(spark, output or new_folder(spark, "intents"))
@@ -53,7 +53,7 @@ GROUP BY 1, 2, 3"""
 
 
 def stream_rate_alerts(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Flag users who act faster than a person would: ten events or more within 30 seconds."""
     job = RateAlerts(spark, output or new_folder(spark, "rate-alerts"))
@@ -71,7 +71,7 @@ FROM loads WHERE n_recent >= 10 GROUP BY user_id"""
 
 
 def stream_new_links(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Announce, once each, the pairs of a user and a product that the history has never linked."""
     output = output or new_folder(spark, "new-links")

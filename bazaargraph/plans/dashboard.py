@@ -7,10 +7,10 @@ from bazaargraph.operators.sampling import sample_rows
 from bazaargraph.plans.common_sql import ARCHIVE, HISTORY, LEADING_TYPE
 from bazaargraph.schema import Graph
 from bazaargraph.sources.archive import archived_graph
+from bazaargraph.sources.landing import MAX_FILES
 from bazaargraph.sources.replay import restore_landing
 from bazaargraph.sources.scratch import new_folder
 from bazaargraph.sources.tables import (
-    MAX_FILES,
     read_table,
     stored_edges,
     stored_graph,
@@ -58,7 +58,7 @@ FROM counts"""
 
 
 def stream_dashboard_refresh(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep the four headline counts exact as the history grows, reading only what was added."""
     history = Graph(

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.operators import sketches
 from bazaargraph.sources.scratch import new_folder
-from bazaargraph.sources.tables import MAX_FILES, stored_edges, stored_events, stream_table
+from bazaargraph.sources.tables import stored_edges, stored_events, stream_table
 from bazaargraph.sources.versions import VersionedTables
 from bazaargraph.streaming.metrics import EstimatedHeadline, HeavyVertices
 
 
 def approx_live_metrics(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep the headline counts current on the stream without remembering every id."""
     job = EstimatedHeadline(spark, output or new_folder(spark, "headline"))
@@ -18,7 +18,7 @@ def approx_live_metrics(
 
 
 def approx_heavy_vertices(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Spot the stream's hottest users, products and sellers with bounded memory."""
     job = HeavyVertices(spark, output or new_folder(spark, "heavy-vertices"))

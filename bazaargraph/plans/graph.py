@@ -82,7 +82,7 @@ UNION ALL SELECT 'edge', relationship, count(*) FROM event_edges GROUP BY relati
 
 def vertex_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure product popularity and user and seller activity as degrees over all stored events."""
-    return graph.degrees(graph_edges(spark, data_dir))
+    return graph.event_degrees(stored_events(spark, data_dir))
 
 
 VERTEX_DEGREES_SQL = f"""

@@ -16,10 +16,9 @@ from bazaargraph.schema import Graph
 from bazaargraph.sources.archive import archived_graph, compact_tables, skipped_files
 from bazaargraph.sources.batch_tables import OPENING_BATCH
 from bazaargraph.sources.history import GraphHistory
-from bazaargraph.sources.replay import replay_landing
+from bazaargraph.sources.landing import MAX_FILES, stream_stored_files
 from bazaargraph.sources.scratch import new_folder
 from bazaargraph.sources.tables import (
-    MAX_FILES,
     read_table,
     stored_edges,
     stored_events,
@@ -38,10 +37,8 @@ def stream_graph_history(
     console: bool = False,
 ) -> DataFrame:
     """Append each micro-batch's graph to the CSV history, and return that history with counts."""
-    output = output or new_folder(spark, "history")
-    files = read_table(spark, data_dir, "event_files")
-    stream = replay_landing(files, f"{output}/landing", max_files)
-    recorder = GraphRecorder(spark, output, console=console).catch_up(stream)
+    recorder = GraphRecorder(spark, output or new_folder(spark, "history"), console=console)
+    recorder.catch_up(stream_stored_files(spark, data_dir, max_files))
     return as_records(weighted_graph(recorder.history.read()), "n")
 
 
@@ -74,7 +71,7 @@ def _stop_before_commit(graph: Graph, batch_id: int) -> None:
 
 
 def graph_history_resume(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Continue the stored history with new events, and show its growth by type and relationship.
 

@@ -8,11 +8,17 @@ from pyspark.sql import functions as F
 from bazaargraph.operators.events import lateness_by_hour, validate_lines, with_event_time
 from bazaargraph.plans.common_sql import LANDED, STORED
 from bazaargraph.session import shuffle_width
-from bazaargraph.sources.landing import file_lines, read_events, write_events
+from bazaargraph.sources.landing import (
+    MAX_FILES,
+    file_lines,
+    read_events,
+    stream_stored_files,
+    write_events,
+)
 from bazaargraph.sources.quarantine import ScreenedEvents
 from bazaargraph.sources.replay import replay_events, replay_landing
 from bazaargraph.sources.scratch import new_folder
-from bazaargraph.sources.tables import MAX_FILES, read_table, stored_events
+from bazaargraph.sources.tables import read_table, stored_events
 from bazaargraph.streaming.ingest import EventDedup, EventIngest
 
 
@@ -30,10 +36,8 @@ def event_stream_ingest(
     spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
 ) -> DataFrame:
     """Stream the landed JSON files into a table of decoded events with their event time."""
-    output = output or new_folder(spark, "ingest")
-    files = read_table(spark, data_dir, "event_files")
-    stream = replay_landing(files, f"{output}/landing", max_files)
-    return EventIngest(spark, output).catch_up(stream).result()
+    job = EventIngest(spark, output or new_folder(spark, "ingest"))
+    return job.catch_up(stream_stored_files(spark, data_dir, max_files)).result()
 
 
 EVENT_STREAM_INGEST_SQL = f"WITH {LANDED} SELECT * EXCLUDE (file_name, record) FROM landed"
@@ -52,7 +56,7 @@ def scan_rate_limited(spark: SparkSession, data_dir: str, output: str | None = N
 
 
 SCAN_RATE_LIMITED_SQL = f"""
-WITH {LANDED} SELECT CAST(3 AS BIGINT) AS n_batches, count(*) AS n_events FROM landed"""
+WITH {LANDED} SELECT least(count(*), 3) AS n_batches, count(*) AS n_events FROM landed"""
 
 
 def event_validation(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -86,7 +90,7 @@ PARSE_EVENT_TIME_SQL = f'WITH {STORED} SELECT file_id, "timestamp", event_time F
 
 
 def stream_event_dedup(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Drop re-sent events from the stream, keeping the first arrival of each."""
     output = output or new_folder(spark, "dedup")

@@ -4,13 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.plans.common_sql import EVENT_GRAPH, STORED
 from bazaargraph.sources.scratch import new_folder
-from bazaargraph.sources.tables import (
-    MAX_FILES,
-    stored_edges,
-    stored_events,
-    stored_vertices,
-    stream_table,
-)
+from bazaargraph.sources.tables import stored_edges, stored_events, stored_vertices, stream_table
 from bazaargraph.streaming.upserts import DegreeTable, ProductCatalog, VertexRegistry
 
 
@@ -39,7 +33,7 @@ FROM known FULL JOIN recent USING (id, type)"""
 
 
 def degree_table_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep all-time degrees current by adding each micro-batch, without rereading the history."""
     job = DegreeTable(spark, output or new_folder(spark, "degree-table"))
@@ -58,7 +52,7 @@ FROM ends WHERE id IS NOT NULL GROUP BY id"""
 
 
 def product_catalog_upsert(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Maintain each product's latest seller, category and price from an out-of-order stream."""
     job = ProductCatalog(spark, output or new_folder(spark, "catalog"))

@@ -5,9 +5,10 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaargraph.functions.clock import HOUR
 from bazaargraph.operators.events import action_counts, timed_events
 from bazaargraph.plans.common_sql import STORED
+from bazaargraph.sources.landing import MAX_FILES
 from bazaargraph.sources.replay import replay_landing
 from bazaargraph.sources.scratch import new_folder
-from bazaargraph.sources.tables import MAX_FILES, read_table, stored_events, stream_table
+from bazaargraph.sources.tables import read_table, stored_events, stream_table
 from bazaargraph.streaming.windows import ActionCounts, DailyCountLog, HourlyLeaders, SlidingSales
 
 
@@ -87,7 +88,7 @@ FROM ({ACTION_COUNT_UPDATES_SQL}) GROUP BY ALL"""
 
 
 def stream_sliding_sales(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Track purchases and revenue per category over five minutes, moving on every minute."""
     job = SlidingSales(spark, output or new_folder(spark, "sliding-sales"))
@@ -103,7 +104,7 @@ FROM (SELECT *, unnest(range(5)) AS back FROM timed WHERE action_type = 'ACHAT')
 
 
 def stream_hourly_leaders(
-    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:
     """Keep a live board of each hour's 20 most connected products."""
     job = HourlyLeaders(spark, output or new_folder(spark, "hourly-leaders"))

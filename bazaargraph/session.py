@@ -10,6 +10,11 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Recording the Python line behind each column expression triples the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader and room for their code, iterations and micro-batches compile it once.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 

@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.json_lines import is_blank, parse_line, parsed_records, text_lines
 from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA
-from bazaargraph.sources.tables import MAX_FILES
+from bazaargraph.sources.tables import stream_table
+
+# The most source files that a stream of JSON events takes into one micro-batch by default.
+MAX_FILES = 20
 
 
 def write_events(events: DataFrame, folder: str) -> None:
@@ -27,6 +30,13 @@ def stream_events(spark: SparkSession, folder: str, max_files: int = MAX_FILES)
     return decode_events(files.toDF("line"))
 
 
+def stream_stored_files(
+    spark: SparkSession, data_dir: str, max_files: int = MAX_FILES
+) -> DataFrame:
+    """Like ``stream_events``, for a landing folder that is kept as the table ``event_files``."""
+    return decode_events(file_lines(stream_table(spark, data_dir, "event_files", max_files)))
+
+
 def decode_events(lines: DataFrame) -> DataFrame:
     """Decode each ``line``: an object is an event, and so is each object of an array.
 

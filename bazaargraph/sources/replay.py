@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources import filesystem
-from bazaargraph.sources.landing import stream_events
-from bazaargraph.sources.tables import MAX_FILES
+from bazaargraph.sources.landing import MAX_FILES, stream_events
+from bazaargraph.sources.tables import stream_parquet
 
 
 def _lay_out(
@@ -51,12 +51,11 @@ def replay_landing(
 
 
 def replay_events(
-    events: DataFrame, folder: str, max_files: int = MAX_FILES, n_files: int | None = None
+    events: DataFrame, folder: str, max_files: int | None = None, n_files: int | None = None
 ) -> DataFrame:
     """Stream stored events so that micro-batches follow ``landed_at``, then ``file_id``."""
     _lay_out(events, ("landed_at", "file_id"), events.columns, "parquet", folder, n_files)
-    reader = events.sparkSession.readStream.schema(events.schema)
-    return reader.option("maxFilesPerTrigger", max_files).parquet(folder)
+    return stream_parquet(events.sparkSession, folder, events.schema, max_files)
 
 
 class DailyReplay:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
 
 from bazaargraph.schema import EDGE_SCHEMA, EVENT_SCHEMA, VERTEX_SCHEMA, Graph
+from bazaargraph.session import shuffle_width
 
-# The most source files that a stream takes into one micro-batch, unless told otherwise.
-MAX_FILES = 20
+# The input that one task should get of a micro-batch that is sized to the cluster.
+_BYTES_PER_TASK = 128 * 2**20
 
 _FILE_ID = StructField("file_id", LongType())
 _LANDED_AT = StructField("landed_at", TimestampNTZType())
@@ -48,17 +49,25 @@ def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(stored_vertices(spark, data_dir), stored_edges(spark, data_dir))
 
 
-def stream_table(
-    spark: SparkSession, data_dir: str, name: str, max_files: int = MAX_FILES
+def stream_parquet(
+    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
 ) -> DataFrame:
-    """Stream a stored table in place, ``max_files`` files per micro-batch, oldest file first.
+    """Stream Parquet files, oldest first, ``max_files`` per micro-batch.
 
-    Nothing is copied, so this suits every job whose result does not depend on arrival order.
+    Without ``max_files``, a backlog is taken in batches large enough to keep every task busy.
     """
+    reader = spark.readStream.schema(schema)
+    if max_files is not None:
+        return reader.option("maxFilesPerTrigger", max_files).parquet(path)
+    return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BYTES_PER_TASK).parquet(path)
+
+
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
+) -> DataFrame:
+    """Stream a stored table in place, for jobs whose result does not depend on arrival order."""
     # A stream refuses the plain path of a single file, but accepts a glob that matches it.
-    path = f"{data_dir}/{{{name}.parquet}}"
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name])
-    return reader.option("maxFilesPerTrigger", max_files).parquet(path)
+    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name], max_files)
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -9,8 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bazaargraph.operators.dashboard import HEADLINE_COUNTS, headline_counts
 from bazaargraph.sources import filesystem
-from bazaargraph.sources.landing import stream_events
-from bazaargraph.sources.tables import MAX_FILES
+from bazaargraph.sources.landing import MAX_FILES, stream_events
 from bazaargraph.streaming.graph import GraphRecorder
 from bazaargraph.streaming.windows import ActionCounts
 
@@ -28,13 +27,19 @@ class Marketplace:
     """Runs the count stream and the graph stream side by side, each with its own progress."""
 
     def __init__(
-        self, spark: SparkSession, landing: str, output: str, progress: str, console: bool = False
+        self,
+        spark: SparkSession,
+        landing: str,
+        output: str,
+        progress: str,
+        file_format: str = "csv",
+        console: bool = False,
     ) -> None:
         self._spark = spark
         self._landing = landing
         self._progress = progress
         self.counts = ActionCounts(spark, output, console=console)
-        self.graph = GraphRecorder(spark, output, console=console)
+        self.graph = GraphRecorder(spark, output, file_format, console=console)
         for folder in (landing, output, progress):
             filesystem.make_folder(spark, folder)
 

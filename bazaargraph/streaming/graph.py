@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import blank_as_null
-from bazaargraph.operators.graph import build_graph, degrees
+from bazaargraph.operators.graph import build_graph, event_degrees
 from bazaargraph.operators.ranking import PREVIEW_ROWS, preview
 from bazaargraph.schema import ID_FIELDS, Graph
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog
@@ -50,7 +50,7 @@ class GraphRecorder(StreamJob):
             if batch.isEmpty():
                 return
             graph = build_graph(batch)
-            self.degrees.append(degrees(graph.edges), batch_id)
+            self.degrees.append(event_degrees(batch), batch_id)
             self.history.append(graph, batch_id)
             if self._on_batch:
                 self._on_batch(graph, batch_id)

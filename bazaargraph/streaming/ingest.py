@@ -33,8 +33,10 @@ def first_arrivals(events: DataFrame, keys: Sequence[str], keep: Sequence[str])
     task. An aggregate picks the earliest and merges copies before the shuffle.
     """
     first = F.min(F.struct("landed_at", "file_id", *keep)).alias("first")
+    # This aggregate sorts by its keys. Ids and times all begin alike, so a hash sorts much faster.
+    hashed = events.withColumn("key_hash", F.xxhash64(*keys))
     return (
-        changed_groups(events, keys, first)
+        changed_groups(hashed, ["key_hash", *keys], first)
         .where("is_new")
         .select(*[key for key in keys if key not in keep], "first.*")
     )
@@ -58,6 +60,7 @@ class EventDedup(AppendJob):
     """
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, output: str) -> None:
         schema = StructType([StructField("file_id", LongType()), *EVENT_SCHEMA])
@@ -78,6 +81,7 @@ class NewLinks(AppendJob):
     """Appends the first event of each user and product that are not among the ``known`` links."""
 
     output_mode = "update"
+    has_large_state = True
 
     def __init__(self, spark: SparkSession, output: str, known: DataFrame) -> None:
         schema = "user_id string, product_id string, file_id bigint, action_type string"

@@ -12,15 +12,29 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog, UpsertTable
 
-_CHECKPOINT_MANAGER = "spark.sql.streaming.checkpointFileManagerClass"
-_PLAIN_RENAMES = (
-    "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
-)
+# Without idle batches, which events count as late depends on the input and not on timing.
+_NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+# The default state store holds all state on the executors' heap; RocksDB keeps it on their disks.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+# On a mounted file system the default manager starts a process for each file that it renames.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing"
+        ".FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 _starting = threading.Lock()
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+def _holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Hold session settings for as long as it takes a starting query to copy them."""
     with _starting:
         previous = {key: spark.conf.get(key, None) for key in settings}
@@ -44,6 +58,8 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    # Whether the state that Spark keeps for ``transform`` grows with the stream.
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, output: str, table: BatchLog | UpsertTable) -> None:
         self.spark = spark
@@ -62,6 +78,16 @@ class StreamJob(ABC):
         """What the job has stored so far."""
         return self.table.read().drop("batch_id")
 
+    def settings(self, progress: str) -> dict[str, str]:
+        """The settings that the query starts with. How state is stored is the session's to overrule."""
+        storage = {}
+        if self.has_large_state:
+            storage |= _STATE_ON_DISK
+        if filesystem.is_mounted(self.spark, progress):
+            storage |= _PLAIN_RENAMES
+        chosen = {key: self.spark.conf.get(key, value) for key, value in storage.items()}
+        return chosen | _NO_IDLE_BATCHES
+
     def start(
         self, stream: DataFrame, progress: str | None = None, **trigger: str | bool
     ) -> StreamingQuery:
@@ -70,18 +96,13 @@ class StreamJob(ABC):
         resumes = filesystem.child_names(self.spark, f"{progress}/offsets", "[0-9]*")
         if not resumes and any(batch_id > OPENING_BATCH for batch_id in self.table.batch_ids()):
             raise ValueError(f"{self.output} holds batches, but {progress} has no record of them")
-        # Without idle batches, which events count as late depends on the input and not on timing.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        # On a mounted file system the default manager starts a process for each file it renames.
-        if filesystem.is_mounted(self.spark, progress):
-            settings[_CHECKPOINT_MANAGER] = self.spark.conf.get(_CHECKPOINT_MANAGER, _PLAIN_RENAMES)
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", progress)
             .foreachBatch(self._deliver)
         )
-        with _settings(stream.sparkSession, settings):
+        with _holding(stream.sparkSession, self.settings(progress)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, progress: str | None = None) -> Self:

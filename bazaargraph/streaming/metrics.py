@@ -31,6 +31,7 @@ class ExactHeadline(AppendJob):
     """
 
     output_mode = "update"
+    has_large_state = True
     _EDGE_LEVEL = len(VERTEX_TYPES)
 
     def __init__(self, spark: SparkSession, output: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import present, usable_price
 from bazaargraph.operators.events import timed_events
-from bazaargraph.operators.graph import degrees, event_edges, mentions
+from bazaargraph.operators.graph import degrees, event_degrees, mentions
 from bazaargraph.schema import VERTEX_TYPES
 from bazaargraph.sources.batch_tables import OPENING_BATCH, UpsertTable
 from bazaargraph.streaming.graph import DEGREE_COLUMNS
@@ -22,13 +22,10 @@ class DegreeTable(StreamJob):
 
     def open_with(self, edges: DataFrame) -> None:
         """Start the table from the edges that were recorded before the stream."""
-        self._add(edges, OPENING_BATCH)
+        self.table.upsert(degrees(edges).where(present("id")), OPENING_BATCH)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._add(event_edges(batch), batch_id)
-
-    def _add(self, edges: DataFrame, batch_id: int) -> None:
-        self.table.upsert(degrees(edges).where(present("id")), batch_id)
+        self.table.upsert(event_degrees(batch).where(present("id")), batch_id)
 
 
 class ProductCatalog(StreamJob):

@@ -130,6 +130,8 @@ class HourlyLeaders(UpsertJob):
     the batch changed. No other total is read again.
     """
 
+    has_large_state = True
+
     def __init__(
         self, spark: SparkSession, output: str, k: int = PREVIEW_ROWS, lateness: int | None = None
     ) -> None:

@@ -1,6 +1,9 @@
 """Helpers for building small tables and comparing results."""
 
+import inspect
+import json
 import math
+import os
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
@@ -11,6 +14,8 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
+from bazaargraph.plans import JOBS
+from bazaargraph.schema import Graph
 from bazaargraph.sources.tables import TABLE_SCHEMAS
 
 MIDNIGHT = datetime(2025, 3, 3)
@@ -58,14 +63,44 @@ def events_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
     return frame(spark, "market_events", landed(events))
 
 
-def write_tables(folder: Path, tables: Mapping[str, Sequence[dict | tuple]]) -> str:
-    """Write a data folder. Tables that are not given are empty."""
-    folder.mkdir(parents=True, exist_ok=True)
+def graph_of(spark: SparkSession, vertices: Iterable[tuple], edges: Iterable[tuple]) -> Graph:
+    """A history of one batch with ``(id, type)`` vertices and ``(src, dst, relationship)`` edges."""
+    return Graph(
+        frame(spark, "vertex_history", [(0, *vertex) for vertex in vertices]),
+        frame(spark, "edge_history", [(0, *edge) for edge in edges]),
+    )
+
+
+def write_tables(
+    folder: Path, tables: Mapping[str, Sequence[dict | tuple]], n_files: int = 1
+) -> str:
+    """Write a data folder, each table cut into files of rising age. Missing tables are empty."""
     for name in TABLE_SCHEMAS:
-        pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
+        rows = tables.get(name, [])
+        (folder / f"{name}.parquet").mkdir(parents=True)
+        for n in range(n_files):
+            path = folder / f"{name}.parquet" / f"{n}.parquet"
+            share = rows[n * len(rows) // n_files : (n + 1) * len(rows) // n_files]
+            pq.write_table(arrow_table(name, share), path)
+            os.utime(path, (n + 1, n + 1))
+    return str(folder)
+
+
+def land(folder: Path, *files: Iterable[dict]) -> str:
+    """Add one JSON file for each list of events to a landing folder, each newer than the last."""
+    folder.mkdir(exist_ok=True)
+    for n, events in enumerate(files, start=len(list(folder.iterdir())) + 1):
+        path = folder / f"event_{n}.json"
+        path.write_text("\n".join(map(json.dumps, events)))
+        os.utime(path, (n, n))
     return str(folder)
 
 
+def sql_of(name: str) -> str | None:
+    """The SQL statement that stands beside a job, if it has one."""
+    return getattr(inspect.getmodule(JOBS[name]), f"{name.upper()}_SQL", None)
+
+
 def run_sql(data_dir: str, statement: str) -> pa.Table:
     """Run a DuckDB statement over the tables of a data folder."""
     with duckdb.connect() as database:
@@ -112,3 +147,10 @@ def assert_same_rows(
         assert len(found_row) == len(expected_row), (found_row, expected_row)
         assert all(map(_agree, found_row, expected_row)), (found_row, expected_row)
     assert len(found) == len(expected), (len(found), len(expected))
+
+
+def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
+    """Compare a result's columns and rows with those of a DuckDB statement."""
+    expected = run_sql(data_dir, statement)
+    assert result.columns == expected.column_names
+    assert_same_rows(result, expected)
