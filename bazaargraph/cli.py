@@ -2,7 +2,8 @@
 
 import argparse
 import inspect
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
@@ -15,6 +16,7 @@ from bazaargraph.session import build_session
 from bazaargraph.sources.archive import archived_graph, read_archive_files
 from bazaargraph.sources.history import GraphHistory
 from bazaargraph.sources.landing import MAX_FILES
+from bazaargraph.sources.scratch import clear_scratch
 from bazaargraph.sources.versions import VersionedTables
 from bazaargraph.streaming.application import Marketplace
 
@@ -31,8 +33,13 @@ def _instant(text: str) -> datetime:
     return time if time.tzinfo else time.replace(tzinfo=UTC)
 
 
-def _session(arguments: argparse.Namespace) -> SparkSession:
-    return build_session(arguments.master, dict(arguments.conf))
+@contextmanager
+def _session(arguments: argparse.Namespace) -> Iterator[SparkSession]:
+    spark = build_session(arguments.master, dict(arguments.conf))
+    try:
+        yield spark
+    finally:
+        clear_scratch(spark)
 
 
 def _list_jobs(arguments: argparse.Namespace) -> None:
@@ -46,25 +53,22 @@ def _run_job(arguments: argparse.Namespace) -> None:
     """Run one job over the stored tables."""
     job = JOBS[arguments.job]
     options = {name: value for name, value in vars(arguments).items() if name in _JOB_OPTIONS}
-    for name in options.keys() - inspect.signature(job).parameters.keys():
-        raise UsageError(f"{arguments.job} does not take --{name.replace('_', '-')}")
-    result = job(_session(arguments), arguments.data_dir, **options)
-    if arguments.save:
-        result.write.parquet(arguments.save)
-    else:
-        result.show(PREVIEW_ROWS, truncate=False)
+    unknown = options.keys() - inspect.signature(job).parameters.keys()
+    if unknown:
+        raise UsageError(f"{arguments.job} does not take --{min(unknown).replace('_', '-')}")
+    with _session(arguments) as spark:
+        result = job(spark, arguments.data_dir, **options)
+        if arguments.save:
+            result.write.parquet(arguments.save)
+        else:
+            result.show(PREVIEW_ROWS, truncate=False)
 
 
 def _run_live(arguments: argparse.Namespace) -> None:
     """Watch a landing folder, count actions per window and record the graph."""
-    application = Marketplace(
-        _session(arguments),
-        arguments.landing,
-        arguments.output,
-        arguments.progress,
-        file_format=arguments.format,
-        console=arguments.console,
-    )
+    spark = build_session(arguments.master, dict(arguments.conf))
+    folders = arguments.landing, arguments.output, arguments.progress
+    application = Marketplace(spark, *folders, arguments.format, arguments.console)
     if arguments.once:
         application.run(arguments.max_files, availableNow=True)
         application.headline().show()
@@ -74,18 +78,19 @@ def _run_live(arguments: argparse.Namespace) -> None:
 
 def _show_dashboard(arguments: argparse.Namespace) -> None:
     """Give a history's headline counts and a sample of its graph."""
-    spark = _session(arguments)
-    if arguments.format == "archive":
-        graph = archived_graph(read_archive_files(spark, arguments.history))
-    else:
-        graph = GraphHistory(spark, arguments.history, arguments.format).read()
-    tables = {"headline": headline_tiles(graph), **draw_picture(graph, arguments.edges)._asdict()}
-    if arguments.save:
-        VersionedTables(spark, arguments.save).replace(tables)
-        return
-    for name, rows in tables.items():
-        print(name)
-        rows.show(2 * arguments.edges, truncate=False)
+    with _session(arguments) as spark:
+        if arguments.format == "archive":
+            graph = archived_graph(read_archive_files(spark, arguments.history))
+        else:
+            graph = GraphHistory(spark, arguments.history, arguments.format).read()
+        picture = draw_picture(graph, arguments.edges)
+        tables = {"headline": headline_tiles(graph), **picture._asdict()}
+        if arguments.save:
+            VersionedTables(spark, arguments.save).replace(tables)
+        else:
+            for name, rows in tables.items():
+                print(name)
+                rows.show(2 * arguments.edges, truncate=False)
 
 
 def _parser() -> argparse.ArgumentParser:

@@ -32,11 +32,6 @@ def period_index(time: Column | str, length: int) -> Column:
     return F.call_function("div", micros - F.pmod(micros, F.lit(length)), F.lit(length))
 
 
-def period_start(time: Column | str, length: int) -> Column:
-    """The start of the epoch-aligned period of ``length`` microseconds that holds ``time``."""
-    return F.timestamp_micros(period_index(time, length) * length)
-
-
 def utc_date(time: Column | str) -> Column:
     """The calendar date of an instant in UTC."""
     return F.date_from_unix_date(period_index(time, DAY).cast("int"))

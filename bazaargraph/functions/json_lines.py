@@ -8,8 +8,8 @@ _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false
 
 
 def text_lines(content: Column) -> Column:
-    """Split a file's text where Spark's text source would: at CRLF, LF or CR."""
-    return F.split(content, r"\r\n?|\n")
+    """Split a file's text at LF or CR. CRLF leaves a blank line, which holds no record."""
+    return F.split(F.replace(content, F.lit("\r"), F.lit("\n")), "\n")
 
 
 def is_blank(line: Column) -> Column:

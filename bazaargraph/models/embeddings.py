@@ -1,22 +1,9 @@
 """Short vectors in which vertices that are close in the graph point the same way."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaargraph.operators.adjacency import (
-    Adjacency,
-    iterate,
-    neighbour_counts,
-    neighbour_links,
-    with_self_links,
-)
-
-
-def _unit_length(vector: Column) -> Column:
-    def scaled(squares: Column) -> Column:
-        return F.transform(vector, lambda x: (x / F.sqrt(squares)).cast("float"))
-
-    return F.aggregate(vector, F.lit(0.0), lambda squares, x: squares + x * x, scaled)
+from bazaargraph.operators.adjacency import Adjacency, iterate, neighbour_links
 
 
 def vertex_embeddings(
@@ -28,19 +15,21 @@ def vertex_embeddings(
     times: a random projection of the graph's short walks (Chen et al., 2019). A vertex speaks with
     the inverse square root of its degree, so a hub does not pull the whole graph its way.
     """
+    # One column per axis keeps the sums in compiled code, which array functions would leave.
     axes = [f"x{axis}" for axis in range(dimensions)]
+    noise = [f"xxhash64({seed}, '{x}', id) / pow(2, 63) * n_links AS {x}" for x in axes]
+    damped_means = [f"{x} / (n_links * sqrt(n_links)) AS {x}" for x in axes]
+    sums = [F.count("*").alias("n_links"), *[F.sum(x).alias(x) for x in axes]]
 
     def smooth(state: DataFrame) -> DataFrame:
-        damped = state.selectExpr("id", *[f"{x} / sqrt(n_links) AS {x}" for x in axes])
-        averages = [F.avg(x).alias(x) for x in axes]
-        return graph.send(damped).groupBy("id").agg(F.count("*").alias("n_links"), *averages)
+        return graph.send(state.selectExpr("id", *damped_means)).groupBy("id").agg(*sums)
 
-    noise = [f"xxhash64({seed}, '{x}', id) / pow(2, 63) AS {x}" for x in axes]
-    with Adjacency(with_self_links(neighbour_links(edges))) as graph:
-        start = neighbour_counts(graph.links).selectExpr("id", "n_neighbours AS n_links", *noise)
-        vectors = iterate(start, smooth, iterations)
-    return vectors.select(
+    with Adjacency(neighbour_links(edges), self_links=True) as graph:
+        vertices = graph.vertices.selectExpr("id", "n_neighbours + 1 AS n_links")
+        vectors = iterate(vertices.selectExpr("*", *noise), smooth, iterations)
+    length = F.sqrt(F.expr(" + ".join(f"{x} * {x}" for x in axes)))
+    return vectors.withColumn("length", length).select(
         "id",
         (F.col("n_links") - 1).alias("n_neighbours"),
-        _unit_length(F.array(*axes)).alias("embedding"),
+        F.array(*[F.expr(f"float({x} / length)") for x in axes]).alias("embedding"),
     )

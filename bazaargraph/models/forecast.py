@@ -1,6 +1,12 @@
-"""Hourly forecasts of likes, intents and purchases."""
+"""Hourly forecasts of likes, intents and purchases.
+
+A forecast is a day's volume (weekday or weekend) times the hour's share of a day times the
+action's share of the events. The first two are medians over the days that had any activity, so
+that a single rush does not become part of the daily rhythm.
+"""
 
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +16,23 @@ from bazaargraph.operators.events import timed_events
 from bazaargraph.schema import USER_ACTIONS
 from bazaargraph.sources.scratch import materialize
 
+_CLOCK_HOURS = range(24)
+
+
+class _Seasonality(NamedTuple):
+    """The fitted model. Its numbers are None if there was nothing to learn from."""
+
+    weekday_volume: float | None
+    weekend_volume: float | None
+    hour_shares: list[float | None]
+    action_shares: list[float | None]
+
+    def forecast(self) -> Column:
+        volume = F.when(F.col("is_weekend"), self.weekend_volume).otherwise(self.weekday_volume)
+        hour_share = F.lit(self.hour_shares)[F.col("clock")]
+        action_share = F.lit(self.action_shares)[F.col("action_number")]
+        return F.coalesce(volume.cast("double") * hour_share * action_share, F.lit(0.0))
+
 
 def _calendar(hour: Column) -> dict[str, Column]:
     day = F.floor(hour / 24)
@@ -17,42 +40,38 @@ def _calendar(hour: Column) -> dict[str, Column]:
     return {"hour": hour, "day": day, "is_weekend": is_weekend, "clock": F.pmod(hour, F.lit(24))}
 
 
-def activity_forecast(events: DataFrame, cutoff: datetime, horizon_hours: int = 72) -> DataFrame:
-    """Each action's ``n_actual`` and ``forecast`` per hour from ``cutoff``, learned before it.
+def _fit(counts: DataFrame) -> _Seasonality:
+    def events_where(condition: str) -> Column:
+        return F.expr(f"sum(if({condition}, n_actual, 0))")
 
-    The forecast is a day's volume (weekday or weekend) times the hour's share of a day times the
-    action's share of the events. The first two are medians over the days that had any activity,
-    so that a single rush does not become part of the daily rhythm.
-    """
+    def usual_volume(is_chosen: Column) -> Column:
+        return F.coalesce(F.median(F.when(is_chosen, F.col("volume"))), F.median("volume"))
+
+    by_hour = F.array(*[events_where(f"clock = {clock}") for clock in _CLOCK_HOURS])
+    by_action = [events_where(f"action_type = '{action}'").alias(action) for action in USER_ACTIONS]
+    days = (
+        counts.withColumns(_calendar(F.col("hour")))
+        .groupBy("day", "is_weekend")
+        .agg(F.sum("n_actual").alias("volume"), by_hour.alias("by_hour"), *by_action)
+    )
+    fitted = days.agg(
+        usual_volume(~F.col("is_weekend")),
+        usual_volume(F.col("is_weekend")),
+        F.array(*[F.expr(f"median(by_hour[{clock}] / volume)") for clock in _CLOCK_HOURS]),
+        F.array(*[F.sum(action) / F.sum("volume") for action in USER_ACTIONS]),
+    )
+    return _Seasonality(*fitted.first())
+
+
+def activity_forecast(events: DataFrame, cutoff: datetime, horizon_hours: int = 72) -> DataFrame:
+    """Each action's ``n_actual`` and ``forecast`` per hour from ``cutoff``, learned before it."""
     first_hour = period_index(F.lit(cutoff), HOUR)
     counts = materialize(
         timed_events(events.where(F.col("action_type").isin(*USER_ACTIONS)))
         .groupBy(period_index("event_time", HOUR).alias("hour"), "action_type")
         .agg(F.count("*").alias("n_actual"))
     )
-    past = counts.where(F.col("hour") < first_hour).withColumns(_calendar(F.col("hour")))
-
-    def events_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("n_actual")).otherwise(0))
-
-    days = past.groupBy("day", "is_weekend").agg(
-        F.sum("n_actual").alias("volume"),
-        F.array(*[events_where(F.col("clock") == clock) for clock in range(24)]).alias("hourly"),
-        *[events_where(F.col("action_type") == action).alias(action) for action in USER_ACTIONS],
-    )
-    volume = F.col("volume")
-    model = days.agg(
-        F.coalesce(F.median(F.when(F.col("is_weekend"), volume)), F.median(volume)).alias("weekend"),
-        F.coalesce(F.median(F.when(~F.col("is_weekend"), volume)), F.median(volume)).alias("weekday"),
-        F.array(*[F.median(F.col("hourly")[clock] / volume) for clock in range(24)]).alias("rhythm"),
-        F.array(*[F.sum(action) / F.sum(volume) for action in USER_ACTIONS]).alias("mix"),
-    ).first()
-
-    forecast = (
-        F.when(F.col("is_weekend"), model.weekend).otherwise(model.weekday).cast("double")
-        * F.lit(model.rhythm)[F.col("clock")]
-        * F.lit(model.mix)[F.col("action_number")]
-    )
+    model = _fit(counts.where(F.col("hour") < first_hour))
     return (
         events.sparkSession.range(horizon_hours, numPartitions=1)
         .withColumns(_calendar(first_hour + F.col("id")))
@@ -62,6 +81,6 @@ def activity_forecast(events: DataFrame, cutoff: datetime, horizon_hours: int =
             F.timestamp_micros(F.col("hour") * HOUR).alias("hour_start"),
             "action_type",
             F.coalesce("n_actual", F.lit(0)).alias("n_actual"),
-            F.coalesce(forecast, F.lit(0.0)).alias("forecast"),
+            model.forecast().alias("forecast"),
         )
     )

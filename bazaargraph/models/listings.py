@@ -4,23 +4,24 @@ Both models are built from whole-number sums. Taking a product's own share out o
 exactly the model trained without that product, so leave-one-out scoring costs a single fit.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, has_price, present, usable_price
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import lower_median
-from bazaargraph.operators.ranking import heaviest, most_frequent, top_per_group
+from bazaargraph.operators.ranking import heaviest, most_frequent
 from bazaargraph.sources.scratch import materialize
 
-# Log prices are summed in millionths.
-_LOG_UNITS = 1_000_000
+# Log prices and votes are summed in millionths.
+_UNITS = 1_000_000
 # Ever narrower peer groups, each with the number of products that the wider estimate is worth.
 _PEER_GROUPS = ((("product_cat",), 1), (("product_cat", "seller_id"), 20))
 
-# How much a vote counts by where it comes from. The market's only settles what nothing else does.
-_CLUE_WEIGHTS = {"seller": 3.0, "user": 1.0, "price": 2.0, "market": 0.01}
-_VOTES_PER_CLUE = 3
+# How much a vote counts by where it comes from.
+_CLUE_WEIGHTS = {"seller": 3.0, "user": 1.0, "price": 2.0}
+# A clue says nothing about a category that has less than this share of its products.
+_TELLING_SHARE = 0.125
 
 
 def price_estimates(events: DataFrame) -> DataFrame:
@@ -32,9 +33,9 @@ def price_estimates(events: DataFrame) -> DataFrame:
     listed = events.where(present("product_id"))
     products = lower_median(listed.where(has_price()), "product_id", "price", "actual_price")
     for attribute in ("product_cat", "seller_id"):
-        products = products.join(most_frequent(listed, "product_id", attribute), "product_id", "left")
+        products = products.join(most_frequent(listed, "product_id", attribute), "product_id")
     own = F.col("log_price")
-    log_price = (F.log("actual_price") * _LOG_UNITS).cast("long")
+    log_price = (F.log("actual_price") * _UNITS).cast("long")
     products = materialize(products.withColumn("log_price", log_price))
     n_products, total = products.agg(F.count("*"), F.sum(own)).first()
 
@@ -44,7 +45,7 @@ def price_estimates(events: DataFrame) -> DataFrame:
         groups = products.groupBy(*keys).agg(F.count("*").alias("n"), F.sum(own).alias("total"))
         refined = (F.col("total") - own + prior * F.col("estimate")) / (F.col("n") - 1 + prior)
         scored = lookup(scored, groups, keys).withColumn("estimate", refined).drop("n", "total")
-    estimated_price = F.exp(F.col("estimate") / _LOG_UNITS).alias("estimated_price")
+    estimated_price = F.exp(F.col("estimate") / _UNITS).alias("estimated_price")
     return scored.select("product_id", "actual_price", estimated_price)
 
 
@@ -54,53 +55,57 @@ def _clues(events: DataFrame) -> DataFrame:
         "seller": F.col("seller_id"),
         "user": F.col("user_id"),
         "price": F.floor(2 * F.log(usable_price())).cast("string"),
-        "market": F.lit(""),
     }
     rows = fan_out(*[{"kind": F.lit(kind), "clue": clue} for kind, clue in clues.items()])
     return events.select("product_id", rows).where(present("clue")).distinct()
 
 
-def _votes_without_self() -> Column:
-    """A clue's leading categories once the product's own label is taken out of its tally."""
+def _tallies(clues: DataFrame) -> DataFrame:
+    """Per clue, its labelled products in ``total`` and in each category that could be telling."""
+    labelled = clues.where(present("stated_category"))
+    counts = labelled.groupBy("kind", "clue", F.col("stated_category").alias("category")).count()
+    # The window holds one row per category. The filter allows for one product being taken out.
+    total = F.sum("count").over(Window.partitionBy("kind", "clue"))
+    could_tell = F.col("count") >= _TELLING_SHARE * (F.col("total") - 1)
+    return counts.withColumn("total", total).where(could_tell)
 
-    def discounted(entry: Column) -> Column:
-        is_own = entry["category"].eqNullSafe(F.col("stated_category")).cast("long")
-        return F.struct((is_own - entry["count"]).alias("minus_votes"), entry["category"].alias("category"))
 
-    return F.slice(F.sort_array(F.transform("tally", discounted)), 1, _VOTES_PER_CLUE)
+def _elected(clues: DataFrame) -> DataFrame:
+    """Each product's best supported category, once its own label is taken out of every tally."""
+    votes = F.col("count") - F.col("category").eqNullSafe(F.col("stated_category")).cast("long")
+    turnout = F.col("total") - present("stated_category").cast("long")
+    weight = F.coalesce(*[F.when(F.col("kind") == kind, w) for kind, w in _CLUE_WEIGHTS.items()])
+    support = (_UNITS * weight * votes / (turnout + 1)).cast("long")
+    return (
+        lookup(clues, _tallies(clues), ["kind", "clue"])
+        .where((votes > 0) & (votes >= _TELLING_SHARE * turnout))
+        .groupBy("product_id", "category")
+        .agg(F.sum(support).alias("support"))
+        .groupBy("product_id")
+        .agg(heaviest("category", "support").alias("elected"))
+    )
+
+
+def _commonest_of_others(products: DataFrame) -> Column:
+    """For a row of ``products``, the category that most of the other rows state."""
+    counts = products.where(present("stated_category")).groupBy("stated_category").count()
+    leaders = counts.orderBy(F.desc("count"), "stated_category").take(2)
+    (first, n_first), (second, n_second), *_ = [*leaders, (None, 0), (None, 0)]
+    lead = n_first - 1 - n_second
+    keeps_lead = lead > 0 or (lead == 0 and second is not None and first < second)
+    for_its_own = F.lit(first if keeps_lead else second).cast("string")
+    return F.when(F.col("stated_category") == first, for_its_own).otherwise(first)
 
 
 def category_predictions(events: DataFrame) -> DataFrame:
     """Each product's commonest ``stated_category``, and the one that its surroundings vote for.
 
     Every seller, user and price band of a product votes for the categories of its other products.
+    A product without any vote gets the commonest category.
     """
     listed = events.where(present("product_id"))
-    stated = most_frequent(listed, "product_id", "product_cat").toDF("product_id", "stated_category")
-    clues = materialize(lookup(_clues(listed), stated, "product_id", "left"))
-    clue = ["kind", "clue"]
-    counts = (
-        clues.where(present("stated_category"))
-        .groupBy(*clue, F.col("stated_category").alias("category"))
-        .count()
-    )
-    # One entry more than will vote, because discounting can push a category off the list.
-    tallies = (
-        top_per_group(counts, clue, [F.desc("count"), "category"], _VOTES_PER_CLUE + 1)
-        .groupBy(*clue)
-        .agg(F.collect_list(F.struct("count", "category")).alias("tally"))
-    )
-    weight = F.coalesce(*[F.when(F.col("kind") == kind, w) for kind, w in _CLUE_WEIGHTS.items()])
-    turnout = F.aggregate("votes", F.lit(1.0), lambda total, vote: total - vote["minus_votes"])
-    predicted = (
-        lookup(clues, tallies, clue)
-        .withColumn("votes", _votes_without_self())
-        .select("product_id", (weight / turnout).alias("worth"), F.inline("votes"))
-        .where(F.col("minus_votes") < 0)
-        .groupBy("product_id", "category")
-        .agg(F.sum((-F.col("minus_votes") * F.col("worth")).cast("decimal(8,6)")).alias("support"))
-        .groupBy("product_id")
-        .agg(heaviest("category", "support").alias("predicted_category"))
-    )
-    products = clues.where(F.col("kind") == "market").select("product_id", "stated_category")
-    return products.join(predicted, "product_id", "left")
+    stated = most_frequent(listed, "product_id", "product_cat")
+    products = materialize(stated.toDF("product_id", "stated_category"))
+    clues = materialize(lookup(_clues(listed), products, "product_id"))
+    predicted = F.coalesce("elected", _commonest_of_others(products)).alias("predicted_category")
+    return products.join(_elected(clues), "product_id", "left").select(*products.columns, predicted)

@@ -9,12 +9,11 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.clock import DAY, period_index
 from bazaargraph.functions.values import fan_out, usable_price
-from bazaargraph.operators.baskets import LINK
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.sales import purchases
 from bazaargraph.operators.timelines import PATIENCE
-from bazaargraph.schema import INTENT
+from bazaargraph.schema import INTENT, LINK
 from bazaargraph.sources.scratch import materialize
 
 # Whose earlier outcomes the model looks at, and how many average outcomes are mixed into each.
@@ -50,7 +49,7 @@ def first_intents(events: DataFrame, patience: int = PATIENCE) -> DataFrame:
 
 
 def _track_records(examples: DataFrame, key: str, base_rate: float, patience: int) -> DataFrame:
-    """Per key and day, how far the outcomes that were settled on earlier days beat the base rate."""
+    """Per key and day, how far the outcomes settled on earlier days beat the base rate."""
     entries = fan_out(
         {"day": "day", "outcome": F.lit(None).cast("boolean")},
         {"day": period_index(_settled_at(patience), DAY) + 1, "outcome": "bought"},
@@ -75,8 +74,8 @@ def _with_features(examples: DataFrame, base_rate: float, patience: int) -> Data
         F.isnull("price").cast("double"),
         *[f"{key}_record" for key in _TRACKED],
     )
-    stored = materialize(described.select(*LINK, "intent_time", "bought", features.alias("features")))
-    return stored.withColumn("features", array_to_vector("features"))
+    described = described.select(*LINK, "intent_time", "bought", features.alias("features"))
+    return materialize(described).withColumn("features", array_to_vector("features"))
 
 
 def purchase_propensity(events: DataFrame, cutoff: datetime, patience: int = PATIENCE) -> DataFrame:

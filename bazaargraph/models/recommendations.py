@@ -1,11 +1,17 @@
 """Item-based collaborative filtering, with popular products to fall back on."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaargraph.operators.baskets import best_unseen, related_products, user_product_links
+from bazaargraph.operators.adjacency import both_ways
+from bazaargraph.operators.baskets import best_unseen
+from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import with_position
+from bazaargraph.operators.ranking import top_per_group
+from bazaargraph.schema import LINK
 from bazaargraph.sources.scratch import materialize
 
 # Imagined users added to every audience, so that a rarely seen product says less about taste.
@@ -14,6 +20,28 @@ _AUDIENCE_PRIOR = 10
 _POPULARITY_WEIGHT = 0.1
 
 
+def _trails(events: DataFrame, cutoff: datetime) -> DataFrame:
+    """Each user's products before the cutoff, numbered by ``step`` in the order of first touch."""
+    first_touches = (
+        timed_events(events, *LINK)
+        .where(F.col("event_time") < cutoff)
+        .groupBy(*LINK)
+        .agg(F.min("event_time").alias("first_time"))
+    )
+    ordered = with_position(first_touches, ["user_id"], ["first_time", "product_id"], "step")
+    return ordered.select(*LINK, "step")
+
+
+def _companions(trails: DataFrame, n_steps: int, k: int) -> DataFrame:
+    """``(product_id, related_id, count)``: the ``k`` most often within ``n_steps`` of a product."""
+    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + n_steps))
+    earlier = trails.withColumn("step", next_steps).toDF("user_id", "id", "step")
+    close = earlier.join(trails.toDF("user_id", "neighbour", "step"), ["user_id", "step"])
+    counts = both_ways(close).groupBy("id", "neighbour").count()
+    best = top_per_group(counts, ["id"], [F.desc("count"), "neighbour"], k)
+    return best.drop("rank").toDF("product_id", "related_id", "count")
+
+
 def _popular_candidates(links: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
     """Scored candidates that are sure to include each user's ``k`` most popular unseen products.
 
@@ -30,16 +58,20 @@ def _popular_candidates(links: DataFrame, audiences: DataFrame, k: int) -> DataF
     return lookup(places.distinct(), chart, "place").select("user_id", "product_id", score)
 
 
-def recommend(events: DataFrame, k: int = 10, n_related: int = 15) -> DataFrame:
-    """Rank ``k`` products for each user among those the user has no event with.
+def recommend(
+    events: DataFrame, cutoff: datetime, k: int = 10, n_steps: int = 2, n_related: int = 10
+) -> DataFrame:
+    """Rank ``k`` products for each user among those the user has no event with before ``cutoff``.
 
-    A product's score adds up, over the user's own products, the share of their audience that also
-    touched it. Each product keeps ``n_related`` partners, so scoring is linear in the links.
+    The model relates each product to the ones that users came upon shortly before or after it. A
+    product's score adds up, over the user's own products, the share of their audience that went
+    that way. Training and scoring are both linear in the links, whatever one user has touched.
     """
-    links = user_product_links(events)
+    links = materialize(_trails(events, cutoff))
     audiences = materialize(links.groupBy("product_id").agg(F.count("*").alias("audience")))
-    share = (F.col("n_both") / (F.col("audience") + _AUDIENCE_PRIOR)).alias("score")
-    model = lookup(related_products(links, n_related), audiences, "product_id")
-    reached = lookup(links, materialize(model.select("product_id", "related_id", share)), "product_id")
+    share = (F.col("count") / (F.col("audience") + _AUDIENCE_PRIOR)).alias("score")
+    companions = lookup(_companions(links, n_steps, n_related), audiences, "product_id")
+    model = materialize(companions.select("product_id", "related_id", share))
+    reached = lookup(links, model, "product_id")
     personal = reached.select("user_id", F.col("related_id").alias("product_id"), "score")
     return best_unseen(personal.union(_popular_candidates(links, audiences, k)), links, k)

@@ -16,11 +16,11 @@ def _with_point(counts: DataFrame) -> DataFrame:
     return counts.withColumn("features", array_to_vector(F.array(*map(F.log1p, _COUNTS))))
 
 
-def user_segments(events: DataFrame, k: int = 5, attempts: int = 3) -> DataFrame:
+def user_segments(events: DataFrame, k: int = 5, seed: int = 0) -> DataFrame:
     """Each user's action counts and ``segment``, by k-means on the logarithms of the counts.
 
     Most users share their counts with many others, so the model is fitted to the distinct points,
-    weighted by their users. The tightest of ``attempts`` fits from different starts is kept.
+    weighted by their users.
     """
     counts = [F.count_if(F.col("action_type") == code).alias(n) for n, code in _COUNTS.items()]
     users = materialize(events.where(present("user_id")).groupBy("user_id").agg(*counts))
@@ -28,6 +28,4 @@ def user_segments(events: DataFrame, k: int = 5, attempts: int = 3) -> DataFrame
     if points.isEmpty():
         return users.withColumn("segment", F.lit(0))
     kmeans = KMeans(k=k, weightCol="count", predictionCol="segment", maxIter=50, tol=0.002)
-    fits = [kmeans.setSeed(seed).fit(points) for seed in range(attempts)]
-    best = min(fits, key=lambda fit: fit.summary.trainingCost)
-    return best.transform(_with_point(users)).drop("features")
+    return kmeans.setSeed(seed).fit(points).transform(_with_point(users)).drop("features")

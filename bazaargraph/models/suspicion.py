@@ -11,11 +11,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, has_price, present
-from bazaargraph.operators.baskets import LINK, purchase_links, user_squares
+from bazaargraph.operators.baskets import purchase_links
 from bazaargraph.operators.graph import offer_edges
 from bazaargraph.operators.joins import lookup
+from bazaargraph.operators.squares import user_squares
 from bazaargraph.operators.timelines import rate_alerts, user_ticks
-from bazaargraph.schema import EDGE_FIELDS, OFFER, PURCHASE, SELLER, USER
+from bazaargraph.schema import EDGE_FIELDS, LINK, OFFER, PURCHASE, SELLER, USER
 from bazaargraph.sources.scratch import materialize
 
 # The signals, each with the score that it gives on its own at full strength.
@@ -28,59 +29,66 @@ SIGNAL_WEIGHTS = {
 }
 
 
-def _signal(account: str, role: str, name: str, value: Column, ordinary: float, blatant: float) -> dict:
+def _signal(
+    account: str, role: str, name: str, value: Column, *, ordinary: float, blatant: float
+) -> dict[str, Column | str]:
     """A row whose strength rises from 0 to 1 as ``value`` goes from ordinary to blatant."""
-    strength = F.least(F.greatest((value - ordinary) / (blatant - ordinary), F.lit(0.0)), F.lit(1.0))
+    excess = (value - ordinary) / (blatant - ordinary)
+    strength = F.least(F.greatest(excess, F.lit(0.0)), F.lit(1.0))
     return {"id": account, "role": F.lit(role), "signal": F.lit(name), "strength": strength}
 
 
 def _bursts(events: DataFrame) -> DataFrame:
     """Users by the most events they fit into half a minute."""
     peaks = rate_alerts(user_ticks(events), limit=7)
-    return peaks.select(fan_out(_signal("user_id", USER, "bursts", F.col("peak_load"), 6, 20)))
+    signal = _signal("user_id", USER, "bursts", F.col("peak_load"), ordinary=6, blatant=20)
+    return peaks.select(fan_out(signal))
 
 
 def _browsing(dealings: DataFrame) -> DataFrame:
     """Users by the number of products they touch for each purchase."""
     per_purchase = (F.count_distinct("product_id") / (F.sum("n_purchases") + 1)).alias("ratio")
     users = dealings.groupBy("user_id").agg(per_purchase)
-    return users.select(fan_out(_signal("user_id", USER, "never_buys", F.col("ratio"), 20, 100)))
+    signal = _signal("user_id", USER, "never_buys", F.col("ratio"), ordinary=20, blatant=100)
+    return users.select(fan_out(signal))
 
 
 def _self_dealing(dealings: DataFrame, edges: DataFrame) -> DataFrame:
     """Accounts that act on products which they offer or once offered; purchases weigh most."""
-    offers = offer_edges(dealings).union(edges.select(*EDGE_FIELDS))
-    own = offers.where((F.col("relationship") == OFFER) & present("src", "dst")).select("src", "dst")
+    offers = offer_edges(dealings).union(edges.select(*EDGE_FIELDS)).where(present("src", "dst"))
+    own = offers.where(F.col("relationship") == OFFER).select("src", "dst").toDF(*LINK).distinct()
     weight = F.sum(F.col("n_events") + 2 * F.col("n_purchases")).alias("weight")
-    accounts = lookup(dealings, own.toDF(*LINK).distinct(), LINK).groupBy("user_id").agg(weight)
-    roles = [_signal("user_id", r, "self_dealing", F.col("weight"), 0, 5) for r in (USER, SELLER)]
-    return accounts.select(fan_out(*roles))
+    accounts = lookup(dealings, own, LINK).groupBy("user_id").agg(weight)
+    signals = [
+        _signal("user_id", role, "self_dealing", F.col("weight"), ordinary=0, blatant=5)
+        for role in (USER, SELLER)
+    ]
+    return accounts.select(fan_out(*signals))
 
 
 def _buying_rings(events: DataFrame, dealings: DataFrame) -> DataFrame:
     """Users by how many others bought a typical pair of their products; sellers by such buyers."""
     n_products = F.col("n_products")
     company = F.col("n_squares") / (n_products * (n_products - 1) / 2)
-    buyers = materialize(
-        user_squares(purchase_links(events))
-        .where(n_products >= 4)
-        .select(fan_out(_signal("user_id", USER, "buying_ring", company, 4, 12)))
-    )
+    signal = _signal("user_id", USER, "buying_ring", company, ordinary=4, blatant=12)
+    squares = user_squares(purchase_links(events))
+    buyers = materialize(squares.where(n_products >= 4).select(fan_out(signal)))
     sales = dealings.where(F.col("n_purchases") > 0).withColumnRenamed("user_id", "id")
     share = F.sum(F.col("n_purchases") * F.col("strength")) / (F.sum("n_purchases") + 5)
     sellers = lookup(sales, buyers, "id", "left").groupBy("seller_id").agg(share.alias("share"))
-    signal = _signal("seller_id", SELLER, "buying_ring", F.col("share"), 0.2, 0.7)
+    signal = _signal("seller_id", SELLER, "buying_ring", F.col("share"), ordinary=0.2, blatant=0.7)
     return buyers.union(sellers.select(fan_out(signal)))
 
 
 def _bait_prices(events: DataFrame) -> DataFrame:
     """Sellers by the share of their prices that lie under a tenth of the category's median."""
     priced = events.where(present("product_cat") & has_price())
-    medians = priced.groupBy("product_cat").agg(F.percentile_approx("price", 0.5).alias("median"))
+    median = F.percentile_approx("price", 0.5).alias("median")
+    medians = materialize(priced.groupBy("product_cat").agg(median))
     is_bait = has_price() & (10 * F.col("price") < F.col("median"))
     share = (F.count_if(is_bait) / (F.count_if(has_price()) + 3)).alias("share")
     sellers = lookup(events, medians, "product_cat", "left").groupBy("seller_id").agg(share)
-    signal = _signal("seller_id", SELLER, "bait_prices", F.col("share"), 0.1, 0.6)
+    signal = _signal("seller_id", SELLER, "bait_prices", F.col("share"), ordinary=0.1, blatant=0.6)
     return sellers.select(fan_out(signal))
 
 

@@ -1,6 +1,7 @@
 """Links prepared for algorithms that pass values between neighbours again and again."""
 
 from collections.abc import Callable
+from contextlib import ExitStack
 from typing import Self
 
 from pyspark.sql import DataFrame
@@ -8,8 +9,8 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, present
 from bazaargraph.schema import USER_ACTIONS
-from bazaargraph.session import shuffle_width
-from bazaargraph.sources.scratch import LoopState, materialize
+from bazaargraph.session import SHARED_STAGE_CODE, holding, shuffle_width
+from bazaargraph.sources.scratch import LoopState, cached, materialize
 
 # A vertex with fewer links than this is never worth splitting.
 MIN_HUB_LINKS = 20_000
@@ -35,16 +36,6 @@ def neighbour_links(edges: DataFrame) -> DataFrame:
     return both_ways(materialize(undirected_pairs(edges)))
 
 
-def neighbour_counts(links: DataFrame) -> DataFrame:
-    """``(id, n_neighbours)`` for each vertex that has a link."""
-    return links.groupBy("id").agg(F.count("*").alias("n_neighbours"))
-
-
-def with_self_links(links: DataFrame) -> DataFrame:
-    """Add a link from each vertex to itself, along which it can keep its own state."""
-    return links.union(links.select("id").distinct().select("id", F.col("id").alias("neighbour")))
-
-
 def interaction_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(id, neighbour, weight)`` from users to products and back; the weight counts actions."""
     actions = edges.where(present("src", "dst") & F.col("relationship").isin(*USER_ACTIONS))
@@ -58,45 +49,63 @@ class Adjacency:
     Only vertex state moves after that, and state that comes out of ``groupBy("id")`` is already
     in place. A hub, meaning a vertex with more than one task's share of the links, has its links
     salted over all tasks and its state copied to each.
+
+    ``vertices`` holds ``(id, n_neighbours)``. With ``self_links``, each vertex also gets a link to
+    itself, along which it can keep its own state.
     """
 
-    def __init__(self, links: DataFrame) -> None:
-        self._width = shuffle_width(links.sparkSession)
+    def __init__(self, links: DataFrame, self_links: bool = False) -> None:
+        self._spark = links.sparkSession
+        self._width = shuffle_width(self._spark)
+        self.vertices = materialize(links.groupBy("id").agg(F.count("*").alias("n_neighbours")))
+        self.n_vertices, n_links = self.vertices.agg(F.count("*"), F.sum("n_neighbours")).first()
         # Fewer than ``width`` vertices can each hold more than 1 / width of the links.
-        limit = max(links.count() // self._width, MIN_HUB_LINKS)
-        hubs = neighbour_counts(links).where(F.col("n_neighbours") > limit).collect()
-        self._is_hub = F.col("id").isin([hub.id for hub in hubs])
-        self._keys = ["id", "salt"] if hubs else ["id"]
+        limit = max((n_links or 0) // self._width, MIN_HUB_LINKS)
+        hubs = [hub.id for hub in self.vertices.where(F.col("n_neighbours") > limit).collect()]
+
+        if self_links:
+            links = links.union(self.vertices.select("id", "id"))
+        links = links.withColumnRenamed("id", "sender").withColumnRenamed("neighbour", "id")
+        self._keys = ["sender"]
         if hubs:
-            salt = F.pmod(F.hash("neighbour"), F.lit(self._width))
-            links = links.withColumn("salt", F.when(self._is_hub, salt).otherwise(0))
-        self.links = links.repartition(self._width, *self._keys).sortWithinPartitions(*self._keys)
+            self._keys.append("salt")
+            n_salts = F.when(F.col("sender").isin(hubs), self._width).otherwise(1)
+            self._every_salt = F.explode(F.sequence(F.lit(0), n_salts - 1))
+            links = links.withColumn("salt", F.pmod(F.hash("id"), n_salts))
+        self._links = links.repartition(self._width, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Self:
-        # Later plans only see the partitioning of a cache that has been filled.
-        self.links.persist().count()
+        with ExitStack() as held:
+            held.enter_context(holding(self._spark, SHARED_STAGE_CODE))
+            # Later plans only see the partitioning of a cache that has been filled.
+            held.enter_context(cached(self._links)).count()
+            self._held = held.pop_all()
         return self
 
     def __exit__(self, *exception: object) -> None:
-        self.links.unpersist()
+        self._held.close()
 
     def send(self, state: DataFrame) -> DataFrame:
         """Pass each ``state`` row along the links of its ``id``.
 
         In the result, ``id`` is the receiving vertex and ``sender`` the one the row came from.
         """
+        state = state.withColumnRenamed("id", "sender")
         if "salt" in self._keys:
-            every_salt = F.sequence(F.lit(0), F.when(self._is_hub, self._width - 1).otherwise(0))
-            state = state.withColumn("salt", F.explode(every_salt))
-        sent = self.links.join(state.hint("merge"), self._keys).drop("salt")
-        return sent.withColumnRenamed("id", "sender").withColumnRenamed("neighbour", "id")
+            state = state.withColumn("salt", self._every_salt)
+        return self._links.join(state.hint("merge"), self._keys)
+
+
+def repeat(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
+    """Chain a few applications of ``step`` into one plan."""
+    for _ in range(times):
+        state = step(state)
+    return state
 
 
 def iterate(state: DataFrame, step: Callable[[DataFrame], DataFrame], times: int) -> DataFrame:
     """Apply ``step`` repeatedly, storing the state every few steps to keep its lineage short."""
     store = LoopState()
-    for done in range(1, times + 1):
-        state = step(state)
-        if done % STEPS_PER_JOB == 0 and done < times:
-            state = store.advance(state)
-    return store.advance(state)
+    for remaining in range(times, 0, -STEPS_PER_JOB):
+        state = store.advance(repeat(state, step, min(remaining, STEPS_PER_JOB)))
+    return state

@@ -4,18 +4,16 @@ Listing every pair in every basket would let a single bulk buyer square the work
 here are exact for all users and products without doing so.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, present
 from bazaargraph.operators.joins import lookup, tiled_join
-from bazaargraph.operators.ordering import with_position
 from bazaargraph.operators.ranking import top_per_group
 from bazaargraph.operators.sales import purchases
+from bazaargraph.schema import LINK
 from bazaargraph.sources.scratch import materialize
 
-LINK = ["user_id", "product_id"]
-
 # A user with more products than this is handled as a bulk user. It affects speed, not results.
 BULK_BASKET = 100
 
@@ -30,6 +28,23 @@ def purchase_links(events: DataFrame) -> DataFrame:
     return user_product_links(purchases(events))
 
 
+def _pairs_without_largest(links: DataFrame, bulk_links: DataFrame) -> DataFrame:
+    """Pairs of products with ``n_listed``, their common users but for each one's largest bulk user.
+
+    ``aside_a`` and ``aside_b`` are the links to those two users, led by the size of their basket.
+    """
+    aside = F.max(F.struct("basket", *LINK)).alias("aside")
+    marked = lookup(links, bulk_links.groupBy("product_id").agg(aside), "product_id", "left")
+    kept = marked.where(~F.col("user_id").eqNullSafe(F.col("aside.user_id"))).select(*LINK, "aside")
+    left, right = (kept.toDF("user_id", f"product_{side}", f"aside_{side}") for side in "ab")
+    return (
+        tiled_join(left, right, "user_id")
+        .where(F.col("product_a") < F.col("product_b"))
+        .groupBy("product_a", "product_b", "aside_a", "aside_b")
+        .agg(F.count("*").alias("n_listed"))
+    )
+
+
 def repeated_pairs(links: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFrame:
     """``(product_a, product_b, n_both)`` for all pairs of products with two or more common users.
 
@@ -38,32 +53,18 @@ def repeated_pairs(links: DataFrame, bulk_basket: int = BULK_BASKET) -> DataFram
     is set aside by neither product. At most one common user is then missing from a count, the
     smaller of the two who were set aside, and one lookup settles whether that user counts.
     """
-    bulk_users = links.groupBy("user_id").count().where(F.col("count") > bulk_basket)
+    baskets = links.groupBy("user_id").agg(F.count("*").alias("basket"))
+    bulk_users = materialize(baskets.where(F.col("basket") > bulk_basket))
     bulk_links = materialize(lookup(links, bulk_users, "user_id"))
-    largest = bulk_links.groupBy("product_id").agg(
-        F.max(F.struct("count", "user_id", "product_id")).alias("aside")
-    )
-    kept = lookup(links, largest, "product_id", "left").where(
-        ~F.col("user_id").eqNullSafe(F.col("aside.user_id"))
-    )
-    left = kept.select("user_id", "product_id", "aside").toDF("user_id", "product_a", "aside_a")
-    right = left.toDF("user_id", "product_b", "aside_b")
-    both_aside = present("aside_a", "aside_b")
-    counts = (
-        tiled_join(left, right, "user_id")
-        .where(F.col("product_a") < F.col("product_b"))
-        .groupBy(
-            "product_a",
-            "product_b",
-            F.when(both_aside, F.least("aside_a", "aside_b")["user_id"]).alias("user_id"),
-            (F.col("aside_a") > F.col("aside_b")).alias("check_a"),
-        )
-        .agg(F.count("*").alias("n_listed"))
-        .withColumn("product_id", F.when(F.col("check_a"), F.col("product_a")).otherwise(F.col("product_b")))
-    )
-    n_both = F.col("n_listed") + F.col("count").isNotNull().cast("long")
+    smaller, larger = F.least("aside_a", "aside_b"), F.greatest("aside_a", "aside_b")
+    open_link = {
+        "user_id": F.when(present("aside_a", "aside_b"), smaller["user_id"]),
+        "product_id": larger["product_id"],
+    }
+    pairs = _pairs_without_largest(links, bulk_links).withColumns(open_link)
+    n_both = F.col("n_listed") + present("basket").cast("long")
     return (
-        lookup(counts, bulk_links, LINK, "left")
+        lookup(pairs, bulk_links, LINK, "left")
         .select("product_a", "product_b", n_both.alias("n_both"))
         .where(F.col("n_both") >= 2)
     )
@@ -106,8 +107,13 @@ def related_products(links: DataFrame, k: int = 10) -> DataFrame:
 
 def best_unseen(candidates: DataFrame, links: DataFrame, k: int) -> DataFrame:
     """Sum each user's ``score`` per product and rank the best ``k`` that are not yet linked."""
-    totals = candidates.groupBy(*LINK).agg(F.sum("score").alias("score"))
-    unseen = totals.join(links, LINK, "left_anti")
+    # The links pass through the same aggregate, without a score, which spares an anti-join's sort.
+    unseen = (
+        candidates.unionByName(links.select(*LINK), allowMissingColumns=True)
+        .groupBy(*LINK)
+        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_linked"))
+        .where(~F.col("is_linked"))
+    )
     best = top_per_group(unseen, ["user_id"], [F.desc("score"), "product_id"], k)
     return best.select("user_id", "rank", "product_id", "score")
 
@@ -117,99 +123,3 @@ def suggestions(links: DataFrame, k: int = 5, n_related: int = 10) -> DataFrame:
     reached = lookup(links, related_products(links, n_related), "product_id")
     candidates = reached.select("user_id", "related_id", "n_both").toDF(*LINK, "score")
     return best_unseen(candidates, links, k)
-
-
-def _wedges(edges: DataFrame, middle: str, tip: str) -> DataFrame:
-    """The paths start - middle - end whose start has the highest code of the three."""
-    starts = edges.where(F.col(tip) > F.col(middle)).select(middle, tip).toDF("middle", "start")
-    ends = edges.select(middle, tip).toDF("middle", "end")
-    return tiled_join(starts, ends, "middle").where(F.col("end") < F.col("start"))
-
-
-def user_squares(links: DataFrame) -> DataFrame:
-    """Each user's ``n_products`` and ``n_squares``: two users who both have the same two products.
-
-    A square is counted from its corner of highest degree only (Chiba and Nishizeki, 1985). A link
-    then costs the lesser degree of its two ends, and a hub never has its neighbours paired up.
-    """
-    sides = fan_out(
-        {"id": "user_id", "is_user": F.lit(True)}, {"id": "product_id", "is_user": F.lit(False)}
-    )
-    by_degree = links.select(sides).groupBy("id", "is_user").count().orderBy("count", "id")
-    vertices = materialize(by_degree.withColumn("code", F.monotonically_increasing_id()))
-    users, products = vertices.where("is_user"), vertices.where(~F.col("is_user"))
-    edges = links
-    for side, name in ((users, "user"), (products, "product")):
-        codes = side.where(F.col("count") > 1).select("id", "code").toDF(f"{name}_id", name)
-        edges = lookup(edges, codes, f"{name}_id")
-    edges = materialize(edges.select("user", "product"))
-
-    width = F.col("count")
-    user_pairs = _wedges(edges, "product", "user").groupBy("start", "end").count().where(width > 1)
-    led_by_users = user_pairs.select(
-        F.explode(F.array("start", "end")).alias("code"),
-        F.shiftright(width * (width - 1), 1).alias("n_squares"),
-    )
-    across_users = _wedges(edges, "user", "product")
-    product_pairs = across_users.groupBy("start", "end").count().where(width > 1)
-    led_by_products = lookup(across_users, product_pairs, ["start", "end"])
-    squares = (
-        led_by_users.union(led_by_products.select("middle", width - 1))
-        .groupBy("code")
-        .agg(F.sum("n_squares").alias("n_squares"))
-    )
-    return users.join(squares, "code", "left").select(
-        F.col("id").alias("user_id"),
-        F.col("count").alias("n_products"),
-        F.coalesce("n_squares", F.lit(0)).alias("n_squares"),
-    )
-
-
-def similar_products(
-    links: DataFrame, min_similarity: float = 0.5, min_shared: int = 3
-) -> DataFrame:
-    """All pairs of products whose audiences reach a Jaccard similarity and a number of users.
-
-    Audiences are ordered with the least active users first. Two audiences can only be similar if
-    enough of both is left at their first common user (Xiao et al., 2008), so products are paired
-    through their early users alone and users who touch everything, being last, pair nothing.
-    """
-
-    def qualifies(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return (shared >= min_shared) & (shared / (size_a + size_b - shared) >= min_similarity)
-
-    sizes = links.groupBy("product_id").agg(F.count("*").alias("size"))
-    activity = links.groupBy("user_id").agg(F.count("*").alias("activity"))
-    members = lookup(links, sizes.where(F.col("size") >= min_shared), "product_id")
-    placed = with_position(
-        lookup(members, activity, "user_id"), ["product_id"], ["activity", "user_id"], "position"
-    )
-    size, rest = F.col("size"), F.col("rest")
-    early = materialize(
-        placed.select(*LINK, size, (size - F.col("position") + 1).alias("rest")).where(
-            qualifies(rest, size, rest)
-        )
-    )
-    smaller = early.where(qualifies(rest, size, size)).toDF("user_id", "a", "size_a", "rest_a")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
-    candidates = materialize(
-        tiled_join(smaller, early.toDF("user_id", "b", "size_b", "rest_b"), "user_id")
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
-        .where(qualifies(F.least("rest_a", "rest_b"), size_a, size_b))
-        .select("a", "b", size_a, size_b)
-        .distinct()
-    )
-    audiences = tiled_join(candidates, links.select(*LINK).toDF("user_id", "a"), "a")
-    shared = F.col("n_shared")
-    return (
-        lookup(audiences, links.select(*LINK).toDF("user_id", "b"), ["user_id", "b"])
-        .groupBy(*candidates.columns)
-        .agg(F.count("*").alias("n_shared"))
-        .where(qualifies(shared, size_a, size_b))
-        .select(
-            F.least("a", "b").alias("product_a"),
-            F.greatest("a", "b").alias("product_b"),
-            shared,
-            (shared / (size_a + size_b - shared)).alias("similarity"),
-        )
-    )

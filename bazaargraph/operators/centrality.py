@@ -9,7 +9,6 @@ from bazaargraph.operators.adjacency import (
     Adjacency,
     interaction_links,
     iterate,
-    neighbour_counts,
     neighbour_links,
 )
 from bazaargraph.schema import OFFER
@@ -20,22 +19,21 @@ DAMPING = 0.85
 
 def _random_walk(graph: Adjacency, restart: Column, iterations: int, damping: float) -> DataFrame:
     """Where a walker stands who starts from ``restart`` and returns there with 1 - damping."""
+    share = (F.col("score") / F.col("n_neighbours")).alias("share")
+    score = (1 - damping) * restart + damping * F.sum("share")
+    totals = F.count("*").alias("n_neighbours"), score.alias("score")
 
     def step(scores: DataFrame) -> DataFrame:
-        shares = scores.select("id", (F.col("score") / F.col("n_neighbours")).alias("share"))
-        score = (1 - damping) * restart + damping * F.sum("share")
-        received = graph.send(shares).groupBy("id")
-        return received.agg(F.count("*").alias("n_neighbours"), score.alias("score"))
+        return graph.send(scores.select("id", share)).groupBy("id").agg(*totals)
 
-    start = neighbour_counts(graph.links).withColumn("score", restart)
+    start = graph.vertices.withColumn("score", restart)
     return iterate(start, step, iterations).select("id", "score")
 
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
     """PageRank on the undirected graph; with direction, all rank would drain into the products."""
     with Adjacency(neighbour_links(edges)) as graph:
-        n_vertices = neighbour_counts(graph.links).count()
-        return _random_walk(graph, F.lit(1 / max(n_vertices, 1)), iterations, damping)
+        return _random_walk(graph, F.lit(1 / max(graph.n_vertices, 1)), iterations, damping)
 
 
 def largest_seller(edges: DataFrame) -> str | None:
@@ -81,7 +79,7 @@ def hubs_and_authorities(edges: DataFrame, iterations: int = 10) -> DataFrame:
         raise ValueError("authorities get their first score in the first iteration")
     to_products, to_users = interaction_links(edges)
     with Adjacency(to_products) as forward, Adjacency(to_users) as backward:
-        hubs = forward.links.select("id", F.lit(1.0).alias("score")).distinct()
+        hubs = forward.vertices.select("id", F.lit(1.0).alias("score"))
         for done in range(1, iterations + 1):
             authorities = _summed(forward, hubs)
             if done % STEPS_PER_JOB == 0 or done == iterations:

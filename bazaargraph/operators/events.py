@@ -68,7 +68,7 @@ def _verdict() -> Column:
     )
     known_action = F.coalesce(F.col("action_type").isin(*USER_ACTIONS), F.lit(False))
     return (
-        F.when(F.col("malformed"), "malformed")
+        F.when(F.isnull("event"), "malformed")
         .when(iso_time(F.col("timestamp")).isNull(), "bad_time")
         .when(lacks_id, "missing_id")
         .when(~known_action, "bad_action")
@@ -96,7 +96,7 @@ def validate_lines(lines: DataFrame) -> DataFrame:
         .withColumn("reread", reread)
         .select("file_name", line, "reread", F.posexplode_outer("events").alias("number", "event"))
         .where(F.col("number").isNotNull())
-        .select("*", "event.*", F.isnull("event").alias("malformed"), price_text.alias("price_text"))
+        .select("*", "event.*", price_text.alias("price_text"))
         .select("file_name", line, *EVENT_FIELDS, _verdict().alias("verdict"))
     )
 

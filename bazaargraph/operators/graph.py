@@ -117,7 +117,7 @@ def out_degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``in_degree``, ``out_degree`` and their sum for each edge end, in one scan and one shuffle."""
+    """``in_degree``, ``out_degree`` and their sum per edge end, in one scan and one shuffle."""
     ends = fan_out({"id": "src", "inward": F.lit(False)}, {"id": "dst", "inward": F.lit(True)})
     return (
         edges.select(*by, ends)

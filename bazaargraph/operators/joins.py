@@ -28,7 +28,9 @@ def lookup(
     return rows.join(table.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
 
 
-def tiled_join(left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS) -> DataFrame:
+def tiled_join(
+    left: DataFrame, right: DataFrame, key: str, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """An inner join for keys that repeat on both sides, where the output outgrows the input.
 
     Splitting by input size would leave all matches of a busy key in one task. Here such a key's

@@ -24,6 +24,11 @@ def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return materialize(ranges.withColumn("slice", F.spark_partition_id()))
 
 
+def one_task_per_slice(sliced: DataFrame) -> DataFrame:
+    """Partition for windows within slices. Hashing their numbers would put several in one task."""
+    return sliced.repartitionById(shuffle_width(sliced.sparkSession), "slice")
+
+
 def _with_earlier(
     sliced: DataFrame,
     keys: Sequence[str],
@@ -41,7 +46,7 @@ def _with_earlier(
         .select(*keys, "slice", aggregate(F.col("part")).over(earlier_slices).alias("before_slice"))
         .where(F.col("before_slice").isNotNull())
     )
-    local = sliced.withColumn("in_slice", aggregate(value).over(earlier_rows))
+    local = one_task_per_slice(sliced).withColumn("in_slice", aggregate(value).over(earlier_rows))
     # Only one group can lie across each cut, so there are fewer carried rows than slices.
     return lookup(local, F.broadcast(carried), [*keys, "slice"], "left")
 

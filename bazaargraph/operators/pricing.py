@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from bazaargraph.functions.values import fan_out, has_price, present
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
-from bazaargraph.operators.ordering import lower_median, with_slices
+from bazaargraph.operators.ordering import lower_median, one_task_per_slice, with_slices
 from bazaargraph.operators.sales import purchases
 from bazaargraph.schema import INTENT, LIKE
+from bazaargraph.sources.scratch import materialize
 
 OFFER_KEYS = ("seller_id", "product_id")
 QUOTE_ORDER = ("event_time", "file_id")
@@ -19,6 +20,19 @@ def quotes(events: DataFrame) -> DataFrame:
     return timed_events(events.where(has_price()), *OFFER_KEYS)
 
 
+def _price_runs(events: DataFrame) -> DataFrame:
+    """The runs of equal prices within each slice of the ordered quotes, numbered per offer."""
+    order = [*OFFER_KEYS, *QUOTE_ORDER]
+    in_slice = Window.partitionBy(*OFFER_KEYS, "slice").orderBy(*QUOTE_ORDER)
+    return (
+        one_task_per_slice(with_slices(quotes(events).select(*order, "price"), order))
+        .withColumn("changed", ~F.col("price").eqNullSafe(F.lag("price").over(in_slice)))
+        .withColumn("run", F.count_if("changed").over(in_slice))
+        .groupBy(*OFFER_KEYS, "slice", "run", "price")
+        .agg(F.min("event_time").alias("start"), F.count("*").alias("n_events"))
+    )
+
+
 def _version_offsets(runs: DataFrame) -> DataFrame:
     """What to add to the run numbers of a slice that continues an offer from earlier slices."""
     slices = Window.partitionBy(*OFFER_KEYS).orderBy("slice")
@@ -43,26 +57,17 @@ def price_versions(events: DataFrame) -> DataFrame:
     Runs of equal prices are found within slices of the ordered quotes and then joined across the
     cuts, so that no task has to sort all quotes of a busy offer.
     """
-    order = [*OFFER_KEYS, *QUOTE_ORDER]
-    sliced = with_slices(quotes(events).select(*order, "price"), order)
-    in_slice = Window.partitionBy(*OFFER_KEYS, "slice").orderBy(*QUOTE_ORDER)
-    changed = ~F.col("price").eqNullSafe(F.lag("price").over(in_slice))
-    runs = sliced.withColumn("changed", changed).withColumn(
-        "run", F.count_if("changed").over(in_slice)
-    )
+    runs = materialize(_price_runs(events))
     # Only one offer can lie across each cut, so there are fewer offsets than slices.
     offsets = F.broadcast(_version_offsets(runs))
-    pieces = runs.groupBy(*OFFER_KEYS, "slice", "run", "price").agg(
-        F.min("event_time").alias("start"), F.count("*").alias("n_events")
-    )
     version = F.col("run") + F.coalesce("offset", F.lit(0))
-    # Each piece belongs to its own version and tells the one before when it ended.
+    # Each run belongs to its own version and tells the one before when it ended.
     roles = fan_out(
         {"version": version, "own": F.lit(True)}, {"version": version - 1, "own": F.lit(False)}
     )
     own = F.col("own")
     return (
-        lookup(pieces, offsets, [*OFFER_KEYS, "slice"], "left")
+        lookup(runs, offsets, [*OFFER_KEYS, "slice"], "left")
         .select(*OFFER_KEYS, "price", "start", "n_events", roles)
         .groupBy(*OFFER_KEYS, "version")
         .agg(
@@ -78,7 +83,8 @@ def price_versions(events: DataFrame) -> DataFrame:
 def price_outliers(events: DataFrame, factor: float = 10.0) -> DataFrame:
     """The events priced over ``factor`` times above or below their category's exact median."""
     priced = events.where(present("product_cat") & has_price())
-    medians = lower_median(priced, "product_cat", "price", "median_price")
+    # Once stored, the medians have a known size, and the events need no shuffle to meet them.
+    medians = materialize(lower_median(priced, "product_cat", "price", "median_price"))
     price, median = F.col("price"), F.col("median_price")
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     judged = lookup(priced, medians, "product_cat").withColumn("direction", direction)

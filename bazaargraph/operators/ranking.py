@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 PREVIEW_ROWS = 20
 
 
-def preview(rows: DataFrame, n: int = PREVIEW_ROWS, order: Sequence[Column | str] = ()) -> DataFrame:
+def preview(
+    rows: DataFrame, n: int = PREVIEW_ROWS, order: Sequence[Column | str] = ()
+) -> DataFrame:
     """Any ``n`` rows, or with ``order`` the first ``n``; neither sorts the whole table."""
     return (rows.orderBy(*order) if order else rows).limit(n)
 
@@ -32,6 +34,6 @@ def heaviest(value: str, weight: str) -> Column:
 
 
 def most_frequent(rows: DataFrame, key: str, value: str) -> DataFrame:
-    """Each key's commonest non-null value; ties go to the lesser. Keys without one give no row."""
-    counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
+    """Each key's commonest non-null value, or null if it has none; ties go to the lesser."""
+    counts = rows.groupBy(key, value).agg(F.count(value).alias("count"))
     return counts.groupBy(key).agg(heaviest(value, "count").alias(value))

@@ -7,7 +7,7 @@ from bazaargraph.functions.values import fan_out, present, revenue
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ranking import top_per_group
-from bazaargraph.schema import EVENT_FIELDS, INTENT, LIKE, PURCHASE, USER_ACTIONS
+from bazaargraph.schema import EVENT_FIELDS, INTENT, LIKE, LINK, PURCHASE, USER_ACTIONS
 
 
 def purchases(events: DataFrame) -> DataFrame:
@@ -21,19 +21,18 @@ def purchase_funnel(events: DataFrame) -> DataFrame:
     def time_of(action: str) -> Column:
         return F.when(F.col("action_type") == action, F.col("event_time"))
 
-    pair = ["user_id", "product_id"]
-    steps = timed_events(events.where(F.col("action_type").isin(*USER_ACTIONS)), *pair)
+    steps = timed_events(events.where(F.col("action_type").isin(*USER_ACTIONS)), *LINK)
     is_intent = F.col("action_type") == INTENT
     likers = (
         steps.where(~is_intent)
-        .groupBy(*pair)
+        .groupBy(*LINK)
         .agg(F.min(time_of(LIKE)).alias("liked"), F.max(time_of(PURCHASE)).alias("last_bought"))
         .where(present("liked"))
     )
     intenders = (
-        lookup(steps.where(is_intent), likers, pair)
+        lookup(steps.where(is_intent), likers, LINK)
         .where(F.col("event_time") >= F.col("liked"))
-        .groupBy(*pair)
+        .groupBy(*LINK)
         .agg(F.bool_or(F.col("event_time") <= F.col("last_bought")).alias("bought"))
     )
     return (
@@ -52,7 +51,7 @@ def best_sellers(events: DataFrame, k: int = 10) -> DataFrame:
     """Each category's ``k`` products with most distinct buyers."""
     buyers = (
         purchases(events)
-        .where(present("user_id", "product_id"))
+        .where(present(*LINK))
         .groupBy("product_cat", "product_id")
         .agg(F.count_distinct("user_id").alias("n_buyers"))
     )

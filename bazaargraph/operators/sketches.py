@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.clock import utc_date
 from bazaargraph.functions.values import has_price, present
-from bazaargraph.operators.adjacency import Adjacency, neighbour_links, with_self_links
+from bazaargraph.operators.adjacency import Adjacency, neighbour_links
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import with_position
@@ -107,11 +107,10 @@ def vertex_reach(edges: DataFrame, max_hops: int = 3) -> DataFrame:
     et al., 2011). The cost is one small sketch per link, even where a hub leads to everything.
     """
     is_own = F.col("id") == F.col("sender")
-    with Adjacency(with_self_links(neighbour_links(edges))) as graph:
-        state = graph.links.groupBy("id").agg(
-            id_sketch("neighbour", REACH_BITS).alias("ball"),
-            (F.count("*") - 1).alias("n_neighbours"),
-        )
+    with Adjacency(neighbour_links(edges), self_links=True) as graph:
+        ball = id_sketch("sender", REACH_BITS).alias("ball")
+        n_neighbours = F.count_if(~is_own).alias("n_neighbours")
+        state = graph.send(graph.vertices).groupBy("id").agg(ball, n_neighbours)
         for hops in range(2, max_hops + 1):
             kept = [F.max(F.when(is_own, F.col(name))).alias(name) for name in state.columns[2:]]
             state = (

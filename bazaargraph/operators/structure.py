@@ -1,22 +1,21 @@
 """The shape of the graph: its components, core, communities and distances."""
 
 from functools import reduce
-from itertools import count
+from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaargraph.functions.values import present
+from bazaargraph.functions.values import fan_out, present
 from bazaargraph.operators.adjacency import (
     STEPS_PER_JOB,
     Adjacency,
     both_ways,
     interaction_links,
     iterate,
-    neighbour_counts,
     neighbour_links,
+    repeat,
     undirected_pairs,
-    with_self_links,
 )
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ranking import heaviest
@@ -24,27 +23,35 @@ from bazaargraph.schema import PRODUCT, USER, Graph
 from bazaargraph.sources.scratch import LoopState, materialize
 
 
+def _lowest_nearby(pairs: DataFrame, seed: int) -> DataFrame:
+    """``(id, root)``: a vertex's lowest neighbour by hash, or that one's lowest if lower still.
+
+    The second step can lead back, so no root is higher than its vertex, and it gives all leaves
+    of a hub the same root.
+    """
+
+    def ranked(name: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), name).alias("rank"), F.col(name).alias("id"))
+
+    steps = both_ways(pairs).groupBy("id").agg(F.min(ranked("neighbour"))["id"].alias("first"))
+    paths = lookup(steps, steps.toDF("first", "second"), "first")
+    return paths.select("id", F.least(ranked("first"), ranked("second"))["id"].alias("root"))
+
+
 def _contractions(pairs: DataFrame) -> list[DataFrame]:
     """Shrink a graph until no link is left; return the ``(id, root)`` renaming of each pass."""
     renamings = []
     store = LoopState()
-    for seed in count():
-        pairs = store.advance(pairs)
-        if pairs.isEmpty():
-            break
-        own, other = (
-            F.struct(F.xxhash64(F.lit(seed), end).alias("priority"), F.col(end).alias("root"))
-            for end in ("id", "neighbour")
-        )
-        first = F.min(F.least(own, other))["root"].alias("root")
-        roots = materialize(both_ways(pairs).groupBy("id").agg(first))
+    while not (pairs := store.advance(pairs)).isEmpty():
+        roots = materialize(_lowest_nearby(pairs, seed=len(renamings)))
         renamings.append(roots)
         renamed = lookup(pairs, roots.toDF("id", "src"), "id")
         pairs = undirected_pairs(lookup(renamed, roots.toDF("neighbour", "dst"), "neighbour"))
     return renamings
 
 
-def _then(later: DataFrame, earlier: DataFrame) -> DataFrame:
+def _chained(later: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Chain two ``(id, root)`` renamings. A root that the later one lacks keeps its name."""
     followed = lookup(earlier, later.toDF("root", "final"), "root", "left")
     return followed.select("id", F.coalesce("final", "root").alias("root"))
 
@@ -52,14 +59,14 @@ def _then(later: DataFrame, earlier: DataFrame) -> DataFrame:
 def connected_components(graph: Graph) -> DataFrame:
     """Each non-null id with the least id of its ``component``, and the ``component_size``.
 
-    This is randomized contraction (Bögeholz et al., 2020): every vertex takes the name of whichever
-    of itself and its neighbours hashes lowest. The graph shrinks geometrically, so the number of
-    passes is logarithmic in its size, however long its paths are.
+    This is randomized contraction (Bögeholz et al., 2020): every vertex takes the name of a
+    nearby one that hashes low. The graph shrinks geometrically, so the number of passes is
+    logarithmic in its size, however long its paths are.
     """
     ends = graph.edges.select(F.explode(F.array("src", "dst")))
     ids = graph.vertices.select("id").union(ends).where(present("id")).distinct()
     renamings = [ids.withColumn("root", F.col("id")), *_contractions(undirected_pairs(graph.edges))]
-    members = materialize(reduce(_then, reversed(renamings)))
+    members = materialize(reduce(_chained, reversed(renamings)))
     components = members.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )
@@ -71,57 +78,57 @@ def k_core(edges: DataFrame, k: int = 3) -> DataFrame:
 
     A vertex that falls below ``k`` tells its neighbours once and leaves, until none falls.
     """
-    links = neighbour_links(edges)
     degree = F.col("core_degree")
-    stays = degree >= k
+    stays, to_self = degree >= k, F.col("id") == F.col("sender")
+    # A vertex that stays sends its degree to itself; one that leaves sends -1 to the others.
+    message = F.when(stays & to_self, degree).when(~stays & ~to_self, -1)
 
     def peel(state: DataFrame) -> DataFrame:
-        # A vertex that stays sends its degree to itself; one that leaves sends -1 to the others.
-        return (
-            graph.send(state)
-            .where(stays == (F.col("id") == F.col("sender")))
-            .groupBy("id")
-            .agg(F.sum(F.when(stays, degree).otherwise(-1)).alias("core_degree"))
-            .where(degree > 0)
-        )
+        received = graph.send(state).where(message.isNotNull()).groupBy("id")
+        return received.agg(F.sum(message).alias("core_degree")).where(degree > 0)
 
     store = LoopState()
-    with Adjacency(with_self_links(links)) as graph:
-        state = neighbour_counts(links).toDF("id", "core_degree")
-        while True:
-            for _ in range(STEPS_PER_JOB):
-                state = peel(state)
-            state = store.advance(state)
-            if state.where(~stays).isEmpty():
-                return state.join(neighbour_counts(links), "id")
+    with Adjacency(neighbour_links(edges), self_links=True) as graph:
+        state = graph.vertices.toDF("id", "core_degree")
+        while not state.where(~stays).isEmpty():
+            state = store.advance(repeat(state, peel, STEPS_PER_JOB))
+    return state.join(graph.vertices, "id")
 
 
 def hop_distances(edges: DataFrame, n_landmarks: int = 3) -> DataFrame:
     """``(landmark, id, hops)`` from the vertices with most neighbours to all that they reach.
 
-    One breadth-first search serves all landmarks. Links go both ways, so a layer can only lead
-    back into itself or the layer before, and older layers are put aside rather than carried along.
+    One breadth-first search serves all landmarks: for each of them, a vertex holds how many steps
+    ago it was reached. Links go both ways, so a layer can only lead back into itself or the layer
+    before, and older layers are put aside rather than carried along.
     """
-    links = neighbour_links(edges)
-    landmarks = neighbour_counts(links).orderBy(F.desc("n_neighbours"), "id").limit(n_landmarks)
-    state = materialize(landmarks.select(F.col("id").alias("landmark"), "id", F.lit(0).alias("hops")))
-    found = [state]
-    hops, moved = F.col("hops"), F.col("id") != F.col("sender")
-    with Adjacency(with_self_links(links)) as graph:
-        for first in count(0, STEPS_PER_JOB):
-            state = state.where(hops >= first - 1)
-            for frontier in range(first, first + STEPS_PER_JOB):
-                state = (
-                    graph.send(state)
-                    .where(~moved | (hops == frontier))
-                    .groupBy("landmark", "id")
-                    .agg(F.min(hops + moved.cast("int")).alias("hops"))
-                )
-            state = materialize(state)
-            found.append(state.where(hops > first))
-            if state.where(hops == first + STEPS_PER_JOB).isEmpty():
-                break
-    return reduce(DataFrame.union, found)
+    graph = Adjacency(neighbour_links(edges), self_links=True)
+    leaders = graph.vertices.orderBy(F.desc("n_neighbours"), "id").take(n_landmarks)
+    landmarks = {f"age_{n}": leader.id for n, leader in enumerate(leaders)}
+    origins = graph.vertices.where(F.col("id").isin(*landmarks.values()))
+    found = origins.select(F.col("id").alias("landmark"), "id", F.lit(0).alias("hops"))
+    to_self = F.col("id") == F.col("sender")
+    ages = [
+        F.max(F.when(to_self, F.col(age) + 1).when(F.col(age) == 0, 0)).alias(age)
+        for age in landmarks
+    ]
+
+    def reached_within(n_steps: int) -> Column:
+        return reduce(or_, [F.col(age) < n_steps for age in landmarks], F.lit(False))
+
+    def spread(state: DataFrame) -> DataFrame:
+        return graph.send(state).where(to_self | reached_within(1)).groupBy("id").agg(*ages)
+
+    starts = [F.when(F.col("id") == name, 0).alias(age) for age, name in landmarks.items()]
+    state, steps = origins.select("id", *starts), 0
+    with graph:
+        while not state.where(reached_within(1)).isEmpty():
+            state = materialize(repeat(state.where(reached_within(2)), spread, STEPS_PER_JOB))
+            steps += STEPS_PER_JOB
+            rows = [{"landmark": F.lit(name), "age": age} for age, name in landmarks.items()]
+            new = state.select("id", fan_out(*rows)).where(F.col("age") < STEPS_PER_JOB)
+            found = found.union(new.select("landmark", "id", steps - F.col("age")))
+    return found
 
 
 def _adopt_labels(graph: Adjacency, labels: DataFrame) -> DataFrame:
@@ -138,7 +145,7 @@ def taste_communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
         raise ValueError("users get their first label in the first iteration")
     to_products, to_users = interaction_links(edges)
     with Adjacency(to_products) as forward, Adjacency(to_users) as backward:
-        own_labels = backward.links.select("id").distinct().withColumn("community", F.col("id"))
+        own_labels = backward.vertices.select("id", F.col("id").alias("community"))
         users = iterate(
             _adopt_labels(backward, own_labels),
             lambda labels: _adopt_labels(backward, _adopt_labels(forward, labels)),

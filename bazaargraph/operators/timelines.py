@@ -11,7 +11,7 @@ from bazaargraph.functions.clock import HOUR, MINUTE, SECOND, period_index
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import with_trailing_sum
-from bazaargraph.schema import INTENT, PURCHASE
+from bazaargraph.schema import INTENT, LINK, PURCHASE
 
 # The longest pause within a visit.
 SESSION_GAP = 30 * MINUTE
@@ -65,8 +65,7 @@ def buying_steps(events: DataFrame) -> DataFrame:
     """The distinct intents and purchases of each user and product."""
     steps = events.where(F.col("action_type").isin(INTENT, PURCHASE))
     is_purchase = (F.col("action_type") == PURCHASE).alias("is_purchase")
-    timed = timed_events(steps, "user_id", "product_id")
-    return timed.select("user_id", "product_id", "event_time", is_purchase).distinct()
+    return timed_events(steps, *LINK).select(*LINK, "event_time", is_purchase).distinct()
 
 
 def intent_outcomes(steps: DataFrame, patience: int = PATIENCE) -> DataFrame:
@@ -75,17 +74,16 @@ def intent_outcomes(steps: DataFrame, patience: int = PATIENCE) -> DataFrame:
     Time is cut into cells of that length and a purchase is also shown to the cell before its own.
     One pass over each cell then replaces a range join of all intents with all purchases.
     """
-    pair = ["user_id", "product_id"]
     own_cell = period_index("event_time", patience)
     cells = F.sequence(own_cell - F.col("is_purchase").cast("long"), own_cell)
-    from_now_on = Window.partitionBy(*pair, "cell").orderBy(F.desc("event_time"))
+    from_now_on = Window.partitionBy(*LINK, "cell").orderBy(F.desc("event_time"))
     next_purchase = F.min(F.when(F.col("is_purchase"), F.col("event_time"))).over(from_now_on)
     in_time = F.unix_micros("next_purchase") - F.unix_micros("event_time") <= patience
     return (
         steps.withColumn("cell", F.explode(cells))
         .withColumn("next_purchase", next_purchase)
         .where(~F.col("is_purchase"))
-        .groupBy(*pair, "cell", F.col("event_time").alias("intent_time"))
+        .groupBy(*LINK, "cell", F.col("event_time").alias("intent_time"))
         .agg(F.min(F.when(in_time, F.col("next_purchase"))).alias("purchase_time"))
         .drop("cell")
     )

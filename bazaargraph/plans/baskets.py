@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.operators import baskets, sellers
+from bazaargraph.operators.similarity import similar_products
+from bazaargraph.operators.squares import user_squares
 from bazaargraph.sources.tables import stored_events, stored_graph
 
 _BOUGHT = """
@@ -44,14 +46,15 @@ WITH {_BOUGHT}, related AS (
     FROM bought JOIN related ON product_a = bought.product_id GROUP BY user_id, product_b
 )
 SELECT user_id,
-       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INT) AS rank,
+       CAST(row_number() OVER (PARTITION BY user_id ORDER BY score DESC, product_id) AS INT)
+           AS rank,
        product_id, score
 FROM candidates ANTI JOIN bought USING (user_id, product_id) QUALIFY rank <= 5"""
 
 
 def purchase_squares(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count each buyer's four-cycles in the purchase graph, to spot accounts that buy in step."""
-    return baskets.user_squares(baskets.purchase_links(stored_events(spark, data_dir)))
+    return user_squares(baskets.purchase_links(stored_events(spark, data_dir)))
 
 
 PURCHASE_SQUARES_SQL = f"""
@@ -64,8 +67,8 @@ FROM bought LEFT JOIN squares USING (user_id) GROUP BY user_id"""
 
 
 def approx_similar_products(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Find products with nearly the same audience, such as twin listings. No such pair is missed."""
-    return baskets.similar_products(baskets.user_product_links(stored_events(spark, data_dir)))
+    """Find products with nearly the same audience, such as twin listings. No pair is missed."""
+    return similar_products(baskets.user_product_links(stored_events(spark, data_dir)))
 
 
 APPROX_SIMILAR_PRODUCTS_SQL = """

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from bazaargraph.plans.common_sql import STORED
 from bazaargraph.sources.replay import replay_events
 from bazaargraph.sources.scratch import cached, new_folder
-from bazaargraph.sources.tables import stored_edges, stored_events, stream_table
+from bazaargraph.sources.tables import stored_edges, stream_table
 from bazaargraph.streaming.ingest import NewLinks, known_links
 from bazaargraph.streaming.timelines import IntentOutcomes, RateAlerts, UserSessions
 
@@ -75,9 +75,8 @@ def stream_new_links(
 ) -> DataFrame:
     """Announce, once each, the pairs of a user and a product that the history has never linked."""
     output = output or new_folder(spark, "new-links")
-    events = stored_events(spark, data_dir)
-    needed = events.select("landed_at", "file_id", "user_id", "product_id", "action_type")
-    stream = replay_events(needed, f"{output}/replay", max_files)
+    fields = ("user_id", "product_id", "action_type")
+    stream = replay_events(spark, data_dir, fields, f"{output}/replay", max_files)
     with cached(known_links(stored_edges(spark, data_dir))) as known:
         return NewLinks(spark, output, known).catch_up(stream).result()
 

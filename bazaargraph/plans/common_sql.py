@@ -108,8 +108,9 @@ parts AS (
     FROM part_lines WHERE line <> ''
     QUALIFY bool_and(regexp_matches(line, shape)) OVER (PARTITION BY file_path)
 ), fields AS (
-    SELECT is_edges, [nullif(if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), f), '')
-                      FOR f IN raw] AS field
+    SELECT is_edges,
+           [nullif(if(f LIKE '"%', replace(substr(f, 2, length(f) - 2), '""', '"'), f), '')
+            FOR f IN raw] AS field
     FROM raw_fields
 ), archived AS (
     SELECT if(is_edges, 'edge', 'vertex') AS kind, field[1] AS id,

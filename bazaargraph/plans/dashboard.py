@@ -102,7 +102,7 @@ FROM (SELECT *, n_interactions > 0 AND EXISTS (FROM vertex_history) AS ready
 
 
 def dashboard_subgraph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Sample 250 edges as a simple graph with typed, coloured ends, and store the tables to show."""
+    """Sample 250 edges as a simple graph with typed, coloured ends, and store what is shown."""
     picture = dashboard.draw_picture(stored_graph(spark, data_dir))
     tables = VersionedTables(spark, output or new_folder(spark, "picture"))
     tables.replace(picture._asdict())

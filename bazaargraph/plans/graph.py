@@ -184,7 +184,9 @@ def endpoint_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 ENDPOINT_IDS_SQL = "SELECT src AS id FROM edge_history UNION SELECT dst FROM edge_history"
 
 
-def vertices_touching(spark: SparkSession, data_dir: str, relationship: str = PURCHASE) -> DataFrame:
+def vertices_touching(
+    spark: SparkSession, data_dir: str, relationship: str = PURCHASE
+) -> DataFrame:
     """Cut the vertex history down to the ends of one kind of edge, by default the purchases."""
     chosen = stored_edges(spark, data_dir).where(F.col("relationship") == relationship)
     return graph.vertices_touching(stored_vertices(spark, data_dir), chosen)
@@ -192,8 +194,8 @@ def vertices_touching(spark: SparkSession, data_dir: str, relationship: str = PU
 
 VERTICES_TOUCHING_SQL = """
 WITH chosen AS (SELECT unnest([src, dst]) AS id FROM edge_history WHERE relationship = 'ACHAT')
-SELECT DISTINCT v.id, type FROM vertex_history v SEMI JOIN chosen c ON v.id IS NOT DISTINCT FROM c.id
-"""
+SELECT DISTINCT v.id, type
+FROM vertex_history v SEMI JOIN chosen c ON v.id IS NOT DISTINCT FROM c.id"""
 
 
 def collapse_edges(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,8 +58,8 @@ WITH {LANDED}, events AS (
 )
 SELECT 'edge' AS kind, id, dst, label, count(*) AS n FROM edges GROUP BY ALL
 UNION ALL
-SELECT 'vertex', v.id, NULL, type, n FROM vertices v JOIN degrees d ON v.id IS NOT DISTINCT FROM d.id
-"""
+SELECT 'vertex', v.id, NULL, type, n
+FROM vertices v JOIN degrees d ON v.id IS NOT DISTINCT FROM d.id"""
 
 
 class _DrillStop(Exception):
@@ -157,7 +157,8 @@ def history_compaction(spark: SparkSession, data_dir: str, output: str | None =
     return as_records(Graph(tables.read("vertices"), tables.read("edges")), "n_records")
 
 
-HISTORY_COMPACTION_SQL = f"WITH {ARCHIVE} SELECT *, count(*) AS n_records FROM archived GROUP BY ALL"
+HISTORY_COMPACTION_SQL = f"""
+WITH {ARCHIVE} SELECT *, count(*) AS n_records FROM archived GROUP BY ALL"""
 
 
 def history_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,8 +192,8 @@ def replayed_batches(spark: SparkSession, data_dir: str, output: str | None = No
     """List the batches that were appended twice, and write the edge history without them."""
     edges = stored_edges(spark, data_dir)
     replays = find_replays(edges)
-    repaired = f"{output or new_folder(spark, 'repaired')}/edge_history.parquet"
-    without_batches(edges, replays).write.parquet(repaired)
+    repaired = VersionedTables(spark, output or new_folder(spark, "repaired"))
+    repaired.replace({"edge_history": without_batches(edges, replays)})
     return replays
 
 

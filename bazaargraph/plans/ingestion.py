@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from bazaargraph.operators.events import lateness_by_hour, validate_lines, with_event_time
 from bazaargraph.plans.common_sql import LANDED, STORED
+from bazaargraph.schema import EVENT_FIELDS
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources.landing import (
     MAX_FILES,
@@ -94,7 +95,7 @@ def stream_event_dedup(
 ) -> DataFrame:
     """Drop re-sent events from the stream, keeping the first arrival of each."""
     output = output or new_folder(spark, "dedup")
-    stream = replay_events(stored_events(spark, data_dir), f"{output}/replay", max_files)
+    stream = replay_events(spark, data_dir, EVENT_FIELDS, f"{output}/replay", max_files)
     return EventDedup(spark, output).catch_up(stream).result()
 
 

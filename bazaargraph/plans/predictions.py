@@ -3,7 +3,6 @@
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bazaargraph.models import (
     embeddings,
@@ -14,7 +13,6 @@ from bazaargraph.models import (
     segments,
     suspicion,
 )
-from bazaargraph.operators.events import timed_events
 from bazaargraph.sources.scratch import new_folder
 from bazaargraph.sources.tables import stored_edges, stored_events
 from bazaargraph.sources.versions import VersionedTables
@@ -26,9 +24,8 @@ TRAINING_CUTOFF = datetime(2025, 3, 14, tzinfo=UTC)
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
-    """Learn users' tastes from the events before the cutoff, and recommend ten new products each."""
-    events = timed_events(stored_events(spark, data_dir))
-    return recommendations.recommend(events.where(F.col("event_time") < cutoff))
+    """Learn users' tastes from before the cutoff, and recommend ten new products to each."""
+    return recommendations.recommend(stored_events(spark, data_dir), cutoff)
 
 
 def purchase_propensity(

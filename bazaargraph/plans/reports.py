@@ -14,7 +14,8 @@ def activity_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ACTIVITY_CUBE_SQL = f"""
 WITH {STORED}, labelled AS (
-    SELECT *, CAST(event_time AS DATE) AS event_date, nullif(lower(trim(user_city, ' ')), '') AS city
+    SELECT *, CAST(event_time AS DATE) AS event_date,
+           nullif(lower(trim(user_city, ' ')), '') AS city
     FROM stored
 )
 SELECT CAST(grouping(event_date, city, product_cat) AS INT) AS grouping_level,
@@ -52,7 +53,8 @@ WITH {STORED}, daily AS (
     FROM timed WHERE product_id IS NOT NULL GROUP BY ALL
 ), gains AS (
     SELECT d.*, coalesce(b.n_users, 0) AS n_users_before, d.n_users - coalesce(b.n_users, 0) AS gain
-    FROM daily d LEFT JOIN daily b ON b.product_id = d.product_id AND b.event_date = d.event_date - 1
+    FROM daily d
+    LEFT JOIN daily b ON b.product_id = d.product_id AND b.event_date = d.event_date - 1
 )
 SELECT event_date,
        CAST(row_number() OVER (PARTITION BY event_date ORDER BY gain DESC, product_id) AS INT)
@@ -141,7 +143,7 @@ FROM buyers QUALIFY rank <= 10"""
 
 
 def seller_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Summarize each seller's range, audience, sales and loyal buyers; re-sent events count once."""
+    """Summarize each seller's range, audience, sales and loyal buyers, without re-sent events."""
     return sales.seller_scorecard(stored_events(spark, data_dir))
 
 

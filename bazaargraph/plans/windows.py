@@ -51,7 +51,9 @@ SELECT date_trunc('hour', event_time) AS window_start,
 FROM timed GROUP BY ALL"""
 
 
-def action_count_updates(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def action_count_updates(
+    spark: SparkSession, data_dir: str, output: str | None = None
+) -> DataFrame:
     """Replay the stored events day by day and log the window totals that each day changed."""
     job = DailyCountLog(spark, output or new_folder(spark, "count-updates"))
     return job.replay(stored_events(spark, data_dir)).result()

@@ -21,6 +21,9 @@ VERTEX_TYPES = (USER, PRODUCT, SELLER)
 # The event field that names the vertex of each type.
 ID_FIELDS = {USER: "user_id", PRODUCT: "product_id", SELLER: "seller_id"}
 
+# The event fields that name a link between a user and a product.
+LINK = ["user_id", "product_id"]
+
 # The eight fields of an event as senders write it. Any of them may be null.
 EVENT_SCHEMA = StructType(
     [

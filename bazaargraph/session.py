@@ -1,20 +1,25 @@
 """Session defaults. Every job also runs on a session that the caller has built."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+# Stages that differ only in their number, like the steps of an iteration, share compiled code.
+SHARED_STAGE_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
+
 DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Recording the Python line behind each column expression triples the time to build a plan.
+    # Recording the Python line behind each column expression slows the building of every plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With one class loader and room for their code, iterations and micro-batches compile it once.
+    # With one class loader and a larger cache, streams reuse the code that others have compiled.
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    **SHARED_STAGE_CODE,
 }
 
 
@@ -31,3 +36,19 @@ def build_session(
 def shuffle_width(spark: SparkSession) -> int:
     """The number of tasks over which the session spreads a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply session settings inside a block, and put the previous ones back after it."""
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in previous.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

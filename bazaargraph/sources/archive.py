@@ -72,7 +72,7 @@ def skipped_files(files: DataFrame) -> DataFrame:
 
 
 def compact_tables(files: DataFrame) -> dict[str, DataFrame]:
-    """The distinct ``vertices`` and ``edges`` with their ``n_records``, and the ``skipped`` files."""
+    """The distinct ``vertices`` and ``edges`` with ``n_records``, and the ``skipped`` files."""
     tables = {
         name: records.groupBy(*records.columns).agg(F.count("*").alias("n_records"))
         for name, records in archived_graph(files)._asdict().items()

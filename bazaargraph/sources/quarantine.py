@@ -22,7 +22,8 @@ class ScreenedEvents:
         """Replace both tables with rows of ``validate_lines``. Only rejects keep their raw line."""
         is_accepted = F.col("verdict") == "ok"
         status = F.when(is_accepted, "accepted").otherwise("quarantined")
-        rows = validated.withColumns({"status": status, "line": F.when(~is_accepted, F.col("line"))})
+        line = F.when(~is_accepted, F.col("line"))
+        rows = validated.withColumns({"status": status, "line": line})
         self._versions.publish(rows.write.partitionBy("status").parquet)
 
     def accepted(self) -> DataFrame:

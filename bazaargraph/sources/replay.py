@@ -6,13 +6,13 @@ Each layout is written once. A replay that was interrupted finds it in place and
 import time
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.landing import MAX_FILES, stream_events
-from bazaargraph.sources.tables import stream_parquet
+from bazaargraph.sources.tables import stored_events, stream_parquet, stream_table
 
 
 def _lay_out(
@@ -21,7 +21,7 @@ def _lay_out(
     columns: Sequence[str],
     file_format: str,
     folder: str,
-    n_files: int | None,
+    n_files: int | None = None,
 ) -> None:
     """Write consecutive ranges of ``order`` as files of rising age, which is how streams sort."""
     spark = rows.sparkSession
@@ -50,12 +50,39 @@ def replay_landing(
     return stream_events(files.sparkSession, folder, max_files)
 
 
+def _is_filed_by_arrival(events: DataFrame) -> bool:
+    """Whether each file of the table is newer than the last and holds only later arrivals."""
+    if len(events.inputFiles()) == 1:
+        return True
+    age = F.col("_metadata.file_modification_time").alias("age")
+    files = events.groupBy("_metadata.file_path", age).agg(
+        F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
+    )
+    # This window holds one row per file, like the listing that Spark already has.
+    by_age = Window.orderBy("age")
+    is_newer = F.col("age") > F.lag("age").over(by_age)
+    is_later = F.col("first") > F.lag("last").over(by_age)
+    return files.withColumn("follows", is_newer & is_later).where(~F.col("follows")).isEmpty()
+
+
 def replay_events(
-    events: DataFrame, folder: str, max_files: int | None = None, n_files: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    fields: Sequence[str],
+    folder: str,
+    max_files: int | None = None,
 ) -> DataFrame:
-    """Stream stored events so that micro-batches follow ``landed_at``, then ``file_id``."""
-    _lay_out(events, ("landed_at", "file_id"), events.columns, "parquet", folder, n_files)
-    return stream_parquet(events.sparkSession, folder, events.schema, max_files)
+    """Stream fields of the stored events in batches that follow ``landed_at``, then ``file_id``.
+
+    A table written in that order is streamed in place; any other is first sorted into ``folder``.
+    """
+    order = ("landed_at", "file_id")
+    events = stored_events(spark, data_dir)
+    if not filesystem.exists(spark, folder) and _is_filed_by_arrival(events):
+        return stream_table(spark, data_dir, "market_events", max_files).select(*order, *fields)
+    needed = events.select(*order, *fields)
+    _lay_out(needed, order, needed.columns, "parquet", folder)
+    return stream_parquet(spark, folder, needed.schema, max_files)
 
 
 class DailyReplay:

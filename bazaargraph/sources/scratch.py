@@ -11,6 +11,8 @@ from bazaargraph.sources.filesystem import locate
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_OWN_NAME = f"bazaargraph-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -24,10 +26,19 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _own_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/{_OWN_NAME}"
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    application = spark.sparkContext.applicationId
-    return f"{shared_folder(spark)}/bazaargraph-{application}/{label}-{uuid.uuid4().hex}"
+    """An unused path in this process's own part of the shared folder."""
+    return f"{_own_folder(spark)}/{label}-{uuid.uuid4().hex}"
+
+
+def clear_scratch(spark: SparkSession) -> None:
+    """Remove what this process has put into the shared folder. Unsaved results become invalid."""
+    filesystem, own_folder = locate(spark, _own_folder(spark))
+    filesystem.delete(own_folder, True)
 
 
 def _store(rows: DataFrame, folder: str) -> DataFrame:

@@ -1,20 +1,20 @@
 """Jobs that pass events on to a table: all of them, or only what has not been seen before."""
 
 from collections.abc import Sequence
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
+from bazaargraph.functions.clock import SECOND
 from bazaargraph.functions.values import present
 from bazaargraph.operators.events import with_event_time
-from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA
+from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA, LINK
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources.batch_tables import BatchLog
 from bazaargraph.streaming.job import AppendJob
 
-_LINK = ["user_id", "product_id"]
-
 
 def changed_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Aggregate a stream for update mode, with ``is_new`` set in a group's first micro-batch.
@@ -26,17 +26,24 @@ def changed_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> D
     return stamped.groupBy(*keys).agg(*totals, is_new)
 
 
+def _arrival_number() -> Column:
+    """One number that rises with ``landed_at``, then ``file_id``.
+
+    Spark can keep the least number of a group in a hash table, but sorts to find the least struct.
+    """
+    seconds = F.expr("landed_at - TIMESTAMP_NTZ '1970-01-01'").cast("decimal(18,6)")
+    return (seconds * SECOND).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("file_id")
+
+
 def first_arrivals(events: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
     """Emit each key once, with the ``file_id`` and the columns to ``keep`` of its first arrival.
 
     ``dropDuplicates`` would keep any one copy of a batch and shuffle all the others to the same
     task. An aggregate picks the earliest and merges copies before the shuffle.
     """
-    first = F.min(F.struct("landed_at", "file_id", *keep)).alias("first")
-    # This aggregate sorts by its keys. Ids and times all begin alike, so a hash sorts much faster.
-    hashed = events.withColumn("key_hash", F.xxhash64(*keys))
+    first = F.struct(*[F.min_by(name, "arrival").alias(name) for name in ("file_id", *keep)])
     return (
-        changed_groups(hashed, ["key_hash", *keys], first)
+        changed_groups(events.withColumn("arrival", _arrival_number()), keys, first.alias("first"))
         .where("is_new")
         .select(*[key for key in keys if key not in keep], "first.*")
     )
@@ -73,8 +80,8 @@ class EventDedup(AppendJob):
 
 def known_links(edges: DataFrame) -> DataFrame:
     """The pairs that the edges link. Cached, they join to each batch without being moved again."""
-    links = edges.where(present("src", "dst")).select("src", "dst").toDF(*_LINK).distinct()
-    return links.repartition(shuffle_width(edges.sparkSession), *_LINK).sortWithinPartitions(*_LINK)
+    links = edges.where(present("src", "dst")).select("src", "dst").toDF(*LINK).distinct()
+    return links.repartition(shuffle_width(edges.sparkSession), *LINK).sortWithinPartitions(*LINK)
 
 
 class NewLinks(AppendJob):
@@ -89,7 +96,7 @@ class NewLinks(AppendJob):
         self._known = known
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.where(present(*_LINK)), _LINK, keep=["action_type"])
+        return first_arrivals(stream.where(present(*LINK)), LINK, keep=["action_type"])
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch.join(self._known, _LINK, "left_anti"), batch_id)
+        self.table.append(batch.join(self._known, LINK, "left_anti"), batch_id)

@@ -2,13 +2,12 @@
 
 import threading
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from bazaargraph.session import holding
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog, UpsertTable
 
@@ -30,26 +29,10 @@ _PLAIN_RENAMES = {
     ),
 }
 
+# A starting query copies the session's settings, so only one may start at a time.
 _starting = threading.Lock()
 
 
-@contextmanager
-def _holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Hold session settings for as long as it takes a starting query to copy them."""
-    with _starting:
-        previous = {key: spark.conf.get(key, None) for key in settings}
-        try:
-            for key, value in settings.items():
-                spark.conf.set(key, value)
-            yield
-        finally:
-            for key, value in previous.items():
-                if value is None:
-                    spark.conf.unset(key)
-                else:
-                    spark.conf.set(key, value)
-
-
 class StreamJob(ABC):
     """A streaming query together with the table that it maintains.
 
@@ -79,7 +62,7 @@ class StreamJob(ABC):
         return self.table.read().drop("batch_id")
 
     def settings(self, progress: str) -> dict[str, str]:
-        """The settings that the query starts with. How state is stored is the session's to overrule."""
+        """The settings that the query starts with. The session can overrule how state is stored."""
         storage = {}
         if self.has_large_state:
             storage |= _STATE_ON_DISK
@@ -102,7 +85,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", progress)
             .foreachBatch(self._deliver)
         )
-        with _holding(stream.sparkSession, self.settings(progress)):
+        with _starting, holding(stream.sparkSession, self.settings(progress)):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self, stream: DataFrame, progress: str | None = None) -> Self:

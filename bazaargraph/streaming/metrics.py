@@ -1,6 +1,7 @@
 """Headline figures that are published anew after every micro-batch."""
 
 import math
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,10 +49,8 @@ class ExactHeadline(AppendJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         level = F.col("level")
-        gains = [
-            F.count_if(F.col("is_new") & (level == n)) - F.count_if(F.col("is_new") & (level == n - 1))
-            for n in range(len(ENTITY_COUNTS))
-        ]
+        newcomers = [F.count_if(F.col("is_new") & (level == n)) for n in range(self._EDGE_LEVEL)]
+        gains = [wider - narrower for narrower, wider in pairwise([0, *newcomers])]
         edges_so_far = F.max(F.when(level == self._EDGE_LEVEL, F.col("n_rows")))
         both = self.table.latest(before=batch_id).union(batch.agg(*gains, edges_so_far))
         headline = both.agg(

@@ -72,7 +72,9 @@ class _NeighbourhoodJob(StreamJob):
 class IntentOutcomes(_NeighbourhoodJob):
     """Each intent to buy with the purchase that followed it, or marked as ``abandoned`` so far."""
 
-    def __init__(self, spark: SparkSession, output: str, patience: int = timelines.PATIENCE) -> None:
+    def __init__(
+        self, spark: SparkSession, output: str, patience: int = timelines.PATIENCE
+    ) -> None:
         pair = "user_id string, product_id string"
         table = UpsertTable(
             spark,

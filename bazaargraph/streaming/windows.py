@@ -1,5 +1,8 @@
 """Running totals per time window. Each batch stores only the groups that it changed."""
 
+import math
+from typing import Self
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -16,6 +19,7 @@ from bazaargraph.operators.events import (
 )
 from bazaargraph.operators.ranking import PREVIEW_ROWS, top_per_group
 from bazaargraph.operators.sales import purchases
+from bazaargraph.session import shuffle_width
 from bazaargraph.sources.batch_tables import BatchLog, UpsertTable
 from bazaargraph.sources.replay import DailyReplay
 from bazaargraph.sources.scratch import cached
@@ -26,6 +30,14 @@ _COUNT_COLUMNS = f"{_WINDOW_COLUMNS}, action_type string, n_events bigint"
 _COUNT_KEYS = ("window_start", "window_end", "action_type")
 
 
+def _narrow_shuffle(spark: SparkSession) -> dict[str, str]:
+    """Settings for state that is a count per open window, however many events there are.
+
+    Scanning tasks do the counting. Every task after the shuffle costs several files per batch.
+    """
+    return {"spark.sql.shuffle.partitions": str(math.isqrt(shuffle_width(spark)))}
+
+
 def to_console(stream: DataFrame, mode: str = "update", **trigger: str | bool) -> StreamingQuery:
     """Print the rows that each micro-batch of any stream emits, with no cell cut short."""
     writer = stream.writeStream.format("console").outputMode(mode).option("truncate", False)
@@ -52,6 +64,9 @@ class ActionCounts(UpsertJob):
         self._lateness = lateness
         self._console = console
 
+    def settings(self, progress: str) -> dict[str, str]:
+        return super().settings(progress) | _narrow_shuffle(self.spark)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         return action_counts(with_lateness(timed_events(stream), self._lateness), self._window)
 
@@ -74,13 +89,16 @@ class DailyCountLog(AppendJob):
         table = BatchLog(spark, f"{output}/updates", f"landed_date date, {_COUNT_COLUMNS}")
         super().__init__(spark, output, table)
 
+    def settings(self, progress: str) -> dict[str, str]:
+        return super().settings(progress) | _narrow_shuffle(self.spark)
+
     def transform(self, stream: DataFrame) -> DataFrame:
         # Days come in order, so a changed group's latest arrival date is that of the batch.
         landed_date = F.max("landed_at").cast("date").alias("landed_date")
         totals = [F.count("*").alias("n_events"), landed_date]
         return window_totals(with_lateness(timed_events(stream)), ["action_type"], totals, WINDOW)
 
-    def replay(self, events: DataFrame) -> "DailyCountLog":
+    def replay(self, events: DataFrame) -> Self:
         """Run stored events through the job day by day, carrying on where it last stopped."""
         needed = events.select("landed_at", "timestamp", "action_type")
         days = DailyReplay(needed, f"{self.output}/replay")

@@ -12,13 +12,16 @@ from bazaargraph.session import build_session
 from tests.odd_tables import odd_tables
 from tests.support import write_tables
 
+# Test queries are too short to repay the optimizing compiler.
+_QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+
 settings.register_profile("spark", max_examples=5, deadline=None, derandomize=True, database=None)
 settings.load_profile("spark")
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
-    """A session in a zone with a half-hour offset and summer time, on which no result may depend."""
+    """A session whose zone has a half-hour offset and summer time. No result may depend on it."""
     session = build_session(
         "local[*]",
         {
@@ -26,7 +29,7 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "4g",
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": _QUICK_COMPILER,
             "spark.ui.showConsoleProgress": "false",
         },
     )

@@ -13,7 +13,8 @@ from bazaargraph.schema import EVENT_FIELDS
 from tests.support import at
 
 _DAY = 86_400
-_ODD_IDS = [None, "", " ", "007", "NA", "p1", "s1", "U1", 'a,"b"', "x\ny", "\\", "é", "é", "😀", "ａ"]
+_UNICODE_IDS = ["\u00e9", "e\u0301", "\uff41", "\U0001f600"]
+_ODD_IDS = [None, "", " ", "007", "NA", "p1", "s1", "U1", 'a,"b"', "x\ny", "\\", *_UNICODE_IDS]
 _CITIES = ["Town", " town ", "TOWN", "Évry", "évry", "", "  ", None]
 _CATEGORIES = ["Tools", "Tools", "Toys", "Toys", "toys", "", None]
 _ACTIONS = [*["AIME", "VOUT", "ACHAT"] * 6, "PROPOSE", "achat", "", None]
@@ -94,7 +95,7 @@ def _history(random: Random) -> tuple[list[tuple], list[tuple]]:
         if random.random() > 0.2 or not batch:
             batch = _events(random, random.randint(1, 8))
         roles = [("user_id", "USER"), ("product_id", "PRODUCT"), ("seller_id", "SELLER")]
-        named = list(dict.fromkeys((event[field], role) for event in batch for field, role in roles))
+        named = list(dict.fromkeys((e[field], role) for e in batch for field, role in roles))
         joined = [(e["user_id"], e["product_id"], e["action_type"]) for e in batch]
         joined += [(e["seller_id"], e["product_id"], "PROPOSE") for e in batch]
         for table, rows in ((vertices, named), (edges, joined)):
@@ -110,7 +111,7 @@ def _history(random: Random) -> tuple[list[tuple], list[tuple]]:
 
 _HISTORY_FILES = [
     ("vertices/part-0.csv", 'id,type\nu1,USER\n007,SELLER\nNA,PRODUCT\n,USER\n"a,""b""",USER\n'),
-    ("vertices/part-1.csv", 'id,type\r\nu1,SELLER\r\n\r\nalone\r\n"",shop\r\n u1 ,USER\r\n \n#1,USER'),
+    ("vertices/part-1.csv", 'id,type\r\nu1,SELLER\r\n\r\nalone\r\n"",x\r\n u1 ,USER\r\n \n#1,USER'),
     ("vertices/part-2.csv", "id,type\nlost,USER\nu2,USER,extra\n"),
     ("vertices/part-3.csv", "id,type"),
     ("vertices/part-4.csv", None),

@@ -64,7 +64,7 @@ def events_frame(spark: SparkSession, events: Iterable[dict]) -> DataFrame:
 
 
 def graph_of(spark: SparkSession, vertices: Iterable[tuple], edges: Iterable[tuple]) -> Graph:
-    """A history of one batch with ``(id, type)`` vertices and ``(src, dst, relationship)`` edges."""
+    """One batch of ``(id, type)`` vertices and ``(src, dst, relationship)`` edges."""
     return Graph(
         frame(spark, "vertex_history", [(0, *vertex) for vertex in vertices]),
         frame(spark, "edge_history", [(0, *edge) for edge in edges]),

@@ -8,6 +8,7 @@ from bazaargraph.operators.centrality import largest_seller, pagerank
 from bazaargraph.operators.structure import connected_components, hop_distances, k_core
 from bazaargraph.plans.history import replayed_batches
 from bazaargraph.sources.tables import stored_edges
+from bazaargraph.sources.versions import VersionedTables
 from tests.support import assert_same_rows, frame, graph_of
 
 
@@ -58,7 +59,7 @@ def test_batches_that_only_share_a_fingerprint_are_not_replays(spark, monkeypatc
 
 def test_the_repaired_history_lacks_the_replays_and_nothing_else(spark, odd_dir, tmp_path):
     replays = [row.batch_id for row in replayed_batches(spark, odd_dir, str(tmp_path)).collect()]
-    repaired = stored_edges(spark, str(tmp_path))
+    repaired = VersionedTables(spark, str(tmp_path)).read("edge_history")
     assert replays
     assert_same_rows(repaired, stored_edges(spark, odd_dir).where(~F.col("batch_id").isin(replays)))
     assert audit.find_replays(repaired).isEmpty()

@@ -1,4 +1,4 @@
-"""Landing folders, quarantines and CSV histories. All damaged text here is made up for the tests."""
+"""Landing folders, quarantines and CSV histories. All damaged text is made up for the tests."""
 
 import json
 
@@ -107,7 +107,7 @@ def test_compacting_again_replaces_the_tables(spark, odd_dir, tmp_path):
 
 
 def test_the_csv_history_keeps_awkward_ids_and_is_standard_csv(spark, tmp_path):
-    ids = ["007", "NA", " padded ", 'a,"b"', "back\\slash", "two\nlines", "cr\r\nlf", "#1", "id", "😀"]
+    ids = ["007", "NA", " padded ", 'a,"b"', "a\\b", "two\nlines", "cr\r\nlf", "#1", "id", "😀"]
     vertices = [(name, "USER") for name in ids]
     edges = [(None, None, None), ("src", "dst", "relationship"), *[(n, n, n) for n in ids]]
     history = GraphHistory(spark, str(tmp_path))

@@ -97,15 +97,16 @@ def test_the_forecast_beats_the_hourly_mean(spark, medium_dir):
         SELECT action_type, count(*) / date_diff('hour', min(event_time), TIMESTAMP '2025-03-14')
         FROM timed WHERE event_time < '2025-03-14' GROUP BY ALL"""
     means = hours["action_type"].map(dict(rows_of(run_sql(medium_dir, statement))))
-    error, plain_error = ((guess - hours["n_actual"]).abs().sum() for guess in (hours["forecast"], means))
-    assert error <= 0.75 * plain_error
+    error = (hours["forecast"] - hours["n_actual"]).abs().sum()
+    assert error <= 0.75 * (means - hours["n_actual"]).abs().sum()
 
 
 def test_the_forecast_counts_later_hours_but_does_not_learn_from_them(spark, odd_dir):
     hours = predictions.activity_forecast(spark, odd_dir)
     actual = f"""
         WITH {STORED} SELECT date_trunc('hour', event_time), action_type, count(*) FROM timed
-        WHERE event_time >= '2025-03-14' AND action_type IN ('AIME', 'VOUT', 'ACHAT') GROUP BY ALL"""
+        WHERE event_time >= '2025-03-14' AND action_type IN ('AIME', 'VOUT', 'ACHAT')
+        GROUP BY ALL"""
     assert_same_rows(hours.where("n_actual > 0").drop("forecast"), run_sql(odd_dir, actual))
     past = timed_events(stored_events(spark, odd_dir)).where(F.col("event_time") < TRAINING_CUTOFF)
     blind = forecast.activity_forecast(past, TRAINING_CUTOFF)
@@ -125,8 +126,8 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, medium_dir):
 
 def test_every_user_has_a_segment(spark, odd_dir):
     counts = """
-        SELECT user_id, count(*) FILTER (action_type = 'AIME'), count(*) FILTER (action_type = 'VOUT'),
-               count(*) FILTER (action_type = 'ACHAT')
+        SELECT user_id, count(*) FILTER (action_type = 'AIME'),
+               count(*) FILTER (action_type = 'VOUT'), count(*) FILTER (action_type = 'ACHAT')
         FROM market_events WHERE user_id IS NOT NULL GROUP BY ALL"""
     users = predictions.user_segments(spark, odd_dir).where("segment BETWEEN 0 AND 4")
     assert_same_rows(users.drop("segment"), run_sql(odd_dir, counts))
@@ -179,7 +180,8 @@ def test_a_category_is_only_learned_from_other_products(spark, stated, predicted
 def checked_embeddings(spark, data_dir):
     """Each vertex's vector, after checking that every vertex has one of length 1."""
     result = predictions.vertex_embeddings(spark, data_dir)
-    assert_same_rows(result.drop("embedding"), run_sql(data_dir, f"WITH {NEIGHBOURS} FROM vertices"))
+    vertices = run_sql(data_dir, f"WITH {NEIGHBOURS} FROM vertices")
+    assert_same_rows(result.drop("embedding"), vertices)
     vectors = {row.id: np.array(row.embedding) for row in result.collect()}
     for vector in vectors.values():
         assert len(vector) == 32 and np.linalg.norm(vector) == pytest.approx(1, abs=0.001)

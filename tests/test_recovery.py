@@ -1,4 +1,4 @@
-"""Streams give the right result when they are cut into batches and crash after every kind of write."""
+"""Streams give the right result when cut into batches and crashed after every kind of write."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -51,7 +51,7 @@ FROM roles"""
 
 @pytest.fixture
 def run_with_crashes(spark, odd_dir, tmp_path, monkeypatch):
-    """Run a job in several batches, crash after each write of the second, and restart every time."""
+    """Run a job in several batches, crash after each write of the second, and restart it."""
     append = BatchLog.append
 
     def append_and_crash(log, rows, batch_id):

@@ -12,6 +12,8 @@ from pyspark.sql import functions as F
 from bazaargraph.operators import adjacency, baskets
 from bazaargraph.operators.joins import lookup, tiled_join
 from bazaargraph.operators.ordering import lower_median, with_position, with_slices
+from bazaargraph.operators.similarity import similar_products
+from bazaargraph.operators.squares import user_squares
 from bazaargraph.plans import JOBS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_of
 
@@ -103,7 +105,7 @@ def test_pairing_by_early_users_misses_no_similar_products(spark, threshold):
         if shared >= 3 and shared / either >= threshold:
             expected.append((a, b, shared, shared / either))
     assert expected
-    assert_same_rows(baskets.similar_products(links_of(spark, audiences), threshold), expected)
+    assert_same_rows(similar_products(links_of(spark, audiences), threshold), expected)
 
 
 def test_squares_equal_a_count_by_brute_force(spark):
@@ -114,7 +116,7 @@ def test_squares_equal_a_count_by_brute_force(spark):
         for both in combinations(users_a & users_b, 2)
         for user in both
     )
-    squares = baskets.user_squares(links_of(spark, audiences)).where("n_squares > 0")
+    squares = user_squares(links_of(spark, audiences)).where("n_squares > 0")
     assert_same_rows(squares.drop("n_products"), expected.items())
 
 

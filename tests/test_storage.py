@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.batch_tables import BatchLog, UpsertTable
-from bazaargraph.sources.scratch import CHECKPOINT_DIR, LoopState, materialize, shared_folder
+from bazaargraph.sources.scratch import (
+    CHECKPOINT_DIR,
+    LoopState,
+    clear_scratch,
+    materialize,
+    shared_folder,
+)
 from tests.support import assert_same_rows
 
 
@@ -61,6 +67,15 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_clearing_spares_what_others_put_into_the_shared_folder(spark):
+    others = Path(shared_folder(spark)) / "bazaargraph-of-another-process"
+    others.mkdir()
+    (file,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    clear_scratch(spark)
+    assert others.exists()
+    assert not Path(file.removeprefix("file://")).exists()
+
+
 def test_a_cluster_is_never_given_a_local_temporary_folder():
     cluster = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match=CHECKPOINT_DIR):

@@ -61,7 +61,11 @@ def test_any_stream_can_be_printed(batches):
 
 def test_degrees_start_anew_in_each_batch_and_empty_batches_are_skipped(spark, batches, output):
     seen = []
-    job = GraphRecorder(spark, output, on_batch=lambda graph, n: seen.append((n, graph.edges.count())))
+
+    def count_edges(graph, batch_id):
+        seen.append((batch_id, graph.edges.count()))
+
+    job = GraphRecorder(spark, output, on_batch=count_edges)
     job.catch_up(batches([event(), event()], [], [event(None)]))
     assert seen == [(0, 4), (2, 2)]
     assert job.history.vertices.batch_ids() == job.history.edges.batch_ids() == [0, 2]
