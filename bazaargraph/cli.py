@@ -5,6 +5,7 @@ import inspect
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
+from pathlib import Path
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +15,7 @@ from bazaargraph.operators.sampling import SAMPLE_SIZE
 from bazaargraph.plans import JOBS
 from bazaargraph.session import build_session
 from bazaargraph.sources.archive import archived_graph, read_archive_files
+from bazaargraph.sources.drawing import to_dot
 from bazaargraph.sources.history import GraphHistory
 from bazaargraph.sources.landing import MAX_FILES
 from bazaargraph.sources.scratch import clear_scratch
@@ -85,6 +87,8 @@ def _show_dashboard(arguments: argparse.Namespace) -> None:
             graph = GraphHistory(spark, arguments.history, arguments.format).read()
         picture = draw_picture(graph, arguments.edges)
         tables = {"headline": headline_tiles(graph), **picture._asdict()}
+        if arguments.dot:
+            arguments.dot.write_text(to_dot(picture.arrows), encoding="utf-8")
         if arguments.save:
             VersionedTables(spark, arguments.save).replace(tables)
         else:
@@ -141,6 +145,7 @@ def _parser() -> argparse.ArgumentParser:
     )
     dashboard.add_argument("--edges", type=int, default=SAMPLE_SIZE, help="edges to sample")
     dashboard.add_argument("--save", help="publish the tables here instead of printing them")
+    dashboard.add_argument("--dot", type=Path, help="also write the picture as a Graphviz file")
     return parser
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, present
 from bazaargraph.schema import USER_ACTIONS
-from bazaargraph.session import SHARED_STAGE_CODE, holding, shuffle_width
+from bazaargraph.session import SHARED_STAGE_CODE, SHUFFLE_WIDTH, holding, shuffle_width
 from bazaargraph.sources.scratch import LoopState, cached, materialize
 
 # A vertex with fewer links than this is never worth splitting.
@@ -75,8 +75,9 @@ class Adjacency:
         self._links = links.repartition(self._width, *self._keys).sortWithinPartitions(*self._keys)
 
     def __enter__(self) -> Self:
+        settings = SHARED_STAGE_CODE | {SHUFFLE_WIDTH: str(self._width)}
         with ExitStack() as held:
-            held.enter_context(holding(self._spark, SHARED_STAGE_CODE))
+            held.enter_context(holding(self._spark, settings))
             # Later plans only see the partitioning of a cache that has been filled.
             held.enter_context(cached(self._links)).count()
             self._held = held.pop_all()

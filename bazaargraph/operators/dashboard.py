@@ -75,8 +75,9 @@ def draw_picture(graph: Graph, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) ->
     """
     edges = graph.edges.select(*EDGE_FIELDS).where(F.lit(is_ready(graph)))
     drawn = materialize(sample_rows(edges, n, seed))
+    # The drawn edges have at most 2n ends.
     vertices = materialize(
-        lookup(graph.vertices, endpoint_ids(drawn), "id", "left_semi")
+        lookup(graph.vertices, F.broadcast(endpoint_ids(drawn)), "id", "left_semi")
         .groupBy("id")
         .agg(leading_type(F.col("type")).alias("type"))
     )

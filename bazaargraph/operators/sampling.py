@@ -1,6 +1,13 @@
-"""Fixed-size sampling that depends on the rows alone, not on their order or partitioning."""
+"""Fixed-size sampling that depends on the rows alone, not on their order or partitioning.
 
-from pyspark.sql import DataFrame, Window
+Every copy of every row waits an exponential time, and the first to come are drawn. Copies are
+counted instead of numbered: the gap before the i-th of c copies is an exponential divided by
+c - i + 1 (Rényi, 1953).
+"""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import hash_uniform
@@ -9,21 +16,43 @@ from bazaargraph.functions.values import hash_uniform
 SAMPLE_SIZE = 250
 SAMPLE_SEED = 42
 
+_N_BUCKETS = 2**14
+
+
+def _gap(columns: Sequence[str], seed: int) -> Column:
+    """The wait before the row's ``copy``-th copy, if it has that many ``copies``."""
+    return -F.log(hash_uniform([*columns, "copy"], seed)) / (F.col("copies") - F.col("copy") + 1)
+
+
+def _with_a_chance(rows: DataFrame, n: int, seed: int) -> DataFrame:
+    """Leave out, before any row is shuffled, those that come too late to be among the first ``n``.
+
+    By the deadline 2n + 100 copies are expected, and the odds of fewer than n are below 1e-40. A
+    row has at most as many copies as its hash bucket has rows, which bounds how soon it can come.
+    """
+    bucketed = rows.withColumn("bucket", F.pmod(F.hash(*rows.columns), F.lit(_N_BUCKETS)))
+    share_due = (2 * n + 100) / F.sum("copies").over(Window.partitionBy())
+    buckets = (
+        bucketed.groupBy("bucket")
+        .agg(F.count("*").alias("copies"), F.lit(1).cast("long").alias("copy"))
+        .withColumn("deadline", F.when(share_due < 1, -F.log1p(-share_due)).otherwise(float("inf")))
+    )
+    in_time = _gap(rows.columns, seed) <= F.col("deadline")
+    return bucketed.join(F.broadcast(buckets), "bucket").where(in_time).select(*rows.columns)
+
 
 def sample_rows(rows: DataFrame, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> DataFrame:
     """Draw ``n`` rows uniformly without replacement, or all if there are fewer.
 
-    Every copy of every row waits an exponential time, kept as ``draw_order``, and the first ``n``
-    are drawn. Copies are counted instead of numbered: the gap before the i-th of c copies is an
-    exponential divided by c - i + 1 (Rényi, 1953). Only the ``n`` distinct rows whose first copy
+    Each keeps its waiting time as ``draw_order``. Only the ``n`` distinct rows whose first copy
     comes soonest can be drawn at all, so at most n² copies are ever spelled out.
     """
     columns = rows.columns
-    gap = -F.log(hash_uniform([*columns, "copy"], seed)) / (F.col("copies") - F.col("copy") + 1)
+    gap = _gap(columns, seed)
     contenders = (
-        rows.groupBy(*columns)
-        .agg(F.count("*").alias("copies"))
-        .withColumn("copy", F.lit(1).cast("long"))
+        _with_a_chance(rows, n, seed)
+        .groupBy(*columns)
+        .agg(F.count("*").alias("copies"), F.lit(1).cast("long").alias("copy"))
         .orderBy(gap, *columns)
         .limit(n)
     )

@@ -1,11 +1,12 @@
 """Products with nearly the same audience, found exactly and without comparing all pairs.
 
-Audiences are ordered with the least active users first. Two audiences can only be similar if
-enough of both is left at their first common user (Xiao et al., 2008), so products are paired
-through their early users alone. Users who touch everything come last and pair nothing.
+Audiences are ordered with the least active users first. Two similar audiences must share users
+near their beginning (Xiao et al., 2008), so products are paired through their early users alone,
+and users who touch everything, being last, pair nothing. Only pairs that share enough early users
+(Wang et al., 2012) have their whole audiences compared.
 """
 
-from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,12 +16,27 @@ from bazaargraph.operators.ordering import with_position
 from bazaargraph.schema import LINK
 from bazaargraph.sources.scratch import materialize
 
-# Whether so many shared users are enough for audiences of these two sizes.
-_Criterion = Callable[[Column, Column, Column], Column]
+# The part of a required overlap that must show among the early users. It affects only speed.
+_EARLY_PART = 0.2
+# Keeps a rounding error from raising a required overlap by one.
+_SLACK = 1 - 1e-12
 
 
-def _jaccard(shared: Column, size_a: Column, size_b: Column) -> Column:
-    return shared / (size_a + size_b - shared)
+class _Threshold(NamedTuple):
+    """What two audiences must have in common."""
+
+    similarity: float
+    shared: int
+
+    def overlap(self, size_a: Column, size_b: Column) -> Column:
+        """The fewest common users with which audiences of these sizes are similar."""
+        share = self.similarity / (1 + self.similarity)
+        return F.greatest(F.ceil(_SLACK * share * (size_a + size_b)), F.lit(self.shared))
+
+    def early_rest(self, size_a: Column, size_b: Column) -> Column:
+        """A user is early for such audiences if at least this much of each is left."""
+        late_part = F.ceil((1 - _EARLY_PART) * self.overlap(size_a, size_b))
+        return F.greatest(late_part, F.lit(self.shared))
 
 
 def _ordered_audiences(links: DataFrame, min_size: int) -> DataFrame:
@@ -33,18 +49,25 @@ def _ordered_audiences(links: DataFrame, min_size: int) -> DataFrame:
     return placed.select(*LINK, "size", (F.col("size") - F.col("position") + 1).alias("rest"))
 
 
-def _candidates(audiences: DataFrame, is_enough: _Criterion) -> DataFrame:
+def _candidates(audiences: DataFrame, threshold: _Threshold) -> DataFrame:
     """``(a, b, size_a, size_b)`` for pairs that could be similar; a has the smaller audience."""
-    size, rest = F.col("size"), F.col("rest")
-    early = materialize(audiences.where(is_enough(rest, size, rest)))
-    smaller = early.where(is_enough(rest, size, size)).toDF("user_id", "a", "size_a", "rest_a")
-    size_a, size_b = F.col("size_a"), F.col("size_b")
+    size, rest, size_a, size_b = map(F.col, ("size", "rest", "size_a", "size_b"))
+    smallest_partner = threshold.similarity * size
+    larger = materialize(audiences.where(rest >= threshold.early_rest(size, smallest_partner)))
+    smaller = larger.where(rest >= threshold.early_rest(size, size))
+    matches = tiled_join(
+        smaller.toDF("user_id", "a", "size_a", "rest_a"),
+        larger.toDF("user_id", "b", "size_b", "rest_b"),
+        "user_id",
+    )
+    early_rest = threshold.early_rest(size_a, size_b)
     return materialize(
-        tiled_join(smaller, early.toDF("user_id", "b", "size_b", "rest_b"), "user_id")
-        .where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
-        .where(is_enough(F.least("rest_a", "rest_b"), size_a, size_b))
-        .select("a", "b", size_a, size_b)
-        .distinct()
+        matches.where((size_a < size_b) | ((size_a == size_b) & (F.col("a") < F.col("b"))))
+        .where(F.least("rest_a", "rest_b") >= early_rest)
+        .groupBy("a", "b", size_a, size_b)
+        .agg(F.count("*").alias("n_early"))
+        .where(F.col("n_early") + early_rest > threshold.overlap(size_a, size_b))
+        .drop("n_early")
     )
 
 
@@ -52,22 +75,19 @@ def similar_products(
     links: DataFrame, min_similarity: float = 0.5, min_shared: int = 3
 ) -> DataFrame:
     """All pairs of products whose audiences reach a Jaccard similarity and a number of users."""
-
-    def is_enough(shared: Column, size_a: Column, size_b: Column) -> Column:
-        return (shared >= min_shared) & (_jaccard(shared, size_a, size_b) >= min_similarity)
-
-    candidates = _candidates(_ordered_audiences(links, min_shared), is_enough)
+    threshold = _Threshold(min_similarity, min_shared)
+    candidates = _candidates(_ordered_audiences(links, min_shared), threshold)
     users_of_a = tiled_join(candidates, links.select(*LINK).toDF("user_id", "a"), "a")
-    counts = F.col("n_shared"), F.col("size_a"), F.col("size_b")
+    n_shared = F.col("n_shared")
     return (
         lookup(users_of_a, links.select(*LINK).toDF("user_id", "b"), ["user_id", "b"])
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("n_shared"))
-        .where(is_enough(*counts))
         .select(
             F.least("a", "b").alias("product_a"),
             F.greatest("a", "b").alias("product_b"),
-            "n_shared",
-            _jaccard(*counts).alias("similarity"),
+            n_shared,
+            (n_shared / (F.col("size_a") + F.col("size_b") - n_shared)).alias("similarity"),
         )
+        .where((n_shared >= min_shared) & (F.col("similarity") >= min_similarity))
     )

@@ -5,6 +5,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
+
 # Stages that differ only in their number, like the steps of an iteration, share compiled code.
 SHARED_STAGE_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
@@ -33,9 +35,16 @@ def build_session(
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the whole session runs on one machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 def shuffle_width(spark: SparkSession) -> int:
-    """The number of tasks over which the session spreads a shuffle."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """The number of tasks to spread a shuffle over. An untuned local session uses its cores."""
+    if is_local(spark) and spark.conf.get(SHUFFLE_WIDTH, None) is None:
+        return spark.sparkContext.defaultParallelism
+    return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """File tables that take each numbered batch exactly once, however often it is delivered."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -53,10 +55,11 @@ class BatchLog:
         """The rows of the given batches, or of all, each with its ``batch_id``."""
         schema = StructType([*self.schema, StructField("batch_id", LongType())])
         if batch_ids is None:
-            batch_ids = self.batch_ids()
-        if not batch_ids:
+            folders = [self._path] if self.batch_ids() else []
+        else:
+            folders = [self.folder(batch_id) for batch_id in batch_ids]
+        if not folders:
             return empty_table(self._spark, schema)
-        folders = [self.folder(batch_id) for batch_id in batch_ids]
         return self._spark.read.load(
             folders, self._format, schema, basePath=self._path, **self._options
         )
@@ -75,10 +78,13 @@ class UpsertTable:
     """A keyed table whose upserts cost as much as the batch, not as much as the table.
 
     A batch brings at most one row per key and is only appended. Reading folds the rows of each
-    key by ``merge``, which maps a column to its aggregate (``newest`` if it has none). Every
-    ``fold_every`` batches the folded table is stored, so a read never opens more than that many.
+    key by ``merge``, which maps a column to its aggregate (``newest`` if it has none). To keep
+    reads short, every ``fold_every`` batches are also stored folded into one, every ``fold_every``
+    of those likewise, and so on. A row is thus rewritten only a few times in its life.
     """
 
+    _N_TIERS = 5
+
     def __init__(
         self,
         spark: SparkSession,
@@ -88,13 +94,12 @@ class UpsertTable:
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         fold_every: int = 16,
     ) -> None:
-        self._spark = spark
         self._changes = BatchLog(spark, f"{path}/changes", schema)
-        self._snapshots = BatchLog(spark, f"{path}/snapshots", self._changes.schema)
+        folders = [f"{path}/folded-{tier}" for tier in range(1, self._N_TIERS)]
+        self._tiers = [self._changes, *[BatchLog(spark, f, self._changes.schema) for f in folders]]
         self._keys = keys
         self._merge = merge or {}
         self._fold_every = fold_every
-        self._own_snapshots: list[str] = []
 
     def has(self, batch_id: int) -> bool:
         """Whether the batch has been applied."""
@@ -110,9 +115,13 @@ class UpsertTable:
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless it has been applied before."""
-        applied = self._changes.append(rows, batch_id)
-        if applied and batch_id > 0 and batch_id % self._fold_every == 0:
-            self._fold(batch_id)
+        if not self._changes.append(rows, batch_id) or (batch_id + 1) % self._fold_every:
+            return
+        for finer, coarser in pairwise(self._tiers):
+            due = self._unfolded()[finer]
+            if len(due) < self._fold_every:
+                break
+            coarser.append(self._folded(finer.read(due)), batch_id)
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -122,22 +131,24 @@ class UpsertTable:
         ``narrow`` filters the stored rows ahead of the shuffle that folds them. If it keeps one
         row of a key, it must keep all the others that bear on that key's value.
         """
-        snapshot = self._snapshots.batch_ids(before)[-1:]
-        changes = [n for n in self._changes.batch_ids(before) if not snapshot or n > snapshot[0]]
-        rows = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
+        parts = self._unfolded(before)
+        tables = [tier.read(batch_ids) for tier, batch_ids in parts.items() if batch_ids]
+        rows = reduce(DataFrame.unionByName, tables or [self._changes.read([])])
         if narrow:
             rows = narrow(rows)
-        names = self._changes.schema.names
-        if len(snapshot) + len(changes) > 1:
-            values = [name for name in names if name not in self._keys]
-            folded = [self._merge.get(name, newest)(name).alias(name) for name in values]
-            rows = rows.groupBy(*self._keys).agg(*folded)
-        return rows.select(*names)
-
-    def _fold(self, batch_id: int) -> None:
-        """Store a snapshot. Of those this object wrote, keep two: the older may have readers."""
-        if self._snapshots.append(self.read(before=batch_id + 1), batch_id):
-            self._own_snapshots.append(self._snapshots.folder(batch_id))
-        if len(self._own_snapshots) > 2:
-            store, superseded = filesystem.locate(self._spark, self._own_snapshots.pop(0))
-            store.delete(superseded, True)
+        if sum(map(len, parts.values())) > 1:
+            rows = self._folded(rows)
+        return rows.select(*self._changes.schema.names)
+
+    def _unfolded(self, before: int | None = None) -> dict[BatchLog, list[int]]:
+        """The entries of each tier that no coarser tier includes. Together they are the table."""
+        parts, covered = {}, OPENING_BATCH - 1
+        for tier in reversed(self._tiers):
+            parts[tier] = [batch_id for batch_id in tier.batch_ids(before) if batch_id > covered]
+            covered = max(parts[tier], default=covered)
+        return parts
+
+    def _folded(self, rows: DataFrame) -> DataFrame:
+        values = [name for name in self._changes.schema.names if name not in self._keys]
+        merged = [self._merge.get(name, newest)(name).alias(name) for name in values]
+        return rows.groupBy(*self._keys).agg(*merged)

@@ -35,7 +35,13 @@ def make_folder(spark: SparkSession, folder: str) -> None:
 def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
     """The sorted names in a folder that match a glob pattern; none if the folder is missing."""
     filesystem, hadoop_path = locate(spark, f"{folder}/{pattern}")
-    return sorted(status.getPath().getName() for status in filesystem.globStatus(hadoop_path) or ())
+    matches = filesystem.globStatus(hadoop_path)
+    if not matches:
+        return []
+    # Joined into one text, the paths leave the JVM in a single call however many there are.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(matches)
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\n")
+    return sorted(map(posixpath.basename, listing.split("\n")))
 
 
 def rename(spark: SparkSession, source: str, target: str) -> None:

@@ -1,10 +1,11 @@
 """The graph's history: every micro-batch's vertices and edges, in two folders."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from bazaargraph.functions.csv_lines import CSV_DIALECT
 from bazaargraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
-from bazaargraph.sources.batch_tables import BatchLog
+from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog
 
 # An id may hold a line break, so a record may span lines.
 _CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "multiLine": "true"}
@@ -28,5 +29,6 @@ class GraphHistory:
 
     def read(self) -> Graph:
         """All complete batches, with their ``batch_id``. One that still lacks its edges is not."""
-        complete = self.edges.batch_ids()
-        return Graph(self.vertices.read(complete), self.edges.read(complete))
+        last_complete = max(self.edges.batch_ids(), default=OPENING_BATCH - 1)
+        is_complete = F.col("batch_id") <= last_complete
+        return Graph(self.vertices.read().where(is_complete), self.edges.read().where(is_complete))

@@ -20,8 +20,8 @@ DEGREE_COLUMNS = "id string, in_degree bigint, out_degree bigint, degree bigint"
 class GraphRecorder(StreamJob):
     """Stores each batch's degrees, vertices and edges. Late and untimed events take part.
 
-    Empty text counts as null, since CSV cannot keep the two apart. ``on_batch`` is called with
-    the graph and the number of each batch that has been stored, and ``console`` prints previews.
+    Empty text counts as null, since CSV cannot keep the two apart. ``on_batch`` is called, at
+    most once, with the graph and the number of each stored batch. ``console`` prints previews.
     """
 
     def __init__(

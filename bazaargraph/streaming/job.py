@@ -7,7 +7,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bazaargraph.session import holding
+from bazaargraph.session import SHUFFLE_WIDTH, holding, shuffle_width
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog, UpsertTable
 
@@ -69,7 +69,11 @@ class StreamJob(ABC):
         if filesystem.is_mounted(self.spark, progress):
             storage |= _PLAIN_RENAMES
         chosen = {key: self.spark.conf.get(key, value) for key, value in storage.items()}
-        return chosen | _NO_IDLE_BATCHES
+        return chosen | _NO_IDLE_BATCHES | {SHUFFLE_WIDTH: str(self.width())}
+
+    def width(self) -> int:
+        """The number of tasks after a shuffle. For state, the first start fixes it for good."""
+        return shuffle_width(self.spark)
 
     def start(
         self, stream: DataFrame, progress: str | None = None, **trigger: str | bool

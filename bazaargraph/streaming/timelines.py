@@ -5,6 +5,7 @@ into one task. Each job instead logs a small aggregate of every batch, and recom
 stretches of time that the new events touch.
 """
 
+import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,20 +15,40 @@ from bazaargraph.functions.clock import period_index
 from bazaargraph.operators import timelines
 from bazaargraph.operators.joins import lookup
 from bazaargraph.sources.batch_tables import BatchLog, UpsertTable
+from bazaargraph.sources.scratch import cached
 from bazaargraph.streaming.job import StreamJob
 
 
-def _in_slots(log: BatchLog, before: int, slots: DataFrame) -> DataFrame:
-    """The rows that earlier batches logged under the given keys and ``slot`` numbers.
+class _Timeline:
+    """A log of rows by time ``slot``, from which a batch fetches the stretches that it touches."""
 
-    The range of the slots is pushed into the scan, which then skips the files of other times.
-    """
-    earlier = log.batch_ids(before)
-    rows = log.read(earlier).drop("batch_id")
-    if not earlier:
-        return rows
-    first, last = slots.agg(F.min("slot"), F.max("slot")).first()
-    return lookup(rows.where(F.col("slot").between(first, last)), slots, slots.columns, "left_semi")
+    def __init__(self, spark: SparkSession, output: str, columns: str) -> None:
+        self._log = BatchLog(spark, f"{output}/timeline", f"{columns}, slot bigint")
+        self._last_slots: dict[int, float] = {}
+
+    def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
+        """Log a batch's rows and return them as stored."""
+        self._log.append(rows, batch_id)
+        return self._log.read([batch_id]).drop("batch_id")
+
+    def earlier(self, batch_id: int, slots: DataFrame) -> DataFrame:
+        """The rows that batches before this one logged under the given keys and ``slot`` numbers.
+
+        Only batches that reach the first of the slots are opened, so the cost depends on how late
+        events are and not on how long the job has run.
+        """
+        batch_ids = self._log.batch_ids(before=batch_id)
+        first = slots.agg(F.min("slot")).first()[0] if batch_ids else None
+        if first is None:
+            return self._log.read([]).drop("batch_id")
+        rows = self._log.read(self._reaching(first, batch_ids)).where(F.col("slot") >= first)
+        return lookup(rows.drop("batch_id"), slots, slots.columns, "left_semi")
+
+    def _reaching(self, slot: int, batch_ids: Sequence[int]) -> list[int]:
+        unknown = [batch_id for batch_id in batch_ids if batch_id not in self._last_slots]
+        last_slots = dict(self._log.read(unknown).groupBy("batch_id").max("slot").collect())
+        self._last_slots |= {batch_id: last_slots.get(batch_id, -math.inf) for batch_id in unknown}
+        return [batch_id for batch_id in batch_ids if self._last_slots[batch_id] >= slot]
 
 
 def _slots_between(first: Column, last: Column) -> Column:
@@ -54,7 +75,7 @@ class _NeighbourhoodJob(StreamJob):
         evaluate: Callable[[DataFrame], DataFrame],
     ) -> None:
         super().__init__(spark, output, table)
-        self._log = BatchLog(spark, f"{output}/timeline", f"{log_columns}, slot bigint")
+        self._timeline = _Timeline(spark, output, log_columns)
         self._keys = keys
         self._reach = reach
         self._summarize = summarize
@@ -62,10 +83,9 @@ class _NeighbourhoodJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         summary = self._summarize(batch).withColumn("slot", period_index("event_time", self._reach))
-        self._log.append(summary, batch_id)
-        fresh = self._log.read([batch_id]).drop("batch_id")
+        fresh = self._timeline.add(summary, batch_id)
         around = fresh.select(*self._keys, _slots_between(F.col("slot") - 1, F.col("slot") + 1))
-        context = _in_slots(self._log, batch_id, around.distinct())
+        context = self._timeline.earlier(batch_id, around.distinct())
         self.table.upsert(self._evaluate(fresh.union(context)), batch_id)
 
 
@@ -136,30 +156,34 @@ class UserSessions(StreamJob):
             "n_events bigint, n_products bigint, n_purchases bigint, replaced boolean"
         )
         pieces = (
-            "user_id string, slot bigint, product_id string, first_time timestamp, "
-            "last_time timestamp, n_events bigint, n_purchases bigint"
+            "user_id string, product_id string, first_time timestamp, last_time timestamp, "
+            "n_events bigint, n_purchases bigint"
         )
         self._keys = ["user_id", "session_start"]
         table = UpsertTable(spark, f"{output}/sessions", sessions, self._keys)
         super().__init__(spark, output, table)
-        self._pieces = BatchLog(spark, f"{output}/timeline", pieces)
+        self._timeline = _Timeline(spark, output, pieces)
         self._gap = gap
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._pieces.append(timelines.visit_pieces(batch, self._gap), batch_id)
-        fresh = self._pieces.read([batch_id]).drop("batch_id")
-        reopened = self._sessions_near(fresh, batch_id)
-        slots = reopened.select("user_id", _slots_between(*self._session_slots()))
-        pieces = fresh.union(_in_slots(self._pieces, batch_id, slots))
-        rebuilt = timelines.sessions(pieces, self._gap).withColumn("replaced", F.lit(False))
-        # A reopened session counts as replaced, unless a rebuilt one starts at the same time.
-        versions = rebuilt.unionByName(reopened.withColumn("replaced", F.lit(True)))
-        values = [F.min_by(name, "replaced").alias(name) for name in versions.columns[2:]]
-        self.table.upsert(versions.groupBy(*self._keys).agg(*values), batch_id)
+        fresh = self._timeline.add(timelines.visit_pieces(batch, self._gap), batch_id)
+        if not self.table.batch_ids():
+            self.table.upsert(self._sessions(fresh), batch_id)
+            return
+        with cached(self._sessions_near(fresh, batch_id)) as reopened:
+            slots = reopened.select("user_id", _slots_between(*self._session_slots()))
+            rebuilt = self._sessions(fresh.union(self._timeline.earlier(batch_id, slots)))
+            # A reopened session counts as replaced, unless a rebuilt one starts at the same time.
+            versions = rebuilt.unionByName(reopened.withColumn("replaced", F.lit(True)))
+            values = [F.min_by(name, "replaced").alias(name) for name in versions.columns[2:]]
+            self.table.upsert(versions.groupBy(*self._keys).agg(*values), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().where(~F.col("replaced")).drop("replaced")
 
+    def _sessions(self, pieces: DataFrame) -> DataFrame:
+        return timelines.sessions(pieces, self._gap).withColumn("replaced", F.lit(False))
+
     def _session_slots(self) -> tuple[Column, Column]:
         return period_index("session_start", self._gap), period_index("session_end", self._gap)
 
@@ -173,5 +197,10 @@ class UserSessions(StreamJob):
         )
         start, end = self._session_slots()
         is_near = (start <= F.col("last_slot") + 1) & (end >= F.col("first_slot") - 1)
-        near = self.table.read(batch_id, lambda rows: lookup(rows, spans, "user_id").where(is_near))
-        return near.where(~F.col("replaced"))
+        earliest = F.lit(pieces.agg(F.min(F.unix_micros("first_time"))).first()[0]).cast("long")
+        is_recent = F.col("session_end") >= F.timestamp_micros(earliest - self._gap)
+
+        def near(sessions: DataFrame) -> DataFrame:
+            return lookup(sessions.where(is_recent), spans, "user_id").where(is_near)
+
+        return self.table.read(batch_id, near).where(~F.col("replaced"))

@@ -30,12 +30,12 @@ _COUNT_COLUMNS = f"{_WINDOW_COLUMNS}, action_type string, n_events bigint"
 _COUNT_KEYS = ("window_start", "window_end", "action_type")
 
 
-def _narrow_shuffle(spark: SparkSession) -> dict[str, str]:
-    """Settings for state that is a count per open window, however many events there are.
+def _counting_width(spark: SparkSession) -> int:
+    """A few tasks for state that is one count per open window, however many events there are.
 
-    Scanning tasks do the counting. Every task after the shuffle costs several files per batch.
+    The scanning tasks do the counting, and each task that holds state writes files in every batch.
     """
-    return {"spark.sql.shuffle.partitions": str(math.isqrt(shuffle_width(spark)))}
+    return math.isqrt(shuffle_width(spark))
 
 
 def to_console(stream: DataFrame, mode: str = "update", **trigger: str | bool) -> StreamingQuery:
@@ -64,8 +64,8 @@ class ActionCounts(UpsertJob):
         self._lateness = lateness
         self._console = console
 
-    def settings(self, progress: str) -> dict[str, str]:
-        return super().settings(progress) | _narrow_shuffle(self.spark)
+    def width(self) -> int:
+        return _counting_width(self.spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         return action_counts(with_lateness(timed_events(stream), self._lateness), self._window)
@@ -89,8 +89,8 @@ class DailyCountLog(AppendJob):
         table = BatchLog(spark, f"{output}/updates", f"landed_date date, {_COUNT_COLUMNS}")
         super().__init__(spark, output, table)
 
-    def settings(self, progress: str) -> dict[str, str]:
-        return super().settings(progress) | _narrow_shuffle(self.spark)
+    def width(self) -> int:
+        return _counting_width(self.spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
         # Days come in order, so a changed group's latest arrival date is that of the batch.

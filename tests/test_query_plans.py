@@ -5,6 +5,7 @@ import re
 import pytest
 
 from bazaargraph.plans import JOBS
+from bazaargraph.sources import scratch
 
 
 @pytest.fixture
@@ -30,7 +31,6 @@ def count_steps(plan, step):
         ("collapse_edges", 1, 1),
         ("action_counts_backfill", 1, 1),
         ("approx_price_quantiles", 1, 1),
-        ("sample_edges", 1, 1),
         ("scan_csv_history", 2, 0),
     ],
 )
@@ -41,6 +41,29 @@ def test_tables_are_scanned_and_shuffled_no_more_than_needed(plan_of, name, n_sc
     assert not re.search("Python|Cartesian|NestedLoop", plan)
 
 
+def test_sampling_filters_before_its_shuffle_and_sorts_nothing_whole(plan_of):
+    plan = plan_of("sample_edges")
+    assert count_steps(plan, "Scan") == 2
+    assert count_steps(plan, "BroadcastHashJoin") == 1
+    assert count_steps(plan, "TakeOrderedAndProject") == 2
+    assert not re.search("rangepartitioning|Python|Cartesian|NestedLoop", plan)
+
+
+@pytest.mark.parametrize("name", ["seller_affinity", "dense_core", "hop_distances"])
+def test_iterations_do_not_shuffle_their_links_again(spark, small_dir, monkeypatch, name):
+    store, plans = scratch._store, []
+
+    def explain_and_store(rows, folder):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return store(rows, folder)
+
+    monkeypatch.setattr(scratch, "_store", explain_and_store)
+    JOBS[name](spark, small_dir)
+    steps = " ".join(re.findall(r"^[ :+-]*(\w+)", "\n".join(plans), re.MULTILINE))
+    above_links = re.findall(r"(\w+) (?:Project |Filter )*InMemoryTableScan", steps)
+    assert set(above_links) == {"SortMergeJoin"}
+
+
 def test_only_the_needed_columns_are_read(plan_of):
     needed = "ReadSchema: struct<user_id:string,product_id:string,seller_id:string>"
     assert needed in plan_of("vertex_degrees")

@@ -5,9 +5,11 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from bazaargraph.operators import sampling
 from bazaargraph.operators.dashboard import draw_picture
 from bazaargraph.operators.sampling import sample_rows
 from bazaargraph.plans.dashboard import RESOLVE_ENDPOINTS_SQL, dashboard_subgraph, sample_edges
+from bazaargraph.sources.drawing import to_dot
 from bazaargraph.sources.tables import stored_edges
 from bazaargraph.sources.versions import VersionedTables
 from tests.support import assert_same_rows, graph_of, rows_of, run_sql
@@ -37,6 +39,15 @@ def test_copies_and_single_rows_have_the_same_chance(spark):
     assert [draws[kind] for kind in range(3)] == pytest.approx([500] * 3, abs=60)
 
 
+def test_leaving_rows_out_early_spares_the_shuffle_but_keeps_the_sample(spark, monkeypatch):
+    value = F.when(F.col("id") % 3 > 0, F.floor(F.col("id") / (1 + F.col("id") % 2 * 50)))
+    rows = spark.range(200_000).select(value.alias("value"))
+    assert sampling._with_a_chance(rows, 250, 42).where("value IS NOT NULL").count() < 10_000
+    drawn = rows_of(sample_rows(rows))
+    monkeypatch.setattr(sampling, "_with_a_chance", lambda rows, n, seed: rows)
+    assert_same_rows(sample_rows(rows), drawn)
+
+
 def test_the_picture_shows_exactly_the_drawn_edges(spark, odd_dir, tmp_path):
     arrows = dashboard_subgraph(spark, odd_dir, str(tmp_path)).collect()
     tables = VersionedTables(spark, str(tmp_path))
@@ -57,6 +68,15 @@ def test_the_picture_shows_exactly_the_drawn_edges(spark, odd_dir, tmp_path):
     assert_same_rows(tables.read("vertices"), [(end, *ends[end][1:]) for end in shown])
 
 
+def test_the_picture_can_be_written_for_graphviz(spark):
+    graph = graph_of(spark, [('a"b', "USER")], [('a"b', None, "AIME")])
+    assert to_dot(draw_picture(graph).arrows).splitlines()[3:-1] == [
+        r'  0 [label="a\"b", fillcolor=skyblue];',
+        '  1 [label="(none)", fillcolor=gray];',
+        '  0 -> 1 [label="AIME"];',
+    ]
+
+
 def test_there_is_no_picture_until_both_tables_have_rows(spark):
     picture = draw_picture(graph_of(spark, [], [("u1", "p1", "AIME")]))
     assert all(table.isEmpty() for table in picture)

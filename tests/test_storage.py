@@ -42,16 +42,15 @@ def test_a_failed_write_leaves_nothing_to_read(spark, tmp_path):
     assert_same_rows(spark.read.parquet(str(tmp_path)), [(0, 0)])
 
 
-def test_folding_changes_no_value_and_keeps_few_snapshots(spark, tmp_path):
+def test_folding_changes_no_value_and_leaves_few_files_to_read(spark, tmp_path):
     schema = "id bigint, total bigint, last int"
     table = UpsertTable(spark, str(tmp_path), schema, ["id"], {"total": F.sum}, fold_every=2)
-    for batch_id in [0, 1, 2, 2, 3, 4, 5, 6, 7]:
+    for batch_id in [0, 1, 2, 2, 3, 4, 5, 6, 7, 8]:
         values = {"total": F.lit(1).cast("long"), "last": F.lit(batch_id)}
         table.upsert(spark.range(0, 2 if batch_id < 3 else 1, 1, 1).withColumns(values), batch_id)
-    assert_same_rows(table.read(), [(0, 8, 7), (1, 3, 2)])
-    assert_same_rows(table.read(before=2), [(0, 2, 1), (1, 2, 1)])
-    assert len(table.read().inputFiles()) == 2
-    assert len(list(tmp_path.glob("snapshots/batch_id=*"))) == 2
+    for n in range(1, 10):
+        assert_same_rows(table.read(before=n), [(0, n, n - 1), (1, min(n, 3), min(n, 3) - 1)])
+        assert len(table.read(before=n).inputFiles()) == n.bit_count()
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):

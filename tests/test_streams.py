@@ -4,6 +4,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bazaargraph.operators.events import action_counts, timed_events
+from bazaargraph.plans.ingestion import stream_event_dedup
 from bazaargraph.sources.landing import stream_events
 from bazaargraph.streaming.application import Marketplace
 from bazaargraph.streaming.graph import GraphRecorder
@@ -11,7 +12,16 @@ from bazaargraph.streaming.ingest import EventDedup, EventIngest
 from bazaargraph.streaming.timelines import IntentOutcomes, RateAlerts, UserSessions
 from bazaargraph.streaming.upserts import VertexRegistry
 from bazaargraph.streaming.windows import ActionCounts, HourlyLeaders, to_console
-from tests.support import assert_same_rows, at, event, events_frame, graph_of, land
+from tests.support import (
+    assert_same_rows,
+    at,
+    event,
+    events_frame,
+    graph_of,
+    land,
+    landed,
+    write_tables,
+)
 
 
 @pytest.fixture
@@ -82,6 +92,15 @@ def test_previews_show_twenty_rows_with_the_leaders_first(spark, batches, output
     assert capsys.readouterr().out.count("Batch 0: ") == 5
 
 
+@pytest.mark.parametrize("order, is_copied", [(1, False), (-1, True)])
+def test_stored_events_are_only_copied_if_they_are_out_of_order(spark, tmp_path, order, is_copied):
+    events = landed([event(0), event(1), event(0), event(2), event(1), event(2)])
+    data_dir = write_tables(tmp_path, {"market_events": events[::order]}, n_files=3)
+    kept = stream_event_dedup(spark, data_dir, str(tmp_path / "output"), max_files=2)
+    assert_same_rows(kept.select("file_id"), [(0,), (1,), (3,)])
+    assert (tmp_path / "output" / "replay").exists() == is_copied
+
+
 def test_fresh_progress_is_refused_for_a_table_that_has_batches(spark, batches, output, tmp_path):
     stream = batches([event()])
     EventIngest(spark, output).catch_up(stream)
