@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import signal
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime
@@ -75,6 +76,8 @@ def _run_live(arguments: argparse.Namespace) -> None:
         application.run(arguments.max_files, availableNow=True)
         application.headline().show()
     else:
+        for request in (signal.SIGINT, signal.SIGTERM):
+            signal.signal(request, lambda number, frame: application.stop())
         application.run(arguments.max_files, processingTime=arguments.every)
 
 

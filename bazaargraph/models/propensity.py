@@ -39,8 +39,9 @@ def first_intents(events: DataFrame, patience: int = PATIENCE) -> DataFrame:
         .agg(F.min(first).alias("first"))
         .select(*LINK, "first.*")
     )
+    sales = timed_events(purchases(events), *LINK).select(*LINK, "event_time").distinct()
     fulfilled = (
-        lookup(timed_events(purchases(events), *LINK), intents.select(*LINK, "intent_time"), LINK)
+        lookup(sales, intents.select(*LINK, "intent_time"), LINK)
         .where(F.col("event_time").between(F.col("intent_time"), _settled_at(patience)))
         .select(*LINK, F.lit(True).alias("bought"))
         .distinct()

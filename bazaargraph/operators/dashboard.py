@@ -1,11 +1,18 @@
 """What a dashboard shows: four headline counts and a graph small enough to draw."""
 
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from bazaargraph.functions.vertex_types import leading_type, type_color, type_rank
+from bazaargraph.functions.vertex_types import (
+    OTHER_COLOR,
+    PALETTE,
+    leading_type,
+    type_color,
+    type_rank,
+)
 from bazaargraph.operators.graph import collapse_edges, endpoint_ids
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, sample_rows
@@ -62,9 +69,11 @@ def is_ready(graph: Graph) -> bool:
     return not (graph.vertices.isEmpty() or graph.edges.isEmpty())
 
 
-def with_color(vertices: DataFrame) -> DataFrame:
+def with_color(
+    vertices: DataFrame, palette: Mapping[str, str] = PALETTE, default: str = OTHER_COLOR
+) -> DataFrame:
     """Add the ``color`` of each vertex's type."""
-    return vertices.withColumn("color", type_color(F.col("type")))
+    return vertices.withColumn("color", type_color(F.col("type"), palette, default))
 
 
 def draw_picture(graph: Graph, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> Picture:

@@ -21,6 +21,8 @@ def lookup(
     oversized partitions over several tasks. It will not split a join that shares its partitioning
     with a neighbouring aggregate, which is the usual case for a plain equi-join to per-key totals.
     Null-safe keys are partitioned in their own way, so this join can always be split.
+
+    Sizes are measured after compression, which hides copies of one row, so merge those first.
     """
     keys = [keys] if isinstance(keys, str) else keys
     aliases = {key: f"_lookup_{key}" for key in keys}

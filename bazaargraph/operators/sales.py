@@ -15,34 +15,50 @@ def purchases(events: DataFrame) -> DataFrame:
     return events.where(F.col("action_type") == PURCHASE)
 
 
-def purchase_funnel(events: DataFrame) -> DataFrame:
-    """Per product, the users who liked it, then wanted it, then bought it; ties are in order."""
+def _milestones(steps: DataFrame) -> DataFrame:
+    """For each user and liked product: the first like, first and last intent, and last purchase."""
 
     def time_of(action: str) -> Column:
         return F.when(F.col("action_type") == action, F.col("event_time"))
 
+    return (
+        steps.groupBy(*LINK)
+        .agg(
+            F.min(time_of(LIKE)).alias("first_like"),
+            F.min(time_of(INTENT)).alias("first_intent"),
+            F.max(time_of(INTENT)).alias("last_intent"),
+            F.max(time_of(PURCHASE)).alias("last_purchase"),
+        )
+        .where(present("first_like"))
+    )
+
+
+def purchase_funnel(events: DataFrame) -> DataFrame:
+    """Per product, the users who liked it, then wanted it, then bought it; ties are in order.
+
+    A user got through if some intent lies between the first like and the last purchase. The first
+    and the last intent settle that, unless they lie on either side; only then are the others read.
+    """
     steps = timed_events(events.where(F.col("action_type").isin(*USER_ACTIONS)), *LINK)
-    is_intent = F.col("action_type") == INTENT
-    likers = (
-        steps.where(~is_intent)
-        .groupBy(*LINK)
-        .agg(F.min(time_of(LIKE)).alias("liked"), F.max(time_of(PURCHASE)).alias("last_bought"))
-        .where(present("liked"))
+    likers = _milestones(steps)
+    start, end = F.col("first_like"), F.col("last_purchase")
+    first, last = F.col("first_intent"), F.col("last_intent")
+    settled = likers.select(
+        "product_id",
+        F.lit(True).alias("liked"),
+        (last >= start).alias("intended"),
+        (first.between(start, end) | last.between(start, end)).alias("bought"),
     )
-    intenders = (
-        lookup(steps.where(is_intent), likers, LINK)
-        .where(F.col("event_time") >= F.col("liked"))
+    intents = steps.where(F.col("action_type") == INTENT).select(*LINK, "event_time").distinct()
+    bought_after_all = (
+        lookup(intents, likers.where((first < start) & (last > end)), LINK)
         .groupBy(*LINK)
-        .agg(F.bool_or(F.col("event_time") <= F.col("last_bought")).alias("bought"))
+        .agg(F.bool_or(F.col("event_time").between(start, end)).alias("bought"))
     )
     return (
-        likers.unionByName(intenders, allowMissingColumns=True)
+        settled.unionByName(bought_after_all, allowMissingColumns=True)
         .groupBy("product_id")
-        .agg(
-            F.count("liked").alias("n_liked"),
-            F.count_if(F.isnull("liked")).alias("n_intended"),
-            F.count_if("bought").alias("n_bought"),
-        )
+        .agg(*[F.count_if(stage).alias(f"n_{stage}") for stage in ("liked", "intended", "bought")])
         .withColumn("conversion", F.col("n_bought") / F.col("n_liked"))
     )
 

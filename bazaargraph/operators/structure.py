@@ -45,7 +45,7 @@ def _contractions(pairs: DataFrame) -> list[DataFrame]:
     while not (pairs := store.advance(pairs)).isEmpty():
         roots = materialize(_lowest_nearby(pairs, seed=len(renamings)))
         renamings.append(roots)
-        renamed = lookup(pairs, roots.toDF("id", "src"), "id")
+        renamed = lookup(pairs, roots.toDF("id", "src"), "id").select("src", "neighbour").distinct()
         pairs = undirected_pairs(lookup(renamed, roots.toDF("neighbour", "dst"), "neighbour"))
     return renamings
 

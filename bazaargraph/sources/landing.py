@@ -24,10 +24,12 @@ def read_events(spark: SparkSession, folder: str, mode: str = "PERMISSIVE") -> D
     return spark.read.json(folder, schema=EVENT_SCHEMA, mode=mode)
 
 
-def stream_events(spark: SparkSession, folder: str, max_files: int = MAX_FILES) -> DataFrame:
+def stream_events(
+    spark: SparkSession, folder: str, max_files: int = MAX_FILES, mode: str = "PERMISSIVE"
+) -> DataFrame:
     """Watch a landing folder, taking at most ``max_files`` files into each micro-batch."""
     files = spark.readStream.option("maxFilesPerTrigger", max_files).text(folder)
-    return decode_events(files.toDF("line"))
+    return decode_events(files.toDF("line"), mode)
 
 
 def stream_stored_files(
@@ -37,16 +39,26 @@ def stream_stored_files(
     return decode_events(file_lines(stream_table(spark, data_dir, "event_files", max_files)))
 
 
-def decode_events(lines: DataFrame) -> DataFrame:
+def decode_events(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     """Decode each ``line``: an object is an event, and so is each object of an array.
 
-    A blank line gives nothing and any other line one all-null event, so bad input is counted
-    but never stops a job.
+    A blank line gives nothing. Any other line is by default one all-null event, so that bad input
+    is counted but never stops a job; the modes DROPMALFORMED and FAILFAST skip it or raise instead.
     """
+    is_sound = F.col("event").isNotNull()
+    complaint = F.concat(F.lit("malformed event: "), F.col("line"))
+    conditions = {
+        "PERMISSIVE": F.lit(True),
+        "DROPMALFORMED": is_sound,
+        "FAILFAST": F.assert_true(is_sound, complaint).isNull(),
+    }
+    if mode not in conditions:
+        raise ValueError(f"mode must be one of {', '.join(conditions)}, not {mode}")
     return (
         lines.where(~is_blank(F.col("line")))
-        .select(parse_line(F.col("line"), EVENT_SCHEMA).alias("parsed"))
-        .select(F.explode(parsed_records(F.col("parsed"))).alias("event"))
+        .withColumn("parsed", parse_line(F.col("line"), EVENT_SCHEMA))
+        .withColumn("event", F.explode(parsed_records(F.col("parsed"))))
+        .where(conditions[mode])
         .select("event.*")
     )
 

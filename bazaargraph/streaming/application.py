@@ -1,11 +1,9 @@
 """The live application: one landing folder feeds the window counts and the graph history."""
 
-from collections.abc import Sequence
 from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from bazaargraph.operators.dashboard import HEADLINE_COUNTS, headline_counts
 from bazaargraph.sources import filesystem
@@ -16,13 +14,6 @@ from bazaargraph.streaming.windows import ActionCounts
 _POLL_SECONDS = 0.1
 
 
-def await_all(queries: Sequence[StreamingQuery]) -> None:
-    """Wait until all the queries have ended, and raise as soon as any one of them fails."""
-    running = list(queries)
-    while running:
-        running = [query for query in running if not query.awaitTermination(_POLL_SECONDS)]
-
-
 class Marketplace:
     """Runs the count stream and the graph stream side by side, each with its own progress."""
 
@@ -38,6 +29,7 @@ class Marketplace:
         self._spark = spark
         self._landing = landing
         self._progress = progress
+        self._is_stopping = False
         self.counts = ActionCounts(spark, output, console=console)
         self.graph = GraphRecorder(spark, output, file_format, console=console)
         for folder in (landing, output, progress):
@@ -54,7 +46,13 @@ class Marketplace:
                 events = stream_events(self._spark, self._landing, max_files)
                 queries.append(job.start(events, f"{self._progress}/{name}", **trigger))
                 running.callback(queries[-1].stop)
-            await_all(queries)
+            while queries and not self._is_stopping:
+                queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
+        self._is_stopping = False
+
+    def stop(self) -> None:
+        """Ask ``run`` to stop both streams and return. A signal handler or thread may call this."""
+        self._is_stopping = True
 
     def headline(self) -> DataFrame:
         """One row: the history's four counts, and ``n_counted``, the events in all windows."""

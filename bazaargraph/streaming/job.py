@@ -1,5 +1,6 @@
 """What all streaming jobs have in common: starting, resuming and taking each batch once."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from typing import Self
@@ -31,6 +32,7 @@ _PLAIN_RENAMES = {
 
 # A starting query copies the session's settings, so only one may start at a time.
 _starting = threading.Lock()
+_logger = logging.getLogger(__name__)
 
 
 class StreamJob(ABC):
@@ -103,7 +105,8 @@ class StreamJob(ABC):
 
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
-            # The batch is stored, but Spark only saves its own state once the rows are computed.
+            _logger.warning("%s already has batch %d; not writing it again", self.output, batch_id)
+            # Spark only saves its own state for the batch once the rows have been computed.
             batch.write.format("noop").mode("append").save()
         else:
             self.write_batch(batch, batch_id)

@@ -6,7 +6,8 @@ stretches of time that the new events touch.
 """
 
 import math
-from collections.abc import Callable, Sequence
+from abc import abstractmethod
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from bazaargraph.functions.clock import period_index
 from bazaargraph.operators import timelines
 from bazaargraph.operators.joins import lookup
+from bazaargraph.schema import LINK
 from bazaargraph.sources.batch_tables import BatchLog, UpsertTable
 from bazaargraph.sources.scratch import cached
 from bazaargraph.streaming.job import StreamJob
@@ -63,56 +65,53 @@ class _NeighbourhoodJob(StreamJob):
     table's merge rules must keep the stronger one.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        output: str,
-        table: UpsertTable,
-        log_columns: str,
-        keys: Sequence[str],
-        reach: int,
-        summarize: Callable[[DataFrame], DataFrame],
-        evaluate: Callable[[DataFrame], DataFrame],
-    ) -> None:
+    keys: Sequence[str]
+    summary_columns: str
+
+    def __init__(self, spark: SparkSession, output: str, table: UpsertTable, reach: int) -> None:
         super().__init__(spark, output, table)
-        self._timeline = _Timeline(spark, output, log_columns)
-        self._keys = keys
-        self._reach = reach
-        self._summarize = summarize
-        self._evaluate = evaluate
+        self.reach = reach
+        self._timeline = _Timeline(spark, output, self.summary_columns)
+
+    @abstractmethod
+    def summarize(self, events: DataFrame) -> DataFrame:
+        """Reduce a batch to the ``summary_columns``, which include ``event_time``."""
+
+    @abstractmethod
+    def evaluate(self, summaries: DataFrame) -> DataFrame:
+        """The table's rows for the summaries of any number of batches."""
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        summary = self._summarize(batch).withColumn("slot", period_index("event_time", self._reach))
+        summary = self.summarize(batch).withColumn("slot", period_index("event_time", self.reach))
         fresh = self._timeline.add(summary, batch_id)
-        around = fresh.select(*self._keys, _slots_between(F.col("slot") - 1, F.col("slot") + 1))
+        around = fresh.select(*self.keys, _slots_between(F.col("slot") - 1, F.col("slot") + 1))
         context = self._timeline.earlier(batch_id, around.distinct())
-        self.table.upsert(self._evaluate(fresh.union(context)), batch_id)
+        self.table.upsert(self.evaluate(fresh.union(context)), batch_id)
 
 
 class IntentOutcomes(_NeighbourhoodJob):
     """Each intent to buy with the purchase that followed it, or marked as ``abandoned`` so far."""
 
+    keys = LINK
+    summary_columns = "user_id string, product_id string, event_time timestamp, is_purchase boolean"
+
     def __init__(
         self, spark: SparkSession, output: str, patience: int = timelines.PATIENCE
     ) -> None:
-        pair = "user_id string, product_id string"
         table = UpsertTable(
             spark,
             f"{output}/intents",
-            f"{pair}, intent_time timestamp, purchase_time timestamp",
-            keys=["user_id", "product_id", "intent_time"],
+            "user_id string, product_id string, intent_time timestamp, purchase_time timestamp",
+            keys=[*LINK, "intent_time"],
             merge={"purchase_time": F.min},
         )
-        super().__init__(
-            spark,
-            output,
-            table,
-            log_columns=f"{pair}, event_time timestamp, is_purchase boolean",
-            keys=["user_id", "product_id"],
-            reach=patience,
-            summarize=timelines.buying_steps,
-            evaluate=lambda steps: timelines.intent_outcomes(steps, patience),
-        )
+        super().__init__(spark, output, table, reach=patience)
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        return timelines.buying_steps(events)
+
+    def evaluate(self, summaries: DataFrame) -> DataFrame:
+        return timelines.intent_outcomes(summaries, self.reach)
 
     def result(self) -> DataFrame:
         return self.table.read().withColumn("abandoned", F.isnull("purchase_time"))
@@ -121,6 +120,9 @@ class IntentOutcomes(_NeighbourhoodJob):
 class RateAlerts(_NeighbourhoodJob):
     """The users who reached ``limit`` events within ``span``: since when, and their peak."""
 
+    keys = ("user_id",)
+    summary_columns = "user_id string, event_time timestamp, n_events bigint"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -132,19 +134,17 @@ class RateAlerts(_NeighbourhoodJob):
             spark,
             f"{output}/alerts",
             "user_id string, first_alert timestamp, peak_load bigint",
-            keys=["user_id"],
+            self.keys,
             merge={"first_alert": F.min, "peak_load": F.max},
         )
-        super().__init__(
-            spark,
-            output,
-            table,
-            log_columns="user_id string, event_time timestamp, n_events bigint",
-            keys=["user_id"],
-            reach=span,
-            summarize=timelines.user_ticks,
-            evaluate=lambda ticks: timelines.rate_alerts(ticks, span, limit),
-        )
+        super().__init__(spark, output, table, reach=span)
+        self._limit = limit
+
+    def summarize(self, events: DataFrame) -> DataFrame:
+        return timelines.user_ticks(events)
+
+    def evaluate(self, summaries: DataFrame) -> DataFrame:
+        return timelines.rate_alerts(summaries, self.reach, self._limit)
 
 
 class UserSessions(StreamJob):

@@ -3,7 +3,9 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 from datetime import date, timedelta
+from functools import reduce
 from itertools import combinations
+from operator import or_
 
 import pytest
 from pyspark.sql import functions as F
@@ -123,9 +125,11 @@ def test_vertex_reach(spark, data_dir):
     neighbours = sets_by_key(data_dir, f"WITH {NEIGHBOURS} FROM links")
     rows = estimates.approx_vertex_reach(spark, data_dir).collect()
     assert_same_rows([row[:2] for row in rows], [(v, len(near)) for v, near in neighbours.items()])
-    balls = {vertex: near | {vertex} for vertex, near in neighbours.items()}
+    bits = {vertex: 1 << n for n, vertex in enumerate(neighbours)}
+    balls = {vertex: sum(map(bits.get, near | {vertex})) for vertex, near in neighbours.items()}
     for column in ("reach_2", "reach_3"):
-        balls = {v: set().union(*map(balls.get, near)) for v, near in neighbours.items()}
-        errors = [(abs(row[column] - len(balls[row.id])), len(balls[row.id])) for row in rows]
+        balls = {vertex: reduce(or_, map(balls.get, near)) for vertex, near in neighbours.items()}
+        sizes = [balls[row.id].bit_count() for row in rows]
+        errors = [(abs(row[column] - size), size) for row, size in zip(rows, sizes)]
         assert sum(error <= max(0.15 * size, 2) for error, size in errors) >= 0.95 * len(rows)
         assert all(error <= max(0.5 * size, 3) for error, size in errors)

@@ -3,6 +3,8 @@
 import json
 
 import pandas as pd
+import pytest
+from pyspark.errors import PySparkException
 
 from bazaargraph.operators.dashboard import is_ready
 from bazaargraph.operators.events import validate_lines
@@ -52,6 +54,14 @@ def test_each_kind_of_line_is_decoded(spark):
         assert rows_of(decode_events(lines).select("user_id", "price")) == expected, line
 
 
+def test_broken_lines_can_be_dropped_or_refused(spark, tmp_path):
+    lines = read_lines(spark, write_files(tmp_path, {"a.json": '{"user_id": "u"}\n{}\njunk'}))
+    assert_same_rows(decode_events(lines, "DROPMALFORMED").select("user_id"), [("u",), (None,)])
+    assert decode_events(lines.where("line <> 'junk'"), "FAILFAST").count() == 2
+    with pytest.raises(PySparkException, match="malformed event: junk"):
+        decode_events(lines, "FAILFAST").collect()
+
+
 def test_a_later_landing_overwrites_nothing(spark, tmp_path):
     events = events_frame(spark, [event(0), event(1, user_id="")])
     write_events(events, str(tmp_path))

@@ -1,5 +1,7 @@
 """What the streaming jobs do from one micro-batch to the next."""
 
+from threading import Timer
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -135,6 +137,16 @@ def test_if_one_stream_fails_both_stop(spark, tmp_path, output, monkeypatch, fai
     assert not spark.streams.active
 
 
+def test_the_application_stops_on_request_and_carries_on_later(spark, tmp_path, output):
+    landing = land(tmp_path / "landing", [event(0)], [event(1)], [event(2)])
+    application = Marketplace(spark, landing, output, str(tmp_path / "progress"))
+    Timer(1, application.stop).start()
+    application.run(max_files=1)
+    assert not spark.streams.active
+    application.run(availableNow=True)
+    assert_same_rows(application.headline(), [(1, 1, 1, 6, 3)])
+
+
 def test_late_events_join_sessions_and_move_their_start(spark, batches, output):
     job = UserSessions(spark, output)
     job.catch_up(batches([event(3600), event(7200, product_id="p2"), event(9000.000001)]))
