@@ -18,7 +18,7 @@ _FIELD = r'(?:"(?:[^"]++|"")*+"|[^",]*+)'
 
 def csv_lines(content: Column) -> Column:
     """Split a file's text at LF or CRLF."""
-    return F.split(content, r"\r?\n")
+    return F.split(F.replace(content, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def is_well_formed(line: Column, schema: StructType) -> Column:

@@ -1,4 +1,7 @@
-"""Strict decoding of a line that should hold one JSON object or one array of objects."""
+"""Strict decoding of a line that should hold one JSON object or one array of objects.
+
+Nearly every line starts with a brace, so that is tested before any regular expression.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,7 +17,7 @@ def text_lines(content: Column) -> Column:
 
 def is_blank(line: Column) -> Column:
     """Whether the line holds nothing but white space."""
-    return ~line.rlike(r"\S")
+    return ~line.startswith("{") & ~line.rlike(r"\S")
 
 
 def parse_line(line: Column, schema: StructType) -> Column:
@@ -23,7 +26,7 @@ def parse_line(line: Column, schema: StructType) -> Column:
     Spark's parser stops after the first value and overlooks whatever follows. The line is
     therefore set inside a list, where anything left over is either an error or a second entry.
     """
-    is_array = line.rlike(r"^\s*\[")
+    is_array = ~line.startswith("{") & line.rlike(r"^\s*\[")
     opening = F.when(is_array, '{"arrays":[').otherwise('{"objects":[')
     envelope = (
         StructType()
@@ -45,4 +48,6 @@ def parsed_records(parsed: Column) -> Column:
         return F.when(parsed["closed"] & (F.size(entries) == 1), entries[0])
 
     array = sole(parsed["arrays"])
-    return F.when(~F.exists(array, F.isnull), array).otherwise(F.array(sole(parsed["objects"])))
+    # An entry that is no object decodes to null and sorts first. Unlike ``exists``, this compiles.
+    objects_only = (F.size(array) == 0) | F.get(F.sort_array(array), 0).isNotNull()
+    return F.when(objects_only, array).otherwise(F.array(sole(parsed["objects"])))

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, has_price, present
-from bazaargraph.operators.baskets import purchase_links
+from bazaargraph.operators.baskets import user_product_links
 from bazaargraph.operators.graph import offer_edges
 from bazaargraph.operators.joins import lookup
-from bazaargraph.operators.squares import user_squares
+from bazaargraph.operators.similarity import similar_products
 from bazaargraph.operators.timelines import rate_alerts, user_ticks
 from bazaargraph.schema import EDGE_FIELDS, LINK, OFFER, PURCHASE, SELLER, USER
 from bazaargraph.sources.scratch import materialize
@@ -28,6 +28,9 @@ SIGNAL_WEIGHTS = {
     "bait_prices": 0.5,
 }
 
+# The fewest accounts that make a buying ring.
+_RING_MEMBERS = 4
+
 
 def _signal(
     account: str, role: str, name: str, value: Column, *, ordinary: float, blatant: float
@@ -54,11 +57,13 @@ def _browsing(dealings: DataFrame) -> DataFrame:
 
 
 def _self_dealing(dealings: DataFrame, edges: DataFrame) -> DataFrame:
-    """Accounts that act on products which they offer or once offered; purchases weigh most."""
+    """Sellers that act on products which they offer or once offered; purchases weigh most."""
     offers = offer_edges(dealings).union(edges.select(*EDGE_FIELDS)).where(present("src", "dst"))
     own = offers.where(F.col("relationship") == OFFER).select("src", "dst").toDF(*LINK).distinct()
     weight = F.sum(F.col("n_events") + 2 * F.col("n_purchases")).alias("weight")
-    accounts = lookup(dealings, own, LINK).groupBy("user_id").agg(weight)
+    # In the history, a user whose event bore the offer's label looks like a seller too.
+    sellers = dealings.select(F.col("seller_id").alias("user_id")).distinct()
+    accounts = lookup(dealings, own, LINK).groupBy("user_id").agg(weight).join(sellers, "user_id")
     signals = [
         _signal("user_id", role, "self_dealing", F.col("weight"), ordinary=0, blatant=5)
         for role in (USER, SELLER)
@@ -66,13 +71,17 @@ def _self_dealing(dealings: DataFrame, edges: DataFrame) -> DataFrame:
     return accounts.select(fan_out(*signals))
 
 
-def _buying_rings(events: DataFrame, dealings: DataFrame) -> DataFrame:
-    """Users by how many others bought a typical pair of their products; sellers by such buyers."""
-    n_products = F.col("n_products")
-    company = F.col("n_squares") / (n_products * (n_products - 1) / 2)
-    signal = _signal("user_id", USER, "buying_ring", company, ordinary=4, blatant=12)
-    squares = user_squares(purchase_links(events))
-    buyers = materialize(squares.where(n_products >= 4).select(fan_out(signal)))
+def _buying_rings(dealings: DataFrame) -> DataFrame:
+    """Users by their products that nearly the same group bought; sellers by such buyers.
+
+    Sharing bestsellers with others means nothing, since those have many more buyers besides.
+    """
+    links = user_product_links(dealings.where(F.col("n_purchases") > 0))
+    twins = similar_products(links, min_shared=_RING_MEMBERS)
+    in_step = twins.select(F.explode(F.array("product_a", "product_b")).alias("product_id"))
+    members = lookup(links, in_step.distinct(), "product_id").groupBy("user_id").count()
+    signal = _signal("user_id", USER, "buying_ring", F.col("count"), ordinary=2, blatant=6)
+    buyers = materialize(members.select(fan_out(signal)))
     sales = dealings.where(F.col("n_purchases") > 0).withColumnRenamed("user_id", "id")
     share = F.sum(F.col("n_purchases") * F.col("strength")) / (F.sum("n_purchases") + 5)
     sellers = lookup(sales, buyers, "id", "left").groupBy("seller_id").agg(share.alias("share"))
@@ -107,7 +116,7 @@ def suspicious_accounts(events: DataFrame, edges: DataFrame) -> DataFrame:
         _bursts(events),
         _browsing(dealings),
         _self_dealing(dealings, edges),
-        _buying_rings(events, dealings),
+        _buying_rings(dealings),
         _bait_prices(events),
     ]
     accounts = (

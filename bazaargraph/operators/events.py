@@ -55,6 +55,28 @@ def window_totals(
     return grouped.select(*bounds, *grouped.columns[1:])
 
 
+def live_totals(
+    events: DataFrame, by: Sequence[str], totals: Sequence[Column], length: int, lateness: int
+) -> DataFrame:
+    """``window_totals`` on a stream that forgets each window ``lateness`` after its end.
+
+    Spark's watermark starts at 1970 and would drop earlier times, such as those of a reset clock,
+    from the first batch on. Their windows therefore stay open as long as the first one of 1970.
+    """
+    held = events.withColumns(
+        {
+            "number": period_index("event_time", length),
+            "event_time": F.greatest("event_time", F.timestamp_micros(F.lit(0))),
+        }
+    )
+    bounds = {
+        "window_start": F.timestamp_micros(F.col("number") * length),
+        "window_end": F.timestamp_micros((F.col("number") + 1) * length),
+    }
+    grouped = window_totals(with_lateness(held, lateness), ["number", *by], totals, length)
+    return grouped.withColumns(bounds).drop("number")
+
+
 def action_counts(
     events: DataFrame, length: int = WINDOW, by: Sequence[str] = ("action_type",)
 ) -> DataFrame:
@@ -84,10 +106,10 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     bad_price, or else ok.
     """
     line = F.col("line")
-    # A price of the wrong type decodes to null, like an absent one. Lines with a null price are
+    # A price of the wrong type decodes to null, like an absent one. Lines that may have one are
     # read again with the price as text to tell the two apart.
-    lacks_price = F.exists("events", lambda event: event["price"].isNull())
-    reread = F.when(lacks_price, parse_line(line, StructType().add("price", StringType())))
+    is_in_doubt = (F.size("events") > 1) | F.get("events", 0)["price"].isNull()
+    reread = F.when(is_in_doubt, parse_line(line, StructType().add("price", StringType())))
     price_text = F.get(parsed_records(F.col("reread")), F.col("number"))["price"]
     return (
         lines.where(~is_blank(line))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.operators import dashboard, graph
 from bazaargraph.operators.sampling import sample_rows
-from bazaargraph.plans.common_sql import ARCHIVE, HISTORY, LEADING_TYPE
+from bazaargraph.plans.common_sql import ARCHIVE, HISTORY, LANDED, LEADING_TYPE
 from bazaargraph.schema import Graph
 from bazaargraph.sources.archive import archived_graph
 from bazaargraph.sources.landing import MAX_FILES
@@ -37,6 +37,17 @@ def marketplace_end_to_end(
     return application.headline()
 
 
+# The four headline numbers that do not depend on how the stream is cut.
+LANDED_HEADLINE_SQL = f"""
+WITH {LANDED}, mentions AS (
+    SELECT unnest([user_id, product_id, seller_id]) AS id,
+           unnest(['USER', 'PRODUCT', 'SELLER']) AS type
+    FROM landed
+)
+SELECT {_ENTITY_COUNTS}, 2 * (SELECT count(*) FROM landed) AS n_interactions
+FROM (SELECT {LEADING_TYPE} AS type FROM mentions GROUP BY nullif(id, ''))"""
+
+
 def dashboard_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the four headline counts of the CSV archive, passing over its unreadable files."""
     return dashboard.headline_tiles(archived_graph(read_table(spark, data_dir, "history_files")))

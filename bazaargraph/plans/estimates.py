@@ -17,6 +17,12 @@ def approx_live_metrics(
     return job.catch_up(stream_table(spark, data_dir, "market_events", max_files)).result()
 
 
+EXACT_LIVE_METRICS_SQL = """
+SELECT count(DISTINCT user_id) AS n_users, count(DISTINCT product_id) AS n_products,
+       count(DISTINCT seller_id) AS n_sellers, 2 * count(*) AS n_interactions
+FROM market_events"""
+
+
 def approx_heavy_vertices(
     spark: SparkSession, data_dir: str, output: str | None = None, max_files: int | None = None
 ) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Jobs that train a model on the stored tables and return its predictions."""
+"""Jobs that train a model on the stored tables and return its predictions.
+
+The SQL here states the columns that are not learned, for the default cutoff.
+"""
 
 from datetime import UTC, datetime
 
@@ -13,6 +16,8 @@ from bazaargraph.models import (
     segments,
     suspicion,
 )
+from bazaargraph.plans.behaviour import STREAM_INTENT_OUTCOMES_SQL
+from bazaargraph.plans.common_sql import NEIGHBOURS, STORED
 from bazaargraph.sources.scratch import new_folder
 from bazaargraph.sources.tables import stored_edges, stored_events
 from bazaargraph.sources.versions import VersionedTables
@@ -35,6 +40,13 @@ def purchase_propensity(
     return propensity.purchase_propensity(stored_events(spark, data_dir), cutoff)
 
 
+FIRST_INTENTS_SQL = f"""
+SELECT user_id, product_id, min(intent_time) AS first_intent,
+       NOT arg_min(abandoned, intent_time) AS bought
+FROM ({STREAM_INTENT_OUTCOMES_SQL})
+GROUP BY ALL HAVING first_intent >= '{TRAINING_CUTOFF:%F %T}'"""
+
+
 def activity_forecast(
     spark: SparkSession, data_dir: str, cutoff: datetime = TRAINING_CUTOFF
 ) -> DataFrame:
@@ -42,21 +54,49 @@ def activity_forecast(
     return forecast.activity_forecast(stored_events(spark, data_dir), cutoff)
 
 
+ACTIVE_FORECAST_HOURS_SQL = f"""
+WITH {STORED}
+SELECT date_trunc('hour', event_time) AS hour_start, action_type, count(*) AS n_actual FROM timed
+WHERE date_diff('hour', TIMESTAMP '{TRAINING_CUTOFF:%F %T}', event_time) BETWEEN 0 AND 71
+    AND action_type IN ('AIME', 'VOUT', 'ACHAT')
+GROUP BY ALL"""
+
+
 def user_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster users into five segments by how much they like, want and buy."""
     return segments.user_segments(stored_events(spark, data_dir))
 
 
+USER_ACTION_COUNTS_SQL = """
+SELECT user_id, count(*) FILTER (action_type = 'AIME') AS n_likes,
+       count(*) FILTER (action_type = 'VOUT') AS n_intents,
+       count(*) FILTER (action_type = 'ACHAT') AS n_purchases
+FROM market_events WHERE user_id IS NOT NULL GROUP BY user_id"""
+
+
 def price_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn what each product should cost from the other products, as a guide for sellers."""
     return listings.price_estimates(stored_events(spark, data_dir))
 
 
+MEDIAN_PRICES_SQL = f"""
+WITH {STORED}
+SELECT product_id, list(price ORDER BY price)[(count(*) + 1) // 2] AS actual_price
+FROM stored WHERE product_id IS NOT NULL AND usable_price IS NOT NULL GROUP BY product_id"""
+
+
 def category_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict each product's category from its price, sellers and users, to catch misfiling."""
     return listings.category_predictions(stored_events(spark, data_dir))
 
 
+STATED_CATEGORIES_SQL = """
+SELECT product_id, product_cat AS stated_category FROM market_events
+WHERE product_id IS NOT NULL GROUP BY product_id, product_cat
+QUALIFY row_number() OVER (
+    PARTITION BY product_id ORDER BY count(product_cat) DESC, product_cat) = 1"""
+
+
 def vertex_embeddings(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Learn and store a short vector per vertex, so that close vertices can be found as similar."""
     tables = VersionedTables(spark, output or new_folder(spark, "embeddings"))
@@ -64,6 +104,9 @@ def vertex_embeddings(spark: SparkSession, data_dir: str, output: str | None = N
     return tables.read("vectors")
 
 
+NEIGHBOUR_COUNTS_SQL = f"WITH {NEIGHBOURS} SELECT id, n_neighbours FROM vertices"
+
+
 def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score users and sellers for signs of robots, self-dealing, buying rings and bait prices."""
     events, edges = stored_events(spark, data_dir), stored_edges(spark, data_dir)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.functions.clock import HOUR
 from bazaargraph.operators.events import action_counts, timed_events
-from bazaargraph.plans.common_sql import STORED
+from bazaargraph.plans.common_sql import LANDED, STORED
 from bazaargraph.sources.landing import MAX_FILES
 from bazaargraph.sources.replay import replay_landing
 from bazaargraph.sources.scratch import new_folder
@@ -26,6 +26,20 @@ def stream_action_counts(
     return ActionCounts(spark, output, console=console).catch_up(stream).result()
 
 
+# Per window and action, the events that the live job must count and those that it may count.
+ACTION_COUNT_BOUNDS_SQL = f"""
+WITH {LANDED}, placed AS (
+    SELECT action_type, time_bucket(INTERVAL 30 SECOND, event_time) AS window_start,
+           max(event_time) OVER (ORDER BY landed_at, file_name
+               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS front
+    FROM landed JOIN event_files USING (file_name)
+)
+SELECT window_start, action_type,
+       count(*) FILTER (front IS NULL OR window_start + INTERVAL 90 SECOND > front) AS n_on_time,
+       count(*) AS n_events
+FROM placed WHERE window_start IS NOT NULL GROUP BY ALL"""
+
+
 def action_counts_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recount each action per 30 seconds over the stored events, late ones included."""
     return action_counts(timed_events(stored_events(spark, data_dir)))

@@ -12,7 +12,7 @@ from bazaargraph.functions.values import revenue
 from bazaargraph.operators.events import (
     LATENESS,
     WINDOW,
-    action_counts,
+    live_totals,
     timed_events,
     window_totals,
     with_lateness,
@@ -68,7 +68,9 @@ class ActionCounts(UpsertJob):
         return _counting_width(self.spark)
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return action_counts(with_lateness(timed_events(stream), self._lateness), self._window)
+        count = [F.count("*").alias("n_events")]
+        events = timed_events(stream)
+        return live_totals(events, ["action_type"], count, self._window, self._lateness)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.table.upsert(batch, batch_id)
@@ -96,7 +98,7 @@ class DailyCountLog(AppendJob):
         # Days come in order, so a changed group's latest arrival date is that of the batch.
         landed_date = F.max("landed_at").cast("date").alias("landed_date")
         totals = [F.count("*").alias("n_events"), landed_date]
-        return window_totals(with_lateness(timed_events(stream)), ["action_type"], totals, WINDOW)
+        return live_totals(timed_events(stream), ["action_type"], totals, WINDOW, LATENESS)
 
     def replay(self, events: DataFrame) -> Self:
         """Run stored events through the job day by day, carrying on where it last stopped."""

@@ -45,8 +45,7 @@ def assert_heavy_vertices(result, data_dir):
 
 
 def test_live_metrics(spark, data_dir):
-    counts = ", ".join(f"count(DISTINCT {field})" for field in ID_FIELDS.values())
-    (exact,) = rows_of(run_sql(data_dir, f"SELECT {counts}, 2 * count(*) FROM market_events"))
+    (exact,) = rows_of(run_sql(data_dir, estimates.EXACT_LIVE_METRICS_SQL))
     (found,) = rows_of(estimates.approx_live_metrics(spark, data_dir))
     assert found[:3] == pytest.approx(exact[:3], rel=0.05, abs=2)
     assert found[3] == exact[3]

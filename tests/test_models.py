@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from bazaargraph.models import forecast, listings, propensity, suspicion
 from bazaargraph.operators.events import timed_events
 from bazaargraph.plans import predictions
-from bazaargraph.plans.behaviour import STREAM_INTENT_OUTCOMES_SQL
 from bazaargraph.plans.common_sql import NEIGHBOURS, STORED
 from bazaargraph.plans.predictions import TRAINING_CUTOFF
 from bazaargraph.sources.tables import stored_events
@@ -77,10 +76,7 @@ def test_propensity_ranks_buyers_first_and_is_calibrated(spark, medium_dir):
 
 def test_propensity_scores_each_first_intent_without_looking_past_it(spark, odd_dir):
     scored = predictions.purchase_propensity(spark, odd_dir)
-    examples = f"""
-        SELECT user_id, product_id, min(intent_time), NOT arg_min(abandoned, intent_time)
-        FROM ({STREAM_INTENT_OUTCOMES_SQL}) GROUP BY ALL HAVING min(intent_time) >= '2025-03-14'"""
-    assert_same_rows(scored.drop("probability"), run_sql(odd_dir, examples))
+    assert_same_rows(scored.drop("probability"), run_sql(odd_dir, predictions.FIRST_INTENTS_SQL))
 
     moment = TRAINING_CUTOFF + timedelta(days=1, seconds=1)
     so_far = timed_events(stored_events(spark, odd_dir)).where(F.col("event_time") <= moment)
@@ -103,11 +99,8 @@ def test_the_forecast_beats_the_hourly_mean(spark, medium_dir):
 
 def test_the_forecast_counts_later_hours_but_does_not_learn_from_them(spark, odd_dir):
     hours = predictions.activity_forecast(spark, odd_dir)
-    actual = f"""
-        WITH {STORED} SELECT date_trunc('hour', event_time), action_type, count(*) FROM timed
-        WHERE event_time >= '2025-03-14' AND action_type IN ('AIME', 'VOUT', 'ACHAT')
-        GROUP BY ALL"""
-    assert_same_rows(hours.where("n_actual > 0").drop("forecast"), run_sql(odd_dir, actual))
+    actual = run_sql(odd_dir, predictions.ACTIVE_FORECAST_HOURS_SQL)
+    assert_same_rows(hours.where("n_actual > 0").drop("forecast"), actual)
     past = timed_events(stored_events(spark, odd_dir)).where(F.col("event_time") < TRAINING_CUTOFF)
     blind = forecast.activity_forecast(past, TRAINING_CUTOFF)
     assert_same_rows(blind.drop("n_actual"), hours.drop("n_actual"))
@@ -125,12 +118,8 @@ def test_segments_are_tight_and_each_user_is_in_the_nearest(spark, medium_dir):
 
 
 def test_every_user_has_a_segment(spark, odd_dir):
-    counts = """
-        SELECT user_id, count(*) FILTER (action_type = 'AIME'),
-               count(*) FILTER (action_type = 'VOUT'), count(*) FILTER (action_type = 'ACHAT')
-        FROM market_events WHERE user_id IS NOT NULL GROUP BY ALL"""
     users = predictions.user_segments(spark, odd_dir).where("segment BETWEEN 0 AND 4")
-    assert_same_rows(users.drop("segment"), run_sql(odd_dir, counts))
+    assert_same_rows(users.drop("segment"), run_sql(odd_dir, predictions.USER_ACTION_COUNTS_SQL))
 
 
 def test_price_estimates_beat_the_market_median(spark, medium_dir):
@@ -143,11 +132,8 @@ def test_price_estimates_beat_the_market_median(spark, medium_dir):
 def test_a_products_own_prices_do_not_move_its_estimate(spark, odd_dir):
     events = stored_events(spark, odd_dir)
     estimates = listings.price_estimates(events)
-    medians = f"""
-        WITH {STORED} SELECT product_id, list(price ORDER BY price)[(count(*) + 1) // 2] FROM stored
-        WHERE product_id IS NOT NULL AND usable_price IS NOT NULL GROUP BY product_id"""
     estimated = estimates.where("estimated_price BETWEEN 0.1 AND 5000").drop("estimated_price")
-    assert_same_rows(estimated, run_sql(odd_dir, medians))
+    assert_same_rows(estimated, run_sql(odd_dir, predictions.MEDIAN_PRICES_SQL))
 
     is_chosen = F.col("product_id") == "p0"
     dearer = events.withColumn("price", F.col("price") * F.when(is_chosen, 50).otherwise(1))
@@ -164,6 +150,19 @@ def test_predicted_categories_beat_the_commonest(spark, medium_dir):
     assert accuracy >= labelled["stated_category"].value_counts(normalize=True).max() + 0.2
 
 
+def test_a_products_own_category_does_not_move_its_prediction(spark, odd_dir):
+    events = stored_events(spark, odd_dir)
+    products = listings.category_predictions(events).where("predicted_category IS NOT NULL")
+    stated = run_sql(odd_dir, predictions.STATED_CATEGORIES_SQL)
+    assert_same_rows(products.drop("predicted_category"), stated)
+    for product, category in (("p0", "Boats"), ("p7", "toys")):
+        is_chosen = F.col("product_id") == product
+        refiled = F.when(is_chosen, category).otherwise(F.col("product_cat"))
+        again = listings.category_predictions(events.withColumn("product_cat", refiled))
+        predicted = products.where(is_chosen).first().predicted_category
+        assert again.where(is_chosen).first() == (product, category, predicted)
+
+
 @pytest.mark.parametrize(
     "stated, predicted",
     [(["Toys", None], [None, "Toys"]), (["Toys", "", ""], ["", "", ""])],
@@ -180,7 +179,7 @@ def test_a_category_is_only_learned_from_other_products(spark, stated, predicted
 def checked_embeddings(spark, data_dir):
     """Each vertex's vector, after checking that every vertex has one of length 1."""
     result = predictions.vertex_embeddings(spark, data_dir)
-    vertices = run_sql(data_dir, f"WITH {NEIGHBOURS} FROM vertices")
+    vertices = run_sql(data_dir, predictions.NEIGHBOUR_COUNTS_SQL)
     assert_same_rows(result.drop("embedding"), vertices)
     vectors = {row.id: np.array(row.embedding) for row in result.collect()}
     for vector in vectors.values():
@@ -212,7 +211,11 @@ def test_planted_abuse_scores_above_ordinary_accounts(spark):
     events += [purchase(n, "dealer", "own", "s1") for n in range(2)]
     events += [purchase(p, f"ring{u}", f"q{p}", "fence") for u in range(14) for p in range(6)]
     events += [event(n, user_id=f"u{n}", seller_id="bait", price=0.5) for n in range(10)]
-    history = graph_of(spark, [], [("dealer", "own", "PROPOSE")])
+    events += [event(seller_id="dealer")]
+    for bestseller in range(5):
+        fans = [n for n in range(30) if n & 2**bestseller]
+        events += [purchase(200 + bestseller, f"u{n}", f"hit{bestseller}", "s2") for n in fans]
+    history = graph_of(spark, [], [("dealer", "own", "PROPOSE"), ("u3", "p3", "PROPOSE")])
     accounts = suspicion.suspicious_accounts(events_frame(spark, events), history.edges).collect()
 
     flagged = {(row.id, row.role): row.reasons for row in accounts if row.score >= 0.4}

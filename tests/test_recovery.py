@@ -4,7 +4,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bazaargraph.plans import JOBS
-from bazaargraph.plans.common_sql import LANDED
+from bazaargraph.plans.dashboard import LANDED_HEADLINE_SQL
+from bazaargraph.plans.windows import ACTION_COUNT_BOUNDS_SQL
 from bazaargraph.sources.batch_tables import BatchLog
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sql_of
 
@@ -25,29 +26,6 @@ EXACT_STREAMS = [
     "stream_new_links",
 ]
 
-# Per window and action, the events that must be counted and those that may be.
-COUNT_BOUNDS = f"""
-WITH {LANDED}, placed AS (
-    SELECT action_type, time_bucket(INTERVAL 30 SECOND, event_time) AS window_start,
-           max(event_time) OVER (ORDER BY landed_at, file_name
-               RANGE BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW EXCLUDE GROUP) AS front
-    FROM landed JOIN event_files USING (file_name)
-)
-SELECT window_start, action_type,
-       count(*) FILTER (front IS NULL OR window_start + INTERVAL 90 SECOND > front), count(*)
-FROM placed WHERE window_start IS NOT NULL GROUP BY ALL"""
-
-ENTITIES = f"""
-WITH {LANDED}, roles AS (
-    SELECT min(role) AS role
-    FROM (SELECT unnest([user_id, product_id, seller_id]) AS id, unnest([1, 2, 3]) AS role
-          FROM landed)
-    GROUP BY nullif(id, '')
-)
-SELECT count(*) FILTER (role = 1), count(*) FILTER (role = 2), count(*) FILTER (role = 3),
-       2 * (SELECT count(*) FROM landed)
-FROM roles"""
-
 
 @pytest.fixture
 def run_with_crashes(spark, odd_dir, tmp_path, monkeypatch):
@@ -85,15 +63,15 @@ def test_live_counts_drop_nothing_but_late_events(run_with_crashes, odd_dir):
     rows = rows_of(run_with_crashes("stream_action_counts"))
     counts = {(start, action): n for start, _, action, n in rows}
     assert len(counts) == len(rows)
-    for start, action, on_time, all_events in rows_of(run_sql(odd_dir, COUNT_BOUNDS)):
+    for start, action, on_time, all_events in rows_of(run_sql(odd_dir, ACTION_COUNT_BOUNDS_SQL)):
         assert on_time <= counts.pop((start, action), 0) <= all_events
     assert not counts
 
 
 def test_the_application_recovers_both_of_its_streams(run_with_crashes, odd_dir):
     headline = run_with_crashes("marketplace_end_to_end").first()
-    assert_same_rows([headline[:4]], run_sql(odd_dir, ENTITIES))
-    _, _, on_time, all_events = zip(*rows_of(run_sql(odd_dir, COUNT_BOUNDS)))
+    assert_same_rows([headline[:4]], run_sql(odd_dir, LANDED_HEADLINE_SQL))
+    _, _, on_time, all_events = zip(*rows_of(run_sql(odd_dir, ACTION_COUNT_BOUNDS_SQL)))
     assert sum(on_time) <= headline.n_counted <= sum(all_events)
 
 

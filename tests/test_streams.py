@@ -1,5 +1,6 @@
 """What the streaming jobs do from one micro-batch to the next."""
 
+from datetime import datetime
 from threading import Timer
 
 import pytest
@@ -55,6 +56,15 @@ def test_batches_emit_changed_totals_and_closed_windows_are_forgotten(spark, bat
     assert query.lastProgress.stateOperators[0].numRowsTotal == 1
 
 
+def test_a_time_before_1970_is_only_late_after_later_ones(spark, batches, output):
+    reset = event(timestamp="1970-01-01T00:00:00+01:00")
+    job = ActionCounts(spark, output).catch_up(batches([reset, event()], [event()], [reset]))
+    assert_same_rows(
+        job.result().select("window_start", "n_events"),
+        [(datetime(1969, 12, 31, 23), 1), (at(0), 2)],
+    )
+
+
 def test_an_open_window_survives_a_stop(spark, batches, output, capsys):
     long_action = "a" * 80
     ActionCounts(spark, output).catch_up(batches([event(1, action_type=long_action)]))
