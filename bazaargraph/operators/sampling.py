@@ -16,6 +16,7 @@ from bazaargraph.functions.values import hash_uniform
 SAMPLE_SIZE = 250
 SAMPLE_SEED = 42
 
+# The rows of the table of bucket sizes, which passes through one window and is broadcast.
 _N_BUCKETS = 2**14
 
 

@@ -1,4 +1,4 @@
-"""Streams give the right result when cut into batches and crashed after every kind of write."""
+"""Results stay right when a stream crashes after any of its writes, or an executor is lost."""
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -6,6 +6,7 @@ from pyspark.errors import StreamingQueryException
 from bazaargraph.plans import JOBS
 from bazaargraph.plans.dashboard import LANDED_HEADLINE_SQL
 from bazaargraph.plans.windows import ACTION_COUNT_BOUNDS_SQL
+from bazaargraph.sources import scratch
 from bazaargraph.sources.batch_tables import BatchLog
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, run_sql, sql_of
 
@@ -78,3 +79,18 @@ def test_the_application_recovers_both_of_its_streams(run_with_crashes, odd_dir)
 @pytest.mark.parametrize("name", ["approx_live_metrics", "approx_heavy_vertices"])
 def test_sketches_survive_a_restart(run_with_crashes, spark, odd_dir, name):
     assert_same_rows(run_with_crashes(name), JOBS[name](spark, odd_dir))
+
+
+@pytest.mark.parametrize("name", ["dense_core", "connected_components", "offer_price_history"])
+def test_a_job_outlives_everything_that_its_executor_held(spark, odd_dir, monkeypatch, name):
+    store, executor = scratch._store, spark._jvm.org.apache.spark.SparkEnv.get()
+
+    def store_and_lose_the_rest(rows, folder):
+        stored = store(rows, folder)
+        executor.mapOutputTracker().removeOutputsOnExecutor(executor.executorId())
+        for rdd_id in spark._jsc.getPersistentRDDs():
+            executor.blockManager().master().removeRdd(rdd_id, True)
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_lose_the_rest)
+    assert_matches_sql(JOBS[name](spark, odd_dir), odd_dir, sql_of(name))
