@@ -23,7 +23,7 @@ WITH {STORED}, pauses AS (
     SELECT *, event_time - lag(event_time) OVER (PARTITION BY user_id ORDER BY event_time) AS pause
     FROM timed WHERE user_id IS NOT NULL
 ), numbered AS (
-    SELECT *, count(*) FILTER (pause > INTERVAL 30 MINUTE)
+    SELECT *, sum(if(pause > INTERVAL 30 MINUTE, 1, 0))
                   OVER (PARTITION BY user_id ORDER BY event_time) AS visit
     FROM pauses
 )

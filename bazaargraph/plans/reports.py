@@ -179,8 +179,9 @@ WITH {STORED}, {_QUOTES}, marked AS (
                   OVER (PARTITION BY seller_id, product_id ORDER BY event_time, file_id) AS changed
     FROM quotes
 ), numbered AS (
-    SELECT *, count(*) FILTER (changed)
-                  OVER (PARTITION BY seller_id, product_id ORDER BY event_time, file_id) AS version
+    SELECT *, CAST(sum(if(changed, 1, 0))
+                  OVER (PARTITION BY seller_id, product_id ORDER BY event_time, file_id)
+              AS BIGINT) AS version
     FROM marked
 )
 SELECT seller_id, product_id, version, price, min(event_time) AS valid_from,
