@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaargraph.session import shuffle_width
@@ -11,6 +11,36 @@ from bazaargraph.sources.scratch import materialize
 # The rows of one key that each side of ``tiled_join`` puts into a tile.
 TILE_ROWS = 1000
 
+# The most rows of a narrow table that may be sent to every executor.
+BROADCAST_ROWS = 200_000
+
+
+def broadcast_if_few(table: DataFrame, n_rows: int) -> DataFrame:
+    """Mark a narrow table for broadcast if ``n_rows``, a known bound on its size, allows it."""
+    return F.broadcast(table) if n_rows <= BROADCAST_ROWS else table
+
+
+def balanced_join(
+    rows: DataFrame,
+    table: DataFrame,
+    n_rows: int,
+    key: str,
+    spread: Column | str,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``rows``, whose ``key`` may be hot, to a narrow ``table`` of at most ``n_rows`` rows.
+
+    A small table is broadcast. Otherwise the rows are salted by ``spread`` and each table row is
+    copied to just those salts that its key has, so adaptive execution is not needed. That reads
+    ``rows`` twice. Null keys match nothing.
+    """
+    if n_rows <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    salt = F.pmod(F.xxhash64(spread), F.lit(shuffle_width(rows.sparkSession)))
+    salted = rows.withColumn("_salt", salt)
+    copies = salted.select(key, "_salt").distinct().join(table, key)
+    return salted.join(copies, [key, "_salt"], how).drop("_salt")
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, keys: str | Sequence[str], how: str = "inner"

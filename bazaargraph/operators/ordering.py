@@ -55,12 +55,19 @@ def _earlier_sum() -> Column:
     return F.coalesce("before_slice", F.lit(0)) + F.coalesce("in_slice", F.lit(0))
 
 
+def with_earlier_sum(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
+) -> DataFrame:
+    """Add the sum of ``value`` over the earlier rows of the group, 0 for its first row."""
+    summed = _with_earlier(with_slices(rows, [*keys, *order]), keys, order, value, F.sum)
+    return summed.select(*rows.columns, _earlier_sum().alias(name))
+
+
 def with_position(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str
 ) -> DataFrame:
     """Number the rows of each group from 1. Without keys the whole table is one group."""
-    counted = _with_earlier(with_slices(rows, [*keys, *order]), keys, order, F.lit(1), F.sum)
-    return counted.select(*rows.columns, (_earlier_sum() + 1).alias(name))
+    return with_earlier_sum(rows, keys, order, F.lit(1), name).withColumn(name, F.col(name) + 1)
 
 
 def with_earlier_max(

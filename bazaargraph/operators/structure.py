@@ -56,17 +56,22 @@ def _chained(later: DataFrame, earlier: DataFrame) -> DataFrame:
     return followed.select("id", F.coalesce("final", "root").alias("root"))
 
 
-def connected_components(graph: Graph) -> DataFrame:
-    """Each non-null id with the least id of its ``component``, and the ``component_size``.
+def component_roots(ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """``(id, root)`` for distinct ids; those that ``(src, dst)`` edges connect share a root.
 
     This is randomized contraction (Bögeholz et al., 2020): every vertex takes the name of a
     nearby one that hashes low. The graph shrinks geometrically, so the number of passes is
     logarithmic in its size, however long its paths are.
     """
+    renamings = [ids.withColumn("root", F.col("id")), *_contractions(undirected_pairs(edges))]
+    return materialize(reduce(_chained, reversed(renamings)))
+
+
+def connected_components(graph: Graph) -> DataFrame:
+    """Each non-null id with the least id of its ``component``, and the ``component_size``."""
     ends = graph.edges.select(F.explode(F.array("src", "dst")))
     ids = graph.vertices.select("id").union(ends).where(present("id")).distinct()
-    renamings = [ids.withColumn("root", F.col("id")), *_contractions(undirected_pairs(graph.edges))]
-    members = materialize(reduce(_chained, reversed(renamings)))
+    members = component_roots(ids, graph.edges)
     components = members.groupBy("root").agg(
         F.min("id").alias("component"), F.count("*").alias("component_size")
     )

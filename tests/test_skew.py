@@ -9,9 +9,14 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bazaargraph.operators import adjacency, baskets
-from bazaargraph.operators.joins import lookup, tiled_join
-from bazaargraph.operators.ordering import lower_median, with_position, with_slices
+from bazaargraph.operators import adjacency, baskets, joins
+from bazaargraph.operators.joins import balanced_join, lookup, tiled_join
+from bazaargraph.operators.ordering import (
+    lower_median,
+    with_earlier_sum,
+    with_position,
+    with_slices,
+)
 from bazaargraph.operators.similarity import similar_products
 from bazaargraph.operators.squares import user_squares
 from bazaargraph.plans import JOBS
@@ -59,6 +64,16 @@ def test_a_lookup_on_a_hot_key_is_split_over_tasks(spark):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+@pytest.mark.parametrize("limit", [0, 50])
+def test_a_balanced_join_equals_a_plain_one(spark, skewed, monkeypatch, how, limit):
+    monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
+    table = spark.range(50).select(F.col("id").alias("key"), F.hash("id").alias("extra"))
+    assert_same_rows(
+        balanced_join(skewed, table, 50, "key", "id", how), skewed.join(table, "key", how)
+    )
+
+
 def test_tiles_spread_the_matches_of_a_hot_key_and_lose_none(skewed):
     left = skewed.where("id < 600").select("key", "id")
     right = skewed.where("id > 2700").select("key", "value")
@@ -78,6 +93,12 @@ def test_positions_equal_those_of_a_plain_window(skewed, keys):
     assert_same_rows(with_position(skewed, keys, order, "n"), skewed.withColumn("n", plain))
 
 
+def test_earlier_sums_equal_those_of_a_plain_window(skewed):
+    plain = F.sum("value").over(Window.partitionBy("key").orderBy("id")) - F.col("value")
+    summed = with_earlier_sum(skewed, ["key"], ["id"], F.col("value"), "before")
+    assert_same_rows(summed, skewed.withColumn("before", plain))
+
+
 def test_the_median_is_exact(skewed):
     groups = rows_of(skewed.groupBy("key").agg(F.collect_list("value")))
     assert_same_rows(
