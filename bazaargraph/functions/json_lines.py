@@ -3,12 +3,20 @@
 Nearly every line starts with a brace, so that is tested before any regular expression.
 """
 
-from pyspark.sql import Column
+import uuid
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
+# Text that no line can hold, since it is made up when the program starts.
+_SEAL = uuid.uuid4().hex
+
+# A number of a JSON text, with all that leads up to it from the number before.
+_NEXT_NUMBER = r'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)([\d-][\d.eE+-]*+)'
+
 
 def text_lines(content: Column) -> Column:
     """Split a file's text at LF or CR. CRLF leaves a blank line, which holds no record."""
@@ -25,6 +33,7 @@ def parse_line(line: Column, schema: StructType) -> Column:
 
     Spark's parser stops after the first value and overlooks whatever follows. The line is
     therefore set inside a list, where anything left over is either an error or a second entry.
+    A seal follows the list, so that a line cannot pass by closing the list itself.
     """
     is_array = ~line.startswith("{") & line.rlike(r"^\s*\[")
     opening = F.when(is_array, '{"arrays":[').otherwise('{"objects":[')
@@ -32,9 +41,9 @@ def parse_line(line: Column, schema: StructType) -> Column:
         StructType()
         .add("objects", ArrayType(schema))
         .add("arrays", ArrayType(ArrayType(schema)))
-        .add("closed", BooleanType())
+        .add("closed", StringType())
     )
-    enclosed = F.concat(opening, line, F.lit('],"closed":true}'))
+    enclosed = F.concat(opening, line, F.lit(f'],"closed":"{_SEAL}"}}'))
     return F.from_json(enclosed, envelope, _STANDARD_JSON)
 
 
@@ -45,9 +54,46 @@ def parsed_records(parsed: Column) -> Column:
     """
 
     def sole(entries: Column) -> Column:
-        return F.when(parsed["closed"] & (F.size(entries) == 1), entries[0])
+        return F.when((parsed["closed"] == _SEAL) & (F.size(entries) == 1), entries[0])
 
     array = sole(parsed["arrays"])
     # An entry that is no object decodes to null and sorts first. Unlike ``exists``, this compiles.
     objects_only = (F.size(array) == 0) | F.get(F.sort_array(array), 0).isNotNull()
     return F.when(objects_only, array).otherwise(F.array(sole(parsed["objects"])))
+
+
+def with_records(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the ``records`` of each ``line`` that is not blank, for ``one_row_per_record``.
+
+    Spark respells a number that stands in a text field, 1e3 as 1000.0. The few lines that may have
+    one are read a second time, ``verbatim``, with every number put in quotes and between seals.
+    """
+    line = F.col("line")
+    not_text = "".join(f'(?<!"{field.name}")' for field in schema if field.dataType != StringType())
+    is_in_doubt = line.rlike(rf'"{not_text}\s*+:\s*+[-\d\[{{]')
+    quoted = F.regexp_replace(line, _NEXT_NUMBER, f'$1"{_SEAL}<$2>{_SEAL}"')
+    return (
+        lines.where(~is_blank(line))
+        .withColumn("records", parse_line(line, schema))
+        .withColumn("verbatim", F.when(is_in_doubt, parse_line(quoted, schema)))
+        .withColumns({name: parsed_records(F.col(name)) for name in ("records", "verbatim")})
+    )
+
+
+def one_row_per_record(lines: DataFrame, schema: StructType, name: str) -> DataFrame:
+    """Give each of the ``records`` a row, under ``name`` and with its ``number`` in the line."""
+    record, verbatim = F.col(name), F.col("verbatim")
+
+    def value(field: StructField) -> Column:
+        if field.dataType != StringType():
+            return record[field.name]
+        unsealed = F.regexp_replace(verbatim[field.name], f'"?{_SEAL}<|>{_SEAL}"?', "")
+        return F.coalesce(unsealed, record[field.name])
+
+    exact = F.struct(*[value(field).alias(field.name) for field in schema])
+    return (
+        lines.select("*", F.posexplode_outer("records").alias("number", name))
+        .where(F.isnotnull("number"))
+        .withColumn("verbatim", F.get(verbatim, F.col("number")))
+        .withColumn(name, F.when(record.isNotNull(), exact))
+    )

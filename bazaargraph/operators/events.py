@@ -1,13 +1,19 @@
 """Event time, window counts and the checks on incoming events."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
-from bazaargraph.functions.clock import MINUTE, SECOND, clock_hour, iso_time, period_index
-from bazaargraph.functions.json_lines import is_blank, parse_line, parsed_records
+from bazaargraph.functions.clock import DAY, MINUTE, SECOND, clock_hour, iso_time, period_index
+from bazaargraph.functions.json_lines import (
+    one_row_per_record,
+    parse_line,
+    parsed_records,
+    with_records,
+)
 from bazaargraph.functions.values import blank_as_null, present
 from bazaargraph.operators.ordering import with_earlier_max
 from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA, ID_FIELDS, USER_ACTIONS
@@ -16,6 +22,9 @@ from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA, ID_FIELDS, USER_ACTIO
 WINDOW = 30 * SECOND
 LATENESS = 1 * MINUTE
 
+# No readable time lies further before 1970 than this.
+_BEFORE_1970 = 1970 * 366 * DAY
+
 
 def with_event_time(events: DataFrame, strict: bool = False) -> DataFrame:
     """Add ``event_time``. Unreadable text gives null, or fails the job if ``strict``."""
@@ -61,20 +70,16 @@ def live_totals(
     """``window_totals`` on a stream that forgets each window ``lateness`` after its end.
 
     Spark's watermark starts at 1970 and would drop earlier times, such as those of a reset clock,
-    from the first batch on. Their windows therefore stay open as long as the first one of 1970.
+    from the first batch on. It is therefore shown all times a whole number of windows later.
     """
-    held = events.withColumns(
-        {
-            "number": period_index("event_time", length),
-            "event_time": F.greatest("event_time", F.timestamp_micros(F.lit(0))),
-        }
-    )
-    bounds = {
-        "window_start": F.timestamp_micros(F.col("number") * length),
-        "window_end": F.timestamp_micros((F.col("number") + 1) * length),
-    }
-    grouped = window_totals(with_lateness(held, lateness), ["number", *by], totals, length)
-    return grouped.withColumns(bounds).drop("number")
+    shift = math.ceil(_BEFORE_1970 / length) * length
+
+    def moved(name: str, micros: int) -> dict[str, Column]:
+        return {name: F.timestamp_micros(F.unix_micros(name) + micros)}
+
+    later = with_lateness(events.withColumns(moved("event_time", shift)), lateness)
+    grouped = window_totals(later, by, totals, length)
+    return grouped.withColumns(moved("window_start", -shift) | moved("window_end", -shift))
 
 
 def action_counts(
@@ -108,16 +113,13 @@ def validate_lines(lines: DataFrame) -> DataFrame:
     line = F.col("line")
     # A price of the wrong type decodes to null, like an absent one. Lines that may have one are
     # read again with the price as text to tell the two apart.
-    is_in_doubt = (F.size("events") > 1) | F.get("events", 0)["price"].isNull()
+    is_in_doubt = (F.size("records") > 1) | F.get("records", 0)["price"].isNull()
     reread = F.when(is_in_doubt, parse_line(line, StructType().add("price", StringType())))
     price_text = F.get(parsed_records(F.col("reread")), F.col("number"))["price"]
     return (
-        lines.where(~is_blank(line))
-        .withColumn("parsed", parse_line(line, EVENT_SCHEMA))
-        .withColumn("events", parsed_records(F.col("parsed")))
+        with_records(lines, EVENT_SCHEMA)
         .withColumn("reread", reread)
-        .select("file_name", line, "reread", F.posexplode_outer("events").alias("number", "event"))
-        .where(F.col("number").isNotNull())
+        .transform(one_row_per_record, EVENT_SCHEMA, "event")
         .select("*", "event.*", price_text.alias("price_text"))
         .select("file_name", line, *EVENT_FIELDS, _verdict().alias("verdict"))
     )

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaargraph.functions.json_lines import is_blank, parse_line, parsed_records, text_lines
+from bazaargraph.functions.json_lines import one_row_per_record, text_lines, with_records
 from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA
 from bazaargraph.sources.tables import stream_table
 
@@ -54,13 +54,8 @@ def decode_events(lines: DataFrame, mode: str = "PERMISSIVE") -> DataFrame:
     }
     if mode not in conditions:
         raise ValueError(f"mode must be one of {', '.join(conditions)}, not {mode}")
-    return (
-        lines.where(~is_blank(F.col("line")))
-        .withColumn("parsed", parse_line(F.col("line"), EVENT_SCHEMA))
-        .withColumn("event", F.explode(parsed_records(F.col("parsed"))))
-        .where(conditions[mode])
-        .select("event.*")
-    )
+    events = one_row_per_record(with_records(lines, EVENT_SCHEMA), EVENT_SCHEMA, "event")
+    return events.where(conditions[mode]).select("event.*")
 
 
 def read_lines(spark: SparkSession, folder: str) -> DataFrame:
