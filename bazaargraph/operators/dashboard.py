@@ -17,7 +17,7 @@ from bazaargraph.operators.graph import collapse_edges, endpoint_ids
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.sampling import SAMPLE_SEED, SAMPLE_SIZE, sample_rows
 from bazaargraph.schema import EDGE_FIELDS, Graph
-from bazaargraph.sources.scratch import materialize
+from bazaargraph.sources.scratch import materialize, new_folder
 
 # The headline counts. The first three follow the order of the vertex types.
 ENTITY_COUNTS = ("n_users", "n_products", "n_sellers")
@@ -76,22 +76,28 @@ def with_color(
     return vertices.withColumn("color", type_color(F.col("type"), palette, default))
 
 
-def draw_picture(graph: Graph, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED) -> Picture:
+def draw_picture(
+    graph: Graph, n: int = SAMPLE_SIZE, seed: int = SAMPLE_SEED, folder: str | None = None
+) -> Picture:
     """Sample ``n`` edges and merge them into a simple graph with typed, coloured ends.
 
     The picture is empty until both tables have rows. An end without a vertex row is drawn, but
-    has no type and is not listed among the vertices.
+    has no type and is not listed among the vertices. Each table is written once, under ``folder``.
     """
+    spark = graph.edges.sparkSession
+    folder = folder or new_folder(spark, "picture")
     edges = graph.edges.select(*EDGE_FIELDS).where(F.lit(is_ready(graph)))
-    drawn = materialize(sample_rows(edges, n, seed))
-    # The drawn edges have at most 2n ends.
-    vertices = materialize(
+    # There are at most n drawn edges, with at most 2n ends.
+    drawn = spark.createDataFrame(sample_rows(edges, n, seed).toArrow()).coalesce(1)
+    typed = (
         lookup(graph.vertices, F.broadcast(endpoint_ids(drawn)), "id", "left_semi")
         .groupBy("id")
         .agg(leading_type(F.col("type")).alias("type"))
     )
+    vertices = materialize(with_color(typed), f"{folder}/vertices")
     arrows = collapse_edges(drawn, "draw_order").withColumnRenamed("n_edges", "n_drawn")
     for end in ("src", "dst"):
-        arrows = lookup(arrows, vertices.toDF(end, f"{end}_type"), end, "left")
+        arrows = lookup(arrows, vertices.drop("color").toDF(end, f"{end}_type"), end, "left")
     colors = {f"{end}_color": type_color(F.col(f"{end}_type")) for end in ("src", "dst")}
-    return Picture(with_color(vertices), drawn.drop("draw_order"), arrows.withColumns(colors))
+    arrows = materialize(arrows.withColumns(colors), f"{folder}/arrows")
+    return Picture(vertices, materialize(drawn.drop("draw_order"), f"{folder}/drawn_edges"), arrows)

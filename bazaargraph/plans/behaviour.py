@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.plans.common_sql import STORED
-from bazaargraph.sources.replay import replay_events
-from bazaargraph.sources.scratch import cached, new_folder
-from bazaargraph.sources.tables import stored_edges, stream_table
-from bazaargraph.streaming.ingest import NewLinks, known_links
+from bazaargraph.sources.replay import Replay
+from bazaargraph.sources.scratch import new_folder
+from bazaargraph.sources.tables import stream_table, stream_unpaced
+from bazaargraph.streaming.ingest import NewLinks
 from bazaargraph.streaming.timelines import IntentOutcomes, RateAlerts, UserSessions
 
 
@@ -76,9 +76,9 @@ def stream_new_links(
     """Announce, once each, the pairs of a user and a product that the history has never linked."""
     output = output or new_folder(spark, "new-links")
     fields = ("user_id", "product_id", "action_type")
-    stream = replay_events(spark, data_dir, fields, f"{output}/replay", max_files)
-    with cached(known_links(stored_edges(spark, data_dir))) as known:
-        return NewLinks(spark, output, known).catch_up(stream).result()
+    events = Replay(spark, data_dir, "market_events", fields, f"{output}/replay", max_files)
+    job = NewLinks(spark, output, known=stream_unpaced(spark, data_dir, "edge_history"))
+    return job.replay(events).result()
 
 
 STREAM_NEW_LINKS_SQL = """

@@ -8,7 +8,7 @@ from bazaargraph.plans.common_sql import ARCHIVE, HISTORY, LANDED, LEADING_TYPE
 from bazaargraph.schema import Graph
 from bazaargraph.sources.archive import archived_graph
 from bazaargraph.sources.landing import MAX_FILES
-from bazaargraph.sources.replay import restore_landing
+from bazaargraph.sources.replay import LandingReplay
 from bazaargraph.sources.scratch import new_folder
 from bazaargraph.sources.tables import (
     read_table,
@@ -31,9 +31,8 @@ def marketplace_end_to_end(
 ) -> DataFrame:
     """Run the landed files through the whole application and give its headline numbers."""
     output = output or new_folder(spark, "marketplace")
-    restore_landing(read_table(spark, data_dir, "event_files"), f"{output}/landing")
     application = Marketplace(spark, f"{output}/landing", f"{output}/tables", f"{output}/progress")
-    application.run(max_files, availableNow=True)
+    application.replay(LandingReplay(spark, data_dir, f"{output}/replay", max_files))
     return application.headline()
 
 
@@ -114,9 +113,9 @@ FROM (SELECT *, n_interactions > 0 AND EXISTS (FROM vertex_history) AS ready
 
 def dashboard_subgraph(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Sample 250 edges as a simple graph with typed, coloured ends, and store what is shown."""
-    picture = dashboard.draw_picture(stored_graph(spark, data_dir))
+    history = stored_graph(spark, data_dir)
     tables = VersionedTables(spark, output or new_folder(spark, "picture"))
-    tables.replace(picture._asdict())
+    tables.publish(lambda folder: dashboard.draw_picture(history, folder=folder))
     return tables.read("arrows")
 
 

@@ -1,14 +1,11 @@
 """Jobs that land, decode, check and deduplicate events."""
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaargraph.operators.events import lateness_by_hour, validate_lines, with_event_time
 from bazaargraph.plans.common_sql import LANDED, STORED
 from bazaargraph.schema import EVENT_FIELDS
-from bazaargraph.session import shuffle_width
 from bazaargraph.sources.landing import (
     MAX_FILES,
     file_lines,
@@ -17,7 +14,7 @@ from bazaargraph.sources.landing import (
     write_events,
 )
 from bazaargraph.sources.quarantine import ScreenedEvents
-from bazaargraph.sources.replay import replay_events, replay_landing
+from bazaargraph.sources.replay import Backlog, Replay
 from bazaargraph.sources.scratch import new_folder
 from bazaargraph.sources.tables import read_table, stored_events
 from bazaargraph.streaming.ingest import EventDedup, EventIngest
@@ -44,13 +41,13 @@ def event_stream_ingest(
 EVENT_STREAM_INGEST_SQL = f"WITH {LANDED} SELECT * EXCLUDE (file_name, record) FROM landed"
 
 
-def scan_rate_limited(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def scan_rate_limited(
+    spark: SparkSession, data_dir: str, output: str | None = None, max_files: int = MAX_FILES
+) -> DataFrame:
     """Work off the landed files a third at a time, and report the batches and events taken."""
     output = output or new_folder(spark, "ingest")
-    max_files = math.ceil(shuffle_width(spark) / 3)
-    files = read_table(spark, data_dir, "event_files")
-    stream = replay_landing(files, f"{output}/landing", max_files, n_files=3 * max_files)
-    ingested = EventIngest(spark, output).catch_up(stream).table.read()
+    backlog = Backlog(spark, data_dir, f"{output}/landing", max_files, n_batches=3)
+    ingested = EventIngest(spark, output).replay(backlog).table.read()
     return ingested.agg(
         F.count_distinct("batch_id").alias("n_batches"), F.count("*").alias("n_events")
     )
@@ -95,8 +92,8 @@ def stream_event_dedup(
 ) -> DataFrame:
     """Drop re-sent events from the stream, keeping the first arrival of each."""
     output = output or new_folder(spark, "dedup")
-    stream = replay_events(spark, data_dir, EVENT_FIELDS, f"{output}/replay", max_files)
-    return EventDedup(spark, output).catch_up(stream).result()
+    events = Replay(spark, data_dir, "market_events", EVENT_FIELDS, f"{output}/replay", max_files)
+    return EventDedup(spark, output).replay(events).result()
 
 
 STREAM_EVENT_DEDUP_SQL = """

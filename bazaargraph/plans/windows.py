@@ -6,9 +6,9 @@ from bazaargraph.functions.clock import HOUR
 from bazaargraph.operators.events import action_counts, timed_events
 from bazaargraph.plans.common_sql import LANDED, STORED
 from bazaargraph.sources.landing import MAX_FILES
-from bazaargraph.sources.replay import replay_landing
+from bazaargraph.sources.replay import DailyReplay, LandingReplay
 from bazaargraph.sources.scratch import new_folder
-from bazaargraph.sources.tables import read_table, stored_events, stream_table
+from bazaargraph.sources.tables import stored_events, stream_table
 from bazaargraph.streaming.windows import ActionCounts, DailyCountLog, HourlyLeaders, SlidingSales
 
 
@@ -18,12 +18,12 @@ def stream_action_counts(
     output: str | None = None,
     max_files: int = MAX_FILES,
     console: bool = False,
+    console_rows: int | None = None,
 ) -> DataFrame:
     """Count each action per 30 seconds on the JSON stream, waiting a minute for late events."""
     output = output or new_folder(spark, "action-counts")
-    files = read_table(spark, data_dir, "event_files")
-    stream = replay_landing(files, f"{output}/landing", max_files)
-    return ActionCounts(spark, output, console=console).catch_up(stream).result()
+    job = ActionCounts(spark, output, console=console, console_rows=console_rows)
+    return job.replay(LandingReplay(spark, data_dir, f"{output}/replay", max_files)).result()
 
 
 # Per window and action, the events that the live job must count and those that it may count.
@@ -65,12 +65,17 @@ SELECT date_trunc('hour', event_time) AS window_start,
 FROM timed GROUP BY ALL"""
 
 
+def _daily_count_log(spark: SparkSession, data_dir: str, output: str | None) -> DailyCountLog:
+    output = output or new_folder(spark, "count-updates")
+    days = DailyReplay(spark, data_dir, ["timestamp", "action_type"], f"{output}/replay")
+    return DailyCountLog(spark, output).replay(days)
+
+
 def action_count_updates(
     spark: SparkSession, data_dir: str, output: str | None = None
 ) -> DataFrame:
     """Replay the stored events day by day and log the window totals that each day changed."""
-    job = DailyCountLog(spark, output or new_folder(spark, "count-updates"))
-    return job.replay(stored_events(spark, data_dir)).result()
+    return _daily_count_log(spark, data_dir, output).result()
 
 
 ACTION_COUNT_UPDATES_SQL = f"""
@@ -94,8 +99,7 @@ FROM added"""
 
 def late_data_counts(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Give the window totals that a daily replay ends with, once closed windows drop events."""
-    job = DailyCountLog(spark, output or new_folder(spark, "count-updates"))
-    return job.replay(stored_events(spark, data_dir)).final_counts()
+    return _daily_count_log(spark, data_dir, output).final_counts()
 
 
 LATE_DATA_COUNTS_SQL = f"""

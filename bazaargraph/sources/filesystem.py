@@ -54,14 +54,6 @@ def rename(spark: SparkSession, source: str, target: str) -> None:
         raise OSError(f"could not rename {source} to {target}")
 
 
-def set_modified(spark: SparkSession, path: str, epoch_seconds: int) -> None:
-    """Set a file's modification time, and fail on a store that silently ignores the request."""
-    filesystem, hadoop_path = locate(spark, path)
-    filesystem.setTimes(hadoop_path, epoch_seconds * 1000, -1)
-    if filesystem.getFileStatus(hadoop_path).getModificationTime() != epoch_seconds * 1000:
-        raise OSError(f"the file system of {path} does not let modification times be set")
-
-
 def publish_once(spark: SparkSession, folder: str, write: Callable[[str], None]) -> bool:
     """Have ``write`` fill a folder that then appears whole; return False if it was there already.
 

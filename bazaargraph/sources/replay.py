@@ -1,115 +1,197 @@
-"""Lay stored rows out as files, so that a stream meets them again in their order of arrival.
+"""Feed a stored table to streaming jobs in its order of arrival, however it grows between runs.
 
-Each layout is written once. A replay that was interrupted finds it in place and carries on.
+Each start takes the table's files that no earlier start has taken; they are one *load*. A load's
+rows are cut into steps, each a folder of any number of files. A step enters the watched folder by
+one rename, once the step before it has been processed, and so becomes one micro-batch.
+
+    load=N/files/          the source files of a load
+    load=N/steps/step=K/   its rows that are still waiting
+    released/N-K/          the rows that streams have been given
 """
 
-import time
+import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaargraph.session import shuffle_width
+from bazaargraph.operators.joins import broadcast_if_few
+from bazaargraph.operators.ordering import with_earlier_max, with_position
 from bazaargraph.sources import filesystem
-from bazaargraph.sources.landing import MAX_FILES, stream_events
-from bazaargraph.sources.tables import stored_events, stream_parquet, stream_table
-
-
-def _lay_out(
-    rows: DataFrame,
-    order: Sequence[str],
-    columns: Sequence[str],
-    file_format: str,
-    folder: str,
-    n_files: int | None = None,
-) -> None:
-    """Write consecutive ranges of ``order`` as files of rising age, which is how streams sort."""
-    spark = rows.sparkSession
-
-    def write(draft: str) -> None:
-        ranges = rows.repartitionByRange(n_files or shuffle_width(spark), *order)
-        ranges.select(*columns).write.format(file_format).save(draft)
-        names = filesystem.child_names(spark, draft, "part-*")
-        names.sort(key=lambda name: int(name.split("-")[1]))
-        for second, name in enumerate(names, start=int(time.time()) - len(names)):
-            filesystem.set_modified(spark, f"{draft}/{name}", second)
-
-    filesystem.publish_once(spark, folder, write)
-
-
-def restore_landing(files: DataFrame, folder: str, n_files: int | None = None) -> None:
-    """Rebuild a landing folder from a table of landed files, packing many into each new file."""
-    _lay_out(files, ("landed_at", "file_name"), ("content",), "text", folder, n_files)
-
-
-def replay_landing(
-    files: DataFrame, folder: str, max_files: int = MAX_FILES, n_files: int | None = None
-) -> DataFrame:
-    """Stream the events of landed files in the order of ``landed_at``, then ``file_name``."""
-    restore_landing(files, folder, n_files)
-    return stream_events(files.sparkSession, folder, max_files)
-
-
-def _is_filed_by_arrival(events: DataFrame) -> bool:
-    """Whether each file of the table is newer than the last and holds only later arrivals."""
-    if len(events.inputFiles()) == 1:
-        return True
-    age = F.col("_metadata.file_modification_time").alias("age")
-    files = events.groupBy("_metadata.file_path", age).agg(
-        F.min("landed_at").alias("first"), F.max("landed_at").alias("last")
-    )
-    # This window holds one row per file, like the listing that Spark already has.
-    by_age = Window.orderBy("age")
-    is_newer = F.col("age") > F.lag("age").over(by_age)
-    is_later = F.col("first") > F.lag("last").over(by_age)
-    return files.withColumn("follows", is_newer & is_later).where(~F.col("follows")).isEmpty()
-
-
-def replay_events(
-    spark: SparkSession,
-    data_dir: str,
-    fields: Sequence[str],
-    folder: str,
-    max_files: int | None = None,
-) -> DataFrame:
-    """Stream fields of the stored events in batches that follow ``landed_at``, then ``file_id``.
-
-    A table written in that order is streamed in place; any other is first sorted into ``folder``.
-    """
-    order = ("landed_at", "file_id")
-    events = stored_events(spark, data_dir)
-    if not filesystem.exists(spark, folder) and _is_filed_by_arrival(events):
-        return stream_table(spark, data_dir, "market_events", max_files).select(*order, *fields)
-    needed = events.select(*order, *fields)
-    _lay_out(needed, order, needed.columns, "parquet", folder)
-    return stream_parquet(spark, folder, needed.schema, max_files)
+from bazaargraph.sources.landing import MAX_FILES, decode_events, file_lines
+from bazaargraph.sources.scratch import cached
+from bazaargraph.sources.tables import batch_bytes, empty_table, read_table, stream_table
+
+# What orders the rows of each table that landed at the same time.
+_TIE_BREAKS = {"market_events": "file_id", "event_files": "file_name"}
+
+_PATH = "_metadata.file_path"
+_AGE = "_metadata.file_modification_time"
+
+
+def _numbers(spark: SparkSession, folder: str, name: str) -> list[int]:
+    children = filesystem.child_names(spark, folder, f"{name}=*")
+    return sorted(int(child.removeprefix(f"{name}=")) for child in children)
+
 
+def _is_filed_by_arrival(files: DataFrame) -> bool:
+    """Whether each file is newer than the one before it, and holds only later arrivals."""
+    marked = files.withColumn("mark", F.struct("age", "last"))
+    placed = with_earlier_max(marked, ["age", "path"], "mark", "previous")
+    follows = (F.col("age") > F.col("previous.age")) & (F.col("first") > F.col("previous.last"))
+    return placed.where(~follows).isEmpty()
 
-class DailyReplay:
-    """Feeds stored events to a stream, one micro-batch for each date of ``landed_at``.
 
-    A day is a folder of any number of files. It enters the watched folder by one rename, so the
-    stream takes it whole and still reads it in parallel.
+class Replay:
+    """Streams ``fields`` of a table by ``landed_at``, in batches as large as ``max_files`` files.
+
+    Without ``max_files``, batches are sized to the cluster. A first load whose files are already
+    in order is streamed in place instead of being copied.
     """
 
-    def __init__(self, events: DataFrame, folder: str) -> None:
-        self._spark = events.sparkSession
-        self._schema = events.schema
-        self._waiting = f"{folder}/waiting"
-        self._released = f"{folder}/released"
-        days = events.withColumn("day", F.unix_date(F.col("landed_at").cast("date")))
-        filesystem.publish_once(self._spark, self._waiting, days.write.partitionBy("day").parquet)
-        filesystem.make_folder(self._spark, self._released)
+    def __init__(
+        self,
+        spark: SparkSession,
+        data_dir: str,
+        name: str,
+        fields: Sequence[str],
+        folder: str,
+        max_files: int | None = None,
+    ) -> None:
+        self._spark = spark
+        self._source = data_dir, name
+        self._order = ["landed_at", _TIE_BREAKS[name]]
+        self._columns = [*self._order, *fields]
+        self._folder = folder
+        self._max_files = max_files
+        self._table = read_table(spark, data_dir, name)
+        filesystem.make_folder(spark, f"{folder}/released")
+        self._take_new_files()
+
+    def _steps(self, rows: DataFrame, n_rows: int, n_steps: int) -> DataFrame:
+        """Add the ``step`` of each row of a load."""
+        if n_steps == 1:
+            return rows.withColumn("step", F.lit(0))
+        step = F.floor((F.col("position") - 1) / math.ceil(n_rows / n_steps))
+        return with_position(rows, (), self._order, "position").withColumn("step", step)
+
+    def _stays_in_place(self, files: DataFrame, n_steps: int) -> bool:
+        """Whether Spark's own order, oldest file first, will do for a first load."""
+        return n_steps == 1 or _is_filed_by_arrival(files)
+
+    def _take_new_files(self) -> None:
+        loads = _numbers(self._spark, self._folder, "load")
+        listing = self._table.select(_PATH, "_metadata.file_size", _AGE, "landed_at")
+        files = listing.toDF("path", "size", "age", "landed_at").groupBy("path", "size", "age")
+        files = files.agg(
+            F.count("*").alias("n_rows"),
+            F.min("landed_at").alias("first"),
+            F.max("landed_at").alias("last"),
+        )
+        taken = empty_table(self._spark, files.schema)
+        if loads:
+            taken = self._spark.read.schema(files.schema).parquet(f"{self._folder}/load=*/files")
+        with cached(files.join(taken, ["path", "size"], "left_anti")) as new:
+            if loads and (changed := new.join(taken, "path", "left_semi").first()):
+                raise ValueError(f"{changed.path} has been rewritten since it was replayed")
+            self._store_load(new, len(loads))
+
+    def _store_load(self, files: DataFrame, number: int) -> None:
+        n_files, n_rows, n_bytes, oldest = files.agg(
+            F.count("*"), F.sum("n_rows"), F.sum("size"), F.min(F.unix_micros("age"))
+        ).first()
+        if not n_files:
+            return
+        share = n_files / self._max_files if self._max_files else n_bytes / batch_bytes(self._spark)
+
+        def write(draft: str) -> None:
+            files.write.parquet(f"{draft}/files")
+            if number == 0 and self._stays_in_place(files, math.ceil(share)):
+                return
+            rows = (
+                self._table.where(F.col(_AGE) >= F.timestamp_micros(F.lit(oldest)))
+                .select(*self._columns, F.col(_PATH).alias("path"))
+                .join(broadcast_if_few(files.select("path"), n_files), "path", "left_semi")
+            )
+            steps = self._steps(rows.drop("path"), n_rows, math.ceil(share))
+            steps.select(*self._columns, "step").write.partitionBy("step").parquet(f"{draft}/steps")
+
+        filesystem.publish_once(self._spark, f"{self._folder}/load={number}", write)
+
+    def _released(self, **options: object) -> DataFrame:
+        reader = self._spark.readStream.schema(self._table.select(*self._columns).schema)
+        return reader.options(recursiveFileLookup=True, **options).parquet(
+            f"{self._folder}/released"
+        )
 
     def stream(self) -> DataFrame:
-        """The stream of the events released so far."""
-        reader = self._spark.readStream.schema(self._schema)
-        return reader.option("recursiveFileLookup", True).parquet(self._released)
+        """The stream for a job to read while ``feed`` runs. Several jobs may each have one."""
+        first = f"{self._folder}/load=0"
+        if filesystem.child_names(self._spark, first) != ["files"]:
+            return self._released()
+        files = self._spark.read.schema("path string").parquet(f"{first}/files")
+        in_place = (
+            stream_table(self._spark, *self._source, self._max_files)
+            .select(*self._columns, F.col(_PATH).alias("path"))
+            .join(files, "path", "left_semi")
+        )
+        return in_place.drop("path").union(self._released())
 
     def feed(self, wait_until_processed: Callable[[], None]) -> None:
-        """Release the remaining days in order, each after the one before has been processed."""
-        days = filesystem.child_names(self._spark, self._waiting, "day=*")
+        """Release the waiting steps in order, each after the one before has been processed."""
         wait_until_processed()
-        for day in sorted(days, key=lambda name: int(name.removeprefix("day="))):
-            filesystem.rename(self._spark, f"{self._waiting}/{day}", f"{self._released}/{day}")
-            wait_until_processed()
+        for load in _numbers(self._spark, self._folder, "load"):
+            steps = f"{self._folder}/load={load}/steps"
+            for step in _numbers(self._spark, steps, "step"):
+                released = f"{self._folder}/released/{load}-{step}"
+                filesystem.rename(self._spark, f"{steps}/step={step}", released)
+                wait_until_processed()
+
+
+class DailyReplay(Replay):
+    """Streams stored events in one micro-batch for each date of ``landed_at`` in a load."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, fields: Sequence[str], folder: str
+    ) -> None:
+        super().__init__(spark, data_dir, "market_events", fields, folder)
+
+    def _steps(self, rows: DataFrame, n_rows: int, n_steps: int) -> DataFrame:
+        return rows.withColumn("step", F.unix_date(F.col("landed_at").cast("date")))
+
+    def _stays_in_place(self, files: DataFrame, n_steps: int) -> bool:
+        return False
+
+
+class LandingReplay(Replay):
+    """Streams the decoded events of the stored landing folder, ``event_files``."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, max_files: int = MAX_FILES
+    ) -> None:
+        super().__init__(spark, data_dir, "event_files", ["content"], folder, max_files)
+
+    def stream(self) -> DataFrame:
+        return decode_events(file_lines(super().stream()))
+
+
+class Backlog(LandingReplay):
+    """Lands each load at once, as ``n_batches`` times ``max_files`` files.
+
+    Only the stream's own limit on files per micro-batch then paces it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, folder: str, max_files: int, n_batches: int
+    ) -> None:
+        self._n_files = n_batches * max_files
+        super().__init__(spark, data_dir, folder, max_files)
+
+    def _steps(self, rows: DataFrame, n_rows: int, n_steps: int) -> DataFrame:
+        return rows.repartitionByRange(self._n_files, *self._order).withColumn("step", F.lit(0))
+
+    def _stays_in_place(self, files: DataFrame, n_steps: int) -> bool:
+        return False
+
+    def _released(self, **options: object) -> DataFrame:
+        return super()._released(maxFilesPerTrigger=self._max_files, **options)

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,6 +15,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _OWN_NAME = f"bazaargraph-{uuid.uuid4().hex}"
 
+# Where ``materialize`` writes inside a ``passing_tables`` block.
+_passing_folder: ContextVar[str | None] = ContextVar("passing_folder", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``. Only a local session may do without one."""
@@ -47,13 +51,28 @@ def _store(rows: DataFrame, folder: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and cut their lineage.
+def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
+    """Compute ``rows`` once and cut their lineage, in a new ``folder`` if they are to be kept.
 
     Parquet is used rather than ``checkpoint()`` because later plans then see the table's true
     size, where a checkpoint would pass on a join estimate that grows with every iteration.
     """
-    return _store(rows, new_folder(rows.sparkSession, "table"))
+    if not folder and (passing := _passing_folder.get()):
+        folder = f"{passing}/{uuid.uuid4().hex}"
+    return _store(rows, folder or new_folder(rows.sparkSession, "table"))
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Remove what is materialized inside the block when it ends, as an endless stream must."""
+    folder = new_folder(spark, "passing")
+    outer = _passing_folder.set(folder)
+    try:
+        yield
+    finally:
+        _passing_folder.reset(outer)
+        filesystem, path = locate(spark, folder)
+        filesystem.delete(path, True)
 
 
 class LoopState:

@@ -10,6 +10,9 @@ from bazaargraph.session import shuffle_width
 # The input that one task should get of a micro-batch that is sized to the cluster.
 _BYTES_PER_TASK = 128 * 2**20
 
+# By default a stream passes over a new file that is dated a week before the newest it has seen.
+_ANY_AGE = "36500d"
+
 _FILE_ID = StructField("file_id", LongType())
 _LANDED_AT = StructField("landed_at", TimestampNTZType())
 _BATCH_ID = StructField("batch_id", LongType())
@@ -21,6 +24,10 @@ TABLE_SCHEMAS = {
     "vertex_history": StructType([_BATCH_ID, *VERTEX_SCHEMA]),
     "edge_history": StructType([_BATCH_ID, *EDGE_SCHEMA]),
     "history_files": StructType([StructField("file_path", StringType()), _CONTENT]),
+    "audit_events": StructType([_FILE_ID, _LANDED_AT, *EVENT_SCHEMA]),
+    "account_reviews": StructType(
+        [StructField("review_id", LongType()), *VERTEX_SCHEMA, StructField("verdict", StringType())]
+    ),
 }
 
 
@@ -49,25 +56,28 @@ def stored_graph(spark: SparkSession, data_dir: str) -> Graph:
     return Graph(stored_vertices(spark, data_dir), stored_edges(spark, data_dir))
 
 
-def stream_parquet(
-    spark: SparkSession, path: str, schema: StructType, max_files: int | None = None
-) -> DataFrame:
-    """Stream Parquet files, oldest first, ``max_files`` per micro-batch.
+def batch_bytes(spark: SparkSession) -> int:
+    """The input of a micro-batch that keeps every task busy."""
+    return shuffle_width(spark) * _BYTES_PER_TASK
 
-    Without ``max_files``, a backlog is taken in batches large enough to keep every task busy.
-    """
-    reader = spark.readStream.schema(schema)
-    if max_files is not None:
-        return reader.option("maxFilesPerTrigger", max_files).parquet(path)
-    return reader.option("maxBytesPerTrigger", shuffle_width(spark) * _BYTES_PER_TASK).parquet(path)
+
+def stream_unpaced(spark: SparkSession, data_dir: str, name: str, **options: int) -> DataFrame:
+    """Stream a stored table in place. Unless ``options`` limit it, a batch takes all new files."""
+    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).options(**options)
+    # A stream refuses the plain path of a single file, but accepts a glob that matches it.
+    return reader.option("maxFileAge", _ANY_AGE).parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files: int | None = None
 ) -> DataFrame:
-    """Stream a stored table in place, for jobs whose result does not depend on arrival order."""
-    # A stream refuses the plain path of a single file, but accepts a glob that matches it.
-    return stream_parquet(spark, f"{data_dir}/{{{name}.parquet}}", TABLE_SCHEMAS[name], max_files)
+    """Stream a stored table in place, oldest file first, ``max_files`` per micro-batch.
+
+    Without ``max_files``, a backlog is taken in batches large enough to keep every task busy.
+    """
+    if max_files is not None:
+        return stream_unpaced(spark, data_dir, name, maxFilesPerTrigger=max_files)
+    return stream_unpaced(spark, data_dir, name, maxBytesPerTrigger=batch_bytes(spark))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -1,13 +1,17 @@
 """The live application: one landing folder feeds the window counts and the graph history."""
 
-from contextlib import ExitStack
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from bazaargraph.operators.dashboard import HEADLINE_COUNTS, headline_counts
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.landing import MAX_FILES, stream_events
+from bazaargraph.sources.replay import Replay
 from bazaargraph.streaming.graph import GraphRecorder
 from bazaargraph.streaming.windows import ActionCounts
 
@@ -25,31 +29,49 @@ class Marketplace:
         progress: str,
         file_format: str = "csv",
         console: bool = False,
+        console_rows: int | None = None,
     ) -> None:
         self._spark = spark
         self._landing = landing
         self._progress = progress
         self._is_stopping = False
-        self.counts = ActionCounts(spark, output, console=console)
+        self.counts = ActionCounts(spark, output, console=console, console_rows=console_rows)
         self.graph = GraphRecorder(spark, output, file_format, console=console)
         for folder in (landing, output, progress):
             filesystem.make_folder(spark, folder)
 
+    @contextmanager
+    def _both_streams(
+        self, events: Callable[[], DataFrame], **trigger: str | bool
+    ) -> Iterator[list[StreamingQuery]]:
+        with ExitStack() as running:
+            queries = []
+            for name, job in (("counts", self.counts), ("graph", self.graph)):
+                queries.append(job.start(events(), f"{self._progress}/{name}", **trigger))
+                running.callback(queries[-1].stop)
+            yield queries
+
     def run(self, max_files: int = MAX_FILES, **trigger: str | bool) -> None:
         """Run both streams until they end. If one fails, stop the other and raise its error.
 
         With ``availableNow=True`` they end when the landing folder has been worked off.
         """
-        with ExitStack() as running:
-            queries = []
-            for name, job in (("counts", self.counts), ("graph", self.graph)):
-                events = stream_events(self._spark, self._landing, max_files)
-                queries.append(job.start(events, f"{self._progress}/{name}", **trigger))
-                running.callback(queries[-1].stop)
+        landed = partial(stream_events, self._spark, self._landing, max_files)
+        with self._both_streams(landed, **trigger) as queries:
             while queries and not self._is_stopping:
                 queries = [query for query in queries if not query.awaitTermination(_POLL_SECONDS)]
         self._is_stopping = False
 
+    def replay(self, source: Replay) -> None:
+        """Run both streams over stored events instead. If one fails, stop the other and raise."""
+        with self._both_streams(source.stream) as queries:
+
+            def wait_for_both() -> None:
+                for query in queries:
+                    query.processAllAvailable()
+
+            source.feed(wait_for_both)
+
     def stop(self) -> None:
         """Ask ``run`` to stop both streams and return. A signal handler or thread may call this."""
         self._is_stopping = True

@@ -11,21 +11,10 @@ from bazaargraph.functions.clock import SECOND
 from bazaargraph.functions.values import present
 from bazaargraph.operators.events import with_event_time
 from bazaargraph.schema import EVENT_FIELDS, EVENT_SCHEMA, LINK
-from bazaargraph.session import shuffle_width
 from bazaargraph.sources.batch_tables import BatchLog
 from bazaargraph.streaming.job import AppendJob
 
 
-def changed_groups(stream: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Aggregate a stream for update mode, with ``is_new`` set in a group's first micro-batch.
-
-    On a stream, ``current_timestamp`` is the batch's own time, and a retry sees the same one.
-    """
-    is_new = (F.min("batch_time") == F.max("batch_time")).alias("is_new")
-    stamped = stream.withColumn("batch_time", F.current_timestamp())
-    return stamped.groupBy(*keys).agg(*totals, is_new)
-
-
 def _arrival_number() -> Column:
     """One number that rises with ``landed_at``, then ``file_id``.
 
@@ -35,18 +24,19 @@ def _arrival_number() -> Column:
     return (seconds * SECOND).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("file_id")
 
 
-def first_arrivals(events: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
-    """Emit each key once, with the ``file_id`` and the columns to ``keep`` of its first arrival.
+def first_arrivals(
+    events: DataFrame, keys: Sequence[str], keep: Sequence[str], *totals: Column
+) -> DataFrame:
+    """Emit each key once, in update mode, with the columns to ``keep`` of its first arrival.
 
-    ``dropDuplicates`` would keep any one copy of a batch and shuffle all the others to the same
-    task. An aggregate picks the earliest and merges copies before the shuffle.
+    ``dropDuplicates`` alone would keep any one copy of a batch and shuffle all the others to the
+    same task. An aggregate ahead of it picks the earliest and merges copies before the shuffle.
+    Any ``totals`` are those at the end of the key's first batch.
     """
-    first = F.struct(*[F.min_by(name, "arrival").alias(name) for name in ("file_id", *keep)])
-    return (
-        changed_groups(events.withColumn("arrival", _arrival_number()), keys, first.alias("first"))
-        .where("is_new")
-        .select(*[key for key in keys if key not in keep], "first.*")
-    )
+    first = F.min_by(F.struct(*keep), _arrival_number()).alias("first")
+    # A key of its own puts the second step into other tasks; one task cannot hold both states.
+    changed = events.groupBy(*keys).agg(first, *totals).withColumn("key", F.struct(*keys))
+    return changed.dropDuplicates(["key"]).select("*", "first.*").drop("key", "first")
 
 
 class EventIngest(AppendJob):
@@ -63,7 +53,7 @@ class EventIngest(AppendJob):
 class EventDedup(AppendJob):
     """Appends the first copy of each event. Batches must come in order of arrival.
 
-    A copy may land at any later time, so the state keeps one entry per distinct event.
+    A copy may land at any later time, so the state remembers every distinct event.
     """
 
     output_mode = "update"
@@ -74,18 +64,18 @@ class EventDedup(AppendJob):
         super().__init__(spark, output, BatchLog(spark, f"{output}/events", schema))
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        # Grouping turns a price of -0.0 into 0.0, so the price is taken from the event itself.
-        return first_arrivals(stream, EVENT_FIELDS, keep=["price"])
-
-
-def known_links(edges: DataFrame) -> DataFrame:
-    """The pairs that the edges link. Cached, they join to each batch without being moved again."""
-    links = edges.where(present("src", "dst")).select("src", "dst").toDF(*LINK).distinct()
-    return links.repartition(shuffle_width(edges.sparkSession), *LINK).sortWithinPartitions(*LINK)
+        # Adding zero turns a price of -0.0 into 0.0, which is the same number.
+        fields = F.struct(*EVENT_FIELDS).withField("price", F.col("price") + 0.0)
+        digests = stream.withColumn("digest", F.unhex(F.sha2(F.to_json(fields), 256)))
+        return first_arrivals(digests, ["digest"], self.table.schema.names)
 
 
 class NewLinks(AppendJob):
-    """Appends the first event of each user and product that are not among the ``known`` links."""
+    """Appends the first event of each user and product that no edge of ``known`` links.
+
+    ``known`` is a stream of edges without a rate limit. They enter the state in the first batch and
+    are never read again, so later batches cost no more than their own events.
+    """
 
     output_mode = "update"
     has_large_state = True
@@ -93,10 +83,12 @@ class NewLinks(AppendJob):
     def __init__(self, spark: SparkSession, output: str, known: DataFrame) -> None:
         schema = "user_id string, product_id string, file_id bigint, action_type string"
         super().__init__(spark, output, BatchLog(spark, f"{output}/links", schema))
-        self._known = known
+        self._known = known.select("src", "dst", F.lit(True)).toDF(*LINK, "known")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return first_arrivals(stream.where(present(*LINK)), LINK, keep=["action_type"])
+        links = stream.unionByName(self._known, allowMissingColumns=True).where(present(*LINK))
+        n_known = F.count("known").alias("n_known")
+        return first_arrivals(links, LINK, ["file_id", "action_type"], n_known)
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch.join(self._known, LINK, "left_anti"), batch_id)
+        self.table.append(batch.where(F.col("n_known") == 0), batch_id)

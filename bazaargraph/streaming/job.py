@@ -11,6 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bazaargraph.session import SHUFFLE_WIDTH, holding, shuffle_width
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog, UpsertTable
+from bazaargraph.sources.replay import Replay
 
 # Without idle batches, which events count as late depends on the input and not on timing.
 _NO_IDLE_BATCHES = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
@@ -103,6 +104,15 @@ class StreamJob(ABC):
             query.stop()
         return self
 
+    def replay(self, source: Replay) -> Self:
+        """Process all of a stored table that this job has not seen yet, then stop."""
+        query = self.start(source.stream())
+        try:
+            source.feed(query.processAllAvailable)
+        finally:
+            query.stop()
+        return self
+
     def _deliver(self, batch: DataFrame, batch_id: int) -> None:
         if self.table.has(batch_id):
             _logger.warning("%s already has batch %d; not writing it again", self.output, batch_id)

@@ -13,7 +13,6 @@ from bazaargraph.operators.graph import mentions
 from bazaargraph.operators.sketches import id_sketch
 from bazaargraph.schema import ID_FIELDS, VERTEX_TYPES
 from bazaargraph.sources.batch_tables import BatchLog
-from bazaargraph.streaming.ingest import changed_groups
 from bazaargraph.streaming.job import AppendJob
 
 _HEADLINE_COLUMNS = ", ".join(f"{name} bigint" for name in HEADLINE_COUNTS)
@@ -45,14 +44,15 @@ class ExactHeadline(AppendJob):
         entries = stream.where(is_edge | F.col("label").isin(*VERTEX_TYPES)).select(
             F.when(~is_edge, F.col("id")).alias("id"), F.explode(levels).alias("level")
         )
-        return changed_groups(entries, ["id", "level"], F.count("*").alias("n_rows"))
+        # An id's entry never changes, so it passes once. The count of edges passes when it grows.
+        n_edges = F.count_if(F.col("level") == self._EDGE_LEVEL).alias("n_edges")
+        return entries.groupBy("id", "level").agg(n_edges).dropDuplicates()
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         level = F.col("level")
-        newcomers = [F.count_if(F.col("is_new") & (level == n)) for n in range(self._EDGE_LEVEL)]
+        newcomers = [F.count_if(level == n) for n in range(self._EDGE_LEVEL)]
         gains = [wider - narrower for narrower, wider in pairwise([0, *newcomers])]
-        edges_so_far = F.max(F.when(level == self._EDGE_LEVEL, F.col("n_rows")))
-        both = self.table.latest(before=batch_id).union(batch.agg(*gains, edges_so_far))
+        both = self.table.latest(before=batch_id).union(batch.agg(*gains, F.max("n_edges")))
         headline = both.agg(
             *[F.sum(name).alias(name) for name in ENTITY_COUNTS],
             F.coalesce(F.max("n_interactions"), F.lit(0)).alias("n_interactions"),

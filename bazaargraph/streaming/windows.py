@@ -1,7 +1,6 @@
 """Running totals per time window. Each batch stores only the groups that it changed."""
 
 import math
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,7 +20,6 @@ from bazaargraph.operators.ranking import PREVIEW_ROWS, top_per_group
 from bazaargraph.operators.sales import purchases
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources.batch_tables import BatchLog, UpsertTable
-from bazaargraph.sources.replay import DailyReplay
 from bazaargraph.sources.scratch import cached
 from bazaargraph.streaming.job import AppendJob, UpsertJob
 
@@ -29,6 +27,9 @@ _WINDOW_COLUMNS = "window_start timestamp, window_end timestamp"
 _COUNT_COLUMNS = f"{_WINDOW_COLUMNS}, action_type string, n_events bigint"
 _COUNT_KEYS = ("window_start", "window_end", "action_type")
 
+# The most rows that Spark can be asked to print.
+_ALL_ROWS = 2**31 - 1
+
 
 def _counting_width(spark: SparkSession) -> int:
     """A few tasks for state that is one count per open window, however many events there are.
@@ -38,16 +39,20 @@ def _counting_width(spark: SparkSession) -> int:
     return math.isqrt(shuffle_width(spark))
 
 
-def to_console(stream: DataFrame, mode: str = "update", **trigger: str | bool) -> StreamingQuery:
-    """Print the rows that each micro-batch of any stream emits, with no cell cut short."""
-    writer = stream.writeStream.format("console").outputMode(mode).option("truncate", False)
+def to_console(
+    stream: DataFrame, mode: str = "update", n_rows: int | None = None, **trigger: str | bool
+) -> StreamingQuery:
+    """Print the rows that each micro-batch emits, or ``n_rows`` of them, with no cell cut short."""
+    writer = stream.writeStream.format("console").outputMode(mode)
+    writer = writer.options(truncate=False, numRows=n_rows or _ALL_ROWS)
     return (writer.trigger(**trigger) if trigger else writer).start()
 
 
 class ActionCounts(UpsertJob):
     """Counts actions per window, and forgets a window once ``lateness`` has passed.
 
-    With ``console``, the changed totals of each batch are also printed.
+    With ``console``, the changed totals of each batch are also printed: all, or the newest
+    ``console_rows``.
     """
 
     def __init__(
@@ -57,12 +62,14 @@ class ActionCounts(UpsertJob):
         window: int = WINDOW,
         lateness: int = LATENESS,
         console: bool = False,
+        console_rows: int | None = None,
     ) -> None:
         table = UpsertTable(spark, f"{output}/counts", _COUNT_COLUMNS, _COUNT_KEYS)
         super().__init__(spark, output, table)
         self._window = window
         self._lateness = lateness
         self._console = console
+        self._console_rows = console_rows
 
     def width(self) -> int:
         return _counting_width(self.spark)
@@ -76,13 +83,15 @@ class ActionCounts(UpsertJob):
         self.table.upsert(batch, batch_id)
         if self._console:
             print(f"Batch {batch_id}: changed window totals")
-            self.table.changed_by(batch_id).orderBy(F.desc("window_start")).show(truncate=False)
+            changed = self.table.changed_by(batch_id).orderBy(F.desc("window_start"))
+            changed.show(self._console_rows or changed.count(), truncate=False)
 
 
 class DailyCountLog(AppendJob):
     """Logs the running totals that each day's arrivals changed, dropping events of closed windows.
 
-    Spark closes a window for input one batch after it sees the time that ends the allowance.
+    Spark closes a window for input one batch after it sees the time that ends the allowance. A
+    day whose arrivals come in two runs takes two batches.
     """
 
     output_mode = "update"
@@ -100,20 +109,13 @@ class DailyCountLog(AppendJob):
         totals = [F.count("*").alias("n_events"), landed_date]
         return live_totals(timed_events(stream), ["action_type"], totals, WINDOW, LATENESS)
 
-    def replay(self, events: DataFrame) -> Self:
-        """Run stored events through the job day by day, carrying on where it last stopped."""
-        needed = events.select("landed_at", "timestamp", "action_type")
-        days = DailyReplay(needed, f"{self.output}/replay")
-        query = self.start(days.stream())
-        try:
-            days.feed(query.processAllAvailable)
-        finally:
-            query.stop()
-        return self
+    def result(self) -> DataFrame:
+        days = self.table.read().groupBy("landed_date", *_COUNT_KEYS)
+        return days.agg(F.max("n_events").alias("n_events"))
 
     def final_counts(self) -> DataFrame:
         """The last logged total of each window and action."""
-        return self.result().groupBy(*_COUNT_KEYS).agg(F.max("n_events").alias("n_events"))
+        return self.table.read().groupBy(*_COUNT_KEYS).agg(F.max("n_events").alias("n_events"))
 
 
 class SlidingSales(UpsertJob):
