@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bazaargraph.functions.clock import period_index
+from bazaargraph.functions.values import fan_out
 from bazaargraph.operators.joins import lookup
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources.scratch import materialize
@@ -93,15 +93,15 @@ def with_trailing_sum(
 ) -> DataFrame:
     """Sum ``value`` over the group's rows from ``span`` microseconds ago to now, both included.
 
-    Time is cut into cells of a few spans, and rows near the end of a cell are lent to the next.
+    Each value enters a running sum at its time and leaves it just after one span, and the row reads
+    that sum in between. The work is thus one sort, however many rows a span holds.
     """
-    cell_length = 8 * span
-    own_cell = period_index(time, cell_length)
-    last_cell = period_index(F.timestamp_micros(F.unix_micros(time) + span), cell_length)
-    recent = Window.partitionBy(*keys, "cell").orderBy(F.unix_micros(time)).rangeBetween(-span, 0)
-    return (
-        rows.withColumn("cell", F.explode(F.sequence(own_cell, last_cell)))
-        .withColumn(name, F.sum(value).over(recent))
-        .where(F.col("cell") == own_cell)
-        .drop("cell")
+    now, amount = F.unix_micros(time), F.col(value)
+    steps = fan_out(
+        {"_instant": now, "_reads": F.lit(False), "_change": amount},
+        {"_instant": now, "_reads": F.lit(True), "_change": 0 * amount},
+        {"_instant": now + span + 1, "_reads": F.lit(False), "_change": -amount},
     )
+    order = ["_instant", "_reads"]
+    summed = with_earlier_sum(rows.select("*", steps), keys, order, F.col("_change"), name)
+    return summed.where("_reads").select(*rows.columns, name)

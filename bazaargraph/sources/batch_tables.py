@@ -3,6 +3,7 @@
 from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,6 +15,9 @@ from bazaargraph.sources.tables import empty_table
 # The number under which a table keeps what it held before a stream's first batch, which is 0.
 OPENING_BATCH = -1
 
+# The rows of one page of a clustered table, which is the least that a read can fetch.
+PAGE_ROWS = 500
+
 
 class BatchLog:
     """An append-only table with one ``batch_id=N`` folder for each batch."""
@@ -64,6 +68,11 @@ class BatchLog:
             folders, self._format, schema, basePath=self._path, **self._options
         )
 
+    def hand_over(self, batch_id: int, other: "BatchLog") -> None:
+        """Move a stored batch into another log."""
+        filesystem.make_folder(self._spark, other._path)
+        filesystem.rename(self._spark, self.folder(batch_id), other.folder(batch_id))
+
     def latest(self, before: int | None = None) -> DataFrame:
         """The rows of the last stored batch, optionally of the last one below ``before``."""
         return self.read(self.batch_ids(before)[-1:]).drop("batch_id")
@@ -74,13 +83,26 @@ def newest(name: str) -> Column:
     return F.max_by(name, "batch_id")
 
 
+class _Tier(NamedTuple):
+    """The entries of one size. Those that are folded into larger ones are soon retired."""
+
+    live: BatchLog
+    retired: BatchLog
+
+
 class UpsertTable:
     """A keyed table whose upserts cost as much as the batch, not as much as the table.
 
     A batch brings at most one row per key and is only appended. Reading folds the rows of each
-    key by ``merge``, which maps a column to its aggregate (``newest`` if it has none). To keep
-    reads short, every ``fold_every`` batches are also stored folded into one, every ``fold_every``
-    of those likewise, and so on. A row is thus rewritten only a few times in its life.
+    key by ``merge``, which maps a column to its aggregate (``newest`` if it has none). Without
+    ``keys``, all rows are kept.
+
+    To keep reads short, every ``fold_every`` batches are also stored folded into one, every
+    ``fold_every`` of those likewise, and so on. A row is thus rewritten only a few times in its
+    life. Folded entries move to ``retired/`` at the next fold, so that listings stay short too.
+    That folder only serves reads of past states, and may be expired.
+
+    Files are sorted by the column ``cluster_by``, so that a filter on it reads few of their pages.
     """
 
     _N_TIERS = 5
@@ -93,35 +115,54 @@ class UpsertTable:
         keys: Sequence[str],
         merge: Mapping[str, Callable[[str], Column]] | None = None,
         fold_every: int = 16,
+        cluster_by: str | None = None,
     ) -> None:
-        self._changes = BatchLog(spark, f"{path}/changes", schema)
-        folders = [f"{path}/folded-{tier}" for tier in range(1, self._N_TIERS)]
-        self._tiers = [self._changes, *[BatchLog(spark, f, self._changes.schema) for f in folders]]
+        schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        options = {"parquet.page.row.count.limit": str(PAGE_ROWS)} if cluster_by else None
+
+        def log(name: str) -> BatchLog:
+            return BatchLog(spark, f"{path}/{name}", schema, options=options)
+
+        names = ["changes", *(f"folded-{tier}" for tier in range(1, self._N_TIERS))]
+        self._tiers = [_Tier(log(name), log(f"retired/{name}")) for name in names]
+        self._changes = self._tiers[0].live
         self._keys = keys
         self._merge = merge or {}
         self._fold_every = fold_every
+        self._cluster_by = cluster_by
 
     def has(self, batch_id: int) -> bool:
-        """Whether the batch has been applied."""
-        return self._changes.has(batch_id)
+        """Whether the batch has been applied. Batches come in order, so all retired ones have."""
+        if self._changes.has(batch_id):
+            return True
+        return batch_id <= max(self._tiers[1].live.batch_ids(), default=OPENING_BATCH - 1)
 
     def batch_ids(self) -> list[int]:
-        """The applied batches in ascending order."""
+        """The latest applied batches, those not yet retired, in ascending order."""
         return self._changes.batch_ids()
 
     def changed_by(self, batch_id: int) -> DataFrame:
         """The rows that a batch brought."""
-        return self._changes.read([batch_id]).drop("batch_id")
+        log = self._changes if self._changes.has(batch_id) else self._tiers[0].retired
+        return log.read([batch_id]).drop("batch_id")
 
     def upsert(self, rows: DataFrame, batch_id: int) -> None:
         """Apply a batch, unless it has been applied before."""
-        if not self._changes.append(rows, batch_id) or (batch_id + 1) % self._fold_every:
+        if self.has(batch_id):
+            return
+        self._changes.append(self._clustered(rows), batch_id)
+        if (batch_id + 1) % self._fold_every:
             return
         for finer, coarser in pairwise(self._tiers):
-            due = self._unfolded()[finer]
+            due = self._unfolded()[finer.live]
             if len(due) < self._fold_every:
                 break
-            coarser.append(self._folded(finer.read(due)), batch_id)
+            folded = self._folded(finer.live.read(due))
+            if self._cluster_by:
+                folded = folded.repartitionByRange(self._cluster_by, F.hash(*folded.columns))
+            coarser.live.append(self._clustered(folded), batch_id)
+            for entry in finer.live.batch_ids(before=due[0]):
+                finer.live.hand_over(entry, finer.retired)
 
     def read(
         self, before: int | None = None, narrow: Callable[[DataFrame], DataFrame] | None = None
@@ -132,7 +173,7 @@ class UpsertTable:
         row of a key, it must keep all the others that bear on that key's value.
         """
         parts = self._unfolded(before)
-        tables = [tier.read(batch_ids) for tier, batch_ids in parts.items() if batch_ids]
+        tables = [log.read(batch_ids) for log, batch_ids in parts.items() if batch_ids]
         rows = reduce(DataFrame.unionByName, tables or [self._changes.read([])])
         if narrow:
             rows = narrow(rows)
@@ -141,14 +182,21 @@ class UpsertTable:
         return rows.select(*self._changes.schema.names)
 
     def _unfolded(self, before: int | None = None) -> dict[BatchLog, list[int]]:
-        """The entries of each tier that no coarser tier includes. Together they are the table."""
+        """The entries of each log that no coarser tier includes. Together they are the table."""
+        is_past = before is not None and before < max(self.batch_ids(), default=before)
         parts, covered = {}, OPENING_BATCH - 1
         for tier in reversed(self._tiers):
-            parts[tier] = [batch_id for batch_id in tier.batch_ids(before) if batch_id > covered]
-            covered = max(parts[tier], default=covered)
+            for log in (tier.retired, tier.live) if is_past else (tier.live,):
+                parts[log] = [batch_id for batch_id in log.batch_ids(before) if batch_id > covered]
+                covered = max(parts[log], default=covered)
         return parts
 
+    def _clustered(self, rows: DataFrame) -> DataFrame:
+        return rows.sortWithinPartitions(self._cluster_by) if self._cluster_by else rows
+
     def _folded(self, rows: DataFrame) -> DataFrame:
+        if not self._keys:
+            return rows
         values = [name for name in self._changes.schema.names if name not in self._keys]
         merged = [self._merge.get(name, newest)(name).alias(name) for name in values]
         return rows.groupBy(*self._keys).agg(*merged)

@@ -3,11 +3,14 @@
 No watermark could ever close such state, and state keyed by user would put a robot's whole life
 into one task. Each job instead logs a small aggregate of every batch, and recomputes only the
 stretches of time that the new events touch.
+
+The log is compacted in the order of a ``cell``, which stands for a slot of time and a bucket of
+users. A batch reads only the pages that hold its cells, so one very late event costs one page.
 """
 
-import math
 from abc import abstractmethod
 from collections.abc import Sequence
+from itertools import count, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,41 +19,61 @@ from bazaargraph.functions.clock import period_index
 from bazaargraph.operators import timelines
 from bazaargraph.operators.joins import lookup
 from bazaargraph.schema import LINK
-from bazaargraph.sources.batch_tables import BatchLog, UpsertTable
-from bazaargraph.sources.scratch import cached
+from bazaargraph.sources.batch_tables import UpsertTable
+from bazaargraph.sources.scratch import cached, passing_tables
 from bazaargraph.streaming.job import StreamJob
 
+_USER_BUCKETS = 256
+
+# The cells of a batch are collected, ever more coarsely, until they are no more than this.
+_MAX_CELLS = 20_000
+
+# They are then covered by at most this many ranges, which go into the filter of the scan.
+_MAX_RANGES = 64
+
+# Sessions are filed by the period of this many slots in which they end, unless they are as long.
+_PERIOD_SLOTS = 16
+_LONG_SESSIONS = -(2**50)
+
+
+def _cell(slot: Column) -> Column:
+    return (slot * _USER_BUCKETS + F.pmod(F.hash("user_id"), F.lit(_USER_BUCKETS))).alias("cell")
+
+
+def _covering(cells: DataFrame) -> Column:
+    """A filter of bounded size that passes every given ``cell``, and leaves out the widest gaps."""
+    for shift in count(0, 4):
+        coarse = cells.select(F.shiftright("cell", shift)).distinct().limit(_MAX_CELLS + 1)
+        found = sorted(coarse.toArrow().column(0).to_pylist())
+        if len(found) <= _MAX_CELLS:
+            break
+    gaps = [gap for gap in pairwise(found) if gap[1] - gap[0] > 1]
+    widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: _MAX_RANGES - 1]
+    ends = [*found[:1], *(end for gap in sorted(widest) for end in gap), *found[-1:]]
+    ranges = [
+        f"(cell >= {first << shift}L AND cell < {(last + 1) << shift}L)"
+        for first, last in zip(ends[::2], ends[1::2])
+    ]
+    return F.expr(" OR ".join(ranges) or "false")
+
 
 class _Timeline:
     """A log of rows by time ``slot``, from which a batch fetches the stretches that it touches."""
 
     def __init__(self, spark: SparkSession, output: str, columns: str) -> None:
-        self._log = BatchLog(spark, f"{output}/timeline", f"{columns}, slot bigint")
-        self._last_slots: dict[int, float] = {}
+        schema = f"{columns}, slot bigint, cell bigint"
+        self._log = UpsertTable(spark, f"{output}/timeline", schema, keys=(), cluster_by="cell")
 
     def add(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Log a batch's rows and return them as stored."""
-        self._log.append(rows, batch_id)
-        return self._log.read([batch_id]).drop("batch_id")
+        self._log.upsert(rows.select("*", _cell(F.col("slot"))), batch_id)
+        return self._log.changed_by(batch_id).drop("cell")
 
     def earlier(self, batch_id: int, slots: DataFrame) -> DataFrame:
-        """The rows that batches before this one logged under the given keys and ``slot`` numbers.
-
-        Only batches that reach the first of the slots are opened, so the cost depends on how late
-        events are and not on how long the job has run.
-        """
-        batch_ids = self._log.batch_ids(before=batch_id)
-        first = slots.agg(F.min("slot")).first()[0] if batch_ids else None
-        if first is None:
-            return self._log.read([]).drop("batch_id")
-        rows = self._log.read(self._reaching(first, batch_ids)).where(F.col("slot") >= first)
-        return lookup(rows.drop("batch_id"), slots, slots.columns, "left_semi")
-
-    def _reaching(self, slot: int, batch_ids: Sequence[int]) -> list[int]:
-        unknown = [batch_id for batch_id in batch_ids if batch_id not in self._last_slots]
-        last_slots = dict(self._log.read(unknown).groupBy("batch_id").max("slot").collect())
-        self._last_slots |= {batch_id: last_slots.get(batch_id, -math.inf) for batch_id in unknown}
-        return [batch_id for batch_id in batch_ids if self._last_slots[batch_id] >= slot]
+        """What batches before this one logged under the given keys and ``slot`` numbers."""
+        cells = slots.select(_cell(F.col("slot")))
+        rows = self._log.read(batch_id).where(_covering(cells) if batch_id else F.lit(False))
+        return lookup(rows.drop("cell"), slots, slots.columns, "left_semi")
 
 
 def _slots_between(first: Column, last: Column) -> Column:
@@ -86,7 +109,8 @@ class _NeighbourhoodJob(StreamJob):
         fresh = self._timeline.add(summary, batch_id)
         around = fresh.select(*self.keys, _slots_between(F.col("slot") - 1, F.col("slot") + 1))
         context = self._timeline.earlier(batch_id, around.distinct())
-        self.table.upsert(self.evaluate(fresh.union(context)), batch_id)
+        with passing_tables(self.spark):
+            self.table.upsert(self.evaluate(fresh.union(context)), batch_id)
 
 
 class IntentOutcomes(_NeighbourhoodJob):
@@ -153,14 +177,14 @@ class UserSessions(StreamJob):
     def __init__(self, spark: SparkSession, output: str, gap: int = timelines.SESSION_GAP) -> None:
         sessions = (
             "user_id string, session_start timestamp, session_end timestamp, "
-            "n_events bigint, n_products bigint, n_purchases bigint, replaced boolean"
+            "n_events bigint, n_products bigint, n_purchases bigint, replaced boolean, cell bigint"
         )
         pieces = (
             "user_id string, product_id string, first_time timestamp, last_time timestamp, "
             "n_events bigint, n_purchases bigint"
         )
         self._keys = ["user_id", "session_start"]
-        table = UpsertTable(spark, f"{output}/sessions", sessions, self._keys)
+        table = UpsertTable(spark, f"{output}/sessions", sessions, self._keys, cluster_by="cell")
         super().__init__(spark, output, table)
         self._timeline = _Timeline(spark, output, pieces)
         self._gap = gap
@@ -179,28 +203,32 @@ class UserSessions(StreamJob):
             self.table.upsert(versions.groupBy(*self._keys).agg(*values), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read().where(~F.col("replaced")).drop("replaced")
+        return self.table.read().where(~F.col("replaced")).drop("replaced", "cell")
 
     def _sessions(self, pieces: DataFrame) -> DataFrame:
-        return timelines.sessions(pieces, self._gap).withColumn("replaced", F.lit(False))
+        start, end = self._session_slots()
+        is_long = end - start >= _PERIOD_SLOTS - 1
+        period = F.when(is_long, _LONG_SESSIONS).otherwise(F.floor(end / _PERIOD_SLOTS))
+        sessions = timelines.sessions(pieces, self._gap)
+        return sessions.select("*", F.lit(False).alias("replaced"), _cell(period))
 
     def _session_slots(self) -> tuple[Column, Column]:
         return period_index("session_start", self._gap), period_index("session_end", self._gap)
 
     def _sessions_near(self, pieces: DataFrame, batch_id: int) -> DataFrame:
-        """The stored sessions that come within a slot of the span of their user's new pieces.
+        """The stored sessions that come within a slot of one of their user's new pieces.
 
         A session only grows, so if one of its stored versions is that near, all later ones are.
         """
-        spans = pieces.groupBy("user_id").agg(
-            F.min("slot").alias("first_slot"), F.max("slot").alias("last_slot")
-        )
+        slot = F.col("slot")
+        first = F.floor((slot - 1) / _PERIOD_SLOTS)
+        periods = F.explode(F.array(first, first + 1, F.lit(_LONG_SESSIONS))).alias("period")
+        probes = pieces.select("user_id", slot).distinct().select("*", periods)
+        probes = probes.select("user_id", slot, _cell(F.col("period")))
         start, end = self._session_slots()
-        is_near = (start <= F.col("last_slot") + 1) & (end >= F.col("first_slot") - 1)
-        earliest = F.lit(pieces.agg(F.min(F.unix_micros("first_time"))).first()[0]).cast("long")
-        is_recent = F.col("session_end") >= F.timestamp_micros(earliest - self._gap)
 
         def near(sessions: DataFrame) -> DataFrame:
-            return lookup(sessions.where(is_recent), spans, "user_id").where(is_near)
+            met = lookup(sessions.where(_covering(probes)), probes, ["user_id", "cell"])
+            return met.where((start <= slot + 1) & (end >= slot - 1)).drop("slot").distinct()
 
         return self.table.read(batch_id, near).where(~F.col("replaced"))

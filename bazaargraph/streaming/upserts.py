@@ -67,10 +67,10 @@ class ProductCatalog(StreamJob):
 
 
 class VertexRegistry:
-    """Every vertex ever seen, and how active it was in the latest load of events that named it."""
+    """Every vertex ever seen, and how active it was in the latest load of events."""
 
     def __init__(self, spark: SparkSession, output: str) -> None:
-        schema = "id string, type string, n_events bigint, last_batch_id bigint"
+        schema = "id string, type string, n_events bigint, load bigint, last_batch_id bigint"
         merge = {"last_batch_id": F.max}
         self.table = UpsertTable(spark, f"{output}/registry", schema, ["id", "type"], merge)
 
@@ -82,7 +82,7 @@ class VertexRegistry:
             .agg(F.max("batch_id").alias("last_batch_id"))
             .withColumn("n_events", F.lit(0).cast("long"))
         )
-        self.table.upsert(known, OPENING_BATCH)
+        self._store(known, OPENING_BATCH)
 
     def merge(self, events: DataFrame) -> None:
         """Upsert the events' vertices. Counts are set, not added, so a repeat changes nothing."""
@@ -93,7 +93,13 @@ class VertexRegistry:
             .agg(F.count("*").alias("n_events"))
             .withColumn("last_batch_id", F.lit(None).cast("long"))
         )
-        self.table.upsert(recent, max(self.table.batch_ids(), default=OPENING_BATCH) + 1)
+        self._store(recent, self._latest_load() + 1)
+
+    def _latest_load(self) -> int:
+        return max(self.table.batch_ids(), default=OPENING_BATCH)
+
+    def _store(self, vertices: DataFrame, load: int) -> None:
+        self.table.upsert(vertices.withColumn("load", F.lit(load).cast("long")), load)
 
     def result(self) -> DataFrame:
         """The registry, with each vertex's ``status``: new, returning or inactive."""
@@ -103,4 +109,5 @@ class VertexRegistry:
             .otherwise("inactive")
         )
         columns = "id", "type", status.alias("status"), "n_events", "last_batch_id"
-        return self.table.read().select(*columns)
+        n_events = F.when(F.col("load") == self._latest_load(), F.col("n_events")).otherwise(0)
+        return self.table.read().withColumn("n_events", n_events).select(*columns)

@@ -13,6 +13,7 @@ from bazaargraph.sources.scratch import (
     LoopState,
     clear_scratch,
     materialize,
+    passing_tables,
     shared_folder,
 )
 from tests.support import assert_same_rows
@@ -51,6 +52,9 @@ def test_folding_changes_no_value_and_leaves_few_files_to_read(spark, tmp_path):
     for n in range(1, 10):
         assert_same_rows(table.read(before=n), [(0, n, n - 1), (1, min(n, 3), min(n, 3) - 1)])
         assert len(table.read(before=n).inputFiles()) == n.bit_count()
+    assert table.batch_ids() == [6, 7, 8]
+    assert table.has(0) and not table.has(9)
+    assert_same_rows(table.changed_by(3), [(0, 1, 3)])
 
 
 def test_intermediate_tables_lie_in_the_configured_folder(spark):
@@ -66,6 +70,13 @@ def test_a_loop_keeps_only_its_latest_state(spark):
     assert not Path(file.removeprefix("file://")).exists()
 
 
+def test_passing_tables_go_when_their_block_ends(spark):
+    with passing_tables(spark):
+        (passing,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    (lasting,) = materialize(spark.range(0, 3, 1, 1)).inputFiles()
+    assert [Path(f.removeprefix("file://")).exists() for f in (passing, lasting)] == [False, True]
+
+
 def test_clearing_spares_what_others_put_into_the_shared_folder(spark):
     others = Path(shared_folder(spark)) / "bazaargraph-of-another-process"
     others.mkdir()

@@ -8,11 +8,12 @@ from pyspark.errors import StreamingQueryException
 
 from bazaargraph.operators.events import action_counts, timed_events
 from bazaargraph.plans.ingestion import stream_event_dedup
+from bazaargraph.sources.batch_tables import PAGE_ROWS
 from bazaargraph.sources.landing import stream_events
 from bazaargraph.streaming.application import Marketplace
 from bazaargraph.streaming.graph import GraphRecorder
 from bazaargraph.streaming.ingest import EventDedup, EventIngest
-from bazaargraph.streaming.timelines import IntentOutcomes, RateAlerts, UserSessions
+from bazaargraph.streaming.timelines import IntentOutcomes, RateAlerts, UserSessions, _Timeline
 from bazaargraph.streaming.upserts import VertexRegistry
 from bazaargraph.streaming.windows import ActionCounts, HourlyLeaders, to_console
 from tests.support import (
@@ -74,6 +75,15 @@ def test_an_open_window_survives_a_stop(spark, batches, output, capsys):
     assert f"|{long_action}|2 " in capsys.readouterr().out
 
 
+@pytest.mark.parametrize("limit, n_shown", [(None, 30), (25, 25)])
+def test_the_console_shows_all_changed_totals_or_as_many_as_asked(
+    spark, batches, output, capsys, limit, n_shown
+):
+    job = ActionCounts(spark, output, console=True, console_rows=limit)
+    job.catch_up(batches([event(30 * n) for n in range(30)]))
+    assert capsys.readouterr().out.count("AIME") == n_shown
+
+
 def test_any_stream_can_be_printed(batches):
     counts = action_counts(timed_events(batches([event(0), event(40)], [event(1)])))
     query = to_console(counts, availableNow=True)
@@ -110,7 +120,7 @@ def test_stored_events_are_only_copied_if_they_are_out_of_order(spark, tmp_path,
     data_dir = write_tables(tmp_path, {"market_events": events[::order]}, n_files=3)
     kept = stream_event_dedup(spark, data_dir, str(tmp_path / "output"), max_files=2)
     assert_same_rows(kept.select("file_id"), [(0,), (1,), (3,)])
-    assert (tmp_path / "output" / "replay").exists() == is_copied
+    assert any(tmp_path.glob("output/replay/released/*/*.parquet")) == is_copied
 
 
 def test_fresh_progress_is_refused_for_a_table_that_has_batches(spark, batches, output, tmp_path):
@@ -185,6 +195,38 @@ def test_a_late_event_can_complete_a_burst(spark, batches, output):
     assert_same_rows(job.catch_up(batches([event(235.000001)])).result(), [("u1", at(265), 10)])
 
 
+def rows_scanned(rows):
+    """How many rows the scans of a query fetch from their files."""
+    plan = rows._jdf.queryExecution().executedPlan()
+    rows.collect()
+    leaves = plan.collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if "Scan" in leaf.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def test_a_very_late_event_reads_only_its_own_part_of_the_log(spark, output):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    timeline = _Timeline(session, output, "user_id string")
+    for batch_id in range(18):
+        rows = session.range(10_000 * batch_id, 10_000 * (batch_id + 1), 1, 1)
+        rows = rows.selectExpr("string(id % 1000) AS user_id", "id div 1000 AS slot")
+        timeline.add(rows, batch_id)
+    wanted = session.sql("VALUES ('7', 0L), ('7', -9999L), ('8', 179L) AS (user_id, slot)")
+    found = timeline.earlier(18, wanted)
+    assert rows_scanned(found) <= 4 * PAGE_ROWS
+    assert_same_rows(found, [("7", 0), ("8", 179)])
+
+
+def test_a_late_event_extends_a_session_that_lasted_all_day(spark, batches, output):
+    all_day = [event(1500 * n) for n in range(60)]
+    job = UserSessions(spark, output).catch_up(batches(all_day, [event(10**6)], [event(-1800)]))
+    assert_same_rows(
+        job.result().select("session_start", "session_end", "n_events"),
+        [(at(-1800), at(1500 * 59), 61), (at(10**6), at(10**6), 1)],
+    )
+
+
 def test_a_product_that_fell_off_the_board_returns_with_its_whole_total(spark, batches, output):
     stream = batches(*[[event(product_id=name) for name in names] for names in ("a", "bb", "aa")])
     job = HourlyLeaders(spark, output, k=1).catch_up(stream)
@@ -200,3 +242,12 @@ def test_merging_the_same_events_again_changes_no_registry_row(spark, output):
     for _ in range(2):
         registry.merge(events)
         assert_same_rows(registry.result().drop("type"), expected)
+
+
+def test_a_known_vertex_that_a_later_load_lacks_turns_inactive(spark, output):
+    registry = VertexRegistry(spark, output)
+    registry.open_with(graph_of(spark, [("u1", "USER"), ("u2", "USER")], []).vertices)
+    for user in ("u1", "u2"):
+        registry.merge(events_frame(spark, [event(user_id=user, product_id=None, seller_id=None)]))
+    expected = [("u1", "inactive", 0, 0), ("u2", "returning", 1, 0)]
+    assert_same_rows(registry.result().drop("type"), expected)
