@@ -15,7 +15,7 @@ from bazaargraph.operators.ranking import PREVIEW_ROWS
 from bazaargraph.operators.sampling import SAMPLE_SIZE
 from bazaargraph.plans import JOBS
 from bazaargraph.session import build_session
-from bazaargraph.sources.archive import archived_graph, read_archive_files
+from bazaargraph.sources.csv_folders import CsvHistory
 from bazaargraph.sources.drawing import to_dot
 from bazaargraph.sources.history import GraphHistory
 from bazaargraph.sources.landing import MAX_FILES
@@ -24,7 +24,7 @@ from bazaargraph.sources.versions import VersionedTables
 from bazaargraph.streaming.application import Marketplace
 
 # The options of ``run`` that are passed on to the jobs that take them.
-_JOB_OPTIONS = ("output", "max_files", "cutoff", "console")
+_JOB_OPTIONS = ("output", "max_files", "cutoff", "console", "console_rows")
 
 
 class UsageError(Exception):
@@ -71,7 +71,8 @@ def _run_live(arguments: argparse.Namespace) -> None:
     """Watch a landing folder, count actions per window and record the graph."""
     spark = build_session(arguments.master, dict(arguments.conf))
     folders = arguments.landing, arguments.output, arguments.progress
-    application = Marketplace(spark, *folders, arguments.format, arguments.console)
+    printing = arguments.console, arguments.console_rows
+    application = Marketplace(spark, *folders, arguments.format, *printing)
     if arguments.once:
         application.run(arguments.max_files, availableNow=True)
         application.headline().show()
@@ -84,12 +85,13 @@ def _run_live(arguments: argparse.Namespace) -> None:
 def _show_dashboard(arguments: argparse.Namespace) -> None:
     """Give a history's headline counts and a sample of its graph."""
     with _session(arguments) as spark:
-        if arguments.format == "archive":
-            graph = archived_graph(read_archive_files(spark, arguments.history))
+        if arguments.format == "parquet":
+            graph, damage = GraphHistory(spark, arguments.history, "parquet").read(), {}
         else:
-            graph = GraphHistory(spark, arguments.history, arguments.format).read()
+            history = CsvHistory(spark, arguments.history)
+            graph, damage = history.read(), {"skipped_files": history.skipped()}
         picture = draw_picture(graph, arguments.edges)
-        tables = {"headline": headline_tiles(graph), **picture._asdict()}
+        tables = {"headline": headline_tiles(graph), **picture._asdict(), **damage}
         if arguments.dot:
             arguments.dot.write_text(to_dot(picture.arrows), encoding="utf-8")
         if arguments.save:
@@ -125,6 +127,7 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--max-files", type=int, help="source files per micro-batch")
     run.add_argument("--cutoff", type=_instant, help="models learn only from before this time")
     run.add_argument("--console", action="store_true", help="print each micro-batch")
+    run.add_argument("--console-rows", type=int, help="print only this many changed totals")
 
     live = commands.add_parser("live", help=_run_live.__doc__)
     live.set_defaults(command=_run_live)
@@ -136,6 +139,7 @@ def _parser() -> argparse.ArgumentParser:
     live.add_argument("--max-files", type=int, default=MAX_FILES, help="files per micro-batch")
     live.add_argument("--format", choices=("csv", "parquet"), default="csv", help="of the history")
     live.add_argument("--console", action="store_true", help="print each micro-batch")
+    live.add_argument("--console-rows", type=int, help="print only this many changed totals")
 
     dashboard = commands.add_parser("dashboard", help=_show_dashboard.__doc__)
     dashboard.set_defaults(command=_show_dashboard)
@@ -144,7 +148,7 @@ def _parser() -> argparse.ArgumentParser:
         "--format",
         choices=("csv", "parquet", "archive"),
         default="csv",
-        help="as `live` wrote it, or `archive` for flat folders of CSV part files",
+        help="as `live` wrote it; `csv` and `archive` also read flat part files, and skip damage",
     )
     dashboard.add_argument("--edges", type=int, default=SAMPLE_SIZE, help="edges to sample")
     dashboard.add_argument("--save", help="publish the tables here instead of printing them")

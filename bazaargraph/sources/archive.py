@@ -1,37 +1,19 @@
-"""Flat CSV archives of the graph: many small ``part-*.csv`` files, some of them damaged.
+"""CSV archives of the graph that are kept as a table: small part files, some of them damaged.
 
 Writers without a commit step leave such folders behind. A file is trusted whole or not at all,
 and because each is one row of ``(file_path, content)``, judging it takes no shuffle.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from bazaargraph.functions.csv_lines import csv_lines, csv_record, is_well_formed
 from bazaargraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
-from bazaargraph.sources import filesystem
-from bazaargraph.sources.tables import TABLE_SCHEMAS, empty_table
 
 _FOLDER_SCHEMAS = {"vertices": VERTEX_SCHEMA, "edges": EDGE_SCHEMA}
 
 
-def read_archive_files(spark: SparkSession, root: str) -> DataFrame:
-    """The ``(file_path, content)`` rows of ``root/vertices`` and ``root/edges``.
-
-    A missing folder is empty, and a file that vanishes or cannot be opened is passed over.
-    """
-    files = empty_table(spark, TABLE_SCHEMAS["history_files"])
-    for name in _FOLDER_SCHEMAS:
-        if not filesystem.exists(spark, f"{root}/{name}"):
-            continue
-        reader = spark.read.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        found = reader.text(f"{root}/{name}", wholetext=True)
-        path = F.concat(F.lit(f"{name}/"), F.col("_metadata.file_name"))
-        files = files.union(found.select(path, "value"))
-    return files
-
-
 def _fault(lines: Column, schema: StructType) -> Column:
     return (
         F.when(lines.isNull(), "unreadable")

@@ -8,7 +8,7 @@ from bazaargraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog
 
 # An id may hold a line break, so a record may span lines.
-_CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "multiLine": "true"}
+CSV_OPTIONS = {**CSV_DIALECT, "header": "true", "multiLine": "true"}
 
 
 class GraphHistory:
@@ -18,7 +18,7 @@ class GraphHistory:
     """
 
     def __init__(self, spark: SparkSession, folder: str, file_format: str = "csv") -> None:
-        options = _CSV_OPTIONS if file_format == "csv" else None
+        options = CSV_OPTIONS if file_format == "csv" else None
         self.vertices = BatchLog(spark, f"{folder}/vertices", VERTEX_SCHEMA, file_format, options)
         self.edges = BatchLog(spark, f"{folder}/edges", EDGE_SCHEMA, file_format, options)
 
@@ -27,8 +27,11 @@ class GraphHistory:
         self.vertices.append(graph.vertices, batch_id)
         self.edges.append(graph.edges, batch_id)
 
+    def last_complete_batch(self) -> int:
+        """The last batch that has its edges, or a number below all batches."""
+        return max(self.edges.batch_ids(), default=OPENING_BATCH - 1)
+
     def read(self) -> Graph:
-        """All complete batches, with their ``batch_id``. One that still lacks its edges is not."""
-        last_complete = max(self.edges.batch_ids(), default=OPENING_BATCH - 1)
-        is_complete = F.col("batch_id") <= last_complete
+        """All complete batches, with their ``batch_id``. ``CsvHistory`` also copes with damage."""
+        is_complete = F.col("batch_id") <= self.last_complete_batch()
         return Graph(self.vertices.read().where(is_complete), self.edges.read().where(is_complete))

@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import blank_as_null
-from bazaargraph.operators.graph import build_graph, event_degrees
+from bazaargraph.operators.graph import build_graph, event_degrees, label_counts
 from bazaargraph.operators.ranking import PREVIEW_ROWS, preview
 from bazaargraph.schema import ID_FIELDS, Graph
 from bazaargraph.sources.batch_tables import OPENING_BATCH, BatchLog
+from bazaargraph.sources.csv_folders import CsvHistory
 from bazaargraph.sources.history import GraphHistory
 from bazaargraph.sources.scratch import cached
 from bazaargraph.streaming.job import StreamJob
@@ -59,6 +60,15 @@ class GraphRecorder(StreamJob):
                 print(f"Batch {batch_id}: {name}")
                 rows.show(PREVIEW_ROWS, truncate=False)
 
+    def inventory(self) -> DataFrame:
+        """``(kind, label, n)`` for all that lies in the CSV folders, whoever wrote it.
+
+        That is each type's distinct ids, each relationship's edges, and each file skipped whole.
+        """
+        history = CsvHistory(self.spark, self.output)
+        skipped = history.skipped().select(F.lit("skipped"), "file_path", F.lit(1))
+        return label_counts(history.read()).union(skipped)
+
     def previews(self, batch_id: int, n: int = PREVIEW_ROWS) -> dict[str, DataFrame]:
         """``n`` of a stored batch's vertices and edges, and its leaders in each kind of degree."""
         tables = {

@@ -86,6 +86,14 @@ def write_tables(
     return str(folder)
 
 
+def write_files(root: Path, files: Mapping[str, str]) -> str:
+    """Write texts under their paths. A lone surrogate stands for a byte that is no UTF-8."""
+    for name, content in files.items():
+        (root / name).parent.mkdir(parents=True, exist_ok=True)
+        (root / name).write_bytes(content.encode(errors="surrogateescape"))
+    return str(root)
+
+
 def land(folder: Path, *files: Iterable[dict]) -> str:
     """Add one JSON file for each list of events to a landing folder, each newer than the last."""
     folder.mkdir(exist_ok=True)

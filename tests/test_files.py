@@ -6,16 +6,14 @@ import pandas as pd
 import pytest
 from pyspark.errors import PySparkException
 
-from bazaargraph.operators.dashboard import is_ready
 from bazaargraph.operators.events import validate_lines
 from bazaargraph.plans.history import history_compaction
 from bazaargraph.schema import EVENT_FIELDS
-from bazaargraph.sources.archive import archived_graph, read_archive_files, skipped_files
 from bazaargraph.sources.history import GraphHistory
 from bazaargraph.sources.landing import decode_events, read_events, read_lines, write_events
 from bazaargraph.sources.quarantine import ScreenedEvents
 from bazaargraph.sources.versions import VersionedTables
-from tests.support import assert_same_rows, event, events_frame, graph_of, rows_of
+from tests.support import assert_same_rows, event, events_frame, graph_of, rows_of, write_files
 
 BROKEN = [(None, None)]
 DECODED = {
@@ -26,6 +24,12 @@ DECODED = {
     '{"user_id": {"a":[1]}, "other": {"price": 2}}': [('{"a":[1]}', None)],
     '{"User_Id": "u", "price": 2.5}': [(None, 2.5)],
     '[{"user_id": "a", "price": "x"}, {"user_id": "b"}]': [("a", None), ("b", None)],
+    '{"user_id": 1e3, "price": 1e3}': [("1e3", 1000.0)],
+    '{"user_id": 12345678901234567890.5}': [("12345678901234567890.5", None)],
+    '[{"user_id": "1.0\\": 2.0"}, {"user_id" : -0.50}]': [('1.0": 2.0', None), ("-0.50", None)],
+    '{"user_id": {"price":[1E+2,"7"]}, "price": "1"}': [('{"price":[1E+2,"7"]}', None)],
+    '{"user_id": "u"}],"closed":true} junk': BROKEN,
+    '{"user_id": 01}': BROKEN,
     "[]": [],
     " \t": [],
     '{"user_id": "u", "pri': BROKEN,
@@ -41,13 +45,6 @@ DECODED = {
 }
 
 
-def write_files(root, files):
-    for name, content in files.items():
-        (root / name).parent.mkdir(parents=True, exist_ok=True)
-        (root / name).write_bytes(content.encode())
-    return str(root)
-
-
 def test_each_kind_of_line_is_decoded(spark):
     for line, expected in DECODED.items():
         lines = spark.sql("SELECT :line AS line", {"line": line})
@@ -88,28 +85,6 @@ def test_rejected_events_are_quarantined_with_their_line_and_first_fault(spark,
     )
 
 
-def test_an_archive_is_read_file_by_file_and_a_missing_folder_is_empty(spark, tmp_path):
-    root = write_files(
-        tmp_path,
-        {
-            "vertices/part-0.csv": 'id,type\r\n007,USER\r\n"a,""b""",\r\nNA',
-            "vertices/part-1.csv": 'id,type\nlost,USER\n"open,USER\n',
-            "vertices/part-2.csv": "u9,USER\n",
-            "vertices/export.csv": "id,type\nstray,USER\n",
-            "vertices/_temporary/part-3.csv": "id,type\nstray,USER\n",
-        },
-    )
-    files = read_archive_files(spark, root)
-    graph = archived_graph(files)
-    assert_same_rows(graph.vertices, [("007", "USER"), ('a,"b"', None), ("NA", None)])
-    assert_same_rows(
-        skipped_files(files),
-        [("vertices/part-1.csv", "broken_line"), ("vertices/part-2.csv", "no_header")],
-    )
-    assert graph.edges.isEmpty()
-    assert not is_ready(graph)
-
-
 def test_compacting_again_replaces_the_tables(spark, odd_dir, tmp_path):
     first = history_compaction(spark, odd_dir, str(tmp_path))
     assert_same_rows(history_compaction(spark, odd_dir, str(tmp_path)), first)
