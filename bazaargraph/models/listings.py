@@ -20,8 +20,6 @@ _PEER_GROUPS = ((("product_cat",), 1), (("product_cat", "seller_id"), 20))
 
 # How much a vote counts by where it comes from.
 _CLUE_WEIGHTS = {"seller": 3.0, "user": 1.0, "price": 2.0}
-# A clue says nothing about a category that has less than this share of its products.
-_TELLING_SHARE = 0.125
 
 
 def price_estimates(events: DataFrame) -> DataFrame:
@@ -61,13 +59,11 @@ def _clues(events: DataFrame) -> DataFrame:
 
 
 def _tallies(clues: DataFrame) -> DataFrame:
-    """Per clue, its labelled products in ``total`` and in each category that could be telling."""
+    """Per clue, its labelled products in ``total`` and in each category."""
     labelled = clues.where(present("stated_category"))
     counts = labelled.groupBy("kind", "clue", F.col("stated_category").alias("category")).count()
-    # The window holds one row per category. The filter allows for one product being taken out.
-    total = F.sum("count").over(Window.partitionBy("kind", "clue"))
-    could_tell = F.col("count") >= _TELLING_SHARE * (F.col("total") - 1)
-    return counts.withColumn("total", total).where(could_tell)
+    # The window holds one row per category.
+    return counts.withColumn("total", F.sum("count").over(Window.partitionBy("kind", "clue")))
 
 
 def _elected(clues: DataFrame) -> DataFrame:
@@ -78,7 +74,7 @@ def _elected(clues: DataFrame) -> DataFrame:
     support = (_UNITS * weight * votes / (turnout + 1)).cast("long")
     return (
         lookup(clues, _tallies(clues), ["kind", "clue"])
-        .where((votes > 0) & (votes >= _TELLING_SHARE * turnout))
+        .where(votes > 0)
         .groupBy("product_id", "category")
         .agg(F.sum(support).alias("support"))
         .groupBy("product_id")

@@ -1,77 +1,80 @@
-"""Item-based collaborative filtering, with popular products to fall back on."""
+"""Recommendations from tastes: groups of products that the same users are drawn to.
+
+Tastes are learnt by spreading labels over all links between users and products. A user's score for
+a product is the share of their history that lies in its taste, times the product's share of that
+taste's links, or else its share of all links if that is greater. Within a taste all users thus rank
+the products alike, so each user's best are found exactly without scoring the others.
+"""
 
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaargraph.operators.adjacency import both_ways
 from bazaargraph.operators.baskets import best_unseen
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import with_position
-from bazaargraph.operators.ranking import top_per_group
+from bazaargraph.operators.structure import spread_labels
 from bazaargraph.schema import LINK
 from bazaargraph.sources.scratch import materialize
 
-# Imagined users added to every audience, so that a rarely seen product says less about taste.
-_AUDIENCE_PRIOR = 10
-# Popularity decides among products that the user's own history says little about.
-_POPULARITY_WEIGHT = 0.1
+# Imagined links added to every taste, so that a tiny one is not trusted fully.
+_TASTE_PRIOR = 10
+# Votes are whole millionths, so that their sums do not depend on the order of rows.
+_UNITS = 1_000_000
 
 
-def _trails(events: DataFrame, cutoff: datetime) -> DataFrame:
-    """Each user's products before the cutoff, numbered by ``step`` in the order of first touch."""
-    first_touches = (
-        timed_events(events, *LINK)
-        .where(F.col("event_time") < cutoff)
-        .groupBy(*LINK)
-        .agg(F.min("event_time").alias("first_time"))
-    )
-    ordered = with_position(first_touches, ["user_id"], ["first_time", "product_id"], "step")
-    return ordered.select(*LINK, "step")
+def _votes(links: DataFrame, voter: str, heard_by: str) -> DataFrame:
+    """``(id, neighbour, weight)``. The more links a voter has, the less each of them says."""
+    counted = lookup(links, links.groupBy(voter).count(), voter)
+    weight = F.ceil(_UNITS / F.sqrt("count"))
+    return counted.select(voter, heard_by, weight).toDF("id", "neighbour", "weight")
 
 
-def _companions(trails: DataFrame, n_steps: int, k: int) -> DataFrame:
-    """``(product_id, related_id, count)``: the ``k`` most often within ``n_steps`` of a product."""
-    next_steps = F.explode(F.sequence(F.col("step") + 1, F.col("step") + n_steps))
-    earlier = trails.withColumn("step", next_steps).toDF("user_id", "id", "step")
-    close = earlier.join(trails.toDF("user_id", "neighbour", "step"), ["user_id", "step"])
-    counts = both_ways(close).groupBy("id", "neighbour").count()
-    best = top_per_group(counts, ["id"], [F.desc("count"), "neighbour"], k)
-    return best.drop("rank").toDF("product_id", "related_id", "count")
+def _charts(links: DataFrame, iterations: int) -> DataFrame:
+    """Each product's ``place`` and ``share`` in its ``taste``, and in the null taste of all."""
+    votes = _votes(links, *LINK), _votes(links, *reversed(LINK))
+    _, tastes = spread_labels(*map(materialize, votes), iterations)
+    both = F.explode(F.array("community", F.lit(None))).alias("taste")
+    audiences = links.groupBy("product_id").agg(F.count("*").alias("audience"))
+    entries = audiences.join(tastes, F.col("product_id") == F.col("id"))
+    entries = entries.select("product_id", "audience", both)
+    placed = with_position(entries, ["taste"], [F.desc("audience"), "product_id"], "place")
+    totals = entries.groupBy("taste").agg(F.sum("audience").alias("total"))
+    share = (F.col("audience") / (F.col("total") + _TASTE_PRIOR)).alias("share")
+    return lookup(placed, totals, "taste").select("taste", "place", "product_id", share)
 
 
-def _popular_candidates(links: DataFrame, audiences: DataFrame, k: int) -> DataFrame:
-    """Scored candidates that are sure to include each user's ``k`` most popular unseen products.
+def _candidates(links: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Scored products that are sure to include the ``k`` best unseen ones of each user's tastes.
 
-    For a user with n products these lie within the first n + k places, and each is at most k
-    places behind the top or behind one of the user's own. So no user needs a long list built.
+    For a user with n products of a taste these lie within its first n + k places, and each is at
+    most k places behind the top or behind one of the user's own. So no long list is ever built.
     """
-    baskets = links.groupBy("user_id").agg(F.count("*").alias("n_seen"))
-    score = _POPULARITY_WEIGHT * F.col("audience") / max(baskets.count(), 1)
-    chart = materialize(with_position(audiences, (), [F.desc("audience"), "product_id"], "place"))
-    own_places = lookup(lookup(links, chart, "product_id"), baskets, "user_id")
-    anchors = own_places.where(F.col("place") < F.col("n_seen") + k).select("user_id", "place")
+    own = materialize(lookup(links, charts, "product_id").select("user_id", "taste", "place"))
+    seen = own.groupBy("user_id", "taste").agg(F.count("*").alias("n_seen"))
+    leanings = lookup(seen, links.groupBy("user_id").count(), "user_id")
+    anchors = (
+        lookup(own, leanings, ["user_id", "taste"])
+        .where(F.col("place") < F.col("n_seen") + k)
+        .unionByName(leanings.withColumn("place", F.lit(0)))
+    )
     following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + k))
-    places = anchors.union(baskets.select("user_id", F.lit(0))).withColumn("place", following)
-    return lookup(places.distinct(), chart, "place").select("user_id", "product_id", score)
+    leaning = F.when(F.isnull("taste"), 1.0).otherwise(F.col("n_seen") / (F.col("count") + 1))
+    return (
+        lookup(anchors.withColumn("place", following), charts, ["taste", "place"])
+        .groupBy(*LINK)
+        .agg(F.max(leaning * F.col("share")).alias("score"))
+    )
 
 
-def recommend(
-    events: DataFrame, cutoff: datetime, k: int = 10, n_steps: int = 2, n_related: int = 10
-) -> DataFrame:
+def recommend(events: DataFrame, cutoff: datetime, k: int = 10, iterations: int = 5) -> DataFrame:
     """Rank ``k`` products for each user among those the user has no event with before ``cutoff``.
 
-    The model relates each product to the ones that users came upon shortly before or after it. A
-    product's score adds up, over the user's own products, the share of their audience that went
-    that way. Training and scoring are both linear in the links, whatever one user has touched.
+    Every link counts, and both training and scoring are linear in the links, whatever one user has
+    touched.
     """
-    links = materialize(_trails(events, cutoff))
-    audiences = materialize(links.groupBy("product_id").agg(F.count("*").alias("audience")))
-    share = (F.col("count") / (F.col("audience") + _AUDIENCE_PRIOR)).alias("score")
-    companions = lookup(_companions(links, n_steps, n_related), audiences, "product_id")
-    model = materialize(companions.select("product_id", "related_id", share))
-    reached = lookup(links, model, "product_id")
-    personal = reached.select("user_id", F.col("related_id").alias("product_id"), "score")
-    return best_unseen(personal.union(_popular_candidates(links, audiences, k)), links, k)
+    earlier = timed_events(events, *LINK).where(F.col("event_time") < cutoff)
+    links = materialize(earlier.select(*LINK).distinct())
+    return best_unseen(_candidates(links, materialize(_charts(links, iterations)), k), links, k)

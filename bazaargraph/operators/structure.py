@@ -141,14 +141,16 @@ def _adopt_labels(graph: Adjacency, labels: DataFrame) -> DataFrame:
     return votes.groupBy("id").agg(heaviest("community", "votes").alias("community"))
 
 
-def taste_communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
-    """Weighted label propagation between users and products, starting from the product ids.
+def spread_labels(
+    to_products: DataFrame, to_users: DataFrame, iterations: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``(id, community)`` of users and of products, from ``(id, neighbour, weight)`` votes.
 
-    The two sides take turns, which keeps labels from swinging back and forth between them.
+    Labels start as product ids. The two sides take turns, which keeps labels from swinging back
+    and forth between them.
     """
     if iterations < 1:
         raise ValueError("users get their first label in the first iteration")
-    to_products, to_users = interaction_links(edges)
     with Adjacency(to_products) as forward, Adjacency(to_users) as backward:
         own_labels = backward.vertices.select("id", F.col("id").alias("community"))
         users = iterate(
@@ -157,6 +159,12 @@ def taste_communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
             iterations - 1,
         )
         products = materialize(_adopt_labels(forward, users))
+    return users, products
+
+
+def taste_communities(edges: DataFrame, iterations: int = 5) -> DataFrame:
+    """Label propagation between users and products, weighted by the number of their actions."""
+    users, products = spread_labels(*interaction_links(edges), iterations)
     members = users.select("id", F.lit(USER).alias("side"), "community").union(
         products.select("id", F.lit(PRODUCT), "community")
     )
