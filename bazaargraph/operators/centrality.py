@@ -7,9 +7,12 @@ from bazaargraph.functions.values import present
 from bazaargraph.operators.adjacency import (
     STEPS_PER_JOB,
     Adjacency,
+    both_ways,
     interaction_links,
     iterate,
     neighbour_links,
+    numbered,
+    undirected_pairs,
 )
 from bazaargraph.schema import OFFER
 from bazaargraph.sources.scratch import materialize
@@ -32,8 +35,10 @@ def _random_walk(graph: Adjacency, restart: Column, iterations: int, damping: fl
 
 def pagerank(edges: DataFrame, iterations: int = 20, damping: float = DAMPING) -> DataFrame:
     """PageRank on the undirected graph; with direction, all rank would drain into the products."""
-    with Adjacency(neighbour_links(edges)) as graph:
-        return _random_walk(graph, F.lit(1 / max(graph.n_vertices, 1)), iterations, damping)
+    names, pairs = numbered(materialize(undirected_pairs(edges)))
+    with Adjacency(both_ways(pairs)) as graph:
+        scores = _random_walk(graph, F.lit(1 / max(graph.n_vertices, 1)), iterations, damping)
+    return names.join(scores.withColumnRenamed("id", "number"), "number").drop("number")
 
 
 def largest_seller(edges: DataFrame) -> str | None:
