@@ -7,8 +7,9 @@ here are exact for all users and products without doing so.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bazaargraph.functions.values import fan_out, present
+from bazaargraph.functions.values import present
 from bazaargraph.operators.joins import lookup, tiled_join
+from bazaargraph.operators.overlap import closest_partners
 from bazaargraph.operators.ranking import top_per_group
 from bazaargraph.operators.sales import purchases
 from bazaargraph.schema import LINK
@@ -81,28 +82,10 @@ def association_rules(links: DataFrame) -> DataFrame:
     return pairs.withColumns({"confidence": n_both / n_a, "lift": n_both * n_users / (n_a * n_b)})
 
 
-def related_products(links: DataFrame, k: int = 10) -> DataFrame:
-    """``(product_id, related_id, n_both)``: each product's ``k`` with most common users.
-
-    Ties go to the lesser id. Places that ``repeated_pairs`` leaves open go to partners with one
-    common user, in order of id, and those are among the k + 1 least ids of some basket.
-    """
-    repeated = repeated_pairs(links).select(
-        fan_out(
-            {"product_id": "product_a", "related_id": "product_b"},
-            {"product_id": "product_b", "related_id": "product_a"},
-        ),
-        "n_both",
-    )
-    least_ids = top_per_group(links, ["user_id"], ["product_id"], k + 1)
-    single = (
-        lookup(links, least_ids.select(*LINK).toDF("user_id", "related_id"), "user_id")
-        .where(F.col("product_id") != F.col("related_id"))
-        .select("product_id", "related_id", F.lit(1))
-    )
-    partners = repeated.union(single).groupBy("product_id", "related_id")
-    counted = partners.agg(F.max("n_both").alias("n_both"))
-    return top_per_group(counted, ["product_id"], [F.desc("n_both"), "related_id"], k).drop("rank")
+def related_products(links: DataFrame, k: int = 10, bulk_basket: int = BULK_BASKET) -> DataFrame:
+    """``(product_id, related_id, n_both)``: the ``k`` with most common users, lesser ids first."""
+    partners = closest_partners(links.select("product_id", "user_id"), k, bulk_key=bulk_basket)
+    return partners.select("item", "partner", "n_shared").toDF("product_id", "related_id", "n_both")
 
 
 def best_unseen(candidates: DataFrame, links: DataFrame, k: int) -> DataFrame:

@@ -1,13 +1,15 @@
 """What sells, who sells it, and how interest turns into purchases."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bazaargraph.functions.clock import HOUR
 from bazaargraph.functions.values import fan_out, present, revenue
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
-from bazaargraph.operators.ranking import top_per_group
+from bazaargraph.operators.ranking import heaviest, top_per_group
 from bazaargraph.schema import EVENT_FIELDS, INTENT, LIKE, LINK, PURCHASE, USER_ACTIONS
+from bazaargraph.sources.scratch import materialize
 
 
 def purchases(events: DataFrame) -> DataFrame:
@@ -103,3 +105,41 @@ def seller_scorecard(events: DataFrame) -> DataFrame:
         F.count_if(is_user & (F.col("n_purchases") >= 2)).alias("n_repeat_buyers"),
         F.sum("revenue").alias("revenue"),
     )
+
+
+def time_to_first_sale(events: DataFrame) -> DataFrame:
+    """Per category, the Kaplan-Meier curve of the whole hours that products wait for a sale.
+
+    A product waits from its first event, and counts under its commonest category. One that is
+    never bought is at risk until the last event of all.
+    """
+    time = F.unix_micros("event_time")
+    products = materialize(
+        timed_events(events, "product_id")
+        .groupBy("product_id", "product_cat")
+        .agg(
+            F.count("product_cat").alias("n_stated"),
+            F.min(time).alias("first"),
+            F.max(time).alias("last"),
+            F.min(F.when(F.col("action_type") == PURCHASE, time)).alias("sold"),
+        )
+        .groupBy("product_id")
+        .agg(
+            heaviest("product_cat", "n_stated").alias("product_cat"),
+            F.min("first").alias("first"),
+            F.max("last").alias("last"),
+            F.min("sold").alias("sold"),
+        )
+    )
+    (end,) = products.agg(F.max("last")).first()
+    hours = F.call_function("div", F.coalesce("sold", F.lit(end)) - F.col("first"), F.lit(HOUR))
+    # The windows hold one row per hour of waiting.
+    category = Window.partitionBy("product_cat")
+    n_at_risk = F.sum(F.col("n_sold") + F.col("n_unsold"))
+    survival = F.product(1 - F.col("n_sold") / F.col("n_at_risk"))
+    return (
+        products.groupBy("product_cat", hours.alias("wait_hours"))
+        .agg(F.count("sold").alias("n_sold"), F.count_if(F.isnull("sold")).alias("n_unsold"))
+        .withColumn("n_at_risk", n_at_risk.over(category.orderBy(F.desc("wait_hours"))))
+        .withColumn("survival", survival.over(category.orderBy("wait_hours")))
+    )

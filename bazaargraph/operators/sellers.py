@@ -1,7 +1,7 @@
 """Whom a seller meets through its products: users on the one hand, rivals on the other.
 
-In both operators every pair that shares a product is a row of the result, so the pairs cannot be
-avoided. The inputs are made distinct first and the pairs of a busy product are spread over tiles.
+Where every pair that shares a product is a row of the result, the pairs cannot be avoided.
+The inputs are made distinct first and the pairs of a busy product are spread over tiles.
 """
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import present, usable_price
 from bazaargraph.operators.joins import lookup, tiled_join
+from bazaargraph.operators.overlap import closest_partners
 from bazaargraph.schema import OFFER, PURCHASE, SELLER, USER, USER_ACTIONS, Graph
 from bazaargraph.sources.scratch import materialize
 
@@ -55,3 +56,10 @@ def competing_sellers(events: DataFrame) -> DataFrame:
             F.count_if(F.col("price_b") < F.col("price_a")).alias("n_b_cheaper"),
         )
     )
+
+
+def closest_rivals(events: DataFrame, k: int = 5) -> DataFrame:
+    """Each seller's ``k`` rivals with the greatest share of common products, lesser ids first."""
+    offers = events.where(present("seller_id", "product_id")).select("seller_id", "product_id")
+    rivals = closest_partners(materialize(offers.distinct()), k, relative=True)
+    return rivals.toDF("seller_id", "rank", "rival_id", "n_shared", "overlap")

@@ -21,6 +21,7 @@ from bazaargraph.plans import (
     graph,
     history,
     ingestion,
+    moderation,
     predictions,
     reports,
     upserts,
@@ -37,6 +38,7 @@ _MODULES = (
     behaviour,
     reports,
     baskets,
+    moderation,
     algorithms,
     estimates,
     predictions,

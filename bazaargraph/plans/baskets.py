@@ -117,3 +117,21 @@ SELECT a.seller_id AS seller_a, b.seller_id AS seller_b, count(*) AS n_shared,
        count(*) FILTER (b.best < a.best) AS n_b_cheaper
 FROM offers a JOIN offers b USING (product_id) WHERE a.seller_id < b.seller_id
 GROUP BY a.seller_id, b.seller_id, a.n_offered, b.n_offered"""
+
+
+def closest_rivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List each seller's five nearest competitors, by how far their ranges of products overlap."""
+    return sellers.closest_rivals(stored_events(spark, data_dir))
+
+
+CLOSEST_RIVALS_SQL = f"""
+WITH pairs AS (
+    SELECT unnest([seller_a, seller_b]) AS seller_id, unnest([seller_b, seller_a]) AS rival_id,
+           n_shared, overlap
+    FROM ({COMPETING_SELLERS_SQL})
+)
+SELECT seller_id,
+       CAST(row_number() OVER (PARTITION BY seller_id ORDER BY overlap DESC, rival_id) AS INT)
+           AS rank,
+       rival_id, n_shared, overlap
+FROM pairs QUALIFY rank <= 5"""

@@ -125,6 +125,32 @@ SELECT product_id, count(DISTINCT user_id) AS n_liked,
 FROM intended GROUP BY product_id"""
 
 
+def time_to_first_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how long products wait for their first sale, as a survival curve per category."""
+    return sales.time_to_first_sale(stored_events(spark, data_dir))
+
+
+TIME_TO_FIRST_SALE_SQL = f"""
+WITH {STORED}, used AS (FROM timed WHERE product_id IS NOT NULL), categories AS (
+    SELECT product_id, product_cat FROM used GROUP BY product_id, product_cat
+    QUALIFY row_number() OVER (
+        PARTITION BY product_id ORDER BY count(product_cat) DESC, product_cat) = 1
+), waits AS (
+    SELECT product_id, min(event_time) FILTER (action_type = 'ACHAT') AS sold,
+           (epoch_us(coalesce(sold, (SELECT max(event_time) FROM used)))
+            - epoch_us(min(event_time))) // 3600000000 AS wait_hours
+    FROM used GROUP BY product_id
+), hours AS (
+    SELECT product_cat, wait_hours, count(sold) AS n_sold, count(*) - count(sold) AS n_unsold,
+           CAST(sum(count(*)) OVER (PARTITION BY product_cat ORDER BY wait_hours DESC) AS BIGINT)
+               AS n_at_risk
+    FROM waits JOIN categories USING (product_id) GROUP BY product_cat, wait_hours
+)
+SELECT *, product(1 - n_sold / n_at_risk) OVER (PARTITION BY product_cat ORDER BY wait_hours)
+              AS survival
+FROM hours"""
+
+
 def top_products_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank each category's ten best-selling products by distinct buyers."""
     return sales.best_sellers(stored_events(spark, data_dir))

@@ -17,6 +17,10 @@ class VersionedTables:
         self._spark = spark
         self._folder = folder
 
+    def is_empty(self) -> bool:
+        """Whether no version has been published yet."""
+        return self._version() == 0
+
     def current(self) -> str:
         """The folder of the highest version."""
         return f"{self._folder}/v{self._version()}"

@@ -19,6 +19,8 @@ _CITIES = ["Town", " town ", "TOWN", "Évry", "évry", "", "  ", None]
 _CATEGORIES = ["Tools", "Tools", "Toys", "Toys", "toys", "", None]
 _ACTIONS = [*["AIME", "VOUT", "ACHAT"] * 6, "PROPOSE", "achat", "", None]
 _PRICES = [*[10.0, 12.5, 20.0] * 4, 0.1, 5000.0, 0.0, -3.0, math.inf, math.nan, None]
+_ROLES = ["USER", "USER", "SELLER", None]
+_VERDICTS = ["clear", "clear", "Robot", "robot", "self_dealing", "ring", None]
 _UNREADABLE = [None, "", "soon", "2025-02-30T10:00:00", "2025-03-13", "2025-03-13 10:00:00"]
 # Seconds after midnight of 3 March: moments on five days, and distances from such a moment.
 _MOMENTS = [day * _DAY + second for day in (6, 9, 10, 11, 12) for second in (0, 19_800)]
@@ -127,7 +129,7 @@ _HISTORY_FILES = [
 
 
 def odd_tables(seed: int = 1) -> dict[str, list]:
-    """The rows of all five stored tables."""
+    """The rows of all stored tables."""
     random = Random(seed)
     vertices, edges = _history(random)
     return {
@@ -136,4 +138,9 @@ def odd_tables(seed: int = 1) -> dict[str, list]:
         "vertex_history": vertices,
         "edge_history": edges,
         "history_files": _HISTORY_FILES,
+        "audit_events": _events(random, 900),
+        "account_reviews": [
+            (n, _id(random, "us"[n % 2], 25), random.choice(_ROLES), random.choice(_VERDICTS))
+            for n in random.sample(range(200), 60)
+        ],
     }

@@ -11,14 +11,18 @@ from pyspark.sql import functions as F
 
 from bazaargraph.operators import adjacency, baskets, joins
 from bazaargraph.operators.joins import balanced_join, lookup, tiled_join
+from bazaargraph.operators.moderation import buying_partners
 from bazaargraph.operators.ordering import (
     lower_median,
     with_earlier_sum,
     with_position,
     with_slices,
+    with_trailing_sum,
 )
+from bazaargraph.operators.overlap import closest_partners
 from bazaargraph.operators.similarity import similar_products
 from bazaargraph.operators.squares import user_squares
+from bazaargraph.operators.timelines import rate_alerts
 from bazaargraph.plans import JOBS
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_of
 
@@ -99,6 +103,22 @@ def test_earlier_sums_equal_those_of_a_plain_window(skewed):
     assert_same_rows(summed, skewed.withColumn("before", plain))
 
 
+def test_trailing_sums_include_ties_and_both_ends_of_the_span(skewed):
+    timed = skewed.withColumn("time", F.timestamp_micros("value"))
+    plain = F.sum("id").over(Window.partitionBy("key").orderBy("value").rangeBetween(-7, 0))
+    summed = with_trailing_sum(timed, ["key"], "time", "id", 7, "total")
+    assert_same_rows(summed, timed.withColumn("total", plain))
+
+
+def test_a_million_events_of_one_user_in_thirty_seconds_are_counted(spark):
+    ticks = spark.range(1_000_001).selectExpr(
+        "'robot' AS user_id", "timestamp_micros(30 * id) AS event_time", "1L AS n_events"
+    )
+    alerts = rate_alerts(ticks).select("user_id", F.unix_micros("first_alert"), "peak_load")
+    # The first event is exactly thirty seconds before the last, so no span holds both.
+    assert_same_rows(alerts, [("robot", 270, 1_000_000)])
+
+
 def test_the_median_is_exact(skewed):
     groups = rows_of(skewed.groupBy("key").agg(F.collect_list("value")))
     assert_same_rows(
@@ -117,6 +137,38 @@ def test_setting_bulk_users_aside_loses_no_pair(spark, bulk_basket):
     )
 
 
+@pytest.mark.parametrize("relative", [False, True])
+@pytest.mark.parametrize("bulk_key", [0, 3, 10, 100])
+def test_closest_partners_equal_those_of_all_pairs(spark, bulk_key, relative):
+    audiences, expected = random_audiences(bulk_key), []
+    for item, own in audiences.items():
+        scored = sorted(
+            (-len(own & users) / (len(own | users) if relative else 1), other, len(own & users))
+            for other, users in audiences.items()
+            if other != item and own & users
+        )
+        expected += [(item, n, *row[1:], -row[0]) for n, row in enumerate(scored[:6], start=1)]
+    links = links_of(spark, audiences).select("product_id", "user_id")
+    partners = closest_partners(links, 6, relative, bulk_key)
+    assert_same_rows(partners.withColumn("score", F.col("score").cast("double")), expected)
+
+
+def test_two_buyers_of_the_same_many_products_are_not_paired_up(spark):
+    links = spark.range(100_000).selectExpr("id % 2 AS user_id", "id div 2 AS product_id")
+    related = baskets.related_products(links).groupBy("related_id", "n_both").count()
+    assert_same_rows(related, [*[(n, 2, 49_999) for n in range(10)], (10, 2, 10)])
+
+
+def test_the_crowd_at_two_flash_sales_is_not_paired_up(spark):
+    events = spark.range(300_000).selectExpr(
+        "'2025-03-03T10:00:00' AS timestamp",
+        "'ACHAT' AS action_type",
+        "id div 3 AS user_id",
+        "if(id % 3 < 2, id % 3, 2 + greatest(id div 3, 1)) AS product_id",
+    )
+    assert_same_rows(buying_partners(events), [(0, 1)])
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.5, 0.8])
 def test_pairing_by_early_users_misses_no_similar_products(spark, threshold):
     audiences = random_audiences(7)
