@@ -48,12 +48,13 @@ def read_ranks(path: str) -> dict[bytes, int]:
 
 def _implied_merges(ranks: Mapping[bytes, int]) -> MergeTable:
     """Any two tokens merge if together they spell a token, and at that token's rank."""
-    return merge_table(
+    merges = (
         (rank, ranks[token[:cut]], ranks[token[cut:]], rank)
         for token, rank in ranks.items()
         for cut in range(1, len(token))
         if token[:cut] in ranks and token[cut:] in ranks
     )
+    return merge_table(merges, max(ranks.values()))
 
 
 def _in_order(value: str) -> Column:

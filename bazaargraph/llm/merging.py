@@ -6,23 +6,20 @@ from heapq import heapify, heappop, heappush
 # Left in the place of a symbol that has been merged into the one before it.
 ABSORBED = -1
 
-# Two symbols, or a rank and a position, are packed into one integer of twice this many bits.
-_HALF = 32
-_LOW_HALF = 2**_HALF - 1
-
 # A memo is emptied at this many characters; an entry's own overhead counts as some more.
 _MEMO_CHARACTERS = 12_000_000
 _ENTRY_CHARACTERS = 16
 
-# The rank of each packed pair that merges, and the symbol that each rank makes.
-MergeTable = tuple[dict[int, int], dict[int, int]]
+# For each symbol, the rank of its merge with each one that may follow; and what each rank makes.
+MergeTable = tuple[list[dict[int, int]], dict[int, int]]
 
 
-def merge_table(merges: Iterable[tuple[int, int, int, int]]) -> MergeTable:
+def merge_table(merges: Iterable[tuple[int, int, int, int]], greatest_symbol: int) -> MergeTable:
     """Index ``(rank, left, right, merged)`` rules for ``merge_pairs``."""
-    ranks, products = {}, {}
+    # The one entry more is that of ``ABSORBED``, which merges with nothing.
+    ranks, products = [{} for _ in range(greatest_symbol + 2)], {}
     for rank, left, right, merged in merges:
-        ranks[left << _HALF | right] = rank
+        ranks[left][right] = rank
         products[rank] = merged
     return ranks, products
 
@@ -33,31 +30,30 @@ def merge_pairs(symbols: list[int], table: MergeTable) -> int:
     Returns the number of merges. Heap entries that a merge has outdated are skipped when they
     come up, so n symbols take O(n log n) steps.
     """
-    ranks, products = table
-    rank_of, size = ranks.get, len(symbols)
+    (ranks, products), size = table, len(symbols)
+    # An entry is one number that sorts by rank and then by position.
     heap = [
-        rank << _HALF | at
+        rank * size + at
         for at in range(size - 1)
-        if (rank := rank_of(symbols[at] << _HALF | symbols[at + 1])) is not None
+        if (rank := ranks[symbols[at]].get(symbols[at + 1])) is not None
     ]
     heapify(heap)
-    before, after = list(range(-1, size)), list(range(1, size + 1))
-    n_merges = 0
+    before = list(range(-1, size + 1))
+    after, n_merges = before[2:], 0
     while heap:
-        entry = heappop(heap)
-        rank, left = entry >> _HALF, entry & _LOW_HALF
+        rank, left = divmod(heappop(heap), size)
         right = after[left]
-        if right == size or rank_of(symbols[left] << _HALF | symbols[right]) != rank:
+        if right == size or ranks[symbols[left]].get(symbols[right]) != rank:
             continue
         symbols[left] = merged = products[rank]
         symbols[right] = ABSORBED
         n_merges += 1
         previous, following = before[left], after[right]
         after[left], before[following] = following, left
-        if previous >= 0 and (rank := rank_of(symbols[previous] << _HALF | merged)) is not None:
-            heappush(heap, rank << _HALF | previous)
-        if following < size and (rank := rank_of(merged << _HALF | symbols[following])) is not None:
-            heappush(heap, rank << _HALF | left)
+        if previous >= 0 and (rank := ranks[symbols[previous]].get(merged)) is not None:
+            heappush(heap, rank * size + previous)
+        if following < size and (rank := ranks[merged].get(symbols[following])) is not None:
+            heappush(heap, rank * size + left)
     return n_merges
 
 

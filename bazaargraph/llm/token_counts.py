@@ -22,10 +22,11 @@ from bazaargraph.llm.tokenizer_spec import (
 def _listed_merges(model: dict) -> MergeTable:
     symbol = model["vocab"]
     pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-    return merge_table(
+    merges = (
         (rank, symbol[left], symbol[right], symbol[left + right])
         for rank, (left, right) in enumerate(pairs)
     )
+    return merge_table(merges, max(symbol.values()))
 
 
 def _token_count(spark: SparkSession, text: Column, spec: dict) -> Column:

@@ -31,7 +31,7 @@ def test_the_heap_merges_as_a_search_for_the_lowest_pair_would(symbols, rules):
     while found := [(ranks[p], at) for at, p in enumerate(pairwise(expected)) if p in rules]:
         _, at = min(found)
         expected[at : at + 2] = [rules[expected[at], expected[at + 1]]]
-    n_merges = merge_pairs(symbols, merge_table((ranks[p], *p, rules[p]) for p in rules))
+    n_merges = merge_pairs(symbols, merge_table([(ranks[p], *p, rules[p]) for p in rules], 4))
     assert [symbol for symbol in symbols if symbol != ABSORBED] == expected
     assert len(symbols) - n_merges == len(expected)
 
