@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 # The text that a task works on at a time. A longer text is a portion of its own.
 PORTION_BYTES = 2 * 2**20
 
+# A text's token ids travel as one binary value of these, which Spark moves without looking inside.
+ID_TYPE = np.dtype("<u4")
+
 
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each item begins when items of these lengths are laid end to end, then their end."""
@@ -53,11 +56,29 @@ def gather_lists(table: pa.ListArray, picks: pa.Array, offsets: np.ndarray) -> p
     return list_array(picked.offsets.to_numpy()[offsets], picked.values)
 
 
+def pack_ids(lists: pa.Array) -> pa.Array:
+    """Lists of token ids in their packed form. A null list gives no bytes."""
+    ids = lists.flatten().to_numpy().astype(ID_TYPE)
+    return binary_array(ID_TYPE.itemsize * list_offsets(lists), ids)
+
+
+def unpack_ids(packed: pa.Array) -> pa.Array:
+    """Packed token ids as lists. Null gives an empty list."""
+    runs = packed.fill_null(b"").to_pylist()
+    ids = np.frombuffer(b"".join(runs), ID_TYPE).astype(np.int32)
+    return list_array(offsets_of(list(map(len, runs))) // ID_TYPE.itemsize, ids)
+
+
 def packed_ids(ids: Column | str) -> Column:
-    """An array of token ids as little-endian unsigned 32-bit integers; null gives no bytes."""
+    """``pack_ids`` on a column of arrays."""
+    return F.arrow_udf(pack_ids, "binary")(ids)
+
+
+def unpacked_ids(packed: Column | str) -> Column:
+    """``unpack_ids`` on a binary column."""
+    return F.arrow_udf(unpack_ids, "array<int>")(packed)
 
-    @F.arrow_udf("binary")
-    def pack(lists: pa.Array) -> pa.Array:
-        return binary_array(4 * list_offsets(lists), lists.flatten().to_numpy().astype("<u4"))
 
-    return pack(ids)
+def id_count(packed: Column | str) -> Column:
+    """The number of packed token ids."""
+    return (F.length(packed) / ID_TYPE.itemsize).cast("long")

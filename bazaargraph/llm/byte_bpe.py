@@ -6,7 +6,7 @@ it, both go on alike, and the two are stitched there. The pieces between stitche
 """
 
 import base64
-from array import array
+import struct
 from bisect import bisect_right
 from collections.abc import Iterator, Mapping
 from itertools import accumulate
@@ -19,14 +19,13 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bazaargraph.llm.arrays import (
-    PORTION_BYTES,
     binary_array,
     gather_lists,
     list_array,
     list_offsets,
     offsets_of,
-    portions,
     text_portions,
+    unpack_ids,
 )
 from bazaargraph.llm.corpus import document_key, whole_text
 from bazaargraph.llm.merging import ABSORBED, Memo, MergeTable, merge_pairs, merge_table
@@ -57,9 +56,9 @@ def _implied_merges(ranks: Mapping[bytes, int]) -> MergeTable:
     return merge_table(merges, max(ranks.values()))
 
 
-def _in_order(value: str) -> Column:
-    """Aggregate the values of one text's chunks into an array, by their ``index``."""
-    return F.sort_array(F.collect_list(F.struct("index", value)))[value]
+def _joined(name: str) -> Column:
+    """Aggregate: the texts or bytes of one document's chunks, end to end."""
+    return F.expr(f"listagg({name}) WITHIN GROUP (ORDER BY index)")
 
 
 def _chunks(texts: DataFrame, size: int, overlap: int) -> DataFrame:
@@ -118,7 +117,7 @@ def _pieces(chunks: DataFrame, stitches: DataFrame, size: int) -> DataFrame:
         placed.where(~F.col("stitched"))
         .withColumn("body", F.left("text", F.lit(size)))
         .groupBy("key", "copies")
-        .agg(F.min("index").alias("index"), F.array_join(_in_order("body"), "").alias("text"))
+        .agg(F.min("index").alias("index"), _joined("body").alias("text"))
         .withColumn("length", F.length("text"))
     )
     return apart.unionByName(rejoined)
@@ -145,6 +144,8 @@ class ByteBpe:
     ) -> DataFrame:
         """``(doc_id, ids)`` for every row, repeated or not. Other columns are ignored.
 
+        The ids are packed as little-endian 32-bit integers; ``unpacked_ids`` makes them an array.
+
         A null or empty text has no ids. A text of one chunk has no seam and is not shuffled. If
         two chunks share no boundary, as under a pre-token longer than the overlap, their text is
         encoded as one piece. The sizes therefore change the plan, never the ids.
@@ -159,7 +160,7 @@ class ByteBpe:
             _pieces(chunks, stitches, chunk_chars)
             .withColumn("ids", self._encoded("text", "length"))
             .groupBy("key", "copies")
-            .agg(F.flatten(_in_order("ids")).alias("ids"))
+            .agg(_joined("ids").alias("ids"))
             .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
             .select("key.doc_id", "ids")
         )
@@ -173,10 +174,10 @@ class ByteBpe:
         def encode_pretoken(pretoken: str) -> bytes:
             spelling = pretoken.encode()
             if (whole := ranks.value.get(spelling)) is not None:
-                return array("i", [whole]).tobytes()
+                return struct.pack("<I", whole)
             symbols = [byte_ids[byte] for byte in spelling]
-            merge_pairs(symbols, merges.value)
-            return array("i", [symbol for symbol in symbols if symbol != ABSORBED]).tobytes()
+            n_ids = len(symbols) - merge_pairs(symbols, merges.value)
+            return struct.pack(f"<{n_ids}I", *[symbol for symbol in symbols if symbol != ABSORBED])
 
         def encode_piece(text: str, length: int, encoded: Memo) -> bytes:
             pretokens = split(text)
@@ -184,19 +185,18 @@ class ByteBpe:
                 del pretokens[bisect_right(list(accumulate(map(len, pretokens))), length) :]
             return b"".join(map(encoded.__getitem__, pretokens))
 
-        @F.arrow_udf("array<int>")
+        @F.arrow_udf("binary")
         def encode_pieces(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
             encoded = Memo(encode_pretoken)
             for texts, lengths in batches:
                 for portion in text_portions(texts):
                     pieces = zip(texts[portion].to_pylist(), lengths[portion].to_pylist())
-                    ids = [np.frombuffer(encode_piece(*piece, encoded), "i") for piece in pieces]
-                    yield list_array(offsets_of(list(map(len, ids))), np.concatenate(ids))
+                    yield pa.array([encode_piece(*piece, encoded) for piece in pieces], pa.binary())
 
         return encode_pieces(text, length)
 
     def decoded(self, ids: Column | str) -> Column:
-        """The raw bytes of the tokens, end to end. Null gives none; an unknown id is an error."""
+        """The raw bytes of packed ids, end to end. Null gives none; an unknown id is an error."""
         ranks = self._ranks
 
         @F.arrow_udf("binary")
@@ -204,12 +204,13 @@ class ByteBpe:
             known = pa.array(ranks.value.values(), pa.int32())
             letters = np.frombuffer(b"".join(ranks.value), np.uint8)
             spellings = list_array(offsets_of(list(map(len, ranks.value))), letters)
-            for lists in batches:
-                for portion in portions(4 * np.diff(list_offsets(lists)), PORTION_BYTES):
-                    picks = pc.index_in(lists[portion].flatten(), known)
+            for packed in batches:
+                for portion in text_portions(packed):
+                    lists = unpack_ids(packed[portion])
+                    picks = pc.index_in(lists.flatten(), known)
                     if picks.null_count:
                         raise ValueError("a token id is not in the vocabulary")
-                    texts = gather_lists(spellings, picks, list_offsets(lists[portion]))
+                    texts = gather_lists(spellings, picks, list_offsets(lists))
                     yield binary_array(list_offsets(texts), texts.flatten().to_numpy())
 
-        return decode_ids(ids)
+        return decode_ids(F.coalesce(ids, F.lit(b"")))

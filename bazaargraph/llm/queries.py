@@ -6,7 +6,7 @@ Where plain SQL can state a job's result, that statement stands below the job, i
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaargraph.llm.arrays import packed_ids
+from bazaargraph.llm.arrays import id_count
 from bazaargraph.llm.byte_bpe import ByteBpe, read_ranks
 from bazaargraph.llm.corpus import read_corpus_table, tokenizer_file, whole_text
 from bazaargraph.llm.decontamination import flag_contaminated
@@ -41,8 +41,8 @@ def token_files(
     return store.documents().select(
         "doc_id",
         "start",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.crc32(packed_ids("ids")).alias("ids_crc32"),
+        id_count("ids").alias("n_tokens"),
+        F.crc32("ids").alias("ids_crc32"),
     )
 
 
@@ -157,8 +157,8 @@ def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> D
     codec = ByteBpe(docs.sparkSession, read_ranks(tokenizer_file(RANKS, tokenizer_dir)))
     return codec.encode(docs).select(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(packed_ids("ids"), 256).alias("ids_sha256"),
+        id_count("ids").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2(codec.decoded("ids"), 256).alias("decoded_sha256"),
         "ids",
     )

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bazaargraph.llm.arrays import list_array, list_offsets, text_portions
+from bazaargraph.llm.arrays import list_array, list_offsets, pack_ids, text_portions
 from bazaargraph.llm.corpus import document_key, whole_text
 from bazaargraph.llm.library_encoder import LibraryEncoder
 from bazaargraph.llm.sequence_files import (
@@ -146,17 +146,20 @@ class TokenStore:
         return with_earlier_sum(self.manifest(), (), _FILE_ORDER, F.col(counted), "before")
 
     def documents(self) -> DataFrame:
-        """``(doc_id, start, ids)`` from the files. ``start`` counts all earlier documents' ids."""
+        """``(doc_id, start, ids)`` from the files. ``start`` counts all earlier documents' ids.
+
+        The ids are packed as little-endian 32-bit integers; ``unpacked_ids`` makes them an array.
+        """
         files, files_uri = self._files("n_tokens"), self.files_uri
 
         def read_documents(listing: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for file, before in _opened(files_uri, listing):
                 for doc_ids, starts, ids in file.documents():
-                    ids = ids.cast(pa.list_(pa.int32()))
+                    ids = pack_ids(ids)
                     yield pa.record_batch({"doc_id": doc_ids, "start": before + starts, "ids": ids})
 
         doc_id_type = files.schema["first_doc_id"].dataType.simpleString()
-        return files.mapInArrow(read_documents, f"doc_id {doc_id_type}, start long, ids array<int>")
+        return files.mapInArrow(read_documents, f"doc_id {doc_id_type}, start long, ids binary")
 
     def sequences(self) -> DataFrame:
         """``(sequence, input_ids, attention_mask)``, numbered from 0 through the whole store."""

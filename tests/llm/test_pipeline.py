@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from bazaargraph.llm.arrays import unpacked_ids
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, rank_encoding, table
 from tests.support import assert_same_rows
 
@@ -47,4 +48,4 @@ def test_each_filter_drops_only_its_own_cases(spark, tmp_path):
 def test_what_is_left_is_encoded(spark, tmp_path, rows, kept):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows))
     expected = [(doc_id, rank_encoding().encode_ordinary(text or "")) for doc_id, text in kept]
-    assert_same_rows(result.select("doc_id", "ids"), expected)
+    assert_same_rows(result.select("doc_id", unpacked_ids("ids")), expected)

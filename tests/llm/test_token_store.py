@@ -10,6 +10,7 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
+from bazaargraph.llm.arrays import unpacked_ids
 from bazaargraph.llm.corpus import tokenizer_file
 from bazaargraph.llm.library_encoder import LibraryEncoder
 from bazaargraph.llm.queries import TOKENIZER, token_files
@@ -29,6 +30,10 @@ from tests.support import assert_same_rows, rows_of
 ROWS = [*ODD_DOCUMENTS, *enumerate(awkward_texts(200), start=100)]
 
 
+def read_back(store):
+    return store.documents().withColumn("ids", unpacked_ids("ids")).orderBy("start")
+
+
 @pytest.fixture(scope="module")
 def store(spark, tmp_path_factory):
     store = TokenStore(spark, str(tmp_path_factory.mktemp("store") / "with space"))
@@ -45,7 +50,7 @@ def test_an_array_of_texts_gets_the_ids_of_each_whole_text(name, texts):
 
 
 def test_documents_come_back_whole_and_in_order(store):
-    doc_ids, starts, ids = zip(*rows_of(store.documents().orderBy("start")))
+    doc_ids, starts, ids = zip(*rows_of(read_back(store)))
     assert_same_rows(zip(doc_ids, ids), [(n, [*library_ids(text), 0]) for n, text in ROWS])
     assert doc_ids == (None, None, *sorted(doc_ids[2:]))
     assert starts == tuple(accumulate(map(len, ids[:-1]), initial=0))
@@ -56,7 +61,7 @@ def test_sequences_are_equally_long_and_their_masks_hide_only_padding(store):
     assert numbers == tuple(range(len(numbers)))
     assert set(map(len, ids + masks)) == {16}
     real = [token for row in zip(ids, masks) for token, counts in zip(*row) if counts]
-    assert real == [n for row in store.documents().orderBy("start").collect() for n in row.ids]
+    assert real == [n for row in read_back(store).collect() for n in row.ids]
     assert sum(not all(mask) for mask in masks) <= store.manifest().count()
 
 
@@ -98,7 +103,7 @@ def test_ids_beyond_16_bits_are_kept(spark, tmp_path):
     store = TokenStore(spark, str(tmp_path / "store"))
     store.write(documents(spark, [(1, text)]), str(tmp_path / "large.json"), 9)
     assert max(tokenizer.encode(text).ids) >= 2**16
-    assert_same_rows(store.documents(), [(1, 0, [*tokenizer.encode(text).ids, 9])])
+    assert_same_rows(read_back(store), [(1, 0, [*tokenizer.encode(text).ids, 9])])
 
 
 def test_an_empty_table_gives_an_empty_store(spark, tmp_path):
