@@ -145,6 +145,12 @@ class TokenStore:
         """Each file with the sum of a count over the files ``before`` it, spread over tasks."""
         return with_earlier_sum(self.manifest(), (), _FILE_ORDER, F.col(counted), "before")
 
+    def index(self) -> DataFrame:
+        """``(uri, first_sequence, n_sequences)``: which ``SequenceFile`` holds which sequences."""
+        uri = F.concat(F.lit(f"{self.files_uri}/"), "file").alias("uri")
+        files = self._files("n_sequences")
+        return files.select(uri, F.col("before").alias("first_sequence"), "n_sequences")
+
     def documents(self) -> DataFrame:
         """``(doc_id, start, ids)`` from the files. ``start`` counts all earlier documents' ids.
 

@@ -82,6 +82,13 @@ def test_any_sequence_is_read_in_place(store):
             file[len(file)]
 
 
+def test_the_index_leads_to_a_sequence_by_its_number(store):
+    (entry,) = store.index().where("900 - first_sequence BETWEEN 0 AND n_sequences - 1").collect()
+    with SequenceFile(entry.uri) as file:
+        ids, mask = (values.to_pylist() for values in file[900 - entry.first_sequence])
+    assert_same_rows(store.sequences().where("sequence = 900"), [(900, ids, mask)])
+
+
 def test_a_finished_store_is_never_overwritten(spark, store):
     with pytest.raises(FileExistsError):
         store.write(documents(spark, []), tokenizer_file(TOKENIZER), 0)
