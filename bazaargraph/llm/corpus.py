@@ -41,6 +41,13 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
+def join_by_key(docs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join ``docs`` to a table that holds their ``document_key`` under the spare name ``key``."""
+    # Left to the join, this cast would hide the partitioning from a window that follows.
+    keyed = docs.withColumn(key, document_key().cast(table.schema[key].dataType))
+    return keyed.join(table, key, how)
+
+
 def copy_number(docs: DataFrame, key: str) -> Column:
     """Number the rows that share ``key`` from 0, in an order that only their values decide."""
     others = ["`" + name.replace("`", "``") + "`" for name in docs.drop("text").columns]
@@ -61,8 +68,7 @@ def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     """One row of ``docs`` for each ``document_key`` in the one column of ``keys``."""
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
     return (
-        docs.withColumn(key, document_key())
-        .join(keys.toDF(key), key, "left_semi")
+        join_by_key(docs, keys.toDF(key), key, "left_semi")
         .withColumn(copy, copy_number(docs, key))
         .where(F.col(copy) == 0)
         .drop(key, copy)

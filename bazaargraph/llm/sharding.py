@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
-from bazaargraph.llm.corpus import copy_number, document_key, spare_name, whole_text
+from bazaargraph.llm.corpus import copy_number, document_key, join_by_key, spare_name, whole_text
 from bazaargraph.operators.joins import balanced_join
 from bazaargraph.operators.ordering import with_earlier_sum
 from bazaargraph.sources.scratch import LoopState, materialize
@@ -131,8 +131,7 @@ def with_shards(
     )
     key = spare_name(docs, "key")
     return (
-        docs.withColumn(key, document_key())
-        .join(slots.select(F.col("key").alias(key), "shard", "slot"), key)
+        join_by_key(docs, slots.select(F.col("key").alias(key), "shard", "slot"), key)
         .withColumn("slot", F.col("slot") + copy_number(docs, key))
         .drop(key)
     )
