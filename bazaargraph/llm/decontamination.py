@@ -6,22 +6,29 @@ two substituted words. Case and punctuation do not count.
 A seed is the hash of the words under a mask, which ignores some positions. Wherever the two
 substitutions fall, one placement of a mask avoids them, so an equi-join on seeds misses no overlap.
 Each hit lines the two texts up, and the words around it are then compared one by one.
+
+A seed that many items share, as those made from one template do, would line each of its documents
+up with all of them. Around such a hit, whole windows are hashed instead, once for every choice of
+substituted positions, so that only windows that really agree ever meet.
 """
 
 from dataclasses import dataclass
 from itertools import combinations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out
 from bazaargraph.llm.corpus import document_key, drop_documents, whole_text
-from bazaargraph.operators.joins import balanced_join, lookup
+from bazaargraph.operators.joins import balanced_join, broadcast_if_few, lookup
 from bazaargraph.sources.scratch import materialize
 
 # A benchmark with at most this many seeds is broadcast, and the corpus is then not shuffled.
 BROADCAST_SEEDS = 1_000_000
 
+# A seed with more places in the benchmark than this is crowded. It affects speed, not results.
+CROWDED_SEED = 32
+
 # Items are searched in overlapping pieces of this many words, which bounds the work of one hit.
 _PIECE_WORDS = 64
 
@@ -101,20 +108,47 @@ def _sifted(seeds: DataFrame, index: DataFrame) -> DataFrame:
     return passed.where(F.col("bits").bitwiseAND(bits) == bits).select(*seeds.columns)
 
 
-def _alignments(texts: DataFrame, pieces: DataFrame, rule: SpacedSeeds, limit: int) -> DataFrame:
-    """``(key, piece, shift, found)``: the words that face a piece laid on a text at ``shift``."""
-    index = materialize(
-        _with_seeds(pieces, rule).select(
-            "seed", "piece", F.col("at").alias("piece_at"), F.size("words").alias("length")
-        )
+def _lead(rule: SpacedSeeds) -> Column:
+    """A hash of the words that any mask would cover one place before ``at``."""
+    at, span = F.col("at"), max(map(len, rule.masks))
+    return F.when(at > 0, F.xxhash64(F.slice("words", at, span)))
+
+
+def _index(pieces: DataFrame, rule: SpacedSeeds) -> DataFrame:
+    """``(seed, piece, piece_at, length, piece_lead)`` for each place of a seed in a piece.
+
+    A crowded seed has one row instead, for a null piece that spans all windows around the seed.
+    """
+    places = _with_seeds(pieces, rule).select("seed", "piece", "at", F.size("words"), _lead(rule))
+    places = materialize(places.toDF("seed", "piece", "piece_at", "length", "piece_lead"))
+    crowded = materialize(places.groupBy("seed").count().where(F.col("count") > CROWDED_SEED))
+    if not (n_crowded := crowded.count()):
+        return places
+    margin = rule.window - min(map(len, rule.masks))
+    stand_ins = crowded.select("seed", *map(F.lit, (None, margin, margin + rule.window, None)))
+    # A crowded hit lines nothing up, so the hit after it must count as the first of a run.
+    nearby = Window.partitionBy("piece").orderBy("piece_at").rangeBetween(-1, -1)
+    others = (
+        balanced_join(places, crowded, n_crowded, "seed", "piece", "left")
+        .withColumn("piece_lead", F.when(F.count("count").over(nearby) == 0, F.col("piece_lead")))
+        .where(F.isnull("count"))
     )
+    return materialize(others.drop("count").union(stand_ins))
+
+
+def _alignments(texts: DataFrame, index: DataFrame, rule: SpacedSeeds, limit: int) -> DataFrame:
+    """``(key, piece, shift, found)``: the words that face a piece laid on a text at ``shift``."""
     shift = (F.col("at") - F.col("piece_at")).alias("shift")
+    # Of a run of hits along the same words, the first is enough.
+    is_first = F.coalesce(F.col("lead") != F.col("piece_lead"), F.lit(True))
+    seeds = _with_seeds(texts, rule)
     if index.count() <= limit:
-        hits = _with_seeds(texts, rule).join(F.broadcast(index), "seed").withColumn("shift", shift)
+        hits = seeds.join(F.broadcast(index), "seed").withColumn("lead", _lead(rule))
+        hits = hits.where(is_first).withColumn("shift", shift)
     else:
-        seeds = _sifted(_with_seeds(texts, rule).drop("words"), index)
-        shifts = lookup(seeds, index, "seed").select("key", "piece", "length", shift).distinct()
-        hits = texts.join(shifts, "key")
+        seeds = _sifted(seeds, index).withColumn("lead", _lead(rule)).drop("words")
+        shifts = lookup(seeds, index, "seed").where(is_first)
+        hits = texts.join(shifts.select("key", "piece", "length", shift).distinct(), "key")
     start = F.greatest("shift", F.lit(0))
     found = F.slice("words", start + 1, F.col("shift") + F.col("length") - start)
     return hits.select("key", "piece", "shift", found.alias("found")).distinct()
@@ -140,17 +174,78 @@ def _verified(aligned: DataFrame, rule: SpacedSeeds) -> DataFrame:
     )
 
 
-def _overlaps(docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds, limit: int) -> DataFrame:
+def _windows(surroundings: DataFrame, rule: SpacedSeeds) -> DataFrame:
+    """``(key, start, words)`` for the windows around crowded hits; a text's last are shorter."""
+    start = F.explode(F.sequence(F.lit(0), F.lit(rule.window - min(map(len, rule.masks)))))
+    return (
+        surroundings.withColumn("at", start)
+        .withColumn("start", F.greatest("shift", F.lit(0)) + F.col("at"))
+        .select("key", "start", F.slice("found", F.col("at") + 1, rule.window).alias("words"))
+        .where(F.size("words") >= rule.min_words)
+        .distinct()
+    )
+
+
+def _variants(rule: SpacedSeeds) -> Column:
+    """The hashes of a full window with each choice of words blanked, or of a short one as it is."""
+    choices = F.lit(list(map(list, combinations(range(rule.window), rule.substitutions))))
+
+    def blanked(choice: Column) -> Column:
+        def kept(word: Column, at: Column) -> Column:
+            return F.when(F.array_contains(choice, at), 0).otherwise(word)
+
+        return F.xxhash64(F.transform("words", kept))
+
+    all_choices = F.transform(choices.cast("array<array<int>>"), blanked)
+    as_it_is = F.array(F.xxhash64("words"))
+    return F.when(F.size("words") == rule.window, all_choices).otherwise(as_it_is)
+
+
+def _crowded_matches(
+    in_texts: DataFrame, in_pieces: DataFrame, rule: SpacedSeeds, every_item: bool
+) -> DataFrame:
+    """What ``_verified`` gives, from the surroundings of crowded seeds in texts and in pieces."""
+    is_whole = (F.size("words") == rule.window) | (F.col("start") == 0)
+    place = F.struct(F.col("key").alias("piece"), "start", F.size("words").alias("size"))
+    wanted = _windows(in_pieces, rule).where(is_whole)
+    wanted = wanted.select(F.explode(_variants(rule)).alias("variant"), place.alias("place"))
+    if not every_item:
+        wanted = wanted.groupBy("variant").agg(F.min("place").alias("place"))
+    wanted = materialize(wanted)
+
+    windows = materialize(_windows(in_texts, rule))
+    beginnings = [F.xxhash64(F.slice("words", 1, n)) for n in range(rule.min_words, rule.window)]
+    variant = F.explode(F.concat(_variants(rule), F.array(*beginnings)))
+    probes = windows.select("words").distinct().withColumn("variant", variant)
+    met = lookup(probes, broadcast_if_few(wanted, wanted.count()), "variant")
+    met = materialize(met.select("words", "place").distinct())
+    first = F.col("place.start")
+    return balanced_join(windows, met, met.count(), "words", "key").select(
+        "key", "place.piece", F.col("start") - first, first, first + F.col("place.size")
+    )
+
+
+def _overlaps(
+    docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds, limit: int, every_item: bool
+) -> DataFrame:
+    """Every window of a document that agrees with an item; with all such items, or at least one."""
     uses = materialize(_pieces(benchmark, rule))
     n_pieces, pieces = uses.count(), uses.select("piece", "words").distinct()
     texts = docs.select(document_key().alias("key"), _word_hashes().alias("words"))
-    aligned = materialize(_alignments(texts, pieces, rule, limit))
+    index, is_crowded = _index(pieces, rule), F.isnull("piece")
+    aligned = materialize(_alignments(texts, index, rule, limit))
     # A piece is as wide as several narrow rows.
     facing = balanced_join(aligned, pieces, n_pieces * _PIECE_WORDS // 8, "piece", "key")
-    verified = materialize(_verified(facing, rule))
+    verified = _verified(facing, rule)
+    if not (in_texts := aligned.where(is_crowded)).isEmpty():
+        in_pieces = _alignments(pieces.toDF("key", "words"), index.where(is_crowded), rule, limit)
+        verified = verified.union(_crowded_matches(in_texts, in_pieces, rule, every_item))
+    if not every_item:
+        use = F.min(F.struct("item_id", "item_start")).alias("use")
+        uses = uses.groupBy("piece").agg(use).select("piece", "use.*")
     item_start, first = F.col("item_start"), F.col("first")
     return (
-        balanced_join(verified, uses.drop("words"), n_pieces, "piece", "key")
+        balanced_join(materialize(verified), uses.drop("words"), n_pieces, "piece", "key")
         .groupBy("key", "item_id", (F.col("shift") - item_start).alias("diagonal"))
         .agg(
             F.min(F.col("shift") + first).alias("doc_start"),
@@ -174,33 +269,32 @@ def find_overlaps(
     empty texts overlap nothing, null ids are ids, and a repeated row counts once. Other columns
     are ignored. ``broadcast_seeds`` changes the plan, never the result.
     """
-    overlaps = _overlaps(docs, benchmark, rule, broadcast_seeds)
+    overlaps = _overlaps(docs, benchmark, rule, broadcast_seeds, every_item=True)
     return overlaps.select("key.doc_id", "item_id", "doc_start", "item_start", "n_words")
 
 
 def flag_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
-    """``(doc_id, contaminated, n_items, longest_overlap)`` for every row, by ``find_overlaps``."""
+    """``(doc_id, contaminated, leak_start, leak_stop)`` for every row, by ``find_overlaps``.
+
+    The two positions enclose all of a document's overlaps, and are null if it has none. Items are
+    not listed, so the work stays linear however many of them share a passage.
+    """
+    stop = F.col("doc_start") + F.col("n_words")
     leaks = (
-        _overlaps(docs, benchmark, rule, BROADCAST_SEEDS)
+        _overlaps(docs, benchmark, rule, BROADCAST_SEEDS, every_item=False)
         .groupBy("key")
-        .agg(F.count_distinct(F.struct("item_id")).alias("n_items"), F.max("n_words").alias("most"))
-    )
-    return (
-        docs.select(document_key().alias("key"))
-        .join(leaks, "key", "left")
-        .select(
-            "key.doc_id",
-            F.isnotnull("n_items").alias("contaminated"),
-            F.coalesce("n_items", F.lit(0)).alias("n_items"),
-            F.coalesce("most", F.lit(0)).alias("longest_overlap"),
-        )
+        .agg(F.min("doc_start").alias("leak_start"), F.max(stop).alias("leak_stop"))
     )
+    contaminated = F.isnotnull("leak_start").alias("contaminated")
+    flagged = docs.select(document_key().alias("key")).join(leaks, "key", "left")
+    return flagged.select("key.doc_id", contaminated, "leak_start", "leak_stop")
 
 
 def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, rule: SpacedSeeds = SpacedSeeds()
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, in which ``find_overlaps`` finds nothing."""
-    return drop_documents(docs, _overlaps(docs, benchmark, rule, BROADCAST_SEEDS).select("key"))
+    overlaps = _overlaps(docs, benchmark, rule, BROADCAST_SEEDS, every_item=False)
+    return drop_documents(docs, overlaps.select("key"))

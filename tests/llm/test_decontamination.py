@@ -7,6 +7,7 @@ from operator import ne
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from bazaargraph.llm import decontamination
 from bazaargraph.llm.decontamination import (
@@ -57,12 +58,14 @@ def test_any_two_substitutions_are_tolerated_but_no_three(spark):
     )
 
 
-@pytest.mark.parametrize("limit", [0, 10**6])
-def test_overlaps_equal_those_of_all_windows(spark, monkeypatch, limit):
+@pytest.mark.parametrize(("limit", "crowded"), [(0, 32), (10**6, 32), (0, 0), (10**6, 1)])
+def test_overlaps_equal_those_of_all_windows(spark, monkeypatch, limit, crowded):
+    monkeypatch.setattr(decontamination, "CROWDED_SEED", crowded)
     monkeypatch.setattr(joins, "BROADCAST_ROWS", limit)
     random = Random(5)
     items = [prose(n, size) for n, size in enumerate((14, 40, 64, 65, 117, 200))] + ["la " * 20]
-    docs = []
+    items += [f"{prose('template', 12)} {prose(('own', n), 30)}" for n in range(3)]
+    docs = items[-1:]
     for n in range(70):
         words = random.choice(items).split()
         part = " ".join(words[random.randrange(len(words) // 2) :][: random.randint(10, 150)])
@@ -79,7 +82,18 @@ def test_overlaps_equal_those_of_all_windows(spark, monkeypatch, limit):
     assert_same_rows(find_overlaps(*tables, broadcast_seeds=limit), expected)
 
 
-def test_odd_rows_on_both_sides(spark):
+def test_a_template_that_all_items_and_documents_share_pairs_up_neither(spark):
+    template = prose("template", 11)
+    items = benchmark(spark, [(n, f"{template} item{n} asks{n} this{n}") for n in range(5000)])
+    openings = [template, substituted(template, [0])]
+    docs = documents(spark, [(n, f"{openings[n % 2]} doc{n} goes{n} on") for n in range(10_000)])
+    flags = flag_contaminated(docs, items).groupBy(F.col("doc_id") % 2, "leak_start", "leak_stop")
+    assert_same_rows(flags.count(), [(0, 0, 13, 5000), (1, None, None, 5000)])
+
+
+@pytest.mark.parametrize("crowded", [32, 0])
+def test_odd_rows_on_both_sides(spark, monkeypatch, crowded):
+    monkeypatch.setattr(decontamination, "CROWDED_SEED", crowded)
     item, short, tiny = prose("item", 20), prose("short", 8), prose("tiny", 7)
     items = benchmark(spark, [(None, item), (1, short), (1, short), (2, tiny), (3, None), (4, "")])
     shouted = item.upper().replace(" ", ",\n")
@@ -88,8 +102,11 @@ def test_odd_rows_on_both_sides(spark):
     docs = documents(spark, clean + leaks)
     assert_same_rows(
         flag_contaminated(docs, items),
-        [(n, False, 0, 0) for n, _ in clean] + [(None, True, 1, 20), *[(7, True, 2, 20)] * 2],
+        [(doc_id, False, None, None) for doc_id, _ in clean]
+        + [(None, True, 50_000, 50_020), *[(7, True, 0, 28)] * 2],
     )
+    overlaps = [(None, None, 50_000, 0, 20), (7, 1, 0, 0, 8), (7, None, 8, 0, 20)]
+    assert_same_rows(find_overlaps(docs, items), overlaps)
     assert_same_rows(drop_contaminated(docs, items), documents(spark, clean))
 
 
