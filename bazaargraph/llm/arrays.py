@@ -5,16 +5,28 @@ from collections.abc import Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The text that a task works on at a time. A longer text is a portion of its own.
 PORTION_BYTES = 2 * 2**20
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # A text's token ids travel as one binary value of these, which Spark moves without looking inside.
 ID_TYPE = np.dtype("<u4")
 
 
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send Python one portion at a time, unless the session sets a size of its own.
+
+    Each batch is held several times over, outside the heap, and the default size is 64 MB. The
+    setting is left in place, since a lazy result only reads it when it is computed.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, PORTION_BYTES)
+
+
 def offsets_of(lengths: Sequence[int] | np.ndarray) -> np.ndarray:
     """Where each item begins when items of these lengths are laid end to end, then their end."""
     return np.concatenate(([0], np.cumsum(lengths, dtype=np.int64)))

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from bazaargraph.llm.arrays import (
     binary_array,
     gather_lists,
+    limit_batches,
     list_array,
     list_offsets,
     offsets_of,
@@ -134,6 +135,7 @@ class ByteBpe:
     ) -> None:
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("every single byte needs a rank")
+        limit_batches(spark)
         self._byte_ids = [ranks[bytes([byte])] for byte in range(256)]
         self._ranks = spark.sparkContext.broadcast(dict(ranks))
         self._merges = spark.sparkContext.broadcast(_implied_merges(ranks))

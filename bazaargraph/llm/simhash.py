@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
+from bazaargraph.llm.arrays import limit_batches
 from bazaargraph.llm.corpus import document_key, keep_documents, whole_text
 from bazaargraph.llm.hamming_join import BITS, hamming_links
 from bazaargraph.operators.joins import balanced_join
@@ -54,6 +55,7 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
 
 def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
     """``(fingerprint, key, leader)`` for every row; the leader is the least key of its group."""
+    limit_batches(docs.sparkSession)
     rows = materialize(
         docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("fingerprint"))
     )

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaargraph.llm.arrays import text_portions
+from bazaargraph.llm.arrays import limit_batches, text_portions
 from bazaargraph.llm.corpus import whole_text
 from bazaargraph.llm.merging import Memo, MergeTable, merge_pairs, merge_table
 from bazaargraph.llm.pretokens import pretokenizer
@@ -66,4 +66,5 @@ def with_token_counts(docs: DataFrame, tokenizer_path: str) -> DataFrame:
     spec = read_spec(tokenizer_path)
     if not is_plain_byte_level(spec):
         raise ValueError(f"{tokenizer_path} is not a plain byte-level BPE tokenizer")
+    limit_batches(docs.sparkSession)
     return docs.withColumn("n_tokens", _token_count(docs.sparkSession, whole_text(), spec))

@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 
-from bazaargraph.llm.arrays import list_array, list_offsets, pack_ids, text_portions
+from bazaargraph.llm.arrays import (
+    BATCH_BYTES_SETTING,
+    list_array,
+    list_offsets,
+    pack_ids,
+    text_portions,
+)
 from bazaargraph.llm.corpus import document_key, whole_text
 from bazaargraph.llm.library_encoder import LibraryEncoder
 from bazaargraph.llm.sequence_files import (
@@ -26,7 +32,7 @@ from bazaargraph.llm.sequence_files import (
     SequenceWriter,
 )
 from bazaargraph.operators.ordering import with_earlier_sum
-from bazaargraph.session import shuffle_width
+from bazaargraph.session import holding, shuffle_width
 from bazaargraph.sources import filesystem
 
 SEQUENCE_LENGTH = 2048
@@ -135,7 +141,8 @@ class TokenStore:
                 " n_documents long, n_tokens long, n_sequences long",
             )
         )
-        filesystem.publish_once(self._spark, f"{self._folder}/manifest", manifest.write.parquet)
+        with holding(self._spark, {BATCH_BYTES_SETTING: str(_ENCODED_BYTES)}):
+            filesystem.publish_once(self._spark, f"{self._folder}/manifest", manifest.write.parquet)
 
     def manifest(self) -> DataFrame:
         """One row per ``file`` under ``files_uri``; their order is by ``task``, then ``part``."""

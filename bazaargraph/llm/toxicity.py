@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from bazaargraph.llm.arrays import text_portions
+from bazaargraph.llm.arrays import limit_batches, text_portions
 from bazaargraph.llm.corpus import whole_text
 from bazaargraph.llm.segments import log_e_value, maximal_segments
 from bazaargraph.operators.joins import broadcast_if_few
@@ -220,6 +220,7 @@ def fit_toxicity(
     Labels without an id, a value or a document are ignored, and a document with both labels is
     toxic. Without words from both classes, the model finds nothing toxic.
     """
+    limit_batches(docs.sparkSession)
     examples = materialize(_examples(docs, labels, max_examples))
     model = _lexicon(materialize(_word_uses(examples)), max_terms)
     # Log-odds fix the scale of the Gumbel law at 1, which leaves this estimate of its location.
@@ -238,6 +239,7 @@ def score_toxicity(
     A passage runs from character ``start`` up to ``stop``. A null or empty text has none, and long
     texts are scanned whole. Repeated rows are each scored. There is no shuffle.
     """
+    limit_batches(docs.sparkSession)
     found = _assessment(model, significance).alias("found")
     return docs.select("doc_id", found).select("doc_id", "found.*")
 
@@ -246,4 +248,5 @@ def drop_toxic(
     docs: DataFrame, model: ToxicityModel, significance: float = SIGNIFICANCE
 ) -> DataFrame:
     """The rows of ``docs``, with all their columns, that have no significant toxic passage."""
+    limit_batches(docs.sparkSession)
     return docs.where(_assessment(model, significance)["score"] < 0.5)
