@@ -149,8 +149,8 @@ def _word_uses(examples: DataFrame) -> DataFrame:
     neighbours = F.hash(F.get("words", F.col("at") - 1), F.get("words", F.col("at") + 1))
     return (
         examples.select("toxic", split_words("text").alias("words"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), F.size("words"))))
-        .select(F.get("words", "at").alias("word"), "toxic", neighbours)
+        .select("*", F.posexplode_outer("words").alias("at", "word"))
+        .select("word", "toxic", neighbours)
         .where(F.isnotnull("word"))
         .distinct()
         .groupBy("word")
