@@ -197,22 +197,27 @@ class ByteBpe:
 
         return encode_pieces(text, length)
 
-    def decoded(self, ids: Column | str) -> Column:
-        """The raw bytes of packed ids, end to end. Null gives none; an unknown id is an error."""
+    def decode(self, encoded: DataFrame) -> DataFrame:
+        """``(doc_id, ids, decoded)``, where ``decoded`` is the ids' raw bytes, end to end.
+
+        Null ids give no bytes, and an unknown id is an error.
+        """
         ranks = self._ranks
 
-        @F.arrow_udf("binary")
+        # As the ids pass through, Spark can run this in the same worker as the encoder before it.
+        @F.arrow_udf("struct<ids: binary, decoded: binary>")
         def decode_ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             known = pa.array(ranks.value.values(), pa.int32())
             letters = np.frombuffer(b"".join(ranks.value), np.uint8)
             spellings = list_array(offsets_of(list(map(len, ranks.value))), letters)
             for packed in batches:
-                for portion in text_portions(packed):
+                for portion in text_portions(packed.fill_null(b"")):
                     lists = unpack_ids(packed[portion])
                     picks = pc.index_in(lists.flatten(), known)
                     if picks.null_count:
                         raise ValueError("a token id is not in the vocabulary")
                     texts = gather_lists(spellings, picks, list_offsets(lists))
-                    yield binary_array(list_offsets(texts), texts.flatten().to_numpy())
+                    decoded = binary_array(list_offsets(texts), texts.flatten().to_numpy())
+                    yield pa.StructArray.from_arrays([packed[portion], decoded], ["ids", "decoded"])
 
-        return decode_ids(F.coalesce(ids, F.lit(b"")))
+        return encoded.select("doc_id", decode_ids("ids").alias("both")).select("doc_id", "both.*")

@@ -155,11 +155,11 @@ def token_counts(
 def encoded_with_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's token ``ids``, with digests of them and of the bytes they decode to."""
     codec = ByteBpe(docs.sparkSession, read_ranks(tokenizer_file(RANKS, tokenizer_dir)))
-    return codec.encode(docs).select(
+    return codec.decode(codec.encode(docs)).select(
         "doc_id",
         id_count("ids").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(codec.decoded("ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 

@@ -5,6 +5,7 @@ from hashlib import sha256
 
 import pytest
 from pyspark.errors import PythonException
+from pyspark.sql import functions as F
 
 from bazaargraph.llm.arrays import packed_ids, unpacked_ids
 from bazaargraph.llm.byte_bpe import ByteBpe, _chunks, _stitches, read_ranks
@@ -30,7 +31,7 @@ def codec(spark):
 def assert_encodes_and_decodes(codec, encoded, rows, encoding):
     texts = [(doc_id, text or "") for doc_id, text in rows]
     expected = [(doc_id, encoding.encode_ordinary(text), text.encode()) for doc_id, text in texts]
-    assert_same_rows(encoded.select("doc_id", unpacked_ids("ids"), codec.decoded("ids")), expected)
+    assert_same_rows(codec.decode(encoded).withColumn("ids", unpacked_ids("ids")), expected)
 
 
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []])
@@ -62,12 +63,15 @@ def test_a_pattern_that_never_falls_into_step_still_encodes_exactly(spark):
 
 def test_decoding_gives_raw_bytes_and_refuses_unknown_ids(spark, codec):
     half_a_letter = rank_encoding().encode_single_token(b"\xc3")
-    ids = table(spark, [([half_a_letter],), ([],), (None,)], "ids array<int>")
-    decoded = codec.decoded(packed_ids("ids"))
-    assert_same_rows(ids.select(decoded), [(b"\xc3",), (b"",), (b"",)])
-    assert_same_rows(table(spark, [(None,)], "ids binary").select(codec.decoded("ids")), [(b"",)])
+
+    def decoded(*lists):
+        ids = table(spark, enumerate(lists), "doc_id long, ids array<int>")
+        packed = ids.withColumn("ids", F.when(F.isnotnull("ids"), packed_ids("ids")))
+        return codec.decode(packed).select("decoded")
+
+    assert_same_rows(decoded([half_a_letter], [], None), [(b"\xc3",), (b"",), (b"",)])
     with pytest.raises(PythonException, match="not in the vocabulary"):
-        table(spark, [([60_000],)], "ids array<int>").select(decoded).collect()
+        decoded([60_000]).collect()
 
 
 def test_the_job_digests_every_stored_document(spark, medium_dir):
