@@ -4,6 +4,8 @@ Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of th
 but the last return the rows of ``docs`` that they keep, with all their columns.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from bazaargraph.llm.corpus import read_corpus_table
@@ -11,7 +13,8 @@ from bazaargraph.llm.decontamination import drop_contaminated
 from bazaargraph.llm.queries import encoded_with_digests, trained_toxicity_model
 from bazaargraph.llm.simhash import drop_near_duplicates
 from bazaargraph.llm.toxicity import drop_toxic
-from bazaargraph.sources.scratch import materialize
+from bazaargraph.session import build_session
+from bazaargraph.sources.scratch import clear_scratch, materialize
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -48,3 +51,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    """Run the pipeline over a folder of corpus tables, and save the encoded documents."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data_dir", help="the folder of documents, labels and benchmark")
+    parser.add_argument("output", help="a new Parquet folder")
+    arguments = parser.parse_args()
+    spark = build_session()
+    try:
+        run(spark, arguments.data_dir).write.parquet(arguments.output)
+    finally:
+        clear_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
