@@ -20,16 +20,16 @@ BANNING_VERDICTS = ("robot", "self_dealing", "ring")
 _PAIR = ["id", "neighbour"]
 
 
+def last_verdicts(reviews: DataFrame) -> DataFrame:
+    """``(id, type, verdict)`` from the last decided review of each id in each role."""
+    decided = reviews.where(present("id", "verdict"))
+    return decided.groupBy("id", "type").agg(F.max_by("verdict", "review_id").alias("verdict"))
+
+
 def banned_ids(reviews: DataFrame) -> DataFrame:
-    """Each ``id`` whose last decided review, in any of its roles, bans it."""
-    return (
-        reviews.where(present("id", "verdict"))
-        .groupBy("id", "type")
-        .agg(F.max_by(F.col("verdict").isin(*BANNING_VERDICTS), "review_id").alias("banned"))
-        .where("banned")
-        .select("id")
-        .distinct()
-    )
+    """Each ``id`` whose last verdict, in any of its roles, bans it."""
+    banning = last_verdicts(reviews).where(F.col("verdict").isin(*BANNING_VERDICTS))
+    return banning.select("id").distinct()
 
 
 def without_accounts(graph: Graph, ids: DataFrame) -> Graph:

@@ -15,11 +15,12 @@ from bazaargraph.models import (
     recommendations,
     segments,
     suspicion,
+    verdicts,
 )
 from bazaargraph.plans.behaviour import STREAM_INTENT_OUTCOMES_SQL
 from bazaargraph.plans.common_sql import NEIGHBOURS, STORED
 from bazaargraph.sources.scratch import new_folder
-from bazaargraph.sources.tables import stored_edges, stored_events
+from bazaargraph.sources.tables import read_table, stored_edges, stored_events
 from bazaargraph.sources.versions import VersionedTables
 
 # Unless told otherwise, models that look ahead learn only from what happened before this instant.
@@ -111,3 +112,9 @@ def suspicious_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score users and sellers for signs of robots, self-dealing, buying rings and bait prices."""
     events, edges = stored_events(spark, data_dir), stored_edges(spark, data_dir)
     return suspicion.suspicious_accounts(events, edges)
+
+
+def predicted_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from the moderators' reviews, and predict a verdict for every audited account."""
+    tables = (read_table(spark, data_dir, name) for name in ("audit_events", "account_reviews"))
+    return verdicts.predicted_verdicts(*tables)

@@ -228,3 +228,12 @@ def test_planted_abuse_scores_above_ordinary_accounts(spark):
         **{(f"ring{u}", "USER"): "buying_ring" for u in range(14)},
     }
     assert sum(row.score == 0 for row in accounts) == 37
+
+
+def test_predicted_verdicts_agree_with_reviews_that_were_held_out(spark, medium_dir):
+    accounts = as_pandas(predictions.predicted_verdicts(spark, medium_dir))
+    assert not accounts.duplicated(["id", "type"]).any() and accounts["risk"].between(0, 1).all()
+    tested = accounts[accounts["held_out"] & accounts["verdict"].notna()]
+    agrees = tested["predicted"] == tested["verdict"]
+    assert agrees.mean() >= 0.9
+    assert agrees[tested["verdict"] != "clear"].mean() >= 0.8
