@@ -16,7 +16,7 @@ from bazaargraph.sources.tables import empty_table
 OPENING_BATCH = -1
 
 # The rows of one page of a clustered table, which is the least that a read can fetch.
-PAGE_ROWS = 500
+PAGE_ROWS = 100
 
 
 class BatchLog:
