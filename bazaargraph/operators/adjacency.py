@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, present
-from bazaargraph.operators.joins import balanced_join
 from bazaargraph.schema import USER_ACTIONS
 from bazaargraph.session import SHARED_STAGE_CODE, SHUFFLE_WIDTH, holding, shuffle_width
 from bazaargraph.sources.scratch import LoopState, cached, materialize
@@ -37,20 +36,6 @@ def neighbour_links(edges: DataFrame) -> DataFrame:
     return both_ways(materialize(undirected_pairs(edges)))
 
 
-def numbered(pairs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """A ``number`` for each ``id``, and the pairs in those numbers, which join and sort faster.
-
-    The numbers are stored before they are used, so that a retried task cannot change them.
-    """
-    ids = both_ways(pairs).select("id").distinct()
-    names = materialize(ids.withColumn("number", F.monotonically_increasing_id()))
-    n_names = names.count()
-    for end, other in (("id", "neighbour"), ("neighbour", "id")):
-        pairs = balanced_join(pairs, names.toDF(end, "number"), n_names, end, other)
-        pairs = pairs.select(F.col("number").alias(end), other)
-    return names, materialize(pairs)
-
-
 def interaction_links(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
     """``(id, neighbour, weight)`` from users to products and back; the weight counts actions."""
     actions = edges.where(present("src", "dst") & F.col("relationship").isin(*USER_ACTIONS))
