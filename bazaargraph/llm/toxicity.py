@@ -23,6 +23,7 @@ from bazaargraph.llm.arrays import limit_batches, text_portions
 from bazaargraph.llm.corpus import whole_text
 from bazaargraph.llm.segments import log_e_value, maximal_segments
 from bazaargraph.operators.joins import broadcast_if_few
+from bazaargraph.operators.ranking import top_per_group
 from bazaargraph.sources.scratch import materialize
 
 # A model is fitted on at most this many labelled documents of each class.
@@ -49,6 +50,10 @@ _EVIDENCE = 10.0
 # A term that leans to toxic text by less than this factor only marks a language or a topic.
 _LEAST_ODDS_RATIO = 4.0
 
+# Examples count as near copies if, under any of these seeds, their least shingle hash is the same.
+_COPY_SEEDS = range(3)
+_SHINGLE_WORDS = 5
+
 _WORD = re.compile(r"\w+")
 
 _PASSAGE = pa.struct(
@@ -117,6 +122,24 @@ def _assessment(model: ToxicityModel, significance: float = SIGNIFICANCE) -> Col
     return assess_texts(whole_text())
 
 
+def _without_near_copies(examples: DataFrame) -> DataFrame:
+    """Leave little more than one text of each family, whose harmless words would look toxic."""
+    words = F.split("text", r"\s+")
+    shifted = [F.slice(words, skip + 1, F.size(words)) for skip in range(_SHINGLE_WORDS)]
+    shingles = F.transform(F.arrays_zip(*shifted), lambda shingle: F.xxhash64(shingle))
+
+    def least_hash(seed: int) -> Column:
+        return F.array_min(F.transform("shingles", lambda hashed: F.xxhash64(F.lit(seed), hashed)))
+
+    signed = examples.withColumn("shingles", shingles).select(
+        "toxic", "text", F.array(*map(least_hash, _COPY_SEEDS)).alias("hashes")
+    )
+    for seed in _COPY_SEEDS:
+        families = signed.withColumn("family", F.col("hashes")[seed])
+        signed = top_per_group(families, ["toxic", "family"], ["text"], 1)
+    return signed.select("text", "toxic")
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     """``(text, toxic)`` of the labelled documents whose ids hash lowest in each class."""
     verdicts = (
@@ -131,7 +154,7 @@ def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
     )
     chosen = broadcast_if_few(toxic.union(clean), 2 * limit)
     texts = docs.select("doc_id", whole_text().alias("text"))
-    return texts.join(chosen, "doc_id").select("text", "toxic").distinct()
+    return _without_near_copies(texts.join(chosen, "doc_id"))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:

@@ -74,6 +74,14 @@ def test_an_unseen_word_is_judged_by_its_stem_and_copies_teach_nothing(model):
     assert model.assess("harmless " * 50)["score"] < 0.5
 
 
+def test_a_flood_of_near_copies_does_not_make_their_words_toxic(spark):
+    original = prose("flood", 100).split()
+    flood = [[*original[: n % 100], f"other{n}", *original[n % 100 + 1 :]] for n in range(3000)]
+    texts = [*map(" ".join, flood), *(prose(n, 40) for n in range(500))]
+    labels = table(spark, [(n, int(n < len(flood))) for n in range(len(texts))], LABELS)
+    assert not fit_toxicity(documents(spark, enumerate(texts)), labels).terms
+
+
 @pytest.mark.parametrize("clean", [ODD_DOCUMENTS, []])
 def test_odd_rows_are_scored_and_only_toxic_ones_dropped(spark, model, clean):
     toxic = [(doc_id, rant(doc_id)) for doc_id, _ in clean]
