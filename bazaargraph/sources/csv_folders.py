@@ -51,8 +51,10 @@ class CsvFolder:
         self._header = ",".join(schema.names)
         store, path = filesystem.locate(spark, folder)
         self._path = store.makeQualified(path).toUri().getPath()
-        self._lines = self._load("text", lineSep="\n") if store.exists(path) else None
-        self._verdicts = materialize(self._judge()) if self._lines else None
+        self._exists = store.exists(path)
+        if self._exists:
+            self._lines = self._load("text", lineSep="\n")
+            self._verdicts = materialize(self._judge())
 
     def _load(self, file_format: str, **options: object) -> DataFrame:
         reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="part-*.csv")
@@ -141,7 +143,7 @@ class CsvFolder:
 
     def skipped(self) -> DataFrame:
         """``(name, fault)`` for each file that is left out."""
-        if not self._verdicts:
+        if not self._exists:
             return empty_table(self._spark, StructType.fromDDL("name string, fault string"))
         return self._verdicts.where(F.isnotnull("fault")).select("name", "fault")
 
@@ -165,7 +167,7 @@ class CsvFolder:
 
     def records(self, last_batch: int) -> DataFrame:
         """The records of the sound files; of the live job's, those up to ``last_batch``."""
-        if not self._verdicts:
+        if not self._exists:
             return empty_table(self._spark, self._schema)
         sound = self._verdicts.where(F.isnull("fault"))
         sound = broadcast_if_few(sound, sound.count())
