@@ -40,7 +40,7 @@ def _charts(links: DataFrame, iterations: int) -> DataFrame:
     audiences = links.groupBy("product_id").agg(F.count("*").alias("audience"))
     entries = audiences.join(tastes, F.col("product_id") == F.col("id"))
     entries = entries.select("product_id", "audience", both)
-    placed = with_position(entries, ["taste"], [F.desc("audience"), "product_id"], "place")
+    placed = with_position(entries, ["taste"], [-F.col("audience"), "product_id"], "place")
     totals = entries.groupBy("taste").agg(F.sum("audience").alias("total"))
     share = (F.col("audience") / (F.col("total") + _TASTE_PRIOR)).alias("share")
     return lookup(placed, totals, "taste").select("taste", "place", "product_id", share)

@@ -1,11 +1,18 @@
 """Order-dependent calculations over groups that are too large for one task.
 
 A plain window sorts each group in a single task. Here the rows are cut into slices, windows run
-inside a slice, and only one summary per slice is carried across a cut.
+inside a slice, and only one summary per slice is carried across a cut. The cuts are chosen
+beforehand, from a sample, so the rows are stored once and shuffled once.
+
+Every order is ascending, with nulls first. Negate a number to put its greatest values first.
 """
 
 from collections.abc import Callable, Sequence
+from functools import reduce
+from operator import and_
+from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,40 +21,75 @@ from bazaargraph.operators.joins import lookup
 from bazaargraph.session import shuffle_width
 from bazaargraph.sources.scratch import materialize
 
+# The cuts are chosen from about this many rows per slice, however large the table is.
+_SAMPLES_PER_SLICE = 32
+
+
+class _Slices(NamedTuple):
+    """Rows with their ``slice``, and the values of the order at which the next slice begins."""
+
+    rows: DataFrame
+    next_cut: Column
+
+
+def _cuts(places: DataFrame, n_slices: int) -> Column:
+    """A sorted array of fewer than ``n_slices`` values of ``_place``, about evenly spaced."""
+    n_samples = _SAMPLES_PER_SLICE * n_slices
+    drawn = places.sample(n_samples / max(n_samples, places.count()), seed=0)
+    sample = drawn.orderBy("_place").limit(2 * n_samples).toArrow()["_place"].combine_chunks()
+    picks = sorted({n * len(sample) // n_slices for n in range(n_slices)} - {0})
+    cuts = pa.ListArray.from_arrays([0, len(picks)], sample.take(pa.array(picks, pa.int64())))
+    schema = places.select(F.array("_place").alias("cuts")).schema
+    return places.sparkSession.createDataFrame(pa.table({"cuts": cuts}), schema).scalar()
+
+
+def _slices(rows: DataFrame, order: Sequence[Column | str]) -> _Slices:
+    """Place each row by a binary search among the cuts. A stored number breaks all ties."""
+    stored = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
+    placed = stored.withColumns({"_place": F.struct(*order, "_row"), "slice": F.lit(0)})
+    n_slices, passed = shuffle_width(rows.sparkSession), F.col("slice")
+    cuts = _cuts(placed.select("_place"), n_slices)
+    for bit in reversed(range((n_slices - 1).bit_length())):
+        is_beyond = F.get(cuts, passed + (2**bit - 1)) <= F.col("_place")
+        placed = placed.withColumn("slice", passed + F.when(is_beyond, 2**bit).otherwise(0))
+    return _Slices(placed.drop("_row", "_place"), F.get(cuts, "slice"))
+
+
+def _one_task_each(slices: _Slices) -> DataFrame:
+    """Hashing the numbers of the slices would put several of them into one task."""
+    return slices.rows.repartitionById(shuffle_width(slices.rows.sparkSession), "slice")
+
 
 def with_slices(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Add ``slice``, which numbers consecutive and about equally large ranges of ``order``.
 
-    Spark picks the cuts from a sample, so they are stored to be the same for every reader.
+    Each slice is a partition, so a window within slices needs no further shuffle. Rows that tie
+    are cut like any others.
     """
-    ranges = rows.repartitionByRange(shuffle_width(rows.sparkSession), *order)
-    return materialize(ranges.withColumn("slice", F.spark_partition_id()))
-
-
-def one_task_per_slice(sliced: DataFrame) -> DataFrame:
-    """Partition for windows within slices. Hashing their numbers would put several in one task."""
-    return sliced.repartitionById(shuffle_width(sliced.sparkSession), "slice")
+    return _one_task_each(_slices(rows, order))
 
 
 def _with_earlier(
-    sliced: DataFrame,
+    slices: _Slices,
     keys: Sequence[str],
     order: Sequence[Column | str],
     value: Column,
     aggregate: Callable[[Column], Column],
 ) -> DataFrame:
     """Aggregate ``value`` over the earlier rows of the group, ``in_slice`` and ``before_slice``."""
-    earlier = (Window.unboundedPreceding, -1)
-    earlier_slices = Window.partitionBy(*keys).orderBy("slice").rowsBetween(*earlier)
-    earlier_rows = Window.partitionBy(*keys, "slice").orderBy(*order).rowsBetween(*earlier)
+    cut_group = {key: slices.next_cut[key] for key in keys}
+    is_cut = reduce(and_, [F.col(key).eqNullSafe(cut_group[key]) for key in keys], F.lit(True))
+    slices_so_far = Window.partitionBy(*keys).orderBy("slice")
     carried = (
-        sliced.groupBy(*keys, "slice")
-        .agg(aggregate(value).alias("part"))
-        .select(*keys, "slice", aggregate(F.col("part")).over(earlier_slices).alias("before_slice"))
-        .where(F.col("before_slice").isNotNull())
+        slices.rows.groupBy("slice")
+        .agg(aggregate(F.when(is_cut, value)).alias("part"))
+        .withColumns({**cut_group, "slice": F.col("slice") + 1})
+        .select(*keys, "slice", aggregate(F.col("part")).over(slices_so_far).alias("before_slice"))
     )
-    local = one_task_per_slice(sliced).withColumn("in_slice", aggregate(value).over(earlier_rows))
-    # Only one group can lie across each cut, so there are fewer carried rows than slices.
+    in_slice = Window.partitionBy(*keys, "slice").orderBy(*order)
+    earlier_rows = in_slice.rowsBetween(Window.unboundedPreceding, -1)
+    local = _one_task_each(slices).withColumn("in_slice", aggregate(value).over(earlier_rows))
+    # Only one group can lie across each cut, so there is at most one carried row per slice.
     return lookup(local, F.broadcast(carried), [*keys, "slice"], "left")
 
 
@@ -59,7 +101,7 @@ def with_earlier_sum(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], value: Column, name: str
 ) -> DataFrame:
     """Add the sum of ``value`` over the earlier rows of the group, 0 for its first row."""
-    summed = _with_earlier(with_slices(rows, [*keys, *order]), keys, order, value, F.sum)
+    summed = _with_earlier(_slices(rows, [*keys, *order]), keys, order, value, F.sum)
     return summed.select(*rows.columns, _earlier_sum().alias(name))
 
 
@@ -74,16 +116,16 @@ def with_earlier_max(
     rows: DataFrame, order: Sequence[Column | str], value: str, name: str
 ) -> DataFrame:
     """Add the greatest ``value`` among all earlier rows of the table, null if there is none."""
-    seen = _with_earlier(with_slices(rows, order), (), order, F.col(value), F.max)
+    seen = _with_earlier(_slices(rows, order), (), order, F.col(value), F.max)
     return seen.select(*rows.columns, F.greatest("before_slice", "in_slice").alias(name))
 
 
 def lower_median(rows: DataFrame, key: str, value: str, name: str) -> DataFrame:
     """Each key's exact median; of an even number of values, the lower of the middle two."""
     counts = rows.where(F.col(value).isNotNull()).groupBy(key, value).count()
-    sliced = with_slices(counts, [key, value])
-    middles = sliced.groupBy(key).agg(F.ceil(F.sum("count") / 2).alias("middle"))
-    placed = _with_earlier(sliced, [key], [value], F.col("count"), F.sum)
+    slices = _slices(counts, [key, value])
+    middles = slices.rows.groupBy(key).agg(F.ceil(F.sum("count") / 2).alias("middle"))
+    placed = _with_earlier(slices, [key], [value], F.col("count"), F.sum)
     holds_middle = (F.col("middle") - _earlier_sum()).between(1, F.col("count"))
     return lookup(placed, middles, key).where(holds_middle).select(key, F.col(value).alias(name))
 

@@ -26,7 +26,7 @@ _SIZED_PAIR = ["item", "size", "partner", "partner_size"]
 
 
 def _largest_first() -> list[Column]:
-    return [F.desc("load"), F.col("key")]
+    return [-F.col("load"), F.col("key")]
 
 
 def _as_partners(items: DataFrame, *others: Column | str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from bazaargraph.functions.values import fan_out, has_price, present
 from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
-from bazaargraph.operators.ordering import lower_median, one_task_per_slice, with_slices
+from bazaargraph.operators.ordering import lower_median, with_slices
 from bazaargraph.operators.sales import purchases
 from bazaargraph.schema import INTENT, LIKE
 from bazaargraph.sources.scratch import materialize
@@ -25,7 +25,7 @@ def _price_runs(events: DataFrame) -> DataFrame:
     order = [*OFFER_KEYS, *QUOTE_ORDER]
     in_slice = Window.partitionBy(*OFFER_KEYS, "slice").orderBy(*QUOTE_ORDER)
     return (
-        one_task_per_slice(with_slices(quotes(events).select(*order, "price"), order))
+        with_slices(quotes(events).select(*order, "price"), order)
         .withColumn("changed", ~F.col("price").eqNullSafe(F.lag("price").over(in_slice)))
         .withColumn("run", F.count_if("changed").over(in_slice))
         .groupBy(*OFFER_KEYS, "slice", "run", "price")

@@ -24,6 +24,7 @@ from bazaargraph.operators.similarity import similar_products
 from bazaargraph.operators.squares import user_squares
 from bazaargraph.operators.timelines import rate_alerts
 from bazaargraph.plans import JOBS
+from bazaargraph.session import SHUFFLE_WIDTH, holding
 from tests.support import assert_matches_sql, assert_same_rows, rows_of, sql_of
 
 
@@ -92,17 +93,26 @@ def test_slices_cut_through_a_hot_group(skewed):
 
 @pytest.mark.parametrize("keys", [[], ["key"]])
 def test_positions_equal_those_of_a_plain_window(skewed, keys):
-    order = [F.desc("value"), "id"]
+    order = [-F.col("value"), "id"]
     plain = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
     assert_same_rows(with_position(skewed, keys, order, "n"), skewed.withColumn("n", plain))
 
 
-def test_earlier_sums_equal_those_of_a_plain_window(skewed):
+@pytest.mark.parametrize("n_slices", [1, 2, 8, 37, 300])
+def test_earlier_sums_equal_those_of_a_plain_window(spark, skewed, n_slices):
     plain = F.sum("value").over(Window.partitionBy("key").orderBy("id")) - F.col("value")
-    summed = with_earlier_sum(skewed, ["key"], ["id"], F.col("value"), "before")
+    with holding(spark, {SHUFFLE_WIDTH: str(n_slices)}):
+        summed = with_earlier_sum(skewed, ["key"], ["id"], F.col("value"), "before")
     assert_same_rows(summed, skewed.withColumn("before", plain))
 
 
+def test_copies_of_one_row_are_cut_into_slices_and_numbered(spark):
+    copies = spark.range(3000).select(F.lit("same").alias("key"), F.lit(1).alias("value"))
+    assert largest_share(with_slices(copies, ["key", "value"]), F.spark_partition_id()) < 0.25
+    numbered = with_position(copies, ["key"], ["value"], "n")
+    assert_same_rows(numbered.select("n"), zip(range(1, 3001)))
+
+
 def test_trailing_sums_include_ties_and_both_ends_of_the_span(skewed):
     timed = skewed.withColumn("time", F.timestamp_micros("value"))
     plain = F.sum("id").over(Window.partitionBy("key").orderBy("value").rangeBetween(-7, 0))
