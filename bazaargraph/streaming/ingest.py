@@ -24,19 +24,21 @@ def _arrival_number() -> Column:
     return (seconds * SECOND).cast("decimal(18,0)") * F.lit(Decimal(2**64)) + F.col("file_id")
 
 
-def first_arrivals(
-    events: DataFrame, keys: Sequence[str], keep: Sequence[str], *totals: Column
-) -> DataFrame:
-    """Emit each key once, in update mode, with the columns to ``keep`` of its first arrival.
-
-    ``dropDuplicates`` alone would keep any one copy of a batch and shuffle all the others to the
-    same task. An aggregate ahead of it picks the earliest and merges copies before the shuffle.
-    Any ``totals`` are those at the end of the key's first batch.
+def _with_tallies(events: DataFrame, seen: DataFrame) -> DataFrame:
+    """Add to each batch, in update mode, how often the keys that it has ``seen`` have come so far.
+
+    Only keys and counts are kept as state. Unlike ``dropDuplicates``, the count merges the copies
+    of a hot key before the shuffle.
     """
+    tallies = seen.groupBy(*seen.columns).agg(F.count("*").alias("n_seen"))
+    return events.unionByName(tallies, allowMissingColumns=True)
+
+
+def _first_arrivals(batch: DataFrame, keys: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The earliest event of each new key: one whose whole tally comes from this batch's events."""
     first = F.min_by(F.struct(*keep), _arrival_number()).alias("first")
-    # A key of its own puts the second step into other tasks; one task cannot hold both states.
-    changed = events.groupBy(*keys).agg(first, *totals).withColumn("key", F.struct(*keys))
-    return changed.dropDuplicates(["key"]).select("*", "first.*").drop("key", "first")
+    is_new = (F.max("n_seen") == F.count_if(F.isnull("n_seen"))).alias("is_new")
+    return batch.groupBy(*keys).agg(first, is_new).where("is_new").select("first.*")
 
 
 class EventIngest(AppendJob):
@@ -53,7 +55,7 @@ class EventIngest(AppendJob):
 class EventDedup(AppendJob):
     """Appends the first copy of each event. Batches must come in order of arrival.
 
-    A copy may land at any later time, so the state remembers every distinct event.
+    A copy may land at any later time, so the state keeps a digest of every distinct event.
     """
 
     output_mode = "update"
@@ -67,7 +69,10 @@ class EventDedup(AppendJob):
         # Adding zero turns a price of -0.0 into 0.0, which is the same number.
         fields = F.struct(*EVENT_FIELDS).withField("price", F.col("price") + 0.0)
         digests = stream.withColumn("digest", F.unhex(F.sha2(F.to_json(fields), 256)))
-        return first_arrivals(digests, ["digest"], self.table.schema.names)
+        return _with_tallies(digests, digests.select("digest"))
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        self.table.append(_first_arrivals(batch, ["digest"], self.table.schema.names), batch_id)
 
 
 class NewLinks(AppendJob):
@@ -83,12 +88,11 @@ class NewLinks(AppendJob):
     def __init__(self, spark: SparkSession, output: str, known: DataFrame) -> None:
         schema = "user_id string, product_id string, file_id bigint, action_type string"
         super().__init__(spark, output, BatchLog(spark, f"{output}/links", schema))
-        self._known = known.select("src", "dst", F.lit(True)).toDF(*LINK, "known")
+        self._known = known.select("src", "dst")
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        links = stream.unionByName(self._known, allowMissingColumns=True).where(present(*LINK))
-        n_known = F.count("known").alias("n_known")
-        return first_arrivals(links, LINK, ["file_id", "action_type"], n_known)
+        links = stream.where(present(*LINK))
+        return _with_tallies(links, links.select(*LINK).union(self._known.dropna()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.table.append(batch.where(F.col("n_known") == 0), batch_id)
+        self.table.append(_first_arrivals(batch, LINK, self.table.schema.names), batch_id)

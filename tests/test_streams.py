@@ -8,8 +8,10 @@ from pyspark.errors import StreamingQueryException
 
 from bazaargraph.operators.events import action_counts, timed_events
 from bazaargraph.plans.ingestion import stream_event_dedup
+from bazaargraph.session import holding
 from bazaargraph.sources.batch_tables import PAGE_ROWS
 from bazaargraph.sources.landing import stream_events
+from bazaargraph.sources.tables import stream_table
 from bazaargraph.streaming.application import Marketplace
 from bazaargraph.streaming.graph import GraphRecorder
 from bazaargraph.streaming.ingest import EventDedup, EventIngest
@@ -138,6 +140,21 @@ def test_large_state_is_kept_on_disk_unless_the_session_says_otherwise(spark, ou
     assert EventDedup(session, output).settings(output)[key] == "own.Provider"
 
 
+def test_copies_are_recognized_by_digests_alone(spark, tmp_path, output):
+    events = landed(event(n % 5, user_city="long " * 1000) for n in range(12))
+    data_dir = write_tables(tmp_path, {"market_events": events}, n_files=3)
+    job = EventDedup(spark, output)
+    query = job.start(stream_table(spark, data_dir, "market_events", 1), availableNow=True)
+    query.awaitTermination()
+    assert_same_rows(job.result().select("file_id"), zip(range(5)))
+    # Events and their tallies only agree if both come from the same listing of files.
+    assert len(query.lastProgress.sources) == len(query.lastProgress.stateOperators) == 1
+    with holding(spark, job.settings(output)):
+        state = spark.read.format("statestore").load(f"{output}/_progress")
+        sizes = state.selectExpr("length(key.digest)", "value.*")
+        assert_same_rows(sizes, [(32, n) for n in (3, 3, 2, 2, 2)])
+
+
 def test_a_job_leaves_the_sessions_settings_as_they_were(spark, batches, output):
     before = spark.conf.getAll
     ActionCounts(spark, output).catch_up(batches([event()]))
