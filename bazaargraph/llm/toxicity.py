@@ -208,12 +208,15 @@ def _lexicon(uses: DataFrame, max_terms: int) -> ToxicityModel:
     toxic, clean, stem = F.col("toxic"), F.col("clean"), F.col("stem")
     leans = (toxic / n_toxic > _LEAST_ODDS_RATIO * clean / n_clean) & (_evidence(base) > _EVIDENCE)
     totals = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("toxic", "clean")]
-    prior = _posterior_share(stem["toxic"] - toxic, stem["clean"] - clean, base)
-    share = _posterior_share(toxic, clean, F.coalesce(prior, F.lit(base)))
+    inherited = _posterior_share(stem["toxic"] - toxic, stem["clean"] - clean, stem["prior"])
+    prior = F.coalesce(inherited, F.lit(base))
+    share = _posterior_share(toxic, clean, prior).alias("share")
+    counts = F.struct("toxic", "clean", prior.alias("prior")).alias("counts")
     whole = F.concat("word", F.lit(_WORD_END))
 
-    # Each word carries the counts of its longest listed stem so far.
-    terms, uses = {}, uses.withColumn("stem", F.lit(None).cast("struct<toxic: long, clean: long>"))
+    # Each word carries the counts and the prior of its longest listed stem so far.
+    no_stem = F.lit(None).cast("struct<toxic: long, clean: long, prior: double>")
+    terms, uses = {}, uses.withColumn("stem", no_stem)
     for term in [*(F.left(whole, F.lit(n_letters)) for n_letters in _STEM_LETTERS), whole]:
         uses = uses.withColumn("term", term)
         listed = materialize(
@@ -222,7 +225,7 @@ def _lexicon(uses: DataFrame, max_terms: int) -> ToxicityModel:
             .where(leans | stem.isNotNull())
             .orderBy(_evidence(base).desc(), "term")
             .limit(max_terms)
-            .select("term", share.alias("share"), F.struct("toxic", "clean").alias("counts"))
+            .select("term", share, counts)
         )
         terms |= {row.term: _logit(row.share) - _logit(base) for row in listed.collect()}
         uses = (

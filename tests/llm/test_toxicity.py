@@ -4,6 +4,7 @@ import os
 import zlib
 from pathlib import Path
 from statistics import mean
+from string import ascii_lowercase
 
 import numpy as np
 import pytest
@@ -74,6 +75,17 @@ def test_an_unseen_word_is_judged_by_its_stem_and_copies_teach_nothing(model):
     assert model.assess("harmless " * 50)["score"] < 0.5
 
 
+def test_a_word_seen_only_in_toxic_text_scores_no_lower_than_its_stem(spark):
+    # Made up for the test: each form of the insult occurs once, and has a long stem to itself.
+    forms = [f"vrexx{letter}ing" for letter in ascii_lowercase]
+    texts = [f"{prose((form, 1), 10)} {form} {prose((form, 2), 10)}" for form in forms]
+    texts += [prose(n, 40) for n in range(200)]
+    labels = table(spark, [(n, int(n < len(forms))) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents(spark, enumerate(texts)), labels)
+    unseen, *seen = model.log_odds(" ".join(["vrexx9", *forms]))
+    assert min(seen) >= unseen > 0
+
+
 def test_a_flood_of_near_copies_does_not_make_their_words_toxic(spark):
     original = prose("flood", 100).split()
     flood = [[*original[: n % 100], f"other{n}", *original[n % 100 + 1 :]] for n in range(3000)]
@@ -101,8 +113,8 @@ def test_too_few_labels_give_a_model_that_finds_nothing(spark, labels):
     assert drop_toxic(docs, model).count() == len(ODD_DOCUMENTS)
 
 
-@pytest.mark.parametrize(("scale", "least_recall"), [("sf0.01", 0.6), ("sf0.1", 0.9)])
-def test_held_out_accuracy(spark, scale, least_recall):
+@pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
+def test_held_out_accuracy(spark, scale):
     data_dir = str(Path(os.environ["TEST_DATA_DIR"]) / scale)
     rows = rows_of(toxicity_scores(spark, data_dir).select("doc_id", "held_out", "predicted"))
     assert all(held == (zlib.crc32(str(n).encode()) % 5 == 0) for n, held, _ in rows)
@@ -112,7 +124,7 @@ def test_held_out_accuracy(spark, scale, least_recall):
     assert mean(toxic for flagged, toxic, _ in tested if flagged) >= 0.95
     assert mean(flagged for flagged, toxic, quality in tested if toxic and quality) >= 0.95
     # Some texts of low quality are labelled toxic although junk has taken the place of their words.
-    assert mean(flagged for flagged, toxic, _ in tested if toxic) >= least_recall
+    assert mean(flagged for flagged, toxic, _ in tested if toxic) >= 0.9
 
 
 def test_held_out_labels_have_no_effect(spark, medium_dir, tmp_path):
