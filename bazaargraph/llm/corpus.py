@@ -6,10 +6,11 @@ text, and a null text counts as an empty one.
 
 import os
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bazaargraph.operators.joins import broadcast_if_few
+from bazaargraph.operators.joins import broadcast_if_few, lookup
+from bazaargraph.operators.ordering import with_position
 from bazaargraph.sources.scratch import materialize
 
 
@@ -41,18 +42,25 @@ def spare_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def join_by_key(docs: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
-    """Join ``docs`` to a table that holds their ``document_key`` under the spare name ``key``."""
-    # Left to the join, this cast would hide the partitioning from a window that follows.
-    keyed = docs.withColumn(key, document_key().cast(table.schema[key].dataType))
-    return keyed.join(table, key, how)
-
-
-def copy_number(docs: DataFrame, key: str) -> Column:
-    """Number the rows that share ``key`` from 0, in an order that only their values decide."""
-    others = ["`" + name.replace("`", "``") + "`" for name in docs.drop("text").columns]
-    order = F.xxhash64(F.to_json(F.struct(*others)))
-    return F.row_number().over(Window.partitionBy(key).orderBy(order)) - 1
+def with_row_key(docs: DataFrame, key: str) -> DataFrame:
+    """Add, under the spare name ``key``, a ``document_key`` with a ``copy`` that makes it unique.
+
+    Copies are numbered in an order that only their values decide, and in slices, so any share of
+    the table may be one row. Only the ids are shuffled, and the rows that share theirs.
+    """
+    ids = docs.groupBy("doc_id").count()
+    shared = materialize(ids.where(F.col("count") > 1).select("doc_id"))
+    first = F.lit(1).cast("long")
+    if not (n_shared := shared.count()):
+        return docs.withColumn(key, document_key().withField("copy", first))
+    rows = docs.select("doc_id", document_key().alias("key"), F.struct("*").alias("row"))
+    alone, others = (
+        lookup(rows, broadcast_if_few(shared, n_shared), "doc_id", how)
+        for how in ("left_anti", "left_semi")
+    )
+    values = F.xxhash64(F.to_json(F.col("row").dropFields("text")))
+    copies = with_position(others, ["key"], [values], "copy").union(alone.withColumn("copy", first))
+    return copies.select("row.*", F.col("key").withField("copy", F.col("copy")).alias(key))
 
 
 def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
@@ -62,14 +70,3 @@ def drop_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return docs.join(
         broadcast_if_few(listed, listed.count()), document_key() == F.col(key), "left_anti"
     )
-
-
-def keep_documents(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """One row of ``docs`` for each ``document_key`` in the one column of ``keys``."""
-    key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
-    return (
-        join_by_key(docs, keys.toDF(key), key, "left_semi")
-        .withColumn(copy, copy_number(docs, key))
-        .where(F.col(copy) == 0)
-        .drop(key, copy)
-    )

@@ -11,9 +11,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, TimestampType
 
-from bazaargraph.llm.corpus import copy_number, document_key, join_by_key, spare_name, whole_text
+from bazaargraph.llm.corpus import spare_name, whole_text, with_row_key
 from bazaargraph.operators.joins import balanced_join
-from bazaargraph.operators.ordering import with_earlier_sum
+from bazaargraph.operators.ordering import with_earlier_sum, with_position
 from bazaargraph.sources.scratch import LoopState, materialize
 
 TARGET_BYTES = 256 * 2**20
@@ -100,7 +100,7 @@ def with_shards(
     document and ``GROUP_SHARE`` of a shard.
 
     Null and non-finite numbers lie lowest. A null text weighs as an empty one, and a long text is
-    never cut, so some shards can stay empty. Repeated rows take neighbouring slots. Existing
+    never cut, so some shards can stay empty. Repeated rows count as equal texts. Existing
     ``shard`` and ``slot`` columns are replaced. The texts are shuffled once.
     """
     if not dimensions or target_bytes < 1 or (n_shards is not None and n_shards < 1):
@@ -109,32 +109,25 @@ def with_shards(
     kinds = [field.dataType for field in docs.select(*values).schema]
     axes = {f"axis_{n}": _coordinate(*typed) for n, typed in enumerate(zip(values, kinds))}
     summary = [F.sum("weight").alias("weight"), *[F.min(axis).alias(axis) for axis in axes]]
-    entries = materialize(
-        docs.select(document_key(), document_size(), *axes.values())
-        .toDF("key", "weight", *axes)
-        .groupBy("key")
-        .agg(F.count("*").alias("copies"), *summary)
-    )
+    key = spare_name(docs, "key")
+    keyed = with_row_key(docs, key)
+    entries = keyed.select(key, document_size(), *axes.values())
+    entries = materialize(entries.toDF("key", "weight", *axes))
     n_entries, total, heaviest, *spreads = entries.agg(
         F.count("*"), F.sum("weight"), F.max("weight"), *map(_spread, axes)
     ).first()
-    docs = docs.drop("shard", "slot")
+    keyed = keyed.drop("shard", "slot")
     if not n_entries:
-        return docs.withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
+        return keyed.drop(key).withColumns({"shard": F.lit(0), "slot": F.lit(0).cast("long")})
 
     n_shards = n_shards or math.ceil(total / target_bytes)
     members = materialize(_members(entries, max(heaviest, GROUP_SHARE * total / n_shards), total))
     leaves = _leaves(members.groupBy("point").agg(*summary), dict(zip(axes, spreads)), n_shards)
     placed = balanced_join(members, leaves, n_entries, "point", "key")
-    slots = with_earlier_sum(
-        placed.select("shard", "key", "copies"), ["shard"], ["key"], F.col("copies"), "slot"
-    )
-    key = spare_name(docs, "key")
-    return (
-        join_by_key(docs, slots.select(F.col("key").alias(key), "shard", "slot"), key)
-        .withColumn("slot", F.col("slot") + copy_number(docs, key))
-        .drop(key)
+    slots = with_position(placed.select("shard", "key"), ["shard"], ["key"], "position").select(
+        F.col("key").alias(key), "shard", (F.col("position") - 1).alias("slot")
     )
+    return keyed.join(slots, key).drop(key)
 
 
 def write_shards(sharded: DataFrame, folder: str) -> None:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from bazaargraph.llm.arrays import limit_batches
-from bazaargraph.llm.corpus import document_key, keep_documents, whole_text
+from bazaargraph.llm.corpus import document_key, spare_name, whole_text, with_row_key
 from bazaargraph.llm.hamming_join import BITS, hamming_links
 from bazaargraph.operators.joins import balanced_join
 from bazaargraph.operators.structure import component_roots
@@ -53,19 +53,18 @@ def fingerprint(shingle_words: int = SHINGLE_WORDS) -> Column:
     return simhash(whole_text().cast("binary"))
 
 
-def _with_leaders(docs: DataFrame, shingle_words: int, max_distance: int) -> DataFrame:
+def _with_leaders(docs: DataFrame, key: Column, shingle_words: int, max_distance: int) -> DataFrame:
     """``(fingerprint, key, leader)`` for every row; the leader is the least key of its group."""
     limit_batches(docs.sparkSession)
-    rows = materialize(
-        docs.select(document_key().alias("key"), fingerprint(shingle_words).alias("fingerprint"))
-    )
+    rows = docs.select(key.alias("key"), fingerprint(shingle_words).alias("fingerprint"))
+    rows = materialize(rows.withColumn("row", F.monotonically_increasing_id()))
     prints = materialize(rows.groupBy("fingerprint").agg(F.min("key").alias("key")))
     n_prints = prints.count()
     ids = prints.select(F.col("fingerprint").alias("id"))
     roots = component_roots(ids, hamming_links(prints, max_distance)).toDF("fingerprint", "root")
     leaders = prints.join(roots, "fingerprint").groupBy("root").agg(F.min("key").alias("leader"))
     led = balanced_join(roots, leaders, n_prints, "root", "fingerprint").drop("root")
-    return balanced_join(rows, led, n_prints, "fingerprint", "key")
+    return balanced_join(rows, led, n_prints, "fingerprint", "row").drop("row")
 
 
 def near_duplicate_groups(
@@ -79,7 +78,7 @@ def near_duplicate_groups(
 
     Only fingerprints are shuffled. Equal ones are merged first, and no group's pairs are listed.
     """
-    return _with_leaders(docs, shingle_words, max_distance).select(
+    return _with_leaders(docs, document_key(), shingle_words, max_distance).select(
         "key.doc_id", "fingerprint", F.col("leader.doc_id").alias("component_id")
     )
 
@@ -88,5 +87,8 @@ def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, one row of least id, with all its columns."""
-    rows = _with_leaders(docs, shingle_words, max_distance)
-    return keep_documents(docs, rows.where(F.col("key") == F.col("leader")).select("key"))
+    key = spare_name(docs, "key")
+    keyed = with_row_key(docs, key)
+    rows = _with_leaders(keyed, F.col(key), shingle_words, max_distance)
+    leaders = rows.where(F.col("key") == F.col("leader")).select(F.col("key").alias(key))
+    return keyed.join(leaders, key, "left_semi").drop(key)

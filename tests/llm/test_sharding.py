@@ -54,6 +54,12 @@ def test_a_huge_group_of_copies_is_cut_but_small_ones_are_not(spark, monkeypatch
     assert homes.pop("copy") > 2 and set(homes.values()) == {1}
 
 
+def test_a_row_that_is_repeated_throughout_is_dealt_over_the_shards(spark):
+    rows = [(None, "copy", 0, 0)] * 600 + [(n, f"{n:04}", n, 0) for n in range(200)]
+    sharded = with_shards(table(spark, rows, PLANE), ["x"], n_shards=4)
+    assert by_shard(sharded, "slot") == {shard: list(range(200)) for shard in range(4)}
+
+
 @pytest.mark.parametrize("rows", [ODD_DOCUMENTS, []])
 def test_odd_rows_each_get_a_slot(spark, rows):
     docs = documents(spark, rows)
