@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
+from bazaargraph.functions.values import hash_uniform
 from bazaargraph.llm.arrays import limit_batches, text_portions
 from bazaargraph.llm.corpus import whole_text
 from bazaargraph.llm.segments import log_e_value, maximal_segments
@@ -140,21 +141,27 @@ def _without_near_copies(examples: DataFrame) -> DataFrame:
     return signed.select("text", "toxic")
 
 
+def _drawn(ids: DataFrame, limit: int) -> DataFrame:
+    """The ``limit`` rows whose distinct ids hash lowest.
+
+    About twice as many are let through to the task that picks them; the odds of too few are nil.
+    """
+    draw = hash_uniform(["doc_id"], 0)
+    return ids.where(draw * ids.count() <= 2 * limit + 100).orderBy(draw, "doc_id").limit(limit)
+
+
 def _examples(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:
-    """``(text, toxic)`` of the labelled documents whose ids hash lowest in each class."""
-    verdicts = (
+    """``(text, toxic)`` of up to ``limit`` labelled ids of each class, with one text for each."""
+    verdicts = materialize(
         labels.select("doc_id", (F.col("toxic").cast("int") > 0).alias("toxic"))
         .groupBy("doc_id")
         .agg(F.max("toxic").alias("toxic"))
         .join(docs.select("doc_id").distinct(), "doc_id")
     )
-    toxic, clean = (
-        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
-        for label in (True, False)
-    )
+    toxic, clean = (_drawn(verdicts.where(side), limit) for side in ("toxic", "NOT toxic"))
     chosen = broadcast_if_few(toxic.union(clean), 2 * limit)
-    texts = docs.select("doc_id", whole_text().alias("text"))
-    return _without_near_copies(texts.join(chosen, "doc_id"))
+    texts = docs.select("doc_id", whole_text().alias("text")).join(chosen, "doc_id")
+    return _without_near_copies(top_per_group(texts, ["doc_id"], ["text"], 1))
 
 
 def _word_uses(examples: DataFrame) -> DataFrame:
@@ -244,7 +251,8 @@ def fit_toxicity(
     """Learn from the texts of up to ``max_examples`` documents of each class of ``labels.toxic``.
 
     Labels without an id, a value or a document are ignored, and a document with both labels is
-    toxic. Without words from both classes, the model finds nothing toxic.
+    toxic. Of the texts that share an id, the least is the example. Without words from both
+    classes, the model finds nothing toxic.
     """
     limit_batches(docs.sparkSession)
     examples = materialize(_examples(docs, labels, max_examples))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bazaargraph.llm.corpus import read_corpus_table
 from bazaargraph.llm.queries import is_held_out, toxicity_scores
 from bazaargraph.llm.segments import log_e_value, maximal_segments
-from bazaargraph.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
+from bazaargraph.llm.toxicity import _examples, drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.support import ODD_DOCUMENTS, documents, prose, stored_rows, table
 from tests.support import assert_same_rows, rows_of
 
@@ -86,6 +86,13 @@ def test_a_word_seen_only_in_toxic_text_scores_no_lower_than_its_stem(spark):
     assert min(seen) >= unseen > 0
 
 
+def test_the_sample_keeps_its_bound_when_many_texts_share_an_id(spark):
+    rows = [(min(n, 400), prose(n, 20)) for n in range(800)]
+    labels = table(spark, [(n, int(n == 400)) for n in range(401)], LABELS)
+    examples = _examples(documents(spark, rows), labels, limit=30)
+    assert_same_rows(examples.groupBy("toxic").count(), [(False, 30), (True, 1)])
+
+
 def test_a_flood_of_near_copies_does_not_make_their_words_toxic(spark):
     original = prose("flood", 100).split()
     flood = [[*original[: n % 100], f"other{n}", *original[n % 100 + 1 :]] for n in range(3000)]
