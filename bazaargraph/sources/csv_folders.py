@@ -3,27 +3,39 @@
 Two kinds of ``part-*.csv`` count. Those directly in the folder have one record per line. Those that
 the live job writes, under ``batch_id=N``, may have line breaks inside quotes and always end a line.
 
-A first scan judges every file line by line, and a second reads the sound ones. No row ever holds
-a whole file, and only lines that are broken or have quotes are shuffled.
+Small files directly in the folder may come by the million, so each is opened once and judged whole.
+The others may have any size: a first scan judges them line by line, and a second reads the sound
+ones. Only lines that are broken or have quotes are shuffled.
 """
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from bazaargraph.functions.csv_lines import csv_record, is_well_formed
+from bazaargraph.functions.csv_lines import csv_lines, csv_record, is_well_formed
+from bazaargraph.functions.values import present
 from bazaargraph.operators.joins import broadcast_if_few
 from bazaargraph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, Graph
+from bazaargraph.session import holding
 from bazaargraph.sources import filesystem
 from bazaargraph.sources.history import CSV_OPTIONS, GraphHistory
 from bazaargraph.sources.scratch import materialize
 from bazaargraph.sources.tables import empty_table
 
+# A file up to this size may be held in one row. It affects speed, not results.
+SMALL_FILE_BYTES = 64 * 2**10
+
+# Spark reckons 4 MB for opening a file, which would start a task for every 32 files.
+_CHEAP_OPENS = {"spark.sql.files.openCostInBytes": "32k"}
+
 # Up to this many damaged files of the live job are not even opened by the second scan.
 _MAX_UNOPENED = 10_000
 
 _URI = "_metadata.file_path"
+_LINE_COLUMNS = "uri string, block long, row long, value string"
+
+# What the two lowest bits of a line's ``mark`` say. The others hold its row number.
+_ENDS_IN_RETURN, _IS_HEADER = 1, 2
 
 
 def _relative(uri: Column, folder_path: str) -> Column:
@@ -33,6 +45,15 @@ def _relative(uri: Column, folder_path: str) -> Column:
     return F.substr(plain, F.lit(len(folder_path) + 2))
 
 
+def _is_flat(name: Column) -> Column:
+    return ~name.contains("/")
+
+
+def _batch_id(name: Column) -> Column:
+    """The batch of one of the live job's files, else null."""
+    return F.regexp_extract(name, r"^batch_id=(-?\d+)/[^/]+\z", 1).try_cast("long")
+
+
 def _without_return(line: Column) -> Column:
     return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
 
@@ -41,6 +62,10 @@ def _count(text: Column, mark: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(mark)))
 
 
+def _has(place: str, flag: int) -> Column:
+    return F.col(place)["mark"].bitwiseAND(flag) != 0
+
+
 class CsvFolder:
     """One table's folder. A missing folder is empty; missing and empty fields are null."""
 
@@ -53,54 +78,119 @@ class CsvFolder:
         self._path = store.makeQualified(path).toUri().getPath()
         self._exists = store.exists(path)
         if self._exists:
-            self._lines = self._load("text", lineSep="\n")
-            self._verdicts = materialize(self._judge())
+            files = self._load([folder], "binaryFile")
+            with holding(spark, _CHEAP_OPENS):
+                self._small = materialize(self._read_small(files))
+                others = materialize(self._others(files))
+                self._large_lines = self._lines_of_large(others)
+                lines = self._large_lines.union(self._lines(self._batch_folders(others)))
+                self._verdicts = materialize(self._judge(others, lines))
 
-    def _load(self, file_format: str, **options: object) -> DataFrame:
+    def _load(self, folders: list[str], file_format: str, **options: object) -> DataFrame:
         reader = self._spark.read.options(recursiveFileLookup=True, pathGlobFilter="part-*.csv")
         reader = reader.options(ignoreCorruptFiles=True, ignoreMissingFiles=True)
-        return reader.load(self._folder, file_format, **options)
+        return reader.load(folders, file_format, **options)
+
+    def _name(self, uri: str) -> Column:
+        return _relative(F.col(uri), self._path).alias("name")
+
+    def _read_small(self, files: DataFrame) -> DataFrame:
+        """A row of ``name`` and ``fault`` for each small file, and one for each sound ``line``."""
+        text, lines = F.col("content").cast("string"), F.col("lines")
+        fault = (
+            F.when(~F.col("is_text"), "unreadable")
+            .when(lines[0] != self._header, "no_header")
+            .when(~F.forall(lines, lambda line: is_well_formed(line, self._schema)), "broken_line")
+        )
+        is_text = F.is_valid_utf8(text) & ~text.startswith("\ufeff")
+        kept = F.when(F.isnull("fault"), lines).otherwise(F.slice(lines, 1, 1))
+        is_first = F.col("pos") == 0
+        return (
+            files.where(F.col("length") <= SMALL_FILE_BYTES)
+            .select(self._name(_URI), is_text.alias("is_text"), csv_lines(text).alias("lines"))
+            .where(_is_flat(F.col("name")))
+            .withColumn("fault", fault)
+            .select("name", "fault", F.posexplode(kept))
+            .select(
+                F.when(is_first, F.col("name")).alias("name"),
+                "fault",
+                F.when(~is_first, F.col("col")).alias("line"),
+            )
+        )
+
+    def _others(self, files: DataFrame) -> DataFrame:
+        """``(name, uri, length)`` of the files that count but were not read as small ones."""
+        name = F.col("name")
+        sizes = files.select(self._name(_URI), F.col(_URI).alias("uri"), "length")
+        # Scans pass over empty files, so only Spark's listing has them all.
+        return (
+            filesystem.input_files(files)
+            .select(self._name("uri"))
+            .where(_is_flat(name) | _batch_id(name).isNotNull())
+            .join(self._small, "name", "left_anti")
+            .join(sizes, "name", "left")
+        )
+
+    def _batch_folders(self, files: DataFrame) -> list[str]:
+        """The live job's folders that hold any of the files."""
+        live = files.where(~_is_flat(F.col("name")))
+        names = live.select(F.substring_index("name", "/", 1)).distinct().collect()
+        return [f"{self._folder}/{name}" for (name,) in names]
 
-    def _is_flat(self, uri: str) -> Column:
-        return ~_relative(F.col(uri), self._path).contains("/")
+    def _lines(self, folders: list[str], chosen: Column | None = None) -> DataFrame:
+        """The lines of the folders' files, or of the ``chosen`` ones, each with its place."""
+        schema = StructType.fromDDL(_LINE_COLUMNS)
+        if not folders:
+            return empty_table(self._spark, schema)
+        lines = self._load(folders, "text", lineSep="\n")
+        lines = lines if chosen is None else lines.where(chosen)
+        place = "_metadata.file_block_start", F.monotonically_increasing_id()
+        return lines.select(_URI, *place, "value").toDF(*schema.names)
 
-    def _batch_id(self, uri: str) -> Column:
-        """The batch of one of the live job's files, else null."""
-        name = _relative(F.col(uri), self._path)
-        return F.regexp_extract(name, r"^batch_id=(-?\d+)/[^/]+\z", 1).try_cast("long")
+    def _lines_of_large(self, files: DataFrame) -> DataFrame:
+        """The lines of large files directly in the folder. Only for them is it listed again."""
+        large = files.where(_is_flat(F.col("name")) & (F.col("length") > SMALL_FILE_BYTES))
+        is_large = _is_flat(self._name(_URI)) & (F.col("_metadata.file_size") > SMALL_FILE_BYTES)
+        return self._lines([] if large.isEmpty() else [self._folder], is_large)
 
-    def _summaries(self) -> DataFrame:
+    def _summaries(self, lines: DataFrame) -> DataFrame:
         """One row for each line that needs a closer look, and one for all others of each file."""
         raw, line = F.col("value"), F.col("line")
-        place = F.struct("_metadata.file_block_start", F.monotonically_increasing_id())
+        mark = (
+            4 * F.col("row")
+            + _IS_HEADER * (line == self._header).cast("int")
+            + _ENDS_IN_RETURN * raw.endswith("\r").cast("int")
+        )
+        place = F.struct("block", "mark").alias("place")
         is_plain = ~raw.contains('"') & (_count(raw, ",") < len(self._schema))
+        # Only numbers are aggregated. To keep any text, Spark would first sort all lines.
         return (
-            self._lines.select(F.col(_URI).alias("uri"), place.alias("place"), raw)
-            .withColumn("line", _without_return(raw))
-            .groupBy("uri", F.when(~is_plain, F.struct("place", raw)).alias("odd"))
+            lines.withColumn("line", _without_return(raw))
+            .withColumn("mark", mark)
+            .groupBy("uri", "block", F.when(~is_plain, F.struct(place, raw)).alias("odd"))
             .agg(
                 F.sum(F.octet_length(raw) + 1).alias("n_bytes"),
                 F.every(F.is_valid_utf8(raw)).alias("is_text"),
                 F.count_if(line == self._header).alias("n_headers"),
-                F.min(F.struct("place", raw)).alias("first"),
-                F.max(F.struct("place", raw)).alias("last"),
+                F.struct("block", F.min("mark").alias("mark")).alias("first"),
+                F.struct("block", F.max("mark").alias("mark")).alias("last"),
             )
         )
 
-    def _judge(self) -> DataFrame:
-        """Every file that counts, with its ``fault`` or null, and what the second scan needs."""
-        sizes = self._load("binaryFile").select(F.col(_URI).alias("uri"), "length")
+    def _judge(self, files: DataFrame, lines: DataFrame) -> DataFrame:
+        """Each of the files with its ``fault`` or null, and what the second scan needs."""
+        is_live = ~_is_flat(F.col("name"))
         in_file = Window.partitionBy("uri")
         so_far = in_file.orderBy("odd.place").rowsBetween(Window.unboundedPreceding, 0)
         raw, line, quote = F.col("odd.value"), F.col("line"), F.lit('"')
         # A line of the live job that begins or ends inside quotes is closed before it is judged.
-        flips = F.when(~self._is_flat("uri") & (_count(raw, '"') % 2 == 1), 1).otherwise(0)
+        flips = F.when(is_live & (_count(raw, '"') % 2 == 1), 1).otherwise(0)
         closed = F.concat(F.repeat(quote, "begins_open"), line, F.repeat(quote, "ends_open"))
         is_cut = F.sum("n_bytes").over(in_file) > F.col("length")
-        ends_file = F.col("odd.place") == F.max("last.place").over(in_file)
+        ends_file = F.col("odd.place") == F.max("last").over(in_file)
         lines = (
-            self._summaries()
-            .join(sizes, "uri")
+            self._summaries(lines)
+            .join(files, "uri")
             .withColumn("line", F.when(is_cut & ends_file, raw).otherwise(_without_return(raw)))
             .withColumn("ends_open", (F.sum(flips).over(so_far) % 2).cast("int"))
             .withColumn("begins_open", (F.col("ends_open") + flips) % 2)
@@ -110,7 +200,7 @@ class CsvFolder:
             .withColumn("n_commas", F.sum("n_commas").over(Window.partitionBy("uri", "record")))
         )
         is_sound = is_well_formed(line, self._schema) & (F.col("n_commas") < len(self._schema))
-        files = lines.groupBy("uri").agg(
+        scanned = lines.groupBy("uri").agg(
             (F.sum("n_bytes") - F.max("length")).alias("surplus"),
             F.every("is_text").alias("is_text"),
             F.sum("n_headers").alias("n_headers"),
@@ -120,50 +210,45 @@ class CsvFolder:
         )
 
         # Each line was counted with a line feed, so a file that lacks its last has one byte over.
-        tail = F.when(F.col("surplus") == 1, F.col("last.value"))
-        is_only_line = F.col("first.place") == F.col("last.place")
-        header = F.coalesce(F.when(is_only_line, tail), _without_return(F.col("first.value")))
+        lacks_feed = F.col("surplus") == 1
+        # A return that no line feed follows belongs to the line, which is then no header.
+        ends_in_return = (lacks_feed & _has("last", _ENDS_IN_RETURN)).alias("ends_in_return")
+        n_alike = (ends_in_return & _has("last", _IS_HEADER)).cast("long")
+        n_headers = (F.col("n_headers") - n_alike).alias("n_headers")
         is_whole = F.col("surplus").isin(0, 1) & F.col("is_text")
         fault = (
             F.when(F.col("length").isNull(), "no_header")
             .when(~F.coalesce(is_whole, F.lit(False)), "unreadable")
-            .when(header != self._header, "no_header")
+            .when(~_has("first", _IS_HEADER) | (n_headers == 0), "no_header")
             .when(F.col("is_broken"), "broken_line")
-            .when(tail.isNotNull() & ~self._is_flat("uri"), "half_written")
-        )
-        # Scans pass over empty files, so only Spark's listing has them all.
-        listing = pa.table({"uri": pa.array(self._lines.inputFiles(), pa.string())})
-        listed = self._spark.createDataFrame(listing).where(
-            self._is_flat("uri") | self._batch_id("uri").isNotNull()
+            .when(lacks_feed & is_live, "half_written")
         )
-        name = _relative(F.col("uri"), self._path).alias("name")
-        scanned = sizes.join(files, "uri", "left").select("*", name)
-        judged = listed.select(name).join(scanned, "name", "left")
-        return judged.select("name", "uri", fault.alias("fault"), "n_headers", tail.alias("tail"))
+        judged = files.join(scanned, "uri", "left")
+        return judged.select("name", "uri", fault.alias("fault"), n_headers, ends_in_return)
 
     def skipped(self) -> DataFrame:
         """``(name, fault)`` for each file that is left out."""
         if not self._exists:
             return empty_table(self._spark, StructType.fromDDL("name string, fault string"))
-        return self._verdicts.where(F.isnotnull("fault")).select("name", "fault")
+        files = self._small.select("name", "fault").union(self._verdicts.select("name", "fault"))
+        return files.where(F.isnotnull("fault"))
 
     def _flat_lines(self, sound: DataFrame) -> DataFrame:
-        """The lines of the sound files that have one record per line, less their headers."""
-        line, tail = F.col("line"), F.col("tail")
-        read = self._lines.where(self._is_flat(_URI)).select(F.col(_URI).alias("uri"), "value")
-        read = read.join(sound.select("uri", "tail"), "uri")
-        read = read.withColumn("line", _without_return(F.col("value"))).where(line != self._header)
-        # A return that no line feed follows belongs to the line. Of equal lines, one is that last.
-        is_like_tail = F.col("value").eqNullSafe(tail) & F.col("value").endswith("\r")
-        bare_tails = sound.where(tail.endswith("\r"))
-        lines = read.where(~is_like_tail).select(line).union(bare_tails.select(tail))
-        if not bare_tails.isEmpty():
-            alike = read.where(is_like_tail).select(line)
-            lines = lines.union(alike.exceptAll(bare_tails.select(_without_return(tail))))
+        """The lines of the large sound files that have one record per line, less their headers."""
+        line, raw = F.col("line"), F.col("value")
+        read = self._large_lines.join(sound.select("uri", "ends_in_return"), "uri")
+        body = read.withColumn("line", _without_return(raw)).where(line != self._header)
+        lines = body.where(~F.col("ends_in_return")).select(line)
+        if not sound.where("ends_in_return").isEmpty():
+            # The last line of these files gets its return back.
+            last = F.max_by(raw, F.struct("block", "row")).alias("value")
+            tails = materialize(read.where("ends_in_return").groupBy("uri").agg(last).select(raw))
+            stripped = body.where("ends_in_return").select(line)
+            lines = lines.union(stripped.exceptAll(tails.select(_without_return(raw)))).union(tails)
         # Lines that read like the header have all been dropped, but only the first is no record.
-        n_more = F.col("n_headers") - 1 - tail.eqNullSafe(f"{self._header}\r").cast("long")
+        n_more = F.col("n_headers") - 1
         repeats = F.explode(F.array_repeat(F.lit(self._header), n_more.cast("int")))
-        return lines.union(sound.where(self._is_flat("uri")).select(repeats)).where(line != "")
+        return lines.union(sound.where(_is_flat(F.col("name"))).select(repeats))
 
     def records(self, last_batch: int) -> DataFrame:
         """The records of the sound files; of the live job's, those up to ``last_batch``."""
@@ -171,16 +256,21 @@ class CsvFolder:
             return empty_table(self._spark, self._schema)
         sound = self._verdicts.where(F.isnull("fault"))
         sound = broadcast_if_few(sound, sound.count())
-        flat = self._flat_lines(sound).select(csv_record(F.col("line"), self._schema).alias("row"))
-        damaged = self._verdicts.where(F.isnotnull("fault") & ~self._is_flat("uri"))
+        name, line = F.col("name"), F.col("line")
+        lines = self._small.select(line).union(self._flat_lines(sound)).where(line != "")
+        flat = lines.select(csv_record(line, self._schema).alias("row")).select("row.*")
+        batches = self._batch_folders(sound.where(_batch_id(name) <= last_batch))
+        if not batches:
+            return flat
+        damaged = self._verdicts.where(present("fault", "uri") & ~_is_flat(name))
         unopened = [file.uri for file in damaged.take(_MAX_UNOPENED)]
         live = (
-            self._load("csv", schema=self._schema, **CSV_OPTIONS)
-            .where((self._batch_id(_URI) <= last_batch) & ~F.col(_URI).isin(unopened))
+            self._load(batches, "csv", schema=self._schema, **CSV_OPTIONS)
+            .where(~F.col(_URI).isin(unopened))
             .withColumn("uri", F.col(_URI))
             .join(sound, "uri", "left_semi")
         )
-        return flat.select("row.*").union(live.drop("uri"))
+        return flat.union(live.drop("uri"))
 
 
 class CsvHistory:

@@ -4,7 +4,9 @@ import posixpath
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+_URIS_PER_TASK = 4000
 
 
 def locate(spark: SparkSession, path: str):
@@ -44,6 +46,18 @@ def child_names(spark: SparkSession, folder: str, pattern: str = "*") -> list[st
     return sorted(map(posixpath.basename, listing.split("\n")))
 
 
+def input_files(scan: DataFrame) -> DataFrame:
+    """The ``uri`` of each file that Spark has listed for a scan, empty ones included.
+
+    ``inputFiles()`` would fetch them into Python, with a call to the JVM for every single one.
+    """
+    spark = scan.sparkSession
+    uris = spark._jvm.scala.Predef.genericWrapArray(scan._jdf.inputFiles()).toVector()
+    as_text = spark._jvm.org.apache.spark.sql.Encoders.STRING()
+    spread = spark._jsc.sc().parallelize(uris, uris.size() // _URIS_PER_TASK + 1, as_text.clsTag())
+    return DataFrame(spark._jsparkSession.createDataset(spread, as_text).toDF(), spark).toDF("uri")
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Give a file or folder a name that is not yet taken."""
     filesystem, source_path = locate(spark, source)

@@ -3,6 +3,7 @@
 from random import Random
 
 from bazaargraph.operators.dashboard import is_ready
+from bazaargraph.sources import csv_folders
 from bazaargraph.sources.archive import archived_graph, skipped_files
 from bazaargraph.sources.csv_folders import CsvHistory
 from bazaargraph.sources.history import GraphHistory
@@ -48,6 +49,42 @@ def test_files_read_line_by_line_give_what_they_give_whole(spark, tmp_path):
     assert_same_rows(history.skipped().drop("fault"), skipped_files(whole).drop("fault"))
 
 
+def test_a_file_gives_the_same_whether_it_counts_as_small_or_large(spark, tmp_path, monkeypatch):
+    random = Random(3)
+    starts = [*["id,type\n"] * 6, "id,type\r\n", "id,type", "id,type\r", "\ufeffid,type\n", ""]
+    pieces = [*["a", "\n", "\r\n", "a\r\n"] * 3, "\nid,type", ",", '"', '"q,"', "\r", "\udcff"]
+    files = {
+        f"vertices/part-{n} [+%é].csv": start + "".join(random.choices(pieces, k=n % 8))
+        for n, start in enumerate(random.choices(starts, k=600))
+    }
+    files["vertices/part-last.csv"] = "id,type\r\nid,type\r\nid,type\r"
+    root = write_files(tmp_path / "a folder", files)
+    whole = CsvHistory(spark, root)
+    for limit in (0, 12):
+        monkeypatch.setattr(csv_folders, "SMALL_FILE_BYTES", limit)
+        history = CsvHistory(spark, root)
+        assert_same_rows(history.read().vertices, whole.read().vertices)
+        assert_same_rows(history.skipped(), whole.skipped())
+
+
+def test_many_small_files_do_not_make_many_tasks(spark, tmp_path):
+    n_files = 500 * spark.sparkContext.defaultParallelism
+    files = {f"edges/part-{n}.csv": f"{EDGES}u{n},p,AIME\n" for n in range(n_files)}
+    edges = CsvHistory(spark, write_files(tmp_path, files)).read().edges
+    assert edges.rdd.getNumPartitions() <= n_files / 100
+    assert_same_rows(edges, [(f"u{n}", "p", "AIME") for n in range(n_files)])
+
+
+def test_a_small_file_that_fails_its_checksum_is_skipped_whole(spark, tmp_path):
+    edges = graph_of(spark, [], [("u1", "p", "AIME")]).edges.drop("batch_id")
+    edges.coalesce(1).write.csv(str(tmp_path / "edges"), header=True)
+    (part,) = tmp_path.glob("edges/part-*.csv")
+    part.write_bytes(part.read_bytes().replace(b"u1", b"u2"))
+    history = CsvHistory(spark, str(tmp_path))
+    assert history.read().edges.isEmpty()
+    assert_same_rows(history.skipped(), [(f"edges/{part.name}", "unreadable")])
+
+
 def test_a_large_file_is_judged_across_its_splits(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "20k")
