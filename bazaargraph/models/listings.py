@@ -4,13 +4,14 @@ Both models are built from whole-number sums. Taking a product's own share out o
 exactly the model trained without that product, so leave-one-out scoring costs a single fit.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bazaargraph.functions.values import fan_out, has_price, present, usable_price
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import lower_median
 from bazaargraph.operators.ranking import heaviest, most_frequent
+from bazaargraph.session import width_for
 from bazaargraph.sources.scratch import materialize
 
 # Log prices and votes are summed in millionths.
@@ -58,12 +59,14 @@ def _clues(events: DataFrame) -> DataFrame:
     return events.select("product_id", rows).where(present("clue")).distinct()
 
 
-def _tallies(clues: DataFrame) -> DataFrame:
-    """Per clue, its labelled products in ``total`` and in each category."""
+def _tallies(clues: DataFrame, width: int) -> DataFrame:
+    """One row per clue: its labelled products in ``total``, and their ``tally`` by category."""
     labelled = clues.where(present("stated_category"))
     counts = labelled.groupBy("kind", "clue", F.col("stated_category").alias("category")).count()
-    # The window holds one row per category.
-    return counts.withColumn("total", F.sum("count").over(Window.partitionBy("kind", "clue")))
+    # The list holds one entry per category.
+    tally = F.collect_list(F.struct("category", "count")).alias("tally")
+    spread = counts.repartition(width, "kind", "clue")
+    return spread.groupBy("kind", "clue").agg(F.sum("count").alias("total"), tally)
 
 
 def _elected(clues: DataFrame) -> DataFrame:
@@ -72,8 +75,12 @@ def _elected(clues: DataFrame) -> DataFrame:
     turnout = F.col("total") - present("stated_category").cast("long")
     weight = F.coalesce(*[F.when(F.col("kind") == kind, w) for kind, w in _CLUE_WEIGHTS.items()])
     support = (_UNITS * weight * votes / (turnout + 1)).cast("long")
+    width = width_for(clues)
+    # Tallies are unpacked where a product's clues meet. Before that, hardly two votes would merge.
     return (
-        lookup(clues, _tallies(clues), ["kind", "clue"])
+        lookup(clues, _tallies(clues, width), ["kind", "clue"])
+        .repartition(width, "product_id")
+        .select("product_id", "stated_category", "kind", "total", F.inline("tally"))
         .where(votes > 0)
         .groupBy("product_id", "category")
         .agg(F.sum(support).alias("support"))

@@ -1,12 +1,16 @@
 """Session defaults. Every job also runs on a session that the caller has built."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHUFFLE_WIDTH = "spark.sql.shuffle.partitions"
 
+# The rows that one task should get where it sorts or aggregates them all in memory.
+ROWS_PER_TASK = 250_000
+
 # Stages that differ only in their number, like the steps of an iteration, share compiled code.
 SHARED_STAGE_CODE = {"spark.sql.codegen.useIdInClassName": "false"}
 
@@ -47,6 +51,11 @@ def shuffle_width(spark: SparkSession) -> int:
     return int(spark.conf.get(SHUFFLE_WIDTH))
 
 
+def width_for(rows: DataFrame) -> int:
+    """``shuffle_width``, or more tasks if that many rows need them. The rows are counted."""
+    return max(shuffle_width(rows.sparkSession), math.ceil(rows.count() / ROWS_PER_TASK))
+
+
 @contextmanager
 def holding(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply session settings inside a block, and put the previous ones back after it."""
