@@ -24,6 +24,11 @@ _TASTE_PRIOR = 10
 # Votes are whole millionths, so that their sums do not depend on the order of rows.
 _UNITS = 1_000_000
 
+# Charts are read in pages, and a taste's first page gets a copy for each so many links.
+# Both numbers affect speed, not results.
+PAGE_PLACES = 32
+LINKS_PER_COPY = 20_000
+
 
 def _votes(links: DataFrame, voter: str, heard_by: str) -> DataFrame:
     """``(id, neighbour, weight)``. The more links a voter has, the less each of them says."""
@@ -33,39 +38,65 @@ def _votes(links: DataFrame, voter: str, heard_by: str) -> DataFrame:
 
 
 def _charts(links: DataFrame, iterations: int) -> DataFrame:
-    """Each product's ``place`` and ``share`` in its ``taste``, and in the null taste of all."""
+    """Each product's ``place`` and ``share`` in its ``taste``, and in the null taste of all.
+
+    ``total`` is the number of the taste's links.
+    """
     votes = _votes(links, *LINK), _votes(links, *reversed(LINK))
     _, tastes = spread_labels(*map(materialize, votes), iterations)
     both = F.explode(F.array("community", F.lit(None))).alias("taste")
     audiences = links.groupBy("product_id").agg(F.count("*").alias("audience"))
-    entries = audiences.join(tastes, F.col("product_id") == F.col("id"))
+    entries = materialize(audiences.join(tastes, F.col("product_id") == F.col("id")).drop("id"))
     entries = entries.select("product_id", "audience", both)
     placed = with_position(entries, ["taste"], [-F.col("audience"), "product_id"], "place")
     totals = entries.groupBy("taste").agg(F.sum("audience").alias("total"))
     share = (F.col("audience") / (F.col("total") + _TASTE_PRIOR)).alias("share")
-    return lookup(placed, totals, "taste").select("taste", "place", "product_id", share)
+    return lookup(placed, totals, "taste").select("taste", "total", "place", "product_id", share)
 
 
-def _candidates(links: DataFrame, charts: DataFrame, k: int) -> DataFrame:
-    """Scored products that are sure to include the ``k`` best unseen ones of each user's tastes.
+def _leanings(links: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Each user's ``leaning`` to a taste, the ``depth`` to read its chart to, and the ``bar``.
 
-    For a user with n products of a taste these lie within its first n + k places, and each is at
-    most k places behind the top or behind one of the user's own. So no long list is ever built.
+    Of a taste's first n + k products, a user who has n of the taste has ``k`` still to see. So the
+    user's best lie no deeper, and none of them, in any taste, scores less than that place does.
     """
-    own = materialize(lookup(links, charts, "product_id").select("user_id", "taste", "place"))
-    seen = own.groupBy("user_id", "taste").agg(F.count("*").alias("n_seen"))
+    own = lookup(links, charts, "product_id")
+    seen = own.groupBy("user_id", "taste", "total").agg(F.count("*").alias("n_seen"))
+    leaning = F.when(F.isnull("taste"), 1.0).otherwise(F.col("n_seen") / (F.col("count") + 1))
     leanings = lookup(seen, links.groupBy("user_id").count(), "user_id")
-    anchors = (
-        lookup(own, leanings, ["user_id", "taste"])
-        .where(F.col("place") < F.col("n_seen") + k)
-        .unionByName(leanings.withColumn("place", F.lit(0)))
+    leanings = leanings.withColumns({"leaning": leaning, "depth": F.col("n_seen") + k})
+    shares = charts.select("taste", F.col("place").alias("depth"), "share")
+    deepest = materialize(lookup(leanings, shares, ["taste", "depth"], "left"))
+    bar = F.coalesce(F.max(F.col("leaning") * F.col("share")), F.lit(0.0)).alias("bar")
+    return lookup(deepest.drop("share"), deepest.groupBy("user_id").agg(bar), "user_id")
+
+
+def _candidates(links: DataFrame, charts: DataFrame, k: int) -> DataFrame:
+    """Scored products that are sure to include each user's ``k`` best unseen ones.
+
+    Users ask for whole pages of a chart, so places are only unpacked after the join. A page that
+    many can ask for is copied, which spreads its readers over the tasks.
+    """
+    page, depth = F.col("page"), F.col("depth")
+    n_copies = F.ceil(F.col("total") / (page + 1) / LINKS_PER_COPY)
+    pages = (
+        charts.groupBy("taste", "total", F.floor((F.col("place") - 1) / PAGE_PLACES).alias("page"))
+        .agg(F.collect_list(F.struct("place", "product_id", "share")).alias("places"))
+        .withColumn("copy", F.explode(F.sequence(F.lit(0), n_copies - 1)))
+        .drop("total")
     )
-    following = F.explode(F.sequence(F.col("place") + 1, F.col("place") + k))
-    leaning = F.when(F.isnull("taste"), 1.0).otherwise(F.col("n_seen") / (F.col("count") + 1))
+    asked = (
+        _leanings(links, charts, k)
+        .withColumn("page", F.explode(F.sequence(F.lit(0), F.floor((depth - 1) / PAGE_PLACES))))
+        .withColumn("copy", F.pmod(F.xxhash64("user_id"), n_copies))
+    )
+    score = F.col("leaning") * F.col("share")
     return (
-        lookup(anchors.withColumn("place", following), charts, ["taste", "place"])
+        lookup(asked, pages, ["taste", "page", "copy"])
+        .select("user_id", "leaning", "depth", "bar", F.inline("places"))
+        .where((F.col("place") <= depth) & (score >= F.col("bar")))
         .groupBy(*LINK)
-        .agg(F.max(leaning * F.col("share")).alias("score"))
+        .agg(F.max(score).alias("score"))
     )
 
 

@@ -1,7 +1,12 @@
 """What a job shuffles stays in proportion to its input, and more rows get more tasks."""
 
+from collections import Counter, defaultdict
+from random import Random
+
 from bazaargraph import session
-from bazaargraph.models import listings
+from bazaargraph.models import listings, recommendations
+from bazaargraph.plans.predictions import TRAINING_CUTOFF
+from bazaargraph.schema import LINK
 from tests.support import assert_same_rows, event, events_frame
 
 
@@ -30,3 +35,34 @@ def test_category_votes_are_not_shuffled_once_per_category(spark, monkeypatch):
     assert_same_rows(products, [(p, c, c) for p, c, *_ in fields])
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     assert largest_shuffle(listings.category_predictions(events)) == (1800, 18)
+
+
+def test_recommendations_do_not_shuffle_ten_places_for_each_link(spark):
+    links = [(f"u{user}", f"p{user % 10}-{n}") for user in range(200) for n in range(20)]
+    events = events_frame(spark, [event(user_id=u, product_id=p) for u, p in links])
+    with session.holding(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        n_rows, _ = largest_shuffle(recommendations.recommend(events, TRAINING_CUTOFF))
+    assert n_rows <= 4 * len(links)
+
+
+def test_recommendations_are_those_of_scoring_every_product(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "PAGE_PLACES", 4)
+    monkeypatch.setattr(recommendations, "LINKS_PER_COPY", 30)
+    random = Random(4)
+    groups = [[f"p{size}-{n}" for n in range(size)] for size in (3, 8, 15, 40)]
+    known = {f"u{n}": set(random.choices(groups[n % 4], k=1 + n % 9)) for n in range(120)}
+    known["collector"] = set(sorted(set().union(*groups))[3:])
+    links = [event(user_id=user, product_id=p) for user, own in known.items() for p in sorted(own)]
+    events = events_frame(spark, links)
+    charts = recommendations._charts(events.select(*LINK), iterations=5).collect()
+
+    expected = []
+    for user, own in known.items():
+        n_seen = Counter(row.taste for row in charts if row.product_id in own)
+        scores = defaultdict(float)
+        for row in charts:
+            leaning = 1.0 if row.taste is None else n_seen[row.taste] / (len(own) + 1)
+            scores[row.product_id] = max(scores[row.product_id], leaning * row.share)
+        best = sorted((-scores[product], product) for product in scores.keys() - own)[:10]
+        expected += [(user, rank, p, -score) for rank, (score, p) in enumerate(best, start=1)]
+    assert_same_rows(recommendations.recommend(events, TRAINING_CUTOFF), expected)
