@@ -1,5 +1,7 @@
 """How activity, audiences and the graph develop over time."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,12 +11,39 @@ from bazaargraph.operators.events import WINDOW, action_counts, timed_events, wi
 from bazaargraph.operators.ordering import with_trailing_sum
 from bazaargraph.operators.ranking import PREVIEW_ROWS, top_per_group
 from bazaargraph.schema import PURCHASE
+from bazaargraph.session import width_for
+
+# The cube's columns, each with what it adds to ``grouping_level`` when it is rolled up.
+_CUBE_COLUMNS = {"event_date": 4, "city": 2, "product_cat": 1}
 
 
 def _event_date() -> Column:
     return utc_date("event_time").alias("event_date")
 
 
+def _level(kept: Sequence[str]) -> int:
+    return sum(bit for name, bit in _CUBE_COLUMNS.items() if name not in kept)
+
+
+def _first_of_user() -> dict[int, Column]:
+    """For each level of the cube, whether a row is its user's first in its cell of that level.
+
+    Every subset of the three columns begins one of their rotations, so three sorts serve all.
+    """
+    names, flags = list(_CUBE_COLUMNS), {}
+    # Ids often begin alike, so their hashes sort faster.
+    of_user = Window.partitionBy(F.xxhash64("user_id"), "user_id")
+    for start in range(len(names)):
+        order = names[start:] + names[:start]
+        before = F.lag(F.struct(*order)).over(of_user.orderBy(*order))
+        is_first = before.isNull()
+        flags.setdefault(_level([]), is_first)
+        for n_kept, name in enumerate(order, start=1):
+            is_first = is_first | ~before[name].eqNullSafe(F.col(name))
+            flags.setdefault(_level(order[:n_kept]), is_first)
+    return flags
+
+
 def activity_cube(events: DataFrame) -> DataFrame:
     """Events, users, purchases and revenue by date, city and category, with all subtotals.
 
@@ -23,22 +52,32 @@ def activity_cube(events: DataFrame) -> DataFrame:
     """
     city = F.nullif(F.lower(F.trim("user_city")), F.lit("")).alias("city")
     is_purchase = F.col("action_type") == PURCHASE
-    # The cube copies its input eight times, so events are first reduced to one row per user.
-    per_user = events.transform(with_event_time).groupBy(
-        _event_date(), "user_city", "product_cat", "user_id"
-    )
-    return (
-        per_user.agg(
+    # A user has one row for each cell, however many events the user has.
+    per_user = (
+        events.transform(with_event_time)
+        .groupBy(_event_date(), "user_city", "product_cat", "user_id")
+        .agg(
             F.count("*").alias("n_events"),
             F.count_if(is_purchase).alias("n_purchases"),
             F.sum(F.when(is_purchase, revenue()).otherwise(0.0)).alias("revenue"),
         )
         .withColumn("city", city)
-        .cube("event_date", "city", "product_cat")
+        .repartition(width_for(events), "user_id")
+    )
+    # The cube copies its input eight times, so it gets cells, in which each level's users add up.
+    firsts = sorted(_first_of_user().items())
+    counted = {f"users_{n}": is_first & present("user_id") for n, is_first in firsts}
+    totals = [F.sum(name).alias(name) for name in ("n_events", "n_purchases", "revenue")]
+    totals += [F.count_if(name).alias(name) for name in counted]
+    cells = per_user.withColumns(counted).groupBy(*_CUBE_COLUMNS).agg(*totals)
+    level = F.grouping_id().cast("int")
+    n_users = F.array(*map(F.sum, counted))
+    return (
+        cells.cube(*_CUBE_COLUMNS)
         .agg(
-            F.grouping_id().cast("int").alias("grouping_level"),
+            level.alias("grouping_level"),
             F.sum("n_events").alias("n_events"),
-            F.count_distinct("user_id").alias("n_users"),
+            F.get(n_users, level).alias("n_users"),
             F.sum("n_purchases").alias("n_purchases"),
             F.sum("revenue").alias("revenue"),
         )

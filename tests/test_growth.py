@@ -5,6 +5,7 @@ from random import Random
 
 from bazaargraph import session
 from bazaargraph.models import listings, recommendations
+from bazaargraph.operators.activity import activity_cube
 from bazaargraph.plans.predictions import TRAINING_CUTOFF
 from bazaargraph.schema import LINK
 from tests.support import assert_same_rows, event, events_frame
@@ -66,3 +67,12 @@ def test_recommendations_are_those_of_scoring_every_product(spark, monkeypatch):
         best = sorted((-scores[product], product) for product in scores.keys() - own)[:10]
         expected += [(user, rank, p, -score) for rank, (score, p) in enumerate(best, start=1)]
     assert_same_rows(recommendations.recommend(events, TRAINING_CUTOFF), expected)
+
+
+def test_the_cube_does_not_copy_users_to_every_level(spark, monkeypatch):
+    events = events_frame(spark, [event(user_id=f"u{n}") for n in range(2000)])
+    cube = activity_cube(events)
+    assert largest_shuffle(cube)[0] <= 2000
+    assert_same_rows(cube.select("grouping_level", "n_users"), [(n, 2000) for n in range(8)])
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
+    assert largest_shuffle(activity_cube(events)) == (2000, 20)
