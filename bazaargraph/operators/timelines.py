stream_rate_alerts: sum loads only around busy half minutes

Symptom: The job read 27.0 M rows for 2.0 M events, though few events belong to a burst.
Evidence: The trailing sum stored three rows for every tick (5.8 M), scanned them four times and shuffled 110 MB of them into a sort.
Fix: Count events per user and 30-second slot first. A burst has at least half of its events in one slot, so only such slots and their neighbours go on to the same trailing sum. Alerts are unchanged.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 601 -> 498 s, shuffle 1.41 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.16 -> 1.24 GB, longest task 13 -> 17 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 2503 -> 1624 s, shuffle 8.48 -> 3.81 GB, spill 0.00 -> 0.00 GB, read 19.49 -> 7.62 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 872 -> 872 MB; with hot keys, at 1 GB of input CPU 677 -> 510 s, shuffle 1.41 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 3.15 -> 1.23 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -12,6 +12,7 @@ from bazaargraph.operators.events import timed_events
 from bazaargraph.operators.joins import lookup
 from bazaargraph.operators.ordering import with_trailing_sum
 from bazaargraph.schema import INTENT, LINK, PURCHASE
+from bazaargraph.sources.scratch import materialize
 
 # The longest pause within a visit.
 SESSION_GAP = 30 * MINUTE
@@ -95,10 +96,30 @@ def user_ticks(events: DataFrame) -> DataFrame:
     return timed.groupBy("user_id", "event_time").agg(F.count("*").alias("n_events"))
 
 
+def _near_bursts(ticks: DataFrame, span: int, limit: int) -> DataFrame:
+    """The ticks that may be part of ``limit`` events within one span.
+
+    A span lies in two neighbouring slots of its own length, so one of them holds at least half of
+    its events. Those slots are kept with both neighbours: a load that reaches the limit loses no
+    tick, and any other can only fall.
+    """
+    slot = F.col("slot")
+    slotted = ticks.withColumn("slot", period_index("event_time", span))
+    # Once stored, the slots have a known size, so the ticks are not shuffled to meet just a few.
+    wanted = materialize(
+        slotted.groupBy("user_id", slot)
+        .agg(F.sum("n_events").alias("n_events"))
+        .where(2 * F.col("n_events") >= limit)
+        .select("user_id", F.explode(F.array(slot - 1, slot, slot + 1)).alias("slot"))
+    )
+    return lookup(slotted, wanted, ["user_id", "slot"], "left_semi").drop("slot")
+
+
 def rate_alerts(ticks: DataFrame, span: int = BURST_SPAN, limit: int = BURST_EVENTS) -> DataFrame:
     """The users of ``user_ticks`` who reach ``limit`` events in less than ``span`` microseconds."""
+    near = _near_bursts(ticks, span, limit)
     return (
-        with_trailing_sum(ticks, ["user_id"], "event_time", "n_events", span - 1, "load")
+        with_trailing_sum(near, ["user_id"], "event_time", "n_events", span - 1, "load")
         .where(F.col("load") >= limit)
         .groupBy("user_id")
         .agg(F.min("event_time").alias("first_alert"), F.max("load").alias("peak_load"))

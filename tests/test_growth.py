@@ -3,12 +3,17 @@
 from collections import Counter, defaultdict
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from bazaargraph import session
 from bazaargraph.models import listings, recommendations
 from bazaargraph.operators.activity import activity_cube
+from bazaargraph.operators.timelines import rate_alerts, user_ticks
 from bazaargraph.plans.predictions import TRAINING_CUTOFF
 from bazaargraph.schema import LINK
-from tests.support import assert_same_rows, event, events_frame
+from bazaargraph.sources import scratch
+from tests.support import assert_same_rows, at, event, events_frame
 
 
 def largest_shuffle(result):
@@ -76,3 +81,41 @@ def test_the_cube_does_not_copy_users_to_every_level(spark, monkeypatch):
     assert_same_rows(cube.select("grouping_level", "n_users"), [(n, 2000) for n in range(8)])
     monkeypatch.setattr(session, "ROWS_PER_TASK", 100)
     assert largest_shuffle(activity_cube(events)) == (2000, 20)
+
+
+def test_rate_alerts_do_not_store_the_events_of_quiet_times(spark, monkeypatch):
+    store, sizes = scratch._store, []
+
+    def store_and_count(rows, folder):
+        stored = store(rows, folder)
+        sizes.append(stored.count())
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", store_and_count)
+    quiet = [event(600 + 20 * n, user_id=f"u{n % 3}") for n in range(2000)]
+    burst = [event(25 + n) for n in range(10)]
+    unusable = [event(None), event(user_id=None)] * 10
+    alerts = rate_alerts(user_ticks(events_frame(spark, quiet + burst + unusable)))
+    assert_same_rows(alerts, [("u1", at(34), 10)])
+    assert sum(sizes) <= 4 * len(burst)
+
+
+@pytest.mark.parametrize("limit", [1, 7, 10])
+def test_rate_alerts_are_those_of_weighing_every_tick(spark, limit):
+    random, span = Random(limit), 30
+    users = [None, "", *(f"u{n}" for n in range(150))]
+    ticks = [(u, random.randrange(-150, 150), random.randint(1, 3)) for u in users * 12]
+    ticks += [*ticks[:200], (None, 0, 10), ("", -1, 9), ("", 28, 1), ("rim", 0, 9), ("rim", 30, 1)]
+
+    expected = []
+    for user in [*users, "rim"]:
+        own = [(time, n) for u, time, n in ticks if u == user]
+        loads = {now: sum(n for time, n in own if now - span < time <= now) for now, _ in own}
+        if high := {now: load for now, load in loads.items() if load >= limit}:
+            expected.append((user, min(high), max(high.values())))
+    rows = spark.createDataFrame(
+        [*ticks, ("untimed", None, 10)], "user_id string, event_time long, n_events long"
+    )
+    timed = rows.withColumn("event_time", F.timestamp_micros("event_time"))
+    alerts = rate_alerts(timed, span, limit)
+    assert_same_rows(alerts.withColumn("first_alert", F.unix_micros("first_alert")), expected)
