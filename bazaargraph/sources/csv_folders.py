@@ -28,6 +28,9 @@ SMALL_FILE_BYTES = 64 * 2**10
 # Spark reckons 4 MB for opening a file, which would start a task for every 32 files.
 _CHEAP_OPENS = {"spark.sql.files.openCostInBytes": "32k"}
 
+# A reader holds at most one row group, so this bounds its memory where each row is a whole file.
+_SHORT_ROW_GROUPS = {"parquet.block.row.count.limit": "128"}
+
 # Up to this many damaged files of the live job are not even opened by the second scan.
 _MAX_UNOPENED = 10_000
 
@@ -80,10 +83,16 @@ class CsvFolder:
         if self._exists:
             files = self._load([folder], "binaryFile")
             with holding(spark, _CHEAP_OPENS):
-                self._small = materialize(self._read_small(files))
+                with holding(spark, _SHORT_ROW_GROUPS):
+                    self._small = materialize(self._read_small(files))
                 others = materialize(self._others(files))
-                self._large_lines = self._lines_of_large(others)
-                lines = self._large_lines.union(self._lines(self._batch_folders(others)))
+                is_flat = _is_flat(F.col("name"))
+                n_large, batches = others.agg(
+                    F.count_if(is_flat & (F.col("length") > SMALL_FILE_BYTES)),
+                    self._batch_folders(~is_flat),
+                ).first()
+                self._large_lines = self._lines_of_large(n_large)
+                lines = self._large_lines.union(self._lines(batches))
                 self._verdicts = materialize(self._judge(others, lines))
 
     def _load(self, folders: list[str], file_format: str, **options: object) -> DataFrame:
@@ -95,7 +104,7 @@ class CsvFolder:
         return _relative(F.col(uri), self._path).alias("name")
 
     def _read_small(self, files: DataFrame) -> DataFrame:
-        """A row of ``name`` and ``fault`` for each small file, and one for each sound ``line``."""
+        """Each small file's ``name``, with its ``fault`` or else the ``lines`` below its header."""
         text, lines = F.col("content").cast("string"), F.col("lines")
         fault = (
             F.when(~F.col("is_text"), "unreadable")
@@ -103,19 +112,13 @@ class CsvFolder:
             .when(~F.forall(lines, lambda line: is_well_formed(line, self._schema)), "broken_line")
         )
         is_text = F.is_valid_utf8(text) & ~text.startswith("\ufeff")
-        kept = F.when(F.isnull("fault"), lines).otherwise(F.slice(lines, 1, 1))
-        is_first = F.col("pos") == 0
+        body = F.when(F.isnull("fault"), F.slice(lines, 2, F.size(lines)))
         return (
             files.where(F.col("length") <= SMALL_FILE_BYTES)
             .select(self._name(_URI), is_text.alias("is_text"), csv_lines(text).alias("lines"))
             .where(_is_flat(F.col("name")))
             .withColumn("fault", fault)
-            .select("name", "fault", F.posexplode(kept))
-            .select(
-                F.when(is_first, F.col("name")).alias("name"),
-                "fault",
-                F.when(~is_first, F.col("col")).alias("line"),
-            )
+            .select("name", "fault", body.alias("lines"))
         )
 
     def _others(self, files: DataFrame) -> DataFrame:
@@ -131,11 +134,10 @@ class CsvFolder:
             .join(sizes, "name", "left")
         )
 
-    def _batch_folders(self, files: DataFrame) -> list[str]:
-        """The live job's folders that hold any of the files."""
-        live = files.where(~_is_flat(F.col("name")))
-        names = live.select(F.substring_index("name", "/", 1)).distinct().collect()
-        return [f"{self._folder}/{name}" for (name,) in names]
+    def _batch_folders(self, chosen: Column) -> Column:
+        """An aggregate over files: the live job's folders that hold any of the ``chosen`` ones."""
+        folder = F.concat(F.lit(f"{self._folder}/"), F.substring_index("name", "/", 1))
+        return F.collect_set(F.when(chosen, folder))
 
     def _lines(self, folders: list[str], chosen: Column | None = None) -> DataFrame:
         """The lines of the folders' files, or of the ``chosen`` ones, each with its place."""
@@ -147,11 +149,10 @@ class CsvFolder:
         place = "_metadata.file_block_start", F.monotonically_increasing_id()
         return lines.select(_URI, *place, "value").toDF(*schema.names)
 
-    def _lines_of_large(self, files: DataFrame) -> DataFrame:
+    def _lines_of_large(self, n_large: int) -> DataFrame:
         """The lines of large files directly in the folder. Only for them is it listed again."""
-        large = files.where(_is_flat(F.col("name")) & (F.col("length") > SMALL_FILE_BYTES))
         is_large = _is_flat(self._name(_URI)) & (F.col("_metadata.file_size") > SMALL_FILE_BYTES)
-        return self._lines([] if large.isEmpty() else [self._folder], is_large)
+        return self._lines([self._folder] if n_large else [], is_large)
 
     def _summaries(self, lines: DataFrame) -> DataFrame:
         """One row for each line that needs a closer look, and one for all others of each file."""
@@ -233,13 +234,13 @@ class CsvFolder:
         files = self._small.select("name", "fault").union(self._verdicts.select("name", "fault"))
         return files.where(F.isnotnull("fault"))
 
-    def _flat_lines(self, sound: DataFrame) -> DataFrame:
+    def _flat_lines(self, sound: DataFrame, n_ending_in_return: int) -> DataFrame:
         """The lines of the large sound files that have one record per line, less their headers."""
         line, raw = F.col("line"), F.col("value")
         read = self._large_lines.join(sound.select("uri", "ends_in_return"), "uri")
         body = read.withColumn("line", _without_return(raw)).where(line != self._header)
         lines = body.where(~F.col("ends_in_return")).select(line)
-        if not sound.where("ends_in_return").isEmpty():
+        if n_ending_in_return:
             # The last line of these files gets its return back.
             last = F.max_by(raw, F.struct("block", "row")).alias("value")
             tails = materialize(read.where("ends_in_return").groupBy("uri").agg(last).select(raw))
@@ -254,16 +255,22 @@ class CsvFolder:
         """The records of the sound files; of the live job's, those up to ``last_batch``."""
         if not self._exists:
             return empty_table(self._spark, self._schema)
-        sound = self._verdicts.where(F.isnull("fault"))
-        sound = broadcast_if_few(sound, sound.count())
         name, line = F.col("name"), F.col("line")
-        lines = self._small.select(line).union(self._flat_lines(sound)).where(line != "")
+        is_sound, is_damaged = F.isnull("fault"), present("fault", "uri") & ~_is_flat(name)
+        n_sound, n_ending_in_return, n_damaged, batches = self._verdicts.agg(
+            F.count_if(is_sound),
+            F.count_if(is_sound & F.col("ends_in_return")),
+            F.count_if(is_damaged),
+            self._batch_folders(is_sound & (_batch_id(name) <= last_batch)),
+        ).first()
+        sound = broadcast_if_few(self._verdicts.where(is_sound), n_sound)
+        small_lines = self._small.select(F.explode("lines").alias("line"))
+        lines = small_lines.union(self._flat_lines(sound, n_ending_in_return)).where(line != "")
         flat = lines.select(csv_record(line, self._schema).alias("row")).select("row.*")
-        batches = self._batch_folders(sound.where(_batch_id(name) <= last_batch))
         if not batches:
             return flat
-        damaged = self._verdicts.where(present("fault", "uri") & ~_is_flat(name))
-        unopened = [file.uri for file in damaged.take(_MAX_UNOPENED)]
+        damaged = self._verdicts.where(is_damaged).take(_MAX_UNOPENED) if n_damaged else []
+        unopened = [file.uri for file in damaged]
         live = (
             self._load(batches, "csv", schema=self._schema, **CSV_OPTIONS)
             .where(~F.col(_URI).isin(unopened))

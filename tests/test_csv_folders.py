@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pyarrow.parquet as pq
+
 from bazaargraph.operators.dashboard import is_ready
 from bazaargraph.sources import csv_folders
 from bazaargraph.sources.archive import archived_graph, skipped_files
@@ -75,6 +77,41 @@ def test_many_small_files_do_not_make_many_tasks(spark, tmp_path):
     assert_same_rows(edges, [(f"u{n}", "p", "AIME") for n in range(n_files)])
 
 
+def test_naming_the_skipped_files_does_not_reread_the_lines_of_sound_ones(spark, tmp_path):
+    files = {f"edges/part-{n}.csv": EDGES + "u,p,AIME\n,,\n\nu\n" * 500 for n in range(20)}
+    files |= {"edges/part-bare.csv": EDGES, "edges/part-empty.csv": "", "edges/part-x.csv": "x"}
+    history = CsvHistory(spark, write_files(tmp_path, files))
+    scanned = map(pq.read_metadata, history.skipped().inputFiles())
+    assert sum(file.num_rows for file in scanned) == len(files)
+    records = [("u", "p", "AIME"), (None, None, None), ("u", None, None)]
+    assert_same_rows(history.read().edges, records * 10_000)
+    assert_same_rows(
+        history.skipped(), [(f"edges/part-{name}.csv", "no_header") for name in ("empty", "x")]
+    )
+
+
+def test_planning_a_read_goes_over_the_verdicts_once(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.enabled", "false")
+    files = {f"edges/batch_id={n}/part-0.csv": f"{EDGES}u,p,AIME\n" for n in range(5)}
+    history = CsvHistory(session, write_files(tmp_path, files))
+    scheduler = spark._jsc.sc().dagScheduler()
+    n_jobs = scheduler.numTotalJobs()
+    edges = history.read().edges
+    assert scheduler.numTotalJobs() == n_jobs + 1
+    assert_same_rows(edges, [("u", "p", "AIME")] * 5)
+
+
+def test_stored_small_files_are_fetched_a_few_at_a_time(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.minPartitionNum", "1")
+    files = {f"edges/part-{n}.csv": f"{EDGES}u{n},p,AIME\n" for n in range(300)}
+    edges = CsvHistory(session, write_files(tmp_path, files)).read().edges
+    stored = map(pq.read_metadata, edges.inputFiles())
+    sizes = [file.row_group(n).num_rows for file in stored for n in range(file.num_row_groups)]
+    assert sum(sizes) == len(files) and max(sizes) <= 128
+
+
 def test_a_small_file_that_fails_its_checksum_is_skipped_whole(spark, tmp_path):
     edges = graph_of(spark, [], [("u1", "p", "AIME")]).edges.drop("batch_id")
     edges.coalesce(1).write.csv(str(tmp_path / "edges"), header=True)
