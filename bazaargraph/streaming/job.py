@@ -51,6 +51,7 @@ class StreamJob(ABC):
         self.spark = spark
         self.output = output
         self.table = table
+        self._progress: str | None = None
 
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that Spark runs incrementally, keeping any state itself."""
@@ -86,6 +87,7 @@ class StreamJob(ABC):
         resumes = filesystem.child_names(self.spark, f"{progress}/offsets", "[0-9]*")
         if not resumes and any(batch_id > OPENING_BATCH for batch_id in self.table.batch_ids()):
             raise ValueError(f"{self.output} holds batches, but {progress} has no record of them")
+        self._progress = progress
         writer = (
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
@@ -117,7 +119,9 @@ class StreamJob(ABC):
         if self.table.has(batch_id):
             _logger.warning("%s already has batch %d; not writing it again", self.output, batch_id)
             # Spark only saves its own state for the batch once the rows have been computed.
-            batch.write.format("noop").mode("append").save()
+            # If the query had any, it would have made this folder when the batch was first written.
+            if filesystem.exists(self.spark, f"{self._progress}/state"):
+                batch.write.format("noop").mode("append").save()
         else:
             self.write_batch(batch, batch_id)
 

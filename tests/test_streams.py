@@ -107,6 +107,36 @@ def test_degrees_start_anew_in_each_batch_and_empty_batches_are_skipped(spark, b
     assert_same_rows(product, [(0, 4), (2, 2)])
 
 
+def stop_after_write(spark, output, stream, progress=None):
+    """Record the stream's first batch, and stop before it counts as done."""
+
+    def crash(graph, batch_id):
+        raise OSError("simulated crash")
+
+    with pytest.raises(StreamingQueryException, match="simulated crash"):
+        GraphRecorder(spark, output, on_batch=crash).catch_up(stream, progress)
+
+
+def test_a_restart_does_not_read_a_stored_batch_again(spark, batches, output):
+    stream = batches([event(), event(), event(user_id=None, action_type="")], [event(seller_id="")])
+    stop_after_write(spark, output, stream)
+    job = GraphRecorder(spark, output)
+    query = job.start(stream, availableNow=True)
+    query.awaitTermination()
+    assert [(done.batchId, done.numInputRows) for done in query.recentProgress] == [(0, 0), (1, 1)]
+    usual = [("u1", "p1", "AIME"), ("s1", "p1", "PROPOSE")]
+    odd = [(None, "p1", None), (None, "p1", "PROPOSE")]
+    assert_same_rows(job.result(), usual * 3 + odd)
+
+
+def test_a_restart_rebuilds_the_state_of_the_given_stream(spark, batches, output, tmp_path):
+    stream = batches([event()], [event(), event(user_id="u2")]).dropDuplicates(["user_id"])
+    progress = str(tmp_path / "progress")
+    stop_after_write(spark, output, stream, progress)
+    job = GraphRecorder(spark, output).catch_up(stream, progress)
+    assert_same_rows(job.result().select("src"), [("u1",), ("s1",), ("u2",), ("s1",)])
+
+
 def test_previews_show_twenty_rows_with_the_leaders_first(spark, batches, output, capsys):
     events = [event(user_id=f"u{n}", product_id=f"p{n % 25}") for n in range(26)]
     previews = GraphRecorder(spark, output, console=True).catch_up(batches(events)).previews(0)
